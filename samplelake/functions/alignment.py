@@ -1,0 +1,62 @@
+"""Align an assembly to a near-identical one, whatever the order and strand of their contigs."""
+
+import numpy as np
+
+from samplelake.functions.kmers import K, is_known, words
+from samplelake.functions.sequences import UNKNOWN, encode, reverse_complement
+
+# Two matches on one diagonal are joined across at most this many unmatched bases.
+MAX_BRIDGE = 10 * K
+
+
+class Strands:
+    """Contigs in a row, with the k-mers that occur in them exactly once and so can anchor an alignment."""
+
+    def __init__(self, contigs: list[str]):
+        self.codes = encode(contigs)
+        self.known_bases = int(np.count_nonzero(self.codes != UNKNOWN))
+        self.ends = np.cumsum([len(contig) + 1 for contig in contigs]) - 1
+        self.starts = np.concatenate([[0], self.ends[:-1] + 1])
+        known = np.flatnonzero(is_known(self.codes, K))
+        values, first, counts = np.unique(words(self.codes, K)[known], return_index=True, return_counts=True)
+        self.anchors, self.positions = values[counts == 1], known[first[counts == 1]]
+
+    def contig_of(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the contig at each position."""
+        return np.searchsorted(self.ends, positions)
+
+
+def aligned_bases(backbone: Strands, contigs: list[str]) -> np.ndarray:
+    """The code that ``contigs`` have at each position of the backbone, or ``UNKNOWN`` where none aligns.
+
+    Shared anchors on one diagonal form an ungapped block, so an insertion or deletion ends a block rather
+    than showing as many substitutions. A block that stops just short of a contig's end is extended to it.
+    """
+    query = Strands([*contigs, *map(reverse_complement, contigs)])
+    _, ours, theirs = np.intersect1d(backbone.anchors, query.anchors, assume_unique=True, return_indices=True)
+    order = np.argsort(backbone.positions[ours])
+    here, there = backbone.positions[ours][order], query.positions[theirs][order]
+    aligned = np.full(len(backbone.codes), UNKNOWN, np.uint8)
+    if not len(here):
+        return aligned
+
+    places = np.stack([there - here, backbone.contig_of(here), query.contig_of(there)], axis=1)
+    breaks = np.flatnonzero(np.diff(places, axis=0).any(axis=1) | (np.diff(here) > MAX_BRIDGE))
+    for first, last in zip([0, *(breaks + 1)], [*breaks, len(here) - 1]):
+        shift, contig, other = places[first]
+        low = max(backbone.starts[contig], query.starts[other] - shift)
+        high = min(backbone.ends[contig], query.ends[other] - shift)
+        start = low if here[first] - low <= K else here[first]
+        stop = high if high - here[last] <= 2 * K else here[last] + K
+        aligned[start:stop] = query.codes[start + shift : stop + shift]
+    return aligned
+
+
+def differences(backbone: Strands, contigs: list[str]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Substitutions as ``4 * position + base``, and the ranges of positions with nothing to compare."""
+    aligned = aligned_bases(backbone, contigs)
+    comparable = backbone.codes != UNKNOWN
+    missing = comparable & (aligned == UNKNOWN)
+    sites = np.flatnonzero(comparable & ~missing & (aligned != backbone.codes))
+    edges = np.flatnonzero(np.diff(missing, prepend=False, append=False)).tolist()
+    return 4 * sites + aligned[sites], list(zip(edges[::2], edges[1::2]))

@@ -1,0 +1,52 @@
+"""Neighbour joining (Saitou and Nei, 1987) on one bounded block of genomes."""
+
+from collections import defaultdict
+
+import numpy as np
+
+
+def neighbour_joining(distances: np.ndarray) -> tuple[int, list[tuple[int, int, float]]]:
+    """A tree for a distance matrix: its root, and ``(node, parent, branch length)`` for every other node.
+
+    Leaves are numbered like the matrix and inner nodes after them. The root is the parent of leaf 0.
+    """
+    leaves = len(distances)
+    distances, nodes, branches = distances.astype(float), list(range(leaves)), []
+    inner = leaves
+    while (size := len(nodes)) > 2:
+        totals = distances.sum(axis=1) / (size - 2)
+        scores = distances - totals - totals[:, None]
+        np.fill_diagonal(scores, np.inf)
+        one, other = sorted(divmod(int(scores.argmin()), size))
+        apart = distances[one, other]
+        length = min(max((apart + totals[one] - totals[other]) / 2, 0), apart)
+        branches += [(nodes[one], inner, length), (nodes[other], inner, apart - length)]
+
+        # The new node takes the first one's row, and the last row moves into the second one's.
+        merged = np.maximum(distances[one] + distances[other] - apart, 0) / 2
+        distances[one], distances[:, one], nodes[one] = merged, merged, inner
+        distances[other] = distances[-1]
+        distances[:, other], nodes[other] = distances[:, -1], nodes[-1]
+        distances, nodes, inner = distances[:-1, :-1], nodes[:-1], inner + 1
+
+    if leaves > 2:
+        branches.append((nodes[0], nodes[1], distances[0, 1]))
+    else:
+        branches += [(leaf, inner, distances[0, -1] / 2) for leaf in nodes]
+    return _rooted(branches)
+
+
+def _rooted(branches: list[tuple[int, int, float]]) -> tuple[int, list[tuple[int, int, float]]]:
+    neighbours = defaultdict(list)
+    for one, other, length in branches:
+        neighbours[one].append((other, float(length)))
+        neighbours[other].append((one, float(length)))
+    root = neighbours[0][0][0]
+    tree, pending = [], [(root, None)]
+    while pending:
+        node, above = pending.pop()
+        for below, length in neighbours[node]:
+            if below != above:
+                tree.append((below, node, length))
+                pending.append((below, node))
+    return root, tree
