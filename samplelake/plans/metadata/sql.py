@@ -77,8 +77,8 @@ WITH sizes AS (
     FROM assembly_stats
     QUALIFY row_number() OVER (PARTITION BY sample_accession ORDER BY n50 DESC, total_length DESC) = 1),
 scores AS (
-    FROM (SELECT sample_accession, dataset, nullif(completeness, 'NaN') AS completeness,
-                 nullif(contamination, 'NaN') AS contamination FROM checkm2)
+    FROM (SELECT sample_accession, dataset, if(isnan(completeness), NULL, completeness) AS completeness,
+                 if(isnan(contamination), NULL, contamination) AS contamination FROM checkm2)
     QUALIFY row_number() OVER (PARTITION BY sample_accession
                                ORDER BY dataset DESC, completeness DESC, contamination) = 1),
 runs AS (SELECT sample_accession, count(DISTINCT run_accession) AS runs FROM run GROUP BY 1)
@@ -193,8 +193,8 @@ WITH worst AS (
                         CASE WHEN contigs > 2000 THEN 'contigs' END,
                         CASE WHEN n50 < 5000 THEN 'n50' END) AS failed_rules
     FROM ({ASSEMBLED_SAMPLES})
-    LEFT JOIN (SELECT sample_accession, min(nullif(completeness, 'NaN')) AS completeness,
-                      max(nullif(contamination, 'NaN')) AS contamination FROM checkm2 GROUP BY 1)
+    LEFT JOIN (SELECT sample_accession, min(if(isnan(completeness), NULL, completeness)) AS completeness,
+                      max(if(isnan(contamination), NULL, contamination)) AS contamination FROM checkm2 GROUP BY 1)
     USING (sample_accession)
     LEFT JOIN (SELECT sample_accession, max(contigs) AS contigs, min(n50) AS n50 FROM assembly_stats GROUP BY 1)
     USING (sample_accession))

@@ -33,8 +33,7 @@ def arriving_rows(spark: SparkSession, location: str, schema: StructType | str)
 def arriving_genome_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, body)`` of the genome files that land in ``folder``. They must appear complete, by renaming."""
     files = _file_reader(spark, BINARY_FILE_SCHEMA).load(qualified(folder), "binaryFile", pathGlobFilter=f"*{GENOME_SUFFIX}")
-    # The path is a URI, in which a plus sign stands for itself.
-    return files.selectExpr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name", "content AS body")
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS body")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

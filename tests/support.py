@@ -49,7 +49,7 @@ def bag(values: DataFrame | pa.Table | list[tuple]) -> Counter:
 
 def assert_same_rows(actual, expected) -> None:
     actual, expected = bag(actual), bag(expected)
-    assert (list(actual - expected)[:5], list(expected - actual)[:5]) == ([], [])
+    assert actual == expected, f"unexpected {list(actual - expected)[:5]}, missing {list(expected - actual)[:5]}"
 
 
 def run_sql(snapshot: str, sql: str) -> pa.Table:
@@ -62,7 +62,8 @@ def run_sql(snapshot: str, sql: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, snapshot: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(snapshot, sql)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names, actual.schema
+    assert actual.schema.types == expected.schema.types, actual.schema
     assert_same_rows(actual, expected)
 
 
