@@ -11,11 +11,14 @@ from samplelake.workspace import materialize, task_count
 
 # A key whose join yields more rows than this is cut into cells of about this many.
 CELL_ROWS = 100_000
-CELLS_PER_TASK = 50
 
 # Each side of a tile of a many-to-many join holds about this many rows.
 TILE_ROWS = 256
 
+# Cells and tiles are small going in and large coming out, so their number decides the number of tasks.
+CELLS_PER_TASK = 50
+MAX_TASKS = 50_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The keys come from ``left``.
@@ -62,8 +65,7 @@ def left_join_chain(
     grids = _hot_key_grids(frames, key, cell_rows)
     cells = grids.agg(F.sum("_cells")).first()[0]
     if cells:
-        tasks = max(task_count(left.sparkSession), cells // CELLS_PER_TASK)
-        return _join_in_cells(frames, key, materialize(grids), tasks)
+        return _join_in_cells(frames, key, materialize(grids), _tasks_for(left, cells))
     joined = frames[0]
     for frame in frames[1:]:
         joined = join_null_safe(joined, frame.hint("merge"), [key], "left")
@@ -75,21 +77,29 @@ def tiled_join(
 ) -> DataFrame:
     """An inner many-to-many join on ``key`` in which no task gets more than a tile of a large group.
 
-    ``ids`` names a column on each side that tells the rows of a group apart. Each side of a group is cut
-    into slices by it, and every two slices meet in a tile of their own. Small groups are one tile.
+    ``ids`` names a column on each side that tells the rows of a group apart. Each side of a large group is
+    cut into slices by it, and every two slices meet in a tile of their own. Both inputs are read twice,
+    first to count their groups.
     """
-    sizes = key_counts([left, right], key, ["_left", "_right"]).where("_left > 0 AND _right > 0")
-    slices = sizes.selectExpr(key, f"ceil(_left / {tile_rows}) AS _rows", f"ceil(_right / {tile_rows}) AS _columns")
-    tasks = task_count(left.sparkSession)
+    sizes = key_counts([left, right], key, ["_left", "_right"]).where(f"double(_left) * _right > {tile_rows**2}")
+    grids = sizes.selectExpr(key, f"ceil(_left / {tile_rows}) AS _rows", f"ceil(_right / {tile_rows}) AS _columns")
+    tiles = grids.selectExpr("sum(_rows * _columns)").first()[0]
+    if not tiles:
+        return join_null_safe(left, right.hint("merge"), [key])
+    grids, tasks = materialize(grids), _tasks_for(left, tiles)
 
-    def tiles(side: DataFrame, numbers: str) -> DataFrame:
-        placed = join_null_safe(side, slices.hint("shuffle_hash"), [key]).selectExpr("*", f"explode({numbers}) AS _tile")
-        return placed.drop("_rows", "_columns").repartition(tasks, key, "_tile")
+    def placed(side: DataFrame, numbers: str) -> DataFrame:
+        copies = join_null_safe(side, grids, [key], "left").selectExpr("*", f"explode_outer({numbers}) AS _number")
+        return copies.selectExpr(*side.columns, f"struct({key}, _number) AS _tile").repartition(tasks, "_tile")
 
     row_start = f"pmod(xxhash64({ids[0]}), _rows) * _columns"
-    across = tiles(left, f"sequence({row_start}, {row_start} + _columns - 1)")
-    down = tiles(right, f"sequence(pmod(xxhash64({ids[1]}), _columns), _rows * _columns - 1, _columns)")
-    return across.join(down.hint("merge"), [key, "_tile"]).drop("_tile")
+    across = placed(left, f"sequence({row_start}, {row_start} + _columns - 1)")
+    down = placed(right, f"sequence(pmod(xxhash64({ids[1]}), _columns), _rows * _columns - 1, _columns)")
+    return across.join(down.drop(key).hint("merge"), "_tile").drop("_tile")
+
+
+def _tasks_for(frame: DataFrame, cells: int) -> int:
+    return max(task_count(frame.sparkSession), min(cells // CELLS_PER_TASK, MAX_TASKS))
 
 
 def _without_collisions(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.sequences import other_strand
+from samplelake.workspace import spread
 
 # A piece gets the longest of these seeds that fits into two thirds of it; the rest is room for the stride.
 SEED_LENGTHS = (0, 1, 2, 4, 8, 13, 24)
@@ -102,7 +103,7 @@ class Panel:
         distance never exceeds the number of substitutions and is far cheaper, so it screens the pairs first.
         """
         stretches = candidates.where("stretch IS NOT NULL").select("seed", "offset", "stretch").distinct()
-        pairs = stretches.join(self.seeds, ["seed", "offset"]).where("length(stretch) = length(pattern)")
+        pairs = spread(stretches, "stretch").join(self.seeds, ["seed", "offset"]).where("length(stretch) = length(pattern)")
         differing = "size(filter(sequence(1, length(pattern)), i -> substring(pattern, i, 1) != substring(stretch, i, 1)))"
         return (
             pairs.where(f"levenshtein(string(stretch), string(pattern), {mismatches}) >= 0")

@@ -7,7 +7,7 @@ from samplelake.names import RUN_STATS_TABLE, SAMPLE, WIDE_TABLE
 from samplelake.sources.delimited import read_delimited, write_export, write_report
 from samplelake.sources.filesystem import child
 from samplelake.sources.store import Store
-from samplelake.workspace import materialize
+from samplelake.workspace import default_settings, listing_settings, materialize
 
 EXPORTABLE_TABLES = (WIDE_TABLE, RUN_STATS_TABLE)
 SPECIES_INDEX = "index.csv"
@@ -30,7 +30,9 @@ def export_by_species(wide: DataFrame, location: str) -> DataFrame:
     keyed = wide.withColumn(FOLDER_COLUMN, _species_key()).hint("rebalance", FOLDER_COLUMN)
     edition = write_export(keyed, location, gzip=True, folder_by=FOLDER_COLUMN)
 
-    written = read_delimited(wide.sparkSession, edition, keyed.schema)
+    spark = wide.sparkSession
+    with default_settings(spark, listing_settings(spark)):
+        written = read_delimited(spark, edition, keyed.schema)
     folder = F.concat(F.lit(f"{edition.rpartition('/')[2]}/{FOLDER_COLUMN}="), FOLDER_COLUMN)
     index = materialize(
         written.groupBy("species", folder.alias("folder")).agg(

@@ -80,7 +80,7 @@ def declared_vs_observed(assembly: DataFrame, sylph: DataFrame) -> DataFrame:
              ELSE 'same_genus' END AS verdict
     """
     return (
-        declared.join(sample_species(sylph), SAMPLE, "left")
+        join_null_safe(declared, sample_species(sylph), [SAMPLE], "left")
         .withColumns({"declared": words("scientific_name"), "observed": words("species")})
         .selectExpr(SAMPLE, "scientific_name", "species", verdict)
     )

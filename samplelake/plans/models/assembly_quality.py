@@ -1,8 +1,7 @@
 """Predict manual quality verdicts and missing completeness scores from an assembly's measures."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +43,7 @@ def predict_verdicts(assembly: DataFrame, assembly_stats: DataFrame, checkm2: Da
 
     passed, judged = training_rows(samples).selectExpr("count_if(label)", "count(*)").first()
     if 0 < passed < judged:
-        log_odds = _fitted(LogisticRegression(regParam=RIDGE, tol=1e-4), samples)
+        log_odds = _fitted("binomial", samples)
         probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((passed + 1) / (judged + 2))
@@ -74,7 +73,7 @@ def estimate_completeness(assembly_stats: DataFrame, checkm2: DataFrame, sylph:
     if lowest == highest:
         estimate = F.lit(100.0 if lowest is None else lowest)
     else:
-        estimate = _fitted(LinearRegression(regParam=RIDGE, solver="normal"), bounded)
+        estimate = _fitted("gaussian", bounded)
     return samples.select(SAMPLE, "label", "held_out", F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0)).alias("estimate"))
 
 
@@ -89,9 +88,9 @@ def _with_features(samples: DataFrame, features: list[str]) -> DataFrame:
     return materialize(with_holdout(samples.selectExpr(SAMPLE, "label", f"array({values}) AS features")))
 
 
-def _fitted(estimator: LogisticRegression | LinearRegression, samples: DataFrame) -> Column:
-    """Fit on the training rows and return the linear predictor as a plain expression over ``features``."""
+def _fitted(family: str, samples: DataFrame) -> Column:
+    """Fit in a few passes over the training rows, and return the linear predictor as a plain expression."""
     training = training_rows(samples).select(F.col("label").cast("double"), array_to_vector(F.col("features")).alias("features"))
-    model = estimator.fit(training)
+    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(training)
     terms = (f"{weight!r}D * features[{position}]" for position, weight in enumerate(model.coefficients.toArray().tolist()))
     return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))

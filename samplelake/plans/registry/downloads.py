@@ -10,8 +10,8 @@ from samplelake.operators.tasks import map_rows
 from samplelake.sources.fasta import genome_files
 from samplelake.sources.filesystem import Folder
 from samplelake.sources.store import Store
-from samplelake.sources.transfer import Origin, measure_file, write_sidecar
-from samplelake.workspace import materialize, task_count
+from samplelake.sources.transfer import TRANSFER_ERRORS, Origin, measure_file, write_sidecar
+from samplelake.workspace import materialize, spread
 
 FETCH_STATUS_TABLE = "fetch_status"
 
@@ -73,11 +73,11 @@ def ensure_files(
                 write_sidecar(folder, name, md5)
         except FileNotFoundError:
             return [(sample, None, None, "not at the source")]
-        except (OSError, ValueError) as error:
+        except (*TRANSFER_ERRORS, ValueError) as error:
             return [(sample, None, None, str(error))]
         return [(sample, size, md5, None)]
 
-    work = samples.select(SAMPLE).repartition(parallelism or task_count(samples.sparkSession), SAMPLE)
+    work = spread(samples.select(SAMPLE), SAMPLE, tasks=parallelism)
     return materialize(map_rows(work, ensure, f"{SAMPLE} string, size_bytes long, md5 string, reason string"))
 
 
@@ -94,7 +94,7 @@ def fetch_files(store: Store, requests: DataFrame, base_url: str, location: str,
         except (OSError, ValueError):
             return [(sample, None)]
 
-    samples = requested_samples(requests).repartition(task_count(store.spark), SAMPLE)
+    samples = spread(requested_samples(requests), SAMPLE)
     before = materialize(map_rows(samples, size_before, f"{SAMPLE} string, size_bytes long"))
     present = before.where("size_bytes IS NOT NULL").selectExpr(SAMPLE, "'present' AS status", "size_bytes")
     tried = ensure_files(before.where("size_bytes IS NULL"), base_url, location, sidecars=False, parallelism=parallelism)

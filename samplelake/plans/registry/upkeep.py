@@ -39,7 +39,7 @@ def audit_registry(registry: DataFrame, files: DataFrame, recorded_folder: str)
              ELSE 'ok' END AS status
     """
     return (
-        recorded.join(digests.join(sidecars.hint("merge"), SAMPLE, "left"), SAMPLE, "full")
+        recorded.join(digests.join(sidecars, SAMPLE, "left"), SAMPLE, "full")
         .selectExpr(SAMPLE, "file_md5", status, "lower(sidecar) = file_md5 AS sidecar_ok")
     )
 

@@ -7,8 +7,8 @@ import math
 import os
 import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
-from datetime import UTC, datetime
+from contextlib import closing, suppress
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,6 +35,8 @@ DECLARED_TYPES = {
     "BOOL": "boolean",
 }
 
+_MISFITS = (pa.ArrowException, TypeError, ValueError)
+
 
 def read_sqlite(
     spark: SparkSession,
@@ -115,17 +117,19 @@ def _read_range(path: str, condition: str, table: str, schema: pa.Schema) -> Ite
 
 def _typed(values: tuple, field: pa.Field, table: str) -> pa.Array:
     """One column's values as its type. Arrow's checked casts refuse whatever would lose information."""
+    with suppress(*_MISFITS):
+        stored = pa.array(values)
+        # A bare number does not say its unit, so it is no time.
+        if not (pa.types.is_timestamp(field.type) and pa.types.is_integer(stored.type)):
+            return stored.cast(field.type)
     try:
-        if pa.types.is_timestamp(field.type):
-            return pa.array([None if text is None else _instant(text) for text in values], field.type)
-        if pa.types.is_string(field.type):
-            values = [str(value) if isinstance(value, (int, float)) else value for value in values]
-        return pa.array(values).cast(field.type)
-    except (pa.ArrowException, TypeError, ValueError) as error:
+        return pa.array([_converted(value, field.type) for value in values], field.type)
+    except _MISFITS as error:
         raise ValueError(f"column {table}.{field.name} holds a value that is not {field.type}: {error}") from None
 
 
-def _instant(text: str) -> datetime:
-    """ISO text as a point in time. Text without an offset is UTC, as in SQLite's own date functions."""
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+def _converted(value, kind: pa.DataType):
+    """One value of a column that mixes forms. A time without an offset is UTC, as it is to SQLite itself."""
+    if pa.types.is_timestamp(kind) and value is not None:
+        return datetime.fromisoformat(value)
+    return pa.scalar(value).cast(kind).as_py()

@@ -4,6 +4,7 @@ import hashlib
 import time
 from collections.abc import Callable, Iterable, Iterator
 from http.client import HTTPException
+from itertools import chain
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -13,6 +14,7 @@ from samplelake.sources.filesystem import Folder, chunks
 
 TIMEOUT_SECONDS = 60
 RETRY_DELAYS_SECONDS = (1, 4)
+TRANSFER_ERRORS = (OSError, HTTPException)
 
 # The answers that mean "no such file". Buckets that forbid listing answer 403 for a missing key.
 MISSING_STATUSES = (403, 404, 410)
@@ -58,8 +60,10 @@ class Origin:
         """Copy a file into ``target``, where it appears only once complete. Returns its size and MD5."""
 
         def attempt() -> tuple[int, str]:
+            pieces = self._pieces(name)
+            first = next(pieces)
             with target.writer(name) as copy:
-                return measure(self._pieces(name), copy)
+                return measure(chain([first], pieces), copy)
 
         return _with_retries(attempt)
 
@@ -87,12 +91,11 @@ class Origin:
 
 
 def _with_retries(attempt: Callable[[], tuple[int, str]]) -> tuple[int, str]:
-    for delay in (0, *RETRY_DELAYS_SECONDS):
-        time.sleep(delay)
+    for delay in RETRY_DELAYS_SECONDS:
         try:
             return attempt()
         except FileNotFoundError:
             raise
-        except (OSError, HTTPException) as error:
-            fault = error
-    raise OSError(f"gave up after {len(RETRY_DELAYS_SECONDS) + 1} attempts: {fault}") from fault
+        except TRANSFER_ERRORS:
+            time.sleep(delay)
+    return attempt()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from samplelake.names import GENOME_SUFFIX
 from samplelake.sources.filesystem import child, qualified
 from samplelake.sources.store import Store
+from samplelake.workspace import default_settings
 
 # A backlog is worked off in batches of at most this many input bytes per core.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -17,6 +18,15 @@ BATCH_BYTES_PER_CORE = 256 << 20
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "1000000d"
 
+# Nothing is dropped as late, so state is never evicted and must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -71,4 +81,5 @@ def write_to_store(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).outputMode(mode).trigger(**trigger)
-    return writer.start(checkpointLocation=child(store.root, "_streams", name))
+    with default_settings(store.spark, STATE_SETTINGS):
+        return writer.start(checkpointLocation=child(store.root, "_streams", name))

@@ -1,16 +1,20 @@
 """Scratch space on shared storage, and the small helpers that decide how work is laid out."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samplelake.sources.filesystem import child, resolve
 
 _RUN_FOLDER = f"samplelake-{uuid.uuid4().hex}"
+_SETTINGS_LOCK = threading.RLock()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -49,10 +53,37 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a step whose rows are small but costly, which Spark would pack into too few tasks."""
+    """The number of tasks for a step that should use the whole cluster."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(frame: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """Deal out rows that are small but costly, which adaptive execution would pack into too few tasks.
+
+    Partitioning by the columns themselves would be optimized away after an aggregate on the same columns.
+    """
+    return frame.repartition(tasks or task_count(frame.sparkSession), F.xxhash64(*columns))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, use these values for the settings that the session has not chosen itself."""
+    with _SETTINGS_LOCK:
+        unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unchosen:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unchosen:
+                spark.conf.unset(name)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Makes Spark look up many paths with one task per core instead of one task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:
