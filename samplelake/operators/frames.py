@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from samplelake.functions.values import quoted
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed frame that the optimizer knows to have no rows, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 

@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
     merges = []
     while edges.count() > local_edges:
         neighbours = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        lower = f"least(struct(xxhash64({len(merges)}, a) AS h, a AS id), struct(xxhash64({len(merges)}, b) AS h, b AS id))"
-        merges.append(materialize(neighbours.groupBy("node").agg(F.expr(f"min({lower}).id AS label"))))
+        hashed = ", ".join(f"struct(xxhash64({len(merges)}, {end}) AS hash, {end} AS id)" for end in "ab")
+        merges.append(materialize(neighbours.groupBy("node").agg(F.expr(f"min(least({hashed})).id AS label"))))
         contracted = _relabelled(edges, merges[-1], ["a", "b"]).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 

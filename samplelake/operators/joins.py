@@ -62,10 +62,11 @@ def left_join_chain(
     frames = _without_collisions(left, rights, key)
     if not match_null_keys:
         frames[1:] = [frame.where(F.col(quoted(key)).isNotNull()) for frame in frames[1:]]
-    grids = _hot_key_grids(frames, key, cell_rows)
-    cells = grids.agg(F.sum("_cells")).first()[0]
-    if cells:
-        return _join_in_cells(frames, key, materialize(grids), _tasks_for(left, cells))
+    counts = [f"_count_{side}" for side in range(len(frames))]
+    rows = joined_rows([f"double({count})" for count in counts])
+    hot_keys = key_counts(frames, key, counts).where(f"{rows} > {cell_rows}")
+    if not hot_keys.isEmpty():
+        return _join_in_cells(frames, key, materialize(_grids(hot_keys, key, counts, cell_rows)))
     joined = frames[0]
     for frame in frames[1:]:
         joined = join_null_safe(joined, frame.hint("merge"), [key], "left")
@@ -123,55 +124,51 @@ def _without_collisions(
     return [frame.toDF(*columns) for frame, columns in zip([left, *(right for right, _ in rights)], names)]
 
 
-def _hot_key_grids(frames: Sequence[DataFrame], key: str, cell_rows: int) -> DataFrame:
+def _grids(hot_keys: DataFrame, key: str, counts: Sequence[str], cell_rows: int) -> DataFrame:
     """For each hot key, the number of slices of each frame (``_slices``) and their product (``_cells``).
 
     Slices have one length, the greatest that keeps a cell within ``cell_rows``. Frames with fewer rows
     than that stay whole, which replicates the fewest rows.
     """
-    sides = len(frames)
-    counts = [f"_count_{side}" for side in range(sides)]
-    sizes = [f"double(greatest({count}, 1))" for count in counts]
-    lengths = (
-        f"pow({' / '.join([str(cell_rows), *(f'sort_array(_sizes)[{i}]' for i in range(whole))])}, 1 / {sides - whole})"
-        for whole in range(sides)
-    )
+    sizes = ", ".join(f"greatest({count}, 1)" for count in counts)
+    room, lengths = str(cell_rows), []
+    for whole in range(len(counts)):
+        lengths.append(f"pow({room}, 1 / {len(counts) - whole})")
+        room += f" / sort_array(_sizes)[{whole}]"
     return (
-        key_counts(frames, key, counts)
-        .where(f"{counts[0]} > 0 AND {' * '.join(sizes)} > {cell_rows}")
-        .selectExpr(quoted(key), f"array({', '.join(sizes)}) AS _sizes")
+        hot_keys.selectExpr(quoted(key), f"array({sizes}) AS _sizes")
         .selectExpr("*", f"array_max(array({', '.join(lengths)})) AS _length")
         .selectExpr(quoted(key), "transform(_sizes, size -> ceil(size / _length)) AS _slices")
         .selectExpr("*", "aggregate(_slices, 1L, (cells, slices) -> cells * slices) AS _cells")
     )
 
 
-def _join_in_cells(frames: Sequence[DataFrame], key: str, grids: DataFrame, tasks: int) -> DataFrame:
+def _join_in_cells(frames: Sequence[DataFrame], key: str, grids: DataFrame) -> DataFrame:
     """Join cell by cell. Exactly one cell holds each combination of slices, and so of rows."""
-    keys = ["_key", "_cell"]
-    placed = [_placed_in_cells(frame, side, key, grids).repartition(tasks, *keys) for side, frame in enumerate(frames)]
+    tasks = _tasks_for(grids, grids.agg(F.sum("_cells")).first()[0])
+    placed = [_in_cells(frame, side, key, grids).repartition(tasks, "_cell") for side, frame in enumerate(frames)]
     joined = placed[0].withColumnRenamed("_slices", "_grid")
     for side, frame in enumerate(placed[1:], 1):
+        joined = joined.join(frame.drop(key).hint("merge"), "_cell", "left")
         # A slice may happen to be empty. That is no missing match, since the key has rows in other slices.
-        joined = joined.join(frame.drop(key).hint("merge"), keys, "left")
         joined = joined.where(f"_grid IS NULL OR _grid[{side}] = 1 OR _slices IS NOT NULL").drop("_slices")
-    return joined.drop(*keys, "_grid")
+    return joined.drop("_cell", "_grid")
 
 
-def _placed_in_cells(frame: DataFrame, side: int, key: str, grids: DataFrame) -> DataFrame:
-    """Each row once per cell that contains its slice. Rows of other keys stay single, in cell 0.
+def _in_cells(frame: DataFrame, side: int, key: str, grids: DataFrame) -> DataFrame:
+    """Each row once per cell that contains its slice. A key that is not hot has a single cell.
 
     A row's slice depends on its values and its input partition: that spreads even exact copies, and is
-    the same when a lost task runs again.
+    the same when a lost task runs again. A cell's number has one digit per frame, the slice it holds.
     """
     values = ", ".join(map(quoted, frame.columns))
     salted = frame.selectExpr("*", f"xxhash64(spark_partition_id(), {values}) AS _salt")
-    stride = " * ".join(["1L", *(f"_slices[{earlier}]" for earlier in range(side))])
-    own = f"_slices[{side}]"
-    cell = f"_other % ({stride}) + {stride} * (pmod(_salt, {own}) + {own} * (_other div ({stride})))"
+    slices = f"_slices[{side}]"
+    place = "(" + " * ".join(["1L", *(f"_slices[{earlier}]" for earlier in range(side))]) + ")"
+    number = f"_others % {place} + {place} * (pmod(_salt, {slices}) + {slices} * (_others div {place}))"
     return (
         join_null_safe(salted, grids, [key], "left")
-        .selectExpr("*", f"explode_outer(sequence(0, _cells div {own} - 1)) AS _other")
-        .selectExpr("*", f"array({quoted(key)}) AS _key", f"coalesce({cell}, 0) AS _cell")
-        .drop("_salt", "_other", "_cells")
+        .selectExpr("*", f"explode_outer(sequence(0, _cells div {slices} - 1)) AS _others")
+        .selectExpr("*", f"struct({quoted(key)} AS key, {number} AS number) AS _cell")
+        .drop("_salt", "_others", "_cells")
     )

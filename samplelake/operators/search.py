@@ -6,6 +6,7 @@ offsets, so every occurrence meets exactly one probe. To allow ``n`` mismatches
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,52 +15,62 @@ from samplelake.functions.sequences import other_strand
 from samplelake.workspace import spread
 
 # A piece gets the longest of these seeds that fits into two thirds of it; the rest is room for the stride.
-SEED_LENGTHS = (0, 1, 2, 4, 8, 13, 24)
+SEED_LENGTHS = (24, 13, 8, 4, 2, 1, 0)
 
 # The stride is shortened to keep the index within this many rows. A larger index is joined by shuffle.
-BROADCAST_SEEDS = 2_000_000
+BROADCAST_SEEDS = 4_000_000
+
+
+class Tier(NamedTuple):
+    """How contigs are probed for the patterns with seeds of length ``k``, of which the longest is ``reach``."""
+
+    k: int
+    stride: int
+    reach: int
 
 
 @dataclass(frozen=True)
 class Panel:
     """Sequences prepared for searching.
 
-    ``patterns`` has the panel's columns with ``strand`` and ``pattern``. ``seeds`` adds ``seed`` and its
-    ``offset`` in the pattern. ``tiers`` lists seed length, stride and longest pattern per seed length.
+    ``patterns`` has the panel's own columns with ``strand`` and ``pattern``. ``seeds`` adds each ``seed``
+    and its ``offset`` in the pattern.
     """
 
     patterns: DataFrame
     seeds: DataFrame
-    tiers: list[tuple[int, int, int]]
+    tiers: list[Tier]
+    mismatches: int
     fits_broadcast: bool
 
     @classmethod
     def of(cls, sequences: DataFrame, mismatches: int = 0, broadcast_seeds: int = BROADCAST_SEEDS) -> "Panel":
         """Index the non-empty ``bases`` of ``sequences``, upper-cased, for up to ``mismatches`` mismatches."""
-        forward = sequences.where("bases != ''").withColumn("bases", F.upper("bases"))
         patterns = (
-            forward.withColumn("reverse", other_strand(F.col("bases")))
+            sequences.where("bases != ''")
+            .withColumns({"bases": F.upper("bases"), "reverse": other_strand(F.upper("bases"))})
             .selectExpr("*", "stack(2, '+', binary(bases), '-', binary(reverse)) AS (strand, pattern)")
             .where("strand = '+' OR bases != reverse")
             .drop("bases", "reverse")
         )
-        pieces = patterns.selectExpr("*", f"int(length(pattern) div {mismatches + 1}) AS piece").selectExpr(
-            "*", f"array_max(filter(array{SEED_LENGTHS}, k -> k <= ceil(piece * 2 / 3))) AS k"
-        )
+        piece = f"int(length(pattern) div {mismatches + 1})"
+        fitting = " ".join(f"WHEN {k} <= ceil({piece} * 2 / 3) THEN {k}" for k in SEED_LENGTHS)
+        pieces = patterns.selectExpr("*", f"{piece} AS piece", f"CASE {fitting} END AS k")
+
         summary = pieces.groupBy("k").agg(F.min("piece"), F.max(F.length("pattern")), F.count("*")).collect()
-        rows_per_stride = (mismatches + 1) * sum(count for *_, count in summary)
-        fits = rows_per_stride <= broadcast_seeds
+        piece_count = (mismatches + 1) * sum(count for *_, count in summary)
+        affordable_stride = broadcast_seeds // max(piece_count, 1)
         tiers = [
-            (k, min(piece - k + 1, broadcast_seeds // rows_per_stride) if fits else piece - k + 1, longest)
-            for k, piece, longest, _ in summary
-        ] or [(1, 1, 1)]
-
-        stride = f"CASE k {' '.join(f'WHEN {k} THEN {stride}' for k, stride, _ in tiers)} END"
-        offsets = f"flatten(transform(sequence(0, {mismatches}), n -> sequence(n * piece, n * piece + {stride} - 1)))"
-        seeds = pieces.selectExpr("*", f"explode({offsets}) AS offset").selectExpr(
-            *patterns.columns, "substring(pattern, offset + 1, k) AS seed", "offset"
+            Tier(k, min(shortest - k + 1, affordable_stride or longest), longest) for k, shortest, longest, _ in summary
+        ] or [Tier(1, 1, 1)]
+
+        stride = " ".join(f"WHEN {tier.k} THEN {tier.stride}" for tier in tiers)
+        seeds = (
+            pieces.selectExpr("*", f"explode(sequence(0, {mismatches})) AS n")
+            .selectExpr("*", f"explode(sequence(n * piece, n * piece + CASE k {stride} END - 1)) AS offset")
+            .selectExpr(*patterns.columns, "substring(pattern, offset + 1, k) AS seed", "offset")
         )
-        return cls(patterns, seeds, tiers, fits)
+        return cls(patterns, seeds, tiers, mismatches, fits_broadcast=affordable_stride > 0)
 
     def candidates(self, contigs: DataFrame) -> DataFrame:
         """The stretches of contigs where a pattern may stand: ``start`` from 1, ``stretch``, ``seed``, ``offset``.
@@ -67,49 +78,54 @@ class Panel:
         ``contigs`` has binary ``bases``; its other columns are carried along. Each contig also gives one row
         with nulls, so that callers see every contig in this one pass over the sequence.
         """
-        tiers = ", ".join(f"struct({k} AS k, {stride} AS stride, {reach} AS reach)" for k, stride, reach in self.tiers)
         carried = [name for name in contigs.columns if name != "bases"]
+        tiers = ", ".join(f"struct{tuple(tier)}" for tier in self.tiers)
         probes = (
-            contigs.selectExpr("*", f"inline(array({tiers}, NULL))")
+            contigs.selectExpr("*", f"inline(array({tiers}, NULL)) AS (k, stride, reach)")
             .selectExpr("*", "explode_outer(sequence(0, greatest(length(bases) - k, 0), stride)) AS probe")
             .selectExpr(
                 *carried,
                 "probe",
-                "greatest(probe - reach, 0) AS origin",
                 "substring(bases, probe + 1, k) AS seed",
+                "greatest(probe - reach, 0) AS origin",
                 "substring(bases, greatest(probe - reach, 0) + 1, 2 * reach) AS context",
             )
         )
         index = self.seeds.selectExpr("seed", "offset", "length(pattern) AS length").distinct()
-        matched = probes.join(F.broadcast(index) if self.fits_broadcast else index.hint("merge"), "seed", "left")
-        return matched.where("probe IS NULL OR probe >= offset AND probe - offset + length <= origin + length(context)").selectExpr(
-            *carried,
-            "bigint(probe - offset + 1) AS start",
-            "substring(context, probe - offset - origin + 1, length) AS stretch",
-            "seed",
-            "offset",
+        return (
+            probes.join(F.broadcast(index) if self.fits_broadcast else index.hint("merge"), "seed", "left")
+            .where("probe IS NULL OR probe - offset BETWEEN 0 AND origin + length(context) - length")
+            .selectExpr(
+                *carried,
+                "bigint(probe - offset + 1) AS start",
+                "substring(context, probe - offset - origin + 1, length) AS stretch",
+                "seed",
+                "offset",
+            )
         )
 
     def exact_matches(self, contigs: DataFrame, keep_contigs: bool = False) -> DataFrame:
-        """Every place where a pattern stands exactly. ``keep_contigs`` adds rows with nulls, one or more per contig."""
-        candidates = self.candidates(contigs).drop("seed", "offset")
-        patterns = self.patterns.withColumnRenamed("pattern", "stretch")
-        return candidates.join(patterns, "stretch", "left" if keep_contigs else "inner").drop("stretch")
+        """Every place where a pattern stands exactly. ``keep_contigs`` adds a row with nulls for each contig."""
+        candidates = self.candidates(contigs).drop("seed", "offset").withColumnRenamed("stretch", "pattern")
+        matches = candidates.join(self.patterns, "pattern", "left" if keep_contigs else "inner")
+        return matches.where("strand IS NOT NULL OR start IS NULL").drop("pattern")
 
-    def distances(self, candidates: DataFrame, mismatches: int) -> DataFrame:
-        """For each distinct candidate ``stretch``, the patterns within ``mismatches`` substitutions of it.
+    def near_patterns(self, candidates: DataFrame) -> DataFrame:
+        """For each distinct candidate ``stretch``, the patterns that are near it and their ``mismatches``.
 
         The same few stretches recur in genome after genome, so each is compared only once. The edit
         distance never exceeds the number of substitutions and is far cheaper, so it screens the pairs first.
         """
         stretches = candidates.where("stretch IS NOT NULL").select("seed", "offset", "stretch").distinct()
-        pairs = spread(stretches, "stretch").join(self.seeds, ["seed", "offset"]).where("length(stretch) = length(pattern)")
-        differing = "size(filter(sequence(1, length(pattern)), i -> substring(pattern, i, 1) != substring(stretch, i, 1)))"
+        differs = "substring(pattern, i, 1) != substring(stretch, i, 1)"
         return (
-            pairs.where(f"levenshtein(string(stretch), string(pattern), {mismatches}) >= 0")
+            spread(stretches, "stretch")
+            .join(self.seeds, ["seed", "offset"])
+            .where("length(stretch) = length(pattern)")
+            .where(f"levenshtein(string(stretch), string(pattern), {self.mismatches}) >= 0")
             .drop("seed", "offset")
             .distinct()
-            .selectExpr("*", f"{differing} AS mismatches")
-            .where(f"mismatches <= {mismatches}")
+            .selectExpr("*", f"size(filter(sequence(1, length(pattern)), i -> {differs})) AS mismatches")
+            .where(f"mismatches <= {self.mismatches}")
             .drop("pattern")
         )

@@ -10,9 +10,11 @@ from samplelake.sources.store import Store
 from samplelake.workspace import default_settings, listing_settings, materialize
 
 EXPORTABLE_TABLES = (WIDE_TABLE, RUN_STATS_TABLE)
-SPECIES_INDEX = "index.csv"
 FOLDER_COLUMN = "species_key"
 
+# The underscore keeps Spark from reading the index as part of the data.
+SPECIES_INDEX = "_index.csv"
+
 
 def export_table(store: Store, table: str, location: str, *, gzip: bool = False) -> str:
     """Export one of the published tables and return the folder of its CSV parts."""
@@ -24,7 +26,7 @@ def export_table(store: Store, table: str, location: str, *, gzip: bool = False)
 def export_by_species(wide: DataFrame, location: str) -> DataFrame:
     """Export one folder of gzipped CSV per species, and return the index that is written beside them.
 
-    The index is counted from the files themselves. Its ``folder`` is relative to ``location``.
+    The index is counted from the files themselves. Its ``folder`` is relative to the export's edition.
     """
     # Rebalancing packs rare species into shared tasks and spreads a dominant one over many.
     keyed = wide.withColumn(FOLDER_COLUMN, _species_key()).hint("rebalance", FOLDER_COLUMN)
@@ -33,13 +35,13 @@ def export_by_species(wide: DataFrame, location: str) -> DataFrame:
     spark = wide.sparkSession
     with default_settings(spark, listing_settings(spark)):
         written = read_delimited(spark, edition, keyed.schema)
-    folder = F.concat(F.lit(f"{edition.rpartition('/')[2]}/{FOLDER_COLUMN}="), FOLDER_COLUMN)
+    folder = F.concat(F.lit(f"{FOLDER_COLUMN}="), FOLDER_COLUMN)
     index = materialize(
         written.groupBy("species", folder.alias("folder")).agg(
             F.count("*").alias("row_count"), F.count_distinct(SAMPLE).alias("samples")
         )
     )
-    write_report(index.orderBy("folder"), child(location, SPECIES_INDEX))
+    write_report(index.orderBy("folder"), child(edition, SPECIES_INDEX))
     return index
 
 

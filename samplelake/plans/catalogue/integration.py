@@ -122,10 +122,12 @@ def add_release(store: Store, release: str, added: Sources) -> DataFrame:
 def changed_samples(before: DataFrame, after: DataFrame) -> DataFrame:
     """The samples whose rows differ between two versions of a table, compared as multisets of whole rows."""
     digest = row_digest(after.columns).alias("digest")
-    versions = union_all(
-        table.select(SAMPLE, digest, F.lit(is_new).alias("is_new")) for table, is_new in ((before, False), (after, True))
+    versions = before.select(SAMPLE, digest, F.lit(False).alias("is_new")).union(
+        after.select(SAMPLE, digest, F.lit(True))
+    )
+    copies = versions.groupBy(SAMPLE, "digest").agg(
+        F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
     )
-    copies = versions.groupBy(SAMPLE, "digest").agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
     totals = copies.groupBy(SAMPLE).agg(
         F.expr("sum(old) AS rows_before"),
         F.expr("sum(new) AS rows_after"),

@@ -1,123 +1,63 @@
-"""Cluster and dereplicate genomes by their exact 21-mer similarity.
-
-Buckets only propose pairs; every link is decided on all k-mers of both genomes. There are so many bands
-that a pair right at the threshold goes unproposed once in ``1 / MISS_RATE``, and closer pairs far less often.
-"""
-
-from itertools import count
+"""Cluster genomes by single linkage on their exact 21-mer similarity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.functions.kmers import Banding
 from samplelake.names import SAMPLE
-from samplelake.operators.frames import union_all
-from samplelake.operators.graph import connected_components, greedily_covered, star_edges
+from samplelake.operators.graph import connected_components, star_edges
 from samplelake.operators.joins import join_null_safe, tiled_join
 from samplelake.operators.similarity import bucketed_genomes, exact_similarity
 from samplelake.workspace import materialize
 
-MISS_RATE = 1e-12
-
-# Slack for rounding when similarities are subtracted.
+# Slack for the inexactness of subtracting similarities.
 EPSILON = 1e-9
 
-# Buckets are thinned out before they are paired while a member has more bucket-mates than this on average.
-CROWDED_BUCKET = 64
-
-_RANK_DIGITS = 12
-
 
 def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each genome's ``cluster_id`` and ``cluster_size`` when genomes at ``threshold`` or more are linked.
 
-    A bucket's members are compared with its first genome only, so even a clone of millions costs a few
-    comparisons each. Members that this leaves in different clusters are compared with each other only if
-    the triangle inequality allows them to be linked.
+    A bucket's members are compared with its first genome only, so even in a clone of millions each genome
+    costs a few comparisons. Members that this leaves in different clusters are compared with each other
+    only if the triangle inequality allows them to be linked.
     """
-    genomes = bucketed_genomes(files, Banding.for_threshold(threshold, MISS_RATE))
+    linked = F.col("similarity") >= threshold
+    genomes = bucketed_genomes(files, threshold)
     spokes = materialize(star_edges(genomes.selectExpr(SAMPLE, "explode(buckets) AS bucket"), ["bucket"], SAMPLE))
     to_first = exact_similarity(spokes.select("a", "b").distinct(), files)
-    linked = F.col("similarity") >= threshold
     clusters = materialize(connected_components(to_first.where(linked)))
 
-    members = join_null_safe(spokes, to_first, ["a", "b"])
-    members = join_null_safe(members, clusters.withColumnRenamed("node", "b"), ["b"], "left")
-    pairs = _pairs_within_reach(members.selectExpr("bucket", "coalesce(component, b) AS cluster", "b", "similarity"), threshold)
-    links = to_first.unionByName(exact_similarity(pairs.join(to_first, ["a", "b"], "left_anti"), files)).where(linked)
+    compared = to_first.join(clusters.withColumnRenamed("node", "b"), "b", "left")
+    members = join_null_safe(spokes, compared, ["a", "b"])
+    members = materialize(members.selectExpr("bucket", "coalesce(component, b) AS cluster", "b", "similarity"))
+    open_pairs = _pairs_within_reach(members, 1 - threshold + EPSILON).join(to_first, ["a", "b"], "left_anti")
+    links = to_first.unionByName(exact_similarity(open_pairs, files)).where(linked)
 
-    return genomes.join(connected_components(links).withColumnRenamed("node", SAMPLE), SAMPLE, "left").selectExpr(
+    final = connected_components(links).withColumnRenamed("node", SAMPLE)
+    return genomes.join(final, SAMPLE, "left").selectExpr(
         SAMPLE, f"coalesce(component, {SAMPLE}) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
 
 
-def representatives(files: DataFrame, threshold: float = 0.9, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
-    """Each genome's ``representative``: the first chosen genome at ``threshold`` or more, else itself.
-
-    Genomes are considered in order of most k-mers, and chosen unless an earlier chosen one is that close.
-    """
-    genomes = bucketed_genomes(files, Banding.for_threshold(threshold, MISS_RATE))
-    rank = f"concat(lpad({10**_RANK_DIGITS - 1} - kmers, {_RANK_DIGITS}, '0'), {SAMPLE}) AS node"
-    members = genomes.selectExpr(rank, "explode(buckets) AS bucket")
-
-    def close(pairs: DataFrame) -> DataFrame:
-        """The pairs of ranked nodes, ``a`` before ``b``, that are close."""
-        named = pairs.where("a < b").selectExpr(
-            "a AS earlier", "b AS later", *(f"substring({end}, {_RANK_DIGITS + 1}) AS {end}" for end in "ab")
-        )
-        compared = exact_similarity(named.distinct(), files)
-        return compared.where(F.col("similarity") >= threshold).selectExpr("earlier AS a", "later AS b")
-
-    def close_in_buckets(earlier: DataFrame, later: DataFrame, condition: str = "true") -> DataFrame:
-        sides = earlier.withColumnRenamed("node", "a"), later.withColumnRenamed("node", "b")
-        return close(tiled_join(*sides, "bucket", ("a", "b")).where(condition))
-
-    # A genome that is first in all its buckets is certainly chosen, and covers a whole clone at linear
-    # cost. Each pass must promise to save more than the one before, so a loose crowd ends the passes too.
-    undecided, shortcuts = members, []
-    for passes in count(1):
-        buckets = undecided.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-        placed = materialize(join_null_safe(undecided, buckets.where("size > 1").hint("shuffle_hash"), ["bucket"]))
-        undecided = placed.select("node", "bucket")
-        if (placed.agg(F.avg("size")).first()[0] or 0) <= passes * crowded_bucket:
-            break
-        leaders = placed.groupBy("node").agg(F.expr("every(node = first) AS leads")).where("leads").selectExpr("node AS first")
-        shortcuts.append(close(join_null_safe(placed, leaders, ["first"]).selectExpr("first AS a", "node AS b")))
-        undecided = undecided.join(leaders.union(shortcuts[-1].select("b")).toDF("node"), "node", "left_anti")
-
-    links = union_all([*shortcuts, close_in_buckets(undecided, undecided)])
-    covered = greedily_covered(links)
-    if shortcuts:
-        # A genome covered by a shortcut may be close to an earlier genome that was chosen only afterwards.
-        covered = materialize(covered)
-        early = members.join(union_all(shortcuts).groupBy(F.col("b").alias("node")).agg(F.min("a").alias("cover")), "node")
-        links = links.unionByName(close_in_buckets(members.join(covered, "node", "left_anti"), early, "a < cover"))
-
-    covers = join_null_safe(links, covered.toDF("a"), ["a"], "left_anti").groupBy(F.col("b").alias("node")).agg(F.min("a").alias("cover"))
-    return genomes.selectExpr(SAMPLE, "kmers", rank).join(covers, "node", "left").selectExpr(
-        SAMPLE, "kmers", f"substring(coalesce(cover, node), {_RANK_DIGITS + 1}) AS representative"
-    )
-
-
-def _pairs_within_reach(members: DataFrame, threshold: float) -> DataFrame:
+def _pairs_within_reach(members: DataFrame, reach: float) -> DataFrame:
     """Bucket-mates from different clusters whose similarities to the bucket's first genome are near enough.
 
-    One minus the similarity is a metric, so two genomes cannot be linked if those similarities differ by
-    more than one minus the threshold. Whole clusters are ruled out that way before any genomes are paired.
+    One minus the similarity is a metric, so two genomes are at least as far apart as those similarities
+    differ. Whole clusters are ruled out that way, by their range, before any genomes are paired.
     """
-    reach = 1 - threshold + EPSILON
-    members = materialize(members)
     spans = members.groupBy("bucket", "cluster").agg(F.min("similarity"), F.max("similarity"))
-    near = tiled_join(
-        spans.toDF("bucket", "cluster", "low", "high"), spans.toDF("bucket", "other", "other_low", "other_high"), "bucket", ("cluster", "other")
-    ).where(f"cluster < other AND low - other_high <= {reach} AND other_low - high <= {reach}")
-
-    seekers = join_null_safe(members, near.hint("shuffle_hash"), ["bucket", "cluster"])
-    seekers = seekers.where(f"similarity BETWEEN other_low - {reach} AND other_high + {reach}")
-    pairs = tiled_join(
-        materialize(seekers.selectExpr("xxhash64(bucket, other) AS target", "b AS a", "similarity AS level")),
-        members.selectExpr("xxhash64(bucket, cluster) AS target", "b", "similarity"),
-        "target",
-        ("a", "b"),
+    own, other = spans.toDF("bucket", "cluster", "low", "high"), spans.toDF("bucket", "other", "bottom", "top")
+    near = tiled_join(own, other, "bucket", ("cluster", "other"))
+    near = near.where(f"cluster < other AND low <= top + {reach} AND high >= bottom - {reach}")
+
+    seekers = (
+        join_null_safe(members, near, ["bucket", "cluster"])
+        .where(f"similarity BETWEEN bottom - {reach} AND top + {reach}")
+        .selectExpr("xxhash64(bucket, other) AS target", "b AS a", "similarity AS level")
+    )
+    targets = members.selectExpr("xxhash64(bucket, cluster) AS target", "b", "similarity")
+    return (
+        tiled_join(materialize(seekers), targets, "target", ("a", "b"))
+        .where(f"abs(level - similarity) <= {reach}")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
     )
-    return pairs.where(f"abs(level - similarity) <= {reach}").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

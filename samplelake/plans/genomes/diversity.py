@@ -25,7 +25,9 @@ def species_kmers(files: DataFrame, sylph: DataFrame) -> DataFrame:
 
     Summaries are merged in two steps, first within salted groups, so a dominant species uses many tasks.
     """
-    summaries = map_genomes(files, lambda contigs: (1, kmer_set(contigs)[:KEPT_HASHES].tobytes()), "genome_count long, hashes binary")
+    summaries = map_genomes(
+        files, lambda contigs: (1, kmer_set(contigs)[:KEPT_HASHES].tobytes()), "genome_count long, hashes binary"
+    )
     salt = F.pmod(F.xxhash64(SAMPLE), F.lit(task_count(files.sparkSession))).alias("salt")
     salted = summaries.join(sample_species(sylph), SAMPLE, "left").select("species", salt, "genome_count", "hashes")
     partial = salted.groupBy("species", "salt").applyInArrow(_merge, _SUMMARY_SCHEMA)
@@ -42,4 +44,6 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = sorted_distinct(np.concatenate([kept, hashes]))[:KEPT_HASHES]
         species, genomes = batch["species"][:1], genomes + sum(batch["genome_count"].to_pylist())
     estimate = len(kept) if len(kept) < KEPT_HASHES else ((KEPT_HASHES - 1) << 64) // int(kept[-1])
-    yield pa.record_batch({"species": species, "genome_count": [genomes], "approx_kmers": [estimate], "hashes": [kept.tobytes()]})
+    yield pa.record_batch(
+        {"species": species, "genome_count": [genomes], "approx_kmers": [estimate], "hashes": [kept.tobytes()]}
+    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.functions.kmers import Banding
 from samplelake.names import SAMPLE
 from samplelake.operators.joins import join_null_safe, tiled_join
 from samplelake.operators.similarity import bucketed_genomes, estimated_similarity
@@ -18,6 +17,9 @@ GOOD_ENOUGH = 0.95
 # A bucket with more registered genomes than this is searched through its first genome before the rest.
 CROWDED_BUCKET = 32
 
+# A crowded bucket's genomes are sorted into rings of this width by their similarity to its first one.
+RING_WIDTH = 0.05
+
 
 def similar_pairs(files: DataFrame, threshold: float = 0.7, miss_rate: float = 1e-3) -> DataFrame:
     """The pairs of genomes whose estimated similarity is at least ``threshold``.
@@ -25,46 +27,87 @@ def similar_pairs(files: DataFrame, threshold: float = 0.7, miss_rate: float = 1
     A pair that is truly above it by the tolerance is missed at ``miss_rate`` at most. Genomes with equal
     sketches are searched for and compared once, and told apart again only in the result.
     """
-    banding = Banding.for_threshold(min(threshold + TOLERANCE, GOOD_ENOUGH), miss_rate)
-    genomes = bucketed_genomes(files, banding).where("kmers > 0").withColumn("content", F.sha1("sketch"))
+    genomes = bucketed_genomes(files, min(threshold + TOLERANCE, GOOD_ENOUGH), miss_rate)
+    genomes = genomes.where("kmers > 0").withColumn("content", F.sha1("sketch"))
     firsts = genomes.groupBy("content").agg(F.min(SAMPLE).alias("first"), F.count("*").alias("copies"))
     genomes = materialize(join_null_safe(genomes, firsts, ["content"]).drop("content"))
 
     distinct = genomes.where(f"{SAMPLE} = first")
-    sides = (distinct.selectExpr("explode(buckets) AS bucket", f"first AS {end}") for end in "ab")
-    candidates = tiled_join(*sides, "bucket", ("a", "b")).where("a < b").select("a", "b").distinct()
-    similar = estimated_similarity(candidates, distinct).where(F.col("similarity") >= threshold)
-    similar = similar.union(distinct.where("copies > 1").selectExpr("first", "first", "1D"))
-
-    halves = materialize(join_null_safe(genomes.selectExpr("first AS a", f"{SAMPLE} AS one"), similar.hint("merge"), ["a"]))
-    pairs = tiled_join(halves, genomes.selectExpr("first AS b", f"{SAMPLE} AS other"), "b", ("one", "other"))
-    return pairs.where("a != b OR one < other").selectExpr(
-        "least(one, other) AS sample_a", "greatest(one, other) AS sample_b", "similarity"
+    compared = _compare(_memberships(distinct, "a"), _memberships(distinct, "b"), distinct, "a < b")
+    with_copies = distinct.where("copies > 1").selectExpr("first AS a", "first AS b", "1D AS similarity")
+    similar = compared.where(F.col("similarity") >= threshold).unionByName(with_copies)
+
+    ones = join_null_safe(genomes.selectExpr("first AS a", f"{SAMPLE} AS one"), similar.hint("merge"), ["a"])
+    others = genomes.selectExpr("first AS b", f"{SAMPLE} AS other")
+    return (
+        tiled_join(materialize(ones), others, "b", ("one", "other"))
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS sample_a", "greatest(one, other) AS sample_b", "similarity")
     )
 
 
 def nearest_registered(
     files: DataFrame, registry: DataFrame, threshold: float = 0.7, crowded_bucket: int = CROWDED_BUCKET
 ) -> DataFrame:
-    """For each unregistered genome, its ``nearest`` registered one, or null if none reaches ``threshold``."""
-    genomes = bucketed_genomes(files, Banding.for_threshold(min(threshold + TOLERANCE, GOOD_ENOUGH), 1e-9))
+    """For each unregistered genome, its ``nearest`` registered one, or null if none reaches ``threshold``.
+
+    Of registered genomes with equal sketches only the first is considered.
+    """
+    genomes = bucketed_genomes(files, min(threshold + TOLERANCE, GOOD_ENOUGH), miss_rate=1e-9)
     unregistered = genomes.join(registry, SAMPLE, "left_anti")
-    distinct = genomes.join(registry, SAMPLE, "left_semi").groupBy(F.sha1("sketch")).agg(F.expr(f"min(struct({SAMPLE}, buckets)) AS first"))
-    known = materialize(distinct.selectExpr("explode(first.buckets) AS bucket", f"first.{SAMPLE} AS b"))
-
-    def best(seekers: DataFrame, targets: DataFrame) -> DataFrame:
-        probes = seekers.selectExpr("explode(buckets) AS bucket", f"{SAMPLE} AS a")
-        estimates = estimated_similarity(tiled_join(probes, targets, "bucket", ("a", "b")).select("a", "b").distinct(), genomes)
-        return estimates.groupBy(F.col("a").alias(SAMPLE)).agg(F.expr("max(struct(similarity, b AS nearest)) AS best"))
-
-    buckets = known.groupBy("bucket").agg(F.min("b").alias("b"), F.count("*").alias("size"))
-    crowded = buckets.where(F.col("size") > crowded_bucket).drop("size")
-    if crowded.isEmpty():
-        found = best(unregistered, known)
+    registered = genomes.join(registry, SAMPLE, "left_semi")
+    distinct = registered.groupBy(F.sha1("sketch")).agg(F.min(F.struct(SAMPLE, "buckets")).alias("first"))
+    seekers, known = _memberships(unregistered, "a"), materialize(_memberships(distinct.select("first.*"), "b"))
+
+    buckets = known.groupBy("bucket").agg(F.min("b").alias("first"), F.count("*").alias("size"))
+    crowds = buckets.where(F.col("size") > crowded_bucket).drop("size")
+    if crowds.isEmpty():
+        compared = _compare(seekers, known, genomes)
     else:
-        found = materialize(best(unregistered, join_null_safe(known, crowded, ["bucket"], "left_anti").unionByName(crowded)))
-        unsettled = unregistered.join(found.where(f"best.similarity >= {GOOD_ENOUGH}"), SAMPLE, "left_anti")
-        rest = best(unsettled, join_null_safe(known, crowded, ["bucket"], "left_semi"))
-        found = found.unionByName(rest).groupBy(SAMPLE).agg(F.max("best").alias("best"))
-    close = found.where(F.col("best.similarity") >= threshold)
-    return unregistered.join(close, SAMPLE, "left").select(SAMPLE, "best.nearest", "best.similarity")
+        compared = _compare_around_crowds(seekers, known, materialize(crowds), genomes, threshold)
+
+    best = (
+        compared.where(F.col("similarity") >= threshold)
+        .groupBy(F.col("a").alias(SAMPLE))
+        .agg(F.expr("max(struct(similarity, b AS nearest)) AS best"))
+    )
+    return unregistered.join(best, SAMPLE, "left").select(SAMPLE, "best.nearest", "best.similarity")
+
+
+def _memberships(genomes: DataFrame, name: str) -> DataFrame:
+    return genomes.selectExpr("explode(buckets) AS bucket", f"{SAMPLE} AS {name}")
+
+
+def _compare(left: DataFrame, right: DataFrame, genomes: DataFrame, condition: str = "true") -> DataFrame:
+    """The estimated similarity of each ``a`` and ``b`` that share a bucket."""
+    pairs = tiled_join(left, right, "bucket", ("a", "b")).where(condition).select("a", "b").distinct()
+    return estimated_similarity(pairs, genomes)
+
+
+def _compare_around_crowds(
+    seekers: DataFrame, known: DataFrame, crowds: DataFrame, genomes: DataFrame, threshold: float
+) -> DataFrame:
+    """Compare seekers with each crowd's first genome, and with the others only where those could matter.
+
+    That is when a seeker has no match good enough yet. By the triangle inequality, a better match is then
+    about as similar to the crowd's first genome as the seeker is, so only those rings are searched.
+    """
+    uncrowded = join_null_safe(known, crowds, ["bucket"], "left_anti")
+    opening = materialize(_compare(seekers, uncrowded.unionByName(crowds.withColumnRenamed("first", "b")), genomes))
+    best = opening.groupBy("a").agg(F.max("similarity").alias("best")).where(f"best < {GOOD_ENOUGH}")
+    unsettled = join_null_safe(opening.withColumnRenamed("b", "first"), best, ["a"])
+
+    reach = f"(1 - greatest(best, {threshold}))"
+    rings = f"sequence(floor((similarity - {reach}) / {RING_WIDTH}), floor((similarity + {reach}) / {RING_WIDTH}))"
+    probes = (
+        join_null_safe(join_null_safe(seekers, crowds, ["bucket"]), unsettled, ["a", "first"])
+        .selectExpr("bucket", "a", f"explode({rings}) AS ring")
+        .selectExpr("xxhash64(bucket, ring) AS bucket", "a")
+    )
+
+    crowded = join_null_safe(known, crowds.withColumnRenamed("first", "a"), ["bucket"])
+    depths = estimated_similarity(crowded.select("a", "b").distinct(), genomes)
+    ringed = join_null_safe(crowded, depths, ["a", "b"]).selectExpr(
+        f"xxhash64(bucket, floor(similarity / {RING_WIDTH})) AS bucket", "b"
+    )
+    return opening.unionByName(_compare(materialize(probes), materialize(ringed), genomes))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samplelake.names import GENOME_SUFFIX, REGISTRY_TABLE
-from samplelake.plans.genomes import clusters, contents, diversity, neighbours, phylogeny, snps
+from samplelake.plans.genomes import clusters, contents, dereplication, diversity, neighbours, phylogeny, snps
 from samplelake.sources.folders import list_names, read_folder
 from samplelake.sources.snapshot import read_packed_files, read_table, unpack_folders
 from samplelake.sources.store import Store
@@ -39,7 +39,7 @@ def genome_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def representative_genomes(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each genome's representative at a similarity of 0.9."""
-    return clusters.representatives(read_packed_files(spark, snapshot))
+    return dereplication.representatives(read_packed_files(spark, snapshot))
 
 
 def cluster_snp_distances(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -65,4 +65,5 @@ def similar_genome_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def nearest_registered_genome(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each unregistered genome's closest registered relative."""
-    return neighbours.nearest_registered(read_packed_files(spark, snapshot), read_table(spark, snapshot, REGISTRY_TABLE))
+    registry = read_table(spark, snapshot, REGISTRY_TABLE)
+    return neighbours.nearest_registered(read_packed_files(spark, snapshot), registry)

@@ -14,6 +14,10 @@ from samplelake.operators.tasks import RecentResults, map_rows
 from samplelake.sources.fasta import genome_bases
 from samplelake.workspace import materialize
 
+ALIGNMENT_SCHEMA = (
+    "cluster_id string, sample_accession string, backbone_bases long, variants array<long>, "
+    "gaps array<struct<start: long, stop: long>>"
+)
 HAPLOTYPE = ["cluster_id", "backbone_bases", "variants", "gaps"]
 
 
@@ -31,8 +35,7 @@ def align_clusters(files: DataFrame, clusters: DataFrame) -> DataFrame:
         return [(cluster, sample, backbone.known_bases, variants, gaps)]
 
     members = clusters.where("cluster_size > 1").selectExpr("cluster_id AS a", f"{SAMPLE} AS b")
-    schema = f"cluster_id string, {SAMPLE} string, backbone_bases long, variants array<long>, gaps array<struct<start: long, stop: long>>"
-    return materialize(map_rows(with_bodies(materialize(members), files), align, schema))
+    return materialize(map_rows(with_bodies(members, files), align, ALIGNMENT_SCHEMA))
 
 
 def snp_distances(alignments: DataFrame, *, expand_identical: bool = False) -> DataFrame:
@@ -42,15 +45,18 @@ def snp_distances(alignments: DataFrame, *, expand_identical: bool = False) -> D
     distance 0 from the first of its kind, and that first one stands for it in all other rows. This states
     every distance while any number of copies adds only as many rows. ``expand_identical`` lists every pair.
     """
+
+    def side(genomes: DataFrame, end: str) -> DataFrame:
+        names = {SAMPLE: f"sample_{end}", "variants": f"variants_{end}", "gaps": f"gaps_{end}"}
+        return genomes.withColumnsRenamed(names)
+
     firsts = alignments.groupBy(*HAPLOTYPE).agg(F.min(SAMPLE).alias(SAMPLE))
     paired = alignments if expand_identical else firsts
-    left = paired.selectExpr("cluster_id", "backbone_bases", f"{SAMPLE} AS sample_a", "variants AS variants_a", "gaps AS gaps_a")
-    right = paired.selectExpr("cluster_id", f"{SAMPLE} AS sample_b", "variants AS variants_b", "gaps AS gaps_b")
-    pairs = tiled_join(left, right, "cluster_id", ("sample_a", "sample_b"))
+    sides = side(paired, "a"), side(paired.drop("backbone_bases"), "b")
+    pairs = tiled_join(*sides, "cluster_id", ("sample_a", "sample_b"))
     if not expand_identical:
-        copies = join_null_safe(alignments, firsts.withColumnRenamed(SAMPLE, "sample_a"), HAPLOTYPE)
-        sides = {f"{name}_{end}": F.col(name) for name in ("variants", "gaps") for end in "ab"}
-        pairs = pairs.union(copies.withColumnRenamed(SAMPLE, "sample_b").withColumns(sides).select(pairs.columns))
+        originals = firsts.selectExpr(*HAPLOTYPE, f"{SAMPLE} AS sample_a", "variants AS variants_a", "gaps AS gaps_a")
+        pairs = pairs.unionByName(side(join_null_safe(alignments, originals, HAPLOTYPE), "b"))
 
     unshared = "concat(array_except(variants_a, variants_b), array_except(variants_b, variants_a))"
     sites = f"array_distinct(transform({unshared}, variant -> variant div 4))"

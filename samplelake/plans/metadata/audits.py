@@ -11,6 +11,7 @@ from samplelake.names import SAMPLE, SOURCE_TABLES
 from samplelake.operators.frames import find_column, union_all
 from samplelake.operators.graph import connected_components, star_edges
 from samplelake.operators.joins import join_null_safe, joined_rows, key_counts
+from samplelake.plans.metadata.samples import per_sample
 from samplelake.sources.store import Store
 
 # The MD5 of no bytes. Runs that carry it have no reads, so they have none in common.
@@ -63,7 +64,7 @@ def join_coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
         SAMPLE,
         *names,
         "wide_rows",
-        "CASE WHEN assembly_rows = 0 THEN 'dropped' WHEN wide_rows > 1 THEN 'multiplied' ELSE 'incomplete' END AS finding",
+        "CASE wide_rows WHEN 0 THEN 'dropped' WHEN 1 THEN 'incomplete' ELSE 'multiplied' END AS finding",
         "CASE WHEN assembly_rows = 0 THEN nearest END AS likely_key",
     )
 
@@ -73,7 +74,7 @@ def conflicting_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def conflicts(name: str, table: DataFrame) -> DataFrame:
         columns = [column for column in table.columns if column != SAMPLE]
-        repeated = table.where(f"{SAMPLE} IS NOT NULL").groupBy(SAMPLE).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        repeated = per_sample(table, F.count("*").alias("_rows")).where("_rows > 1")
         # Adding zero makes -0.0 print like 0.0, which it equals.
         texts = ", ".join(
             f"string({quoted(column)}{' + 0' if kind in ('float', 'double') else ''})"

@@ -25,7 +25,8 @@ class QualityLimits:
 
 def is_high_quality(limits: QualityLimits = QualityLimits()) -> Column:
     """Whether a quality score is complete and clean enough. A missing value gives null."""
-    return (measured("completeness") >= limits.min_completeness) & (measured("contamination") <= limits.max_contamination)
+    complete = measured("completeness") >= limits.min_completeness
+    return complete & (measured("contamination") <= limits.max_contamination)
 
 
 def worst_measures(assembly: DataFrame, assembly_stats: DataFrame, checkm2: DataFrame) -> DataFrame:
@@ -70,12 +71,15 @@ def best_genomes(assembly: DataFrame, checkm2: DataFrame, sylph: DataFrame, top:
     return ranked.where(F.col("position") <= top)
 
 
-def size_outliers(assembly_stats: DataFrame, sylph: DataFrame, max_deviations: float = 5, min_samples: int = 10) -> DataFrame:
+def size_outliers(
+    assembly_stats: DataFrame, sylph: DataFrame, max_deviations: float = 5, min_samples: int = 10
+) -> DataFrame:
     """Assemblies more than ``max_deviations`` median absolute deviations from their species' median length."""
     longest = per_sample(assembly_stats.where("total_length > 0"), F.max("total_length").alias("total_length"))
     lengths = materialize(sample_species(sylph).join(longest, SAMPLE))
     medians = exact_medians(lengths, "species", "total_length").where(F.col("size") >= min_samples)
-    centred = join_null_safe(lengths, materialize(medians.selectExpr("species", "median AS median_length")), ["species"])
+    medians = materialize(medians.selectExpr("species", "median AS median_length"))
+    centred = join_null_safe(lengths, medians, ["species"])
     centred = centred.selectExpr("*", "abs(total_length - median_length) AS deviation")
     spreads = exact_medians(centred, "species", "deviation").selectExpr("species", "median AS mad")
     judged = join_null_safe(centred, spreads, ["species"])

@@ -25,8 +25,8 @@ def samples_of(table: DataFrame) -> DataFrame:
 
 def strongest_call() -> Column:
     """Aggregate: the species call with the highest abundance, ties going to the smallest name."""
-    return F.expr("min(CASE WHEN species IS NOT NULL AND NOT isnan(abundance) AND abundance IS NOT NULL "
-                  "THEN struct(-abundance AS rank, species, abundance) END)")
+    usable = "species IS NOT NULL AND abundance IS NOT NULL AND NOT isnan(abundance)"
+    return F.expr(f"min(CASE WHEN {usable} THEN struct(-abundance AS rank, species, abundance) END)")
 
 
 def sample_species(sylph: DataFrame) -> DataFrame:

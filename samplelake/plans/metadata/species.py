@@ -48,7 +48,8 @@ def monthly_growth(run: DataFrame, sylph: DataFrame) -> DataFrame:
         .groupBy("species", F.trunc(utc_date("released_at"), "month").alias("month"))
         .agg(F.count("*").alias("new_samples"))
     )
-    return monthly.withColumn("total_samples", F.sum("new_samples").over(Window.partitionBy("species").orderBy("month")))
+    so_far = Window.partitionBy("species").orderBy("month")
+    return monthly.withColumn("total_samples", F.sum("new_samples").over(so_far))
 
 
 def mixed_runs(sylph: DataFrame, min_abundance: float = 5.0) -> DataFrame:
@@ -56,7 +57,9 @@ def mixed_runs(sylph: DataFrame, min_abundance: float = 5.0) -> DataFrame:
     strong = sylph.dropna(subset=[*RUN_KEY, "species"]).where(measured("abundance") >= min_abundance)
     calls = strong.groupBy(*RUN_KEY, "species").agg(F.max("abundance").alias("abundance"))
     strongest = "min(struct(-abundance, species, abundance))"
-    mixed = calls.groupBy(*RUN_KEY).agg(F.count("*").alias("species_count"), F.expr(f"{strongest}.species AS main_species"))
+    mixed = calls.groupBy(*RUN_KEY).agg(
+        F.count("*").alias("species_count"), F.expr(f"{strongest}.species AS main_species")
+    )
     others = join_null_safe(calls, mixed.where("species_count > 1"), RUN_KEY).where("species != main_species")
     return (
         others.groupBy(*mixed.columns)
@@ -108,7 +111,8 @@ def cooccurrence(sylph: DataFrame, min_samples: int = 2) -> DataFrame:
     pairs = tiled_join(shared.toDF(SAMPLE, ends[0]), shared.toDF(SAMPLE, ends[1]), SAMPLE, ends)
     counted = pairs.where("species_a < species_b").groupBy(*ends).count()
     for end in "ab":
-        counted = join_null_safe(counted, species.toDF(f"species_{end}", f"samples_{end}", f"widest_{end}"), [f"species_{end}"])
+        totals = species.toDF(f"species_{end}", f"samples_{end}", f"widest_{end}")
+        counted = join_null_safe(counted, totals, [f"species_{end}"])
     return (
         counted.selectExpr(*ends, "count + int(widest_a AND widest_b) AS samples_both", "samples_a", "samples_b")
         .where(F.col("samples_both") >= min_samples)

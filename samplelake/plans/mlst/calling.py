@@ -35,7 +35,7 @@ def call_alleles(files: DataFrame, alleles: DataFrame) -> DataFrame:
     """
     panel = Panel.of(alleles.select("scheme", "locus", "allele", "bases"))
     hits = panel.exact_matches(searchable_contigs(files), keep_contigs=True)
-    schemes = hits.where("scheme IS NOT NULL OR start IS NULL").groupBy(SAMPLE, "scheme").agg(
+    schemes = hits.groupBy(SAMPLE, "scheme").agg(
         F.expr("sort_array(collect_set(struct(locus, allele))) AS found"),
         F.expr("try_divide(100 * sum(gc), sum(known)) AS gc_content"),
     )
@@ -69,7 +69,7 @@ def novel_alleles(files: DataFrame, alleles: DataFrame, max_mismatches: int = 2)
     candidates = panel.candidates(searchable_contigs(files))
     candidates = materialize(candidates.where("stretch IS NOT NULL").select(SAMPLE, "stretch", "seed", "offset"))
     nearest = (
-        panel.distances(candidates, max_mismatches)
+        panel.near_patterns(candidates)
         .groupBy("stretch", "scheme", "locus")
         .agg(F.expr("min(struct(mismatches, allele)) AS nearest"))
     )

@@ -31,7 +31,9 @@ def discordant_samples(deliveries: DataFrame) -> DataFrame:
     """Samples with several profiles in one scheme, and the consensus: each locus's commonest, then latest, call."""
     keys = [SAMPLE, "scheme"]
     distinct = _typed_deliveries(deliveries).select(*keys, "mlst_alleles", "result_id").distinct()
-    profiles = distinct.groupBy(*keys, "mlst_alleles").agg(F.expr("count(*) AS votes"), F.expr("max(result_id) AS last"))
+    profiles = distinct.groupBy(*keys, "mlst_alleles").agg(
+        F.expr("count(*) AS votes"), F.expr("max(result_id) AS last")
+    )
     calls = (
         profiles.selectExpr("*", "posexplode(split(mlst_alleles, ',')) AS (locus, call)")
         .groupBy(*keys, "locus", "call")
@@ -65,7 +67,11 @@ def clonal_complexes(deliveries: DataFrame) -> DataFrame:
     )
     founders = members.groupBy("component").agg(F.expr("min(struct(-variants, node)).node AS founder"))
     return join_null_safe(members, founders, ["component"]).selectExpr(
-        f"{_scheme('node')} AS scheme", f"{_calls('node')} AS mlst_alleles", "variants", f"{_calls('founder')} AS founder", "complex_size"
+        f"{_scheme('node')} AS scheme",
+        f"{_calls('node')} AS mlst_alleles",
+        "variants",
+        f"{_calls('founder')} AS founder",
+        "complex_size",
     )
 
 
@@ -76,7 +82,8 @@ def spanning_forest(deliveries: DataFrame, max_distance: int = 2) -> DataFrame:
     edges from the smallest profile to its ends, and would close a cycle. So edges from the smallest suffice.
     """
     candidates = star_edges(_masked_profiles(deliveries, max_distance), ["pattern"], "node").select("a", "b").distinct()
-    distance = f"aggregate(zip_with(split({_calls('a')}, ','), split({_calls('b')}, ','), (x, y) -> int(x != y)), 0, (n, d) -> n + d)"
+    differs = f"zip_with(split({_calls('a')}, ','), split({_calls('b')}, ','), (one, other) -> one != other)"
+    distance = f"size(array_remove({differs}, false))"
     forest = minimum_spanning_forest(candidates.selectExpr("a", "b", f"{distance} AS weight"))
     return forest.selectExpr(
         f"{_scheme('a')} AS scheme", f"{_calls('a')} AS profile_a", f"{_calls('b')} AS profile_b", "weight AS distance"

@@ -25,10 +25,9 @@ def mlst_novel_alleles(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def fill_run_stats(spark: SparkSession, snapshot: str) -> DataFrame:
     """The results table filled from the genomes and their quality measures."""
-    store = open_store(spark, snapshot, "run", "assembly", "assembly_stats", "checkm2", "scheme_alleles", "scheme_profiles")
-    tables = store.tables()
-    files = read_packed_files(spark, snapshot)
-    return run_stats.fill_run_stats(store, tables, files, tables["scheme_alleles"], tables["scheme_profiles"])
+    store = open_store(spark, snapshot, "run", "assembly", "assembly_stats", "checkm2")
+    alleles, profiles = read_tables(spark, snapshot, "scheme_alleles", "scheme_profiles")
+    return run_stats.fill_run_stats(store, store.tables(), read_packed_files(spark, snapshot), alleles, profiles)
 
 
 def merge_run_results(spark: SparkSession, snapshot: str) -> DataFrame:

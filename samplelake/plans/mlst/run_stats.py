@@ -30,19 +30,19 @@ def analyse_new_genomes(store: Store, files: DataFrame, alleles: DataFrame) -> D
     A stored result holds while its file keeps its modification time and the allele panel stays the same.
     An unreadable file is stored without results, so that it is not tried again either.
     """
-    mark = f"{GENOME_RESULTS_TABLE}/panel"
+
+    def analyse(pending: DataFrame) -> DataFrame:
+        return pending.select(FILE_VERSION).join(call_alleles(pending, alleles).hint("merge"), SAMPLE, "left")
+
+    files, mark = genome_files(files), f"{GENOME_RESULTS_TABLE}/panel"
     panel = str(alleles.selectExpr("bit_xor(xxhash64(scheme, locus, allele, bases))").first()[0])
-    pending = genome_files(files)
-    if store.mark(mark) == panel:
-        stored = store.read(GENOME_RESULTS_TABLE)
-        versions = materialize(pending.select(FILE_VERSION).join(stored, FILE_VERSION, "left_anti"))
-        pending = pending.join(versions, SAMPLE, "left_semi")
-    results = pending.select(FILE_VERSION).join(call_alleles(pending, alleles).hint("merge"), SAMPLE, "left")
     if store.mark(mark) != panel:
-        store.commit(replace={GENOME_RESULTS_TABLE: results}, marks={mark: panel})
+        store.commit(replace={GENOME_RESULTS_TABLE: analyse(files)}, marks={mark: panel})
         return store.read(GENOME_RESULTS_TABLE)
-    store.commit(upsert={GENOME_RESULTS_TABLE: (results, [SAMPLE])})
-    return store.read(GENOME_RESULTS_TABLE).join(genome_files(files).hint("merge"), SAMPLE, "left_semi")
+
+    changed = materialize(files.select(FILE_VERSION).join(store.read(GENOME_RESULTS_TABLE), FILE_VERSION, "left_anti"))
+    store.commit(upsert={GENOME_RESULTS_TABLE: (analyse(files.join(changed, SAMPLE, "left_semi")), [SAMPLE])})
+    return store.read(GENOME_RESULTS_TABLE).join(files, SAMPLE, "left_semi")
 
 
 def fill_run_stats(
@@ -71,7 +71,8 @@ def merge_deliveries(store: Store, deliveries: DataFrame, profiles: DataFrame) -
     """
     run_stats = store.read(RUN_STATS_TABLE)
     dated = deliveries.withColumn("at", delivery_order()).selectExpr(
-        *RUN_KEY, *(f"if({name} IS NULL, NULL, struct(at, {name} AS value, scheme)) AS new_{name}" for name in DELIVERED_COLUMNS)
+        *RUN_KEY,
+        *(f"nvl2({name}, struct(at, {name} AS value, scheme), NULL) AS new_{name}" for name in DELIVERED_COLUMNS),
     )
     if LATEST_DELIVERED_TABLE in store.names():
         dated = dated.unionByName(store.read(LATEST_DELIVERED_TABLE))

@@ -24,7 +24,9 @@ RELATIVE_LENGTH_KNOTS = (0.2, 0.6, 0.85, 0.95, 1.05, 1.5)
 RIDGE = 1e-3
 
 
-def predict_verdicts(assembly: DataFrame, assembly_stats: DataFrame, checkm2: DataFrame, deliveries: DataFrame) -> DataFrame:
+def predict_verdicts(
+    assembly: DataFrame, assembly_stats: DataFrame, checkm2: DataFrame, deliveries: DataFrame
+) -> DataFrame:
     """Each assembled sample's ``pass_probability``, by logistic regression on its worst measures.
 
     The ``label`` is the last manual verdict delivered for the sample.
@@ -74,7 +76,8 @@ def estimate_completeness(assembly_stats: DataFrame, checkm2: DataFrame, sylph:
         estimate = F.lit(100.0 if lowest is None else lowest)
     else:
         estimate = _fitted("gaussian", bounded)
-    return samples.select(SAMPLE, "label", "held_out", F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0)).alias("estimate"))
+    percent = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0))
+    return samples.select(SAMPLE, "label", "held_out", percent.alias("estimate"))
 
 
 def _ramps(value: str, knots: tuple[float, ...]) -> list[str]:
@@ -90,7 +93,9 @@ def _with_features(samples: DataFrame, features: list[str]) -> DataFrame:
 
 def _fitted(family: str, samples: DataFrame) -> Column:
     """Fit in a few passes over the training rows, and return the linear predictor as a plain expression."""
-    training = training_rows(samples).select(F.col("label").cast("double"), array_to_vector(F.col("features")).alias("features"))
+    vectors = array_to_vector(F.col("features")).alias("features")
+    training = training_rows(samples).select(F.col("label").cast("double"), vectors)
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(training)
-    terms = (f"{weight!r}D * features[{position}]" for position, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * features[{position}]" for position, weight in enumerate(weights))
     return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))

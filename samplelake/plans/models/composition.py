@@ -68,21 +68,14 @@ def screen_contigs(
     schema = "contig_name string, length long, gc_content double, counts array<long>, pairs long"
     contigs = materialize(map_contigs(files, describe, schema).join(sample_species(sylph), SAMPLE, "left"))
 
-    positions = range(len(DINUCLEOTIDES))
-    shares = ", ".join(f"sum(counts[{i}]) / sum(pairs)" for i in positions)
-    genomes = contigs.where("pairs > 0").groupBy(SAMPLE, "species").agg(F.expr(f"array({shares}) AS own"))
-    medians = ", ".join(f"percentile_approx(own[{i}], 0.5)" for i in positions)
-    species = genomes.where("species IS NOT NULL").groupBy("species").agg(F.expr(f"array({medians}) AS learnt"), F.count("*").alias("genomes"))
-    expectations = join_null_safe(genomes, species.where(F.col("genomes") >= min_genomes), ["species"], "left").selectExpr(
-        SAMPLE,
-        "if(learnt IS NULL, 'genome', 'species') AS compared_with",
-        f"transform(coalesce(learnt, own), share -> greatest(share, {MIN_SHARE})) AS expected",
+    chi_square = " + ".join(
+        f"pow(counts[{pair}] - pairs * expected[{pair}], 2) / (pairs * expected[{pair}])"
+        for pair in range(len(DINUCLEOTIDES))
     )
-
-    chi_square = " + ".join(f"pow(counts[{i}] - pairs * expected[{i}], 2) / (pairs * expected[{i}])" for i in positions)
     tested = materialize(
-        join_null_safe(contigs, expectations, [SAMPLE], "left")
-        .selectExpr("*", f"if(pairs > 0 AND pairs + 1 >= {min_length}, {chi_square}, NULL) AS chi_square", "floor(log2(pairs)) AS size_class")
+        join_null_safe(contigs, _expected_shares(contigs, min_genomes), [SAMPLE], "left")
+        .selectExpr("*", f"if(pairs > 0 AND pairs + 1 >= {min_length}, {chi_square}, NULL) AS chi_square")
+        .selectExpr("*", "floor(log2(pairs)) AS size_class")
         .drop("counts", "expected")
     )
     typical = tested.groupBy("size_class").agg(F.expr("greatest(percentile_approx(chi_square, 0.5), 1) AS typical"))
@@ -97,3 +90,21 @@ def screen_contigs(
         "chi_square / typical AS score",
         f"chi_square / typical > {max_score} AS is_foreign",
     )
+
+
+def _expected_shares(contigs: DataFrame, min_genomes: int) -> DataFrame:
+    """For each genome, the ``expected`` share of every dinucleotide and what it is ``compared_with``."""
+    pairs = range(len(DINUCLEOTIDES))
+    shares = ", ".join(f"sum(counts[{pair}]) / sum(pairs)" for pair in pairs)
+    genomes = contigs.where("pairs > 0").groupBy(SAMPLE, "species").agg(F.expr(f"array({shares}) AS own"))
+    medians = ", ".join(f"percentile_approx(own[{pair}], 0.5)" for pair in pairs)
+    species = (
+        genomes.groupBy("species")
+        .agg(F.expr(f"array({medians}) AS learnt"), F.count("species").alias("genomes"))
+        .where(F.col("genomes") >= min_genomes)
+    )
+    return join_null_safe(genomes, species, ["species"], "left").selectExpr(
+        SAMPLE,
+        "if(learnt IS NULL, 'genome', 'species') AS compared_with",
+        f"transform(coalesce(learnt, own), share -> greatest(share, {MIN_SHARE})) AS expected",
+    )

@@ -1,4 +1,4 @@
-"""The split between samples to learn from and samples to judge a model on."""
+"""The split between samples to learn from and samples to evaluate a model on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -8,7 +8,8 @@ from samplelake.sources.snapshot import read_packed_files, read_table, read_tabl
 
 def predict_qc_verdict(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each assembled sample's probability of passing a manual quality check."""
-    return assembly_quality.predict_verdicts(*read_tables(spark, snapshot, "assembly", "assembly_stats", "checkm2", "run_results"))
+    tables = read_tables(spark, snapshot, "assembly", "assembly_stats", "checkm2", "run_results")
+    return assembly_quality.predict_verdicts(*tables)
 
 
 def estimate_completeness(spark: SparkSession, snapshot: str) -> DataFrame:

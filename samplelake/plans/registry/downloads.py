@@ -81,7 +81,9 @@ def ensure_files(
     return materialize(map_rows(work, ensure, f"{SAMPLE} string, size_bytes long, md5 string, reason string"))
 
 
-def fetch_files(store: Store, requests: DataFrame, base_url: str, location: str, parallelism: int | None = None) -> DataFrame:
+def fetch_files(
+    store: Store, requests: DataFrame, base_url: str, location: str, parallelism: int | None = None
+) -> DataFrame:
     """Download the requested files and store one status per sample: ``present``, ``fetched`` or ``failed``.
 
     What is present is recorded before the first download, so a repeated task cannot change a status.
@@ -97,6 +99,7 @@ def fetch_files(store: Store, requests: DataFrame, base_url: str, location: str,
     samples = spread(requested_samples(requests), SAMPLE)
     before = materialize(map_rows(samples, size_before, f"{SAMPLE} string, size_bytes long"))
     present = before.where("size_bytes IS NOT NULL").selectExpr(SAMPLE, "'present' AS status", "size_bytes")
-    tried = ensure_files(before.where("size_bytes IS NULL"), base_url, location, sidecars=False, parallelism=parallelism)
+    missing = before.where("size_bytes IS NULL")
+    tried = ensure_files(missing, base_url, location, sidecars=False, parallelism=parallelism)
     outcomes = tried.selectExpr(SAMPLE, "if(reason IS NULL, 'fetched', 'failed') AS status", "size_bytes", "reason")
     return store.replace(FETCH_STATUS_TABLE, outcomes.unionByName(present, allowMissingColumns=True))

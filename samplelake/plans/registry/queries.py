@@ -33,7 +33,8 @@ def download_plan(spark: SparkSession, snapshot: str) -> DataFrame:
 def fetch_files(spark: SparkSession, snapshot: str) -> DataFrame:
     """The status of each requested sample after a fetch."""
     source, folder = unpack_folders(spark, snapshot, "remote_files", "local_files")
-    return downloads.fetch_files(Store.scratch(spark), read_table(spark, snapshot, "requests"), source, folder).drop("reason")
+    requests = read_table(spark, snapshot, "requests")
+    return downloads.fetch_files(Store.scratch(spark), requests, source, folder).drop("reason")
 
 
 def file_checksums(spark: SparkSession, snapshot: str) -> DataFrame:

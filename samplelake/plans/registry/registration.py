@@ -92,7 +92,9 @@ def quality_cohort(
     )
 
 
-def register_cohort(store: Store, cohort: DataFrame, base_url: str, folder: str, *, recorded_folder: str | None = None) -> DataFrame:
+def register_cohort(
+    store: Store, cohort: DataFrame, base_url: str, folder: str, *, recorded_folder: str | None = None
+) -> DataFrame:
     """Register what can be fetched of a cohort. Each sample comes back ``registered`` or ``unavailable``."""
     registry = register_genomes(store, cohort, base_url, folder, strict=False, recorded_folder=recorded_folder)
     return cohort.join(registry.withColumn("status", F.lit("registered")), SAMPLE, "left").selectExpr(

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.accessions import accession_of, genome_path
 from samplelake.names import EXCLUDED_SPECIES, GENOME_SUFFIX, REGISTRY_TABLE, SAMPLE
-from samplelake.operators.frames import union_all
 from samplelake.operators.joins import join_null_safe
 from samplelake.operators.tasks import for_each_row, map_rows
 from samplelake.plans.metadata.samples import per_sample, sample_species, samples_of
@@ -28,7 +27,8 @@ PURGED_FILES_TABLE = "purged_files"
 def audit_registry(registry: DataFrame, files: DataFrame, recorded_folder: str) -> DataFrame:
     """Compare each sample's registry row, file and sidecar. ``files`` has ``file_name`` and ``body``."""
     digests = genome_files(files).where("length(body) > 0").select(SAMPLE, F.md5("body").alias("file_md5"))
-    recorded = registry.select(SAMPLE, "md5", F.col("file_path").eqNullSafe(genome_path(recorded_folder)).alias("in_place"))
+    in_place = F.col("file_path").eqNullSafe(genome_path(recorded_folder))
+    recorded = registry.select(SAMPLE, "md5", in_place.alias("in_place"))
     sidecars = sidecar_digests(files).withColumnRenamed("md5", "sidecar")
     status = """
         CASE WHEN in_place IS NULL THEN 'unregistered'
@@ -38,10 +38,8 @@ def audit_registry(registry: DataFrame, files: DataFrame, recorded_folder: str)
              WHEN NOT in_place THEN 'wrong_path'
              ELSE 'ok' END AS status
     """
-    return (
-        recorded.join(digests.join(sidecars, SAMPLE, "left"), SAMPLE, "full")
-        .selectExpr(SAMPLE, "file_md5", status, "lower(sidecar) = file_md5 AS sidecar_ok")
-    )
+    samples = recorded.join(digests.join(sidecars, SAMPLE, "left"), SAMPLE, "full")
+    return samples.selectExpr(SAMPLE, "file_md5", status, "lower(sidecar) = file_md5 AS sidecar_ok")
 
 
 def sync_folder(store: Store, base_url: str, location: str) -> DataFrame:
@@ -68,9 +66,10 @@ def sync_folder(store: Store, base_url: str, location: str) -> DataFrame:
     compared = materialize(map_rows(names, compare, "file_name string, old_md5 string, source_md5 string"))
     for_each_row(compared.where("old_md5 != source_md5").select("file_name", "source_md5"), replace)
 
-    outcome = genome_files(compared).join(stored_registry(store).withColumn("registered", F.lit(True)), SAMPLE, "left").selectExpr(
+    registry = stored_registry(store).withColumn("registered", F.lit(True))
+    outcome = genome_files(compared).join(registry, SAMPLE, "left").selectExpr(
         SAMPLE,
-        "CASE WHEN source_md5 IS NULL THEN 'no_source' WHEN old_md5 = source_md5 THEN 'kept' ELSE 'replaced' END AS action",
+        "nvl2(source_md5, if(old_md5 = source_md5, 'kept', 'replaced'), 'no_source') AS action",
         "old_md5",
         "coalesce(source_md5, old_md5) AS new_md5",
         "registered IS NOT NULL AND source_md5 IS NOT NULL AND NOT md5 <=> source_md5 AS registry_changed",
@@ -81,7 +80,9 @@ def sync_folder(store: Store, base_url: str, location: str) -> DataFrame:
     return outcome.drop("file_path")
 
 
-def registry_coverage(assembly: DataFrame, sylph: DataFrame, registry: DataFrame, source_listing: DataFrame) -> DataFrame:
+def registry_coverage(
+    assembly: DataFrame, sylph: DataFrame, registry: DataFrame, source_listing: DataFrame
+) -> DataFrame:
     """Per species, how many assembled samples are registered and how much is left to download."""
     samples = (
         samples_of(assembly)
@@ -109,30 +110,31 @@ def purge_samples(store: Store, *, folder: str | None = None, excluded: Sequence
     verdicts = per_sample(named, F.every(F.col("species").isin(list(excluded))).alias("purged"))
     purged = materialize(verdicts.where("purged").select(SAMPLE))
 
-    name = F.col("file_name")
-    owner = F.coalesce(
-        *(F.when(name.endswith(end), accession_of("file_name", end)) for end in (GENOME_SUFFIX, GENOME_SIDECAR_SUFFIX))
-    )
     packed = None if folder else store.read(PACKED_FOLDER_TABLE)
     listing = list_folder(store.spark, folder) if folder else file_sizes(packed)
     run, registry = store.read("run"), stored_registry(store)
     tables = {
         "run": join_null_safe(run, purged, [SAMPLE], "left_anti"),
         REGISTRY_TABLE: registry.join(purged, SAMPLE, "left_anti"),
-        PURGED_FILES_TABLE: listing.withColumn(SAMPLE, owner).join(purged, SAMPLE, "left_semi"),
+        PURGED_FILES_TABLE: listing.withColumn(SAMPLE, _owner()).join(purged, SAMPLE, "left_semi"),
     }
     if packed is not None:
-        tables[PACKED_FOLDER_TABLE] = packed.withColumn(SAMPLE, owner).join(purged, SAMPLE, "left_anti").drop(SAMPLE)
+        tables[PACKED_FOLDER_TABLE] = packed.withColumn(SAMPLE, _owner()).join(purged, SAMPLE, "left_anti").drop(SAMPLE)
     store.commit(replace=tables)
 
-    losses = union_all(
-        table.selectExpr(SAMPLE, *values).toDF(SAMPLE, "run_rows", "registry_rows", "deleted_files", "freed_bytes")
-        for table, values in (
-            (run, ("1", "0", "0", "0")),
-            (registry, ("0", "1", "0", "0")),
-            (store.read(PURGED_FILES_TABLE), ("0", "0", "1", "size_bytes")),
-            (purged, ("0", "0", "0", "0")),
-        )
-    )
-    totals = (F.sum(column).alias(column) for column in losses.columns[1:])
-    return losses.join(purged, SAMPLE, "left_semi").groupBy(SAMPLE).agg(*totals)
+    losses = {
+        "run_rows": run.selectExpr(SAMPLE, "1 AS amount"),
+        "registry_rows": registry.selectExpr(SAMPLE, "1 AS amount"),
+        "deleted_files": store.read(PURGED_FILES_TABLE).selectExpr(SAMPLE, "1 AS amount"),
+        "freed_bytes": store.read(PURGED_FILES_TABLE).selectExpr(SAMPLE, "size_bytes AS amount"),
+    }
+    report = purged
+    for name, amounts in losses.items():
+        report = report.join(per_sample(amounts, F.sum("amount").alias(name)), SAMPLE, "left")
+    return report.fillna(0)
+
+
+def _owner() -> Column:
+    """The sample whose genome file or sidecar a ``file_name`` is, or null."""
+    endings = (GENOME_SUFFIX, GENOME_SIDECAR_SUFFIX)
+    return F.coalesce(*(F.when(F.col("file_name").endswith(end), accession_of("file_name", end)) for end in endings))

@@ -17,6 +17,8 @@ from samplelake.workspace import scratch_location
 
 DIALECT = {
     "escape": '"',
+    # Left at its default, this makes the reader swallow NUL characters in values that also have a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

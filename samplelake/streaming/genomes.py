@@ -13,7 +13,7 @@ from samplelake.plans.registry.downloads import ensure_files, requested_samples
 from samplelake.plans.registry.registration import INVALID_REASON
 from samplelake.sources.fasta import genome_bases, genome_files
 from samplelake.sources.store import Store
-from samplelake.streaming.plumbing import write_to_store
+from samplelake.streaming.plumbing import append_to_store, write_to_store
 
 LIVE_REGISTRY_TABLE = "requested_genomes"
 REJECTED_REQUESTS_TABLE = "rejected_requests"
@@ -39,7 +39,8 @@ def register_requests(
 
     def changes(batch: DataFrame) -> dict:
         registry = store.read(LIVE_REGISTRY_TABLE, or_empty=LIVE_REGISTRY_SCHEMA)
-        fetched = ensure_files(requested_samples(batch).join(registry, SAMPLE, "left_anti"), base_url, folder, sidecars=True)
+        unregistered = requested_samples(batch).join(registry, SAMPLE, "left_anti")
+        fetched = ensure_files(unregistered, base_url, folder, sidecars=True)
 
         demand = batch.selectExpr(SAMPLE, "1 AS request_count", "seq AS last_seq", "requested_at AS last_requested_at")
         earlier = registry.join(requested_samples(batch), SAMPLE, "left_semi")
@@ -70,5 +71,4 @@ def measure_arrivals(files: DataFrame, store: Store, every: str | None = None) -
         return [(sample, md5, bool(contigs), gc_content(contigs))]
 
     landed = genome_files(files).where("length(body) > 0").select(SAMPLE, F.md5("body").alias("md5"), "body")
-    rows = map_rows(landed, measure, ARRIVALS_SCHEMA)
-    return write_to_store(rows, store, ARRIVALS_TABLE, lambda batch: {"append": {ARRIVALS_TABLE: batch}}, every=every)
+    return append_to_store(map_rows(landed, measure, ARRIVALS_SCHEMA), store, ARRIVALS_TABLE, every)

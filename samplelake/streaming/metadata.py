@@ -25,14 +25,17 @@ INTAKE_SCHEMA = "release_day date, platform string, listings long, total_bases l
 SHORT_READ_PLATFORMS = ("SHORT_PAIRED", "SHORT_SINGLE")
 
 
-def maintain_species_report(calls: DataFrame, sources: Sources, store: Store, every: str | None = None) -> StreamingQuery:
+def maintain_species_report(
+    calls: DataFrame, sources: Sources, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep the wide table's rows per species current as species calls arrive, without building the table.
 
     The other four tables are reduced once, at the first start, to the rows that a call of each sample adds.
     A sample counts under the null species until its first call takes those rows away from there.
     """
     if SPECIES_REPORT_TABLE not in store.names():
-        uncalled = store.replace(WEIGHTS_TABLE, sample_weights(sources)).selectExpr("string(NULL) AS species", "sum(weight) AS count")
+        weights = store.replace(WEIGHTS_TABLE, sample_weights(sources))
+        uncalled = weights.selectExpr("string(NULL) AS species", "sum(weight) AS count")
         store.replace(SPECIES_REPORT_TABLE, uncalled.where("count > 0"))
     weights = store.read(WEIGHTS_TABLE)
 
@@ -51,7 +54,9 @@ def maintain_species_report(calls: DataFrame, sources: Sources, store: Store, ev
     return write_to_store(calls.select(SAMPLE, "species"), store, SPECIES_REPORT_TABLE, changes, every=every)
 
 
-def queue_unprocessed_runs(runs: DataFrame, deliveries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def queue_unprocessed_runs(
+    runs: DataFrame, deliveries: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append each short-read run without a delivered result to the queue, once, however often it is listed."""
     short_read = runs.where(F.col("platform").isin(*SHORT_READ_PLATFORMS)).select(*RUN_KEY).dropna()
     delivered = materialize(deliveries.select(*RUN_KEY).distinct())
@@ -64,7 +69,9 @@ def queue_unprocessed_runs(runs: DataFrame, deliveries: DataFrame, store: Store,
     return write_to_store(first_arrivals(short_read), store, QUEUE_TABLE, changes, mode="update", every=every)
 
 
-def monitor_run_intake(runs: DataFrame, store: Store, late_after_hours: int = 168, every: str | None = None) -> StreamingQuery:
+def monitor_run_intake(
+    runs: DataFrame, store: Store, late_after_hours: int = 168, every: str | None = None
+) -> StreamingQuery:
     """Keep listings, bases and late listings per UTC release day and platform. Equal rows count once."""
     delay = F.unix_micros("loaded_at") - F.unix_micros("released_at")
     listings = runs.where("released_at IS NOT NULL").select(
@@ -76,7 +83,8 @@ def monitor_run_intake(runs: DataFrame, store: Store, late_after_hours: int = 16
     )
 
     def changes(batch: DataFrame) -> dict:
-        both = store.read(INTAKE_TABLE, or_empty=INTAKE_SCHEMA).unionByName(batch.drop("digest").withColumn("listings", F.lit(1)))
+        arrived = batch.drop("digest").withColumn("listings", F.lit(1))
+        both = store.read(INTAKE_TABLE, or_empty=INTAKE_SCHEMA).unionByName(arrived)
         sums = (F.sum(name).alias(name) for name in ("listings", "total_bases", "late_listings"))
         return {"replace": {INTAKE_TABLE: both.groupBy("release_day", "platform").agg(*sums)}}
 

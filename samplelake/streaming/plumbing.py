@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from samplelake.names import GENOME_SUFFIX
+from samplelake.operators.frames import empty_frame
 from samplelake.sources.filesystem import child, qualified
 from samplelake.sources.store import Store
 from samplelake.workspace import default_settings
@@ -41,8 +42,12 @@ def arriving_rows(spark: SparkSession, location: str, schema: StructType | str)
 
 
 def arriving_genome_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, body)`` of the genome files that land in ``folder``. They must appear complete, by renaming."""
-    files = _file_reader(spark, BINARY_FILE_SCHEMA).load(qualified(folder), "binaryFile", pathGlobFilter=f"*{GENOME_SUFFIX}")
+    """``(file_name, body)`` of the genome files that land in ``folder``.
+
+    A file must appear complete, by renaming. Spark passes over names that start with a dot or an underscore.
+    """
+    reader = _file_reader(spark, BINARY_FILE_SCHEMA).option("pathGlobFilter", f"*{GENOME_SUFFIX}")
+    files = reader.load(qualified(folder), format="binaryFile")
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS body")
 
 
@@ -74,7 +79,9 @@ def write_to_store(
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.mark(mark, -1):
-            store.commit(**changes(batch), marks={mark: number})
+            # A stateful query's own session has no adaptive execution, and so would not split hot join keys.
+            rows = empty_frame(store.spark, batch.schema).union(batch)
+            store.commit(**changes(rows), marks={mark: number})
         else:
             # Spark saves a batch's state only if its rows are consumed.
             batch.write.format("noop").mode("append").save()
@@ -83,3 +90,8 @@ def write_to_store(
     writer = stream.writeStream.foreachBatch(commit).outputMode(mode).trigger(**trigger)
     with default_settings(store.spark, STATE_SETTINGS):
         return writer.start(checkpointLocation=child(store.root, "_streams", name))
+
+
+def append_to_store(stream: DataFrame, store: Store, table: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that appends every row of ``stream`` to a stored table exactly once."""
+    return write_to_store(stream, store, table, lambda batch: {"append": {table: batch}}, every=every)

@@ -19,7 +19,8 @@ def _arriving(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
 def stream_species_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """The species report once all species calls have arrived."""
     store = Store.scratch(spark)
-    metadata.maintain_species_report(_arriving(spark, snapshot, "sylph"), read_sources(spark, snapshot), store).awaitTermination()
+    calls = _arriving(spark, snapshot, "sylph")
+    metadata.maintain_species_report(calls, read_sources(spark, snapshot), store).awaitTermination()
     return store.read(metadata.SPECIES_REPORT_TABLE)
 
 

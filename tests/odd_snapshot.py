@@ -20,7 +20,14 @@ SAMPLES = [f"SAMX{number}" for number in range(40)]
 ODD_IDS = [None, "", "sam", "samx1", "SAMX1 ", " SAMX2", "SAMX3,SAMX4", "ſAMX5", "SAMXé+%20", "ERR1", "SAM/../X"]
 RUNS = [None, "", "R1", "r1", "R2", "R3"]
 DATASETS = [None, "", "r1", "r2", "r6", "R6"]
-NOTES = [None, "", "NULL", "\\N", " padded ", 'a "b", c', '"', '""', "back\\", "two\nlines", "cr\r\nlf", "\r", "#", "再検査 🧫"]
+NOTES = [
+    *(None, "", "NULL", "\\N", " padded ", 'a "b", c', '"', '""', "back\\"),
+    *("two\nlines", "cr\r\nlf", "\r", "#", "再検査 🧫"),
+]
+STUDIES = [None, "", "S1", "S2", "S3"]
+PLATFORMS = [None, "SHORT_PAIRED", "SHORT_SINGLE", "LONG_READ"]
+COMPLETENESS = [None, math.nan, 89.9, 90.0, 99.0]
+CONTAMINATION = [None, math.nan, 0.0, -0.0, 5.0, 5.1]
 SPECIES = [
     *["Alpha one"] * 12,
     *(None, "", " ", "alpha one", "Alpha_one", " Alpha  one", "Alpha two", "Alpha", "Bêta d'eux", "BÊTA D'EUX"),
@@ -28,7 +35,8 @@ SPECIES = [
 ]
 LINEAGES = [None, "", "p;c;o;f;g", "p;c", "p;;o;f;g;extra", "q; c;o;f;g"]
 PROFILES = [
-    *(None, "", "1,1,1,1,1,1", "1,1,1,1,1,1,1\n", "1,1,~1,1,1,1,1", "1,-,1,1,1,1,1", "1, 1,1,1,1,1,1", "1,1,1,1,1,1,١"),
+    *(None, "", "1,1,1,1,1,1", "1,1,1,1,1,1,1\n"),
+    *("1,1,~1,1,1,1,1", "1,-,1,1,1,1,1", "1, 1,1,1,1,1,1", "1,1,1,1,1,1,١"),
     *("1,1,1,1,1,1,1", "01,1,1,1,1,1,1", "1,1,1,1,1,1,12", "1,1,1,1,1,2,12", "1,3,1,1,4,2,12", "9,9,9,9,9,9,9") * 3,
 ]
 SCHEMES = [None, "a", "a", "a", "a b", "B"]
@@ -68,7 +76,8 @@ def _odd_tables(rng: random.Random) -> dict[str, list[tuple]]:
     abundances = [None, math.nan, 0.0, -0.0, 4.9, 5.0, 50.0, 50.0, 90.0]
     lengths = [None, 0, -1, 1000, 1000, 1001, 1004, 1010, 2**40]
     chain = [(f"SAMC{n + step}", f"LINK{n}", *[None] * 8) for n in range(12) for step in (0, 1)]
-    only_excluded = [(sample, "R1", name, None, 1.0, 1.0) for sample in ("SAMP1", "SAMP2") for name in (None, SPECIES[-1])]
+    only_excluded = [(f"SAMP{n}", "R1", name, None, 1.0, 1.0) for n in (1, 2) for name in (None, SPECIES[-1])]
+    run_values = RUNS, DATASETS, STUDIES, PLATFORMS, [None, 1], [None, 0, 2**40], digests, TIMES, TIMES
     deliveries = draw(500, ids[25:], RUNS, [None, math.nan, 50.5], [None, True, False], SCHEMES, PROFILES, TIMES)
     deliveries = [(number, *row) for number, row in enumerate(deliveries)]
 
@@ -78,8 +87,8 @@ def _odd_tables(rng: random.Random) -> dict[str, list[tuple]]:
     return {
         "assembly": draw(70, ids, DATASETS, SPECIES + ["ALPHA ONE strain 9"], [None, "PASS"], NOTES),
         "assembly_stats": draw(80, ids, lengths, [None, 0, 2000, 2001], [None, 4999, 5000, 5000], NOTES),
-        "checkm2": draw(80, ids, [None, math.nan, 89.9, 90.0, 99.0], [None, math.nan, 0.0, -0.0, 5.0, 5.1], [None, 1e-9, math.inf], DATASETS),
-        "run": draw(150, ids + ["SAMP1"] * 3, RUNS, DATASETS, [None, "", "S1", "S2", "S3"], [None, "SHORT_PAIRED", "SHORT_SINGLE", "LONG_READ"], [None, 1], [None, 0, 2**40], digests, TIMES, TIMES) + chain,
+        "checkm2": draw(80, ids, COMPLETENESS, CONTAMINATION, [None, 1e-9, math.inf], DATASETS),
+        "run": draw(150, ids + ["SAMP1"] * 3, *run_values) + chain,
         "sylph": draw(260, ids, RUNS[:4], SPECIES, LINEAGES, abundances, [None, 99.5]) + only_excluded,
         "requests": [(900 - 3 * number, *row) for number, row in enumerate(draw(120, ids + ODD_IDS, TIMES))],
         "remote_files": [(name, body, SOME_TIME) for name, body in remote.items()],
@@ -156,8 +165,10 @@ def _local_files(rng: random.Random, remote: dict[str, bytes]) -> tuple[dict[str
         if rng.random() < 0.6:
             files[name] = rng.choice([body, body, body, b"", body[:10]])
         if rng.random() < 0.6:
-            files[f"{name}.md5"] = rng.choice([f"{digest}\n", f"\v {digest.upper()}\r\n", "", f"{digest}  {name}\n"]).encode()
+            texts = [f"{digest}\n", f"\v {digest.upper()}\r\n", "", f"{digest}  {name}\n"]
+            files[f"{name}.md5"] = rng.choice(texts).encode()
         if rng.random() < 0.6 and name.endswith(".fa.gz"):
             path = rng.choice([f"outputs/genomes/{name}"] * 2 + [f"old/{name}", None])
-            registry.append((name.removesuffix(".fa.gz"), path, rng.choice([digest, digest, digest.upper(), "", None, "stale"])))
+            recorded = rng.choice([digest, digest, digest.upper(), "", None, "stale"])
+            registry.append((name.removesuffix(".fa.gz"), path, recorded))
     return files | {"SAMP1.fa.gz": b"", "SAMP1.fa.gz.md5": b"x\n"}, registry

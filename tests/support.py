@@ -1,9 +1,11 @@
 """Comparing results, and building small inputs."""
 
 import gzip
+import io
 import math
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -67,6 +69,16 @@ def assert_matches_sql(result: DataFrame, snapshot: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(table: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        table.explain(mode)
+    return plan.getvalue()
+
+
+def files_in(folder: str | Path) -> dict[str, bytes]:
+    return {path.name: path.read_bytes() for path in Path(str(folder).removeprefix("file://")).iterdir()}
+
+
 def random_bases(rng: random.Random, length: int, gc: float = 0.5) -> str:
     return "".join(rng.choices("ACGT", [1 - gc, gc, gc, 1 - gc], k=length))
 

@@ -13,7 +13,17 @@ from samplelake.plans.mlst import calling, queries, run_stats
 from samplelake.plans.mlst.sql import MERGED_RUN_STATS
 from samplelake.sources.snapshot import open_store, read_packed_files, read_table, read_tables
 from tests import brute_force
-from tests.support import FILES_SCHEMA, SOME_TIME, assert_matches_sql, assert_same_rows, fasta, frame, rows, run_sql, table_rows
+from tests.support import (
+    FILES_SCHEMA,
+    SOME_TIME,
+    assert_matches_sql,
+    assert_same_rows,
+    fasta,
+    frame,
+    rows,
+    run_sql,
+    table_rows,
+)
 
 
 def test_allele_search(spark, snapshot):
@@ -57,7 +67,8 @@ def test_stored_genome_results_are_redone_only_when_their_inputs_change(spark, s
         results = run_stats.analyse_new_genomes(store, frame(spark, listed, FILES_SCHEMA), panel)
         return dict(rows(results.select("sample_accession", "gc_content")))
 
-    assert analysed({"kept": ("AT", 0), "touched": ("AT", 0), "gone": ("AT", 0)}, "AAAA") == {"kept": 0, "touched": 0, "gone": 0}
+    first = {"kept": ("AT", 0), "touched": ("AT", 0), "gone": ("AT", 0)}
+    assert analysed(first, "AAAA") == {"kept": 0, "touched": 0, "gone": 0}
     later = {"kept": ("GC", 0), "touched": ("GC", 1), "new": ("GC", 0)}
     assert analysed(later, "AAAA") == {"kept": 0, "touched": 100, "new": 100}
     assert analysed(later, "CCCC") == {"kept": 100, "touched": 100, "new": 100}
@@ -81,7 +92,8 @@ def test_a_merge_keeps_stored_values_that_nothing_delivers(spark, odd):
     filled = seed_run_stats(store).withColumns({"gc_content": F.lit(1.0), "mlst_st": F.lit("5")})
     store.replace(RUN_STATS_TABLE, filled)
     deliveries, profiles = read_tables(spark, odd, "run_results", "scheme_profiles")
-    merged = run_stats.merge_deliveries(store, deliveries.where("gc_content IS NULL AND mlst_alleles IS NULL"), profiles)
+    verdicts_only = deliveries.where("gc_content IS NULL AND mlst_alleles IS NULL")
+    merged = run_stats.merge_deliveries(store, verdicts_only, profiles)
     assert rows(merged.select("gc_content", "mlst_st").distinct()) == [(1.0, "5")]
 
 

@@ -44,7 +44,8 @@ def test_verdicts_are_predicted_well_and_without_held_out_labels(spark, small):
 
 @pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
 def test_every_measured_sample_gets_a_completeness(spark, snapshot):
-    labels = dict(rows(run_sql(snapshot, "SELECT sample_accession, min(if(isnan(completeness), NULL, completeness)) FROM checkm2 GROUP BY 1")))
+    lowest = "SELECT sample_accession, min(completeness) FROM checkm2 WHERE NOT isnan(completeness) GROUP BY 1"
+    labels = dict(rows(run_sql(snapshot, lowest)))
     found = rows(queries.estimate_completeness(spark, snapshot))
     assert_labelled(found, [row[0] for row in table_rows(snapshot, "assembly_stats")], labels)
     assert all(0 <= estimate <= 100 for estimate in predictions(found).values())
@@ -58,7 +59,8 @@ def test_completeness_is_estimated_well_and_without_held_out_labels(spark, small
     assert np.linalg.norm(labels - estimates) <= 0.75 * np.linalg.norm(labels - mean)
 
     changed = checkm2.withColumn("completeness", F.expr(f"if({HELD_OUT}, 1, completeness)"))
-    assert predictions(rows(assembly_quality.estimate_completeness(stats, changed, sylph))) == pytest.approx(predictions(found))
+    again = rows(assembly_quality.estimate_completeness(stats, changed, sylph))
+    assert predictions(again) == pytest.approx(predictions(found))
 
 
 @pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
@@ -72,7 +74,8 @@ def test_species_are_predicted_well_and_without_held_out_labels(spark, small):
     files, sylph = read_packed_files(spark, small), read_table(spark, small, "sylph")
     found = rows(composition.predict_species(files, sylph))
     trained = Counter(label for _, label, held_out, _ in found if label is not None and not held_out)
-    assert np.mean([label == predicted for _, label, held_out, predicted in found if held_out and trained[label] >= 5]) >= 0.7
+    right = [label == predicted for _, label, held_out, predicted in found if held_out and trained[label] >= 5]
+    assert np.mean(right) >= 0.7
 
     renamed = sylph.withColumn("species", F.expr(f"if({HELD_OUT}, 'another', species)"))
     assert predictions(rows(composition.predict_species(files, renamed))) == predictions(found)
@@ -81,13 +84,18 @@ def test_species_are_predicted_well_and_without_held_out_labels(spark, small):
 def test_every_contig_is_screened(spark, snapshot):
     found = queries.foreign_contig_screen(spark, snapshot).select("sample_accession", "contig_no", "length")
     genomes = brute_force.genomes(snapshot)
-    assert_same_rows(found, [(sample, n, len(bases)) for sample in genomes for n, bases in enumerate(genomes[sample], 1)])
+    expected = [(sample, n, len(bases)) for sample in genomes for n, bases in enumerate(genomes[sample], 1)]
+    assert_same_rows(found, expected)
 
 
 def test_planted_foreign_contigs_are_flagged(spark):
     rng = random.Random(8)
     gc = {"low": 0.35, "high": 0.6}
-    genomes = {f"{name}{n}": [random_bases(rng, rng.randint(300, 2000), gc[name]) for _ in range(4)] for name in gc for n in range(15)}
+    genomes = {
+        f"{name}{n}": [random_bases(rng, rng.randint(300, 2000), gc[name]) for _ in range(4)]
+        for name in gc
+        for n in range(15)
+    }
     genomes["low0"].append(random_bases(rng, 800, gc["high"]))
     genomes["high0"] += [random_bases(rng, 1500, 0.48), random_bases(rng, 50, 0.1)]
     genomes["unnamed"] = [random_bases(rng, 2000, 0.5) for _ in range(5)] + [random_bases(rng, 600, 0.2)]
@@ -97,5 +105,10 @@ def test_planted_foreign_contigs_are_flagged(spark):
     flagged = composition.screen_contigs(genome_folder(spark, genomes), calls).where("is_foreign IS NOT FALSE")
     assert_same_rows(
         flagged.select("sample_accession", "contig_no", "compared_with", "is_foreign"),
-        [("low0", 5, "species", True), ("high0", 5, "species", True), ("high0", 6, "species", None), ("unnamed", 6, "genome", True)],
+        [
+            ("low0", 5, "species", True),
+            ("high0", 5, "species", True),
+            ("high0", 6, "species", None),
+            ("unnamed", 6, "genome", True),
+        ],
     )

@@ -5,10 +5,20 @@ from itertools import combinations
 
 import pytest
 
-from samplelake.plans.genomes import clusters, neighbours, phylogeny, queries, snps
+from samplelake.plans.genomes import clusters, dereplication, neighbours, phylogeny, queries, snps
 from samplelake.plans.metadata.sql import SAMPLE_SPECIES
 from tests import brute_force
-from tests.support import assert_same_rows, frame, genome_folder, mutated, random_bases, rows, run_sql, substituted, table_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    genome_folder,
+    mutated,
+    random_bases,
+    rows,
+    run_sql,
+    substituted,
+    table_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +30,8 @@ def crowd():
     while len(sequences) < 200:
         sequences.append(mutated(rng, rng.choice(sequences[120:]), rng.randint(1, 7)))
     rng.shuffle(sequences)
-    genomes = {f"SAM{n:03}": [bases if bases == copied else bases[rng.randint(0, 30) :]] for n, bases in enumerate(sequences)}
+    trimmed = [bases if bases == copied else bases[rng.randint(0, 30) :] for bases in sequences]
+    genomes = {f"SAM{n:03}": [bases] for n, bases in enumerate(trimmed)}
     return genomes, brute_force.similarities(genomes)
 
 
@@ -77,7 +88,7 @@ def test_representatives(spark, snapshot):
 
 
 def test_representatives_of_a_crowd(spark, crowd):
-    result = clusters.representatives(genome_folder(spark, crowd[0]), crowded_bucket=2)
+    result = dereplication.representatives(genome_folder(spark, crowd[0]), crowded_bucket=2)
     assert_same_rows(result, brute_force.representatives(*crowd))
 
 
@@ -121,13 +132,14 @@ def test_snp_distances_count_planted_substitutions(spark):
     genomes["C"] = [brute_force.reverse_complement(bases["C"][1500:]), bases["C"][:1500]]
     genomes["D"] = [bases["D"][:1000] + "GATTACA" + bases["D"][1000:]]
     genomes["F"] = [bases["F"][:495] + "N" * 8 + bases["F"][503:]]
-    members = frame(spark, [(sample, "A", 6) for sample in genomes], "sample_accession string, cluster_id string, cluster_size long")
+    members = [(sample, "A", 6) for sample in genomes]
+    members = frame(spark, members, "sample_accession string, cluster_id string, cluster_size long")
     alignments = snps.align_clusters(genome_folder(spark, genomes), members)
 
-    expected = [
-        ("A", one, other, len((planted[one] ^ planted[other]) - ({500} if other == "F" else set())), 2992 if other == "F" else 3000)
-        for one, other in combinations(planted, 2)
-    ]
+    expected = []
+    for one, other in combinations(planted, 2):
+        hidden = set(range(495, 503)) if other == "F" else set()
+        expected.append(("A", one, other, len((planted[one] ^ planted[other]) - hidden), 3000 - len(hidden)))
     assert_same_rows(snps.snp_distances(alignments, expand_identical=True), expected)
     assert_same_rows(snps.snp_distances(alignments), [row for row in expected if "E" not in row or "B" in row])
 
@@ -157,7 +169,7 @@ def clades(nodes: list[tuple]) -> dict[tuple, set]:
 def test_every_genome_with_a_species_is_a_leaf_of_its_tree(spark, snapshot):
     named = [row for row in rows(run_sql(snapshot, SAMPLE_SPECIES)) if row[0] in brute_force.genomes(snapshot)]
     below = clades(rows(queries.species_phylogeny(spark, snapshot)))
-    assert_same_rows([(sample, name) for (name, node), leaves in below.items() for sample in leaves if node == "root"], named)
+    assert_same_rows([(sample, name) for name, node in below if node == "root" for sample in below[name, node]], named)
 
 
 @pytest.mark.parametrize("block_genomes", [600, 40])
@@ -165,9 +177,10 @@ def test_the_tree_recovers_planted_lineages_and_their_distances(spark, block_gen
     rng = random.Random(6)
     ancestor = random_bases(rng, 4000)
     founders = [mutated(rng, ancestor, 80) for _ in range(4)]
-    genomes = {f"L{lineage}-{n}": [mutated(rng, founder, 3)] for lineage, founder in enumerate(founders[:3]) for n in range(25)}
+    genomes = {f"L{lineage}-{n}": [mutated(rng, founders[lineage], 3)] for lineage in range(3) for n in range(25)}
     genomes |= {f"L3-{n}": [founders[3]] for n in range(60)}
-    calls = frame(spark, [(sample, "one", 1.0) for sample in genomes], "sample_accession string, species string, abundance double")
+    calls = [(sample, "one", 1.0) for sample in genomes]
+    calls = frame(spark, calls, "sample_accession string, species string, abundance double")
     nodes = rows(phylogeny.species_trees(genome_folder(spark, genomes), calls, block_genomes))
 
     below = clades(nodes)
