@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from samplelake.plans.catalogue import queries as catalogue
@@ -12,6 +14,7 @@ from samplelake.plans.registry import queries as registry
 from samplelake.plans.registry import sql as registry_sql
 from samplelake.streaming import queries as streams
 from samplelake.streaming import sql as streams_sql
+from samplelake.workspace import concurrently
 from tests.support import assert_matches_sql
 
 EXPECTED = {
@@ -88,8 +91,11 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_query_matches_its_sql(spark, snapshot, query):
-    assert_matches_sql(query(spark, snapshot), snapshot, EXPECTED[query])
+def test_query_matches_its_sql(spark, small, odd, empty, query):
+    def check(snapshot: str) -> None:
+        assert_matches_sql(query(spark, snapshot), snapshot, EXPECTED[query])
+
+    concurrently(spark, *(partial(check, snapshot) for snapshot in (small, odd, empty)))
 
 
 @pytest.mark.parametrize(
