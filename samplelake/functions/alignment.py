@@ -1,62 +1,95 @@
-"""Align an assembly to a near-identical one, whatever the order and strand of their contigs."""
+"""Align an assembly to a near-identical one, whatever the order and strand of their contigs.
+
+Shared k-mers on one diagonal form an ungapped block, which is then extended base by base. An insertion or
+deletion thus ends a block instead of showing as many substitutions.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 
 from samplelake.functions.kmers import K, is_known, words
 from samplelake.functions.sequences import UNKNOWN, encode, reverse_complement
 
-# Two matches on one diagonal are joined across at most this many unmatched bases.
+# One in this many k-mers is looked up; every base between them is still compared.
+SEED_STRIDE = 8
+
+# Two seeds on one diagonal are joined across, and a block is extended by, at most this many bases.
 MAX_BRIDGE = 10 * K
 
+# An extension gains one point per match. Reaching a contig's end earns enough to carry it over a last mismatch.
+MISMATCH_SCORE = -4
+END_BONUS = 5
+
 
-class Strands:
-    """Contigs in a row, with the k-mers that occur in them exactly once and so can anchor an alignment."""
+class Contigs:
+    """The codes of some contigs in a row, and where each contig starts and ends."""
 
     def __init__(self, contigs: list[str]):
         self.codes = encode(contigs)
-        self.known_bases = int(np.count_nonzero(self.codes != UNKNOWN))
         self.ends = np.cumsum([len(contig) + 1 for contig in contigs]) - 1
         self.starts = np.concatenate([[0], self.ends[:-1] + 1])
-        known = np.flatnonzero(is_known(self.codes, K))
-        values, first, counts = np.unique(words(self.codes, K)[known], return_index=True, return_counts=True)
-        self.anchors, self.positions = values[counts == 1], known[first[counts == 1]]
-
-    def contig_of(self, positions: np.ndarray) -> np.ndarray:
-        """The number of the contig at each position."""
-        return np.searchsorted(self.ends, positions)
-
-
-def aligned_bases(backbone: Strands, contigs: list[str]) -> np.ndarray:
-    """The code that ``contigs`` have at each position of the backbone, or ``UNKNOWN`` where none aligns.
-
-    Shared anchors on one diagonal form an ungapped block, so an insertion or deletion ends a block rather
-    than showing as many substitutions. A block that stops just short of a contig's end is extended to it.
-    """
-    query = Strands([*contigs, *map(reverse_complement, contigs)])
-    _, ours, theirs = np.intersect1d(backbone.anchors, query.anchors, assume_unique=True, return_indices=True)
-    order = np.argsort(backbone.positions[ours])
-    here, there = backbone.positions[ours][order], query.positions[theirs][order]
-    aligned = np.full(len(backbone.codes), UNKNOWN, np.uint8)
-    if not len(here):
-        return aligned
-
-    places = np.stack([there - here, backbone.contig_of(here), query.contig_of(there)], axis=1)
-    breaks = np.flatnonzero(np.diff(places, axis=0).any(axis=1) | (np.diff(here) > MAX_BRIDGE))
-    for first, last in zip([0, *(breaks + 1)], [*breaks, len(here) - 1]):
-        shift, contig, other = places[first]
-        low = max(backbone.starts[contig], query.starts[other] - shift)
-        high = min(backbone.ends[contig], query.ends[other] - shift)
-        start = low if here[first] - low <= K else here[first]
-        stop = high if high - here[last] <= 2 * K else here[last] + K
-        aligned[start:stop] = query.codes[start + shift : stop + shift]
-    return aligned
-
-
-def differences(backbone: Strands, contigs: list[str]) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Substitutions as ``4 * position + base``, and the ranges of positions with nothing to compare."""
-    aligned = aligned_bases(backbone, contigs)
-    comparable = backbone.codes != UNKNOWN
-    missing = comparable & (aligned == UNKNOWN)
-    sites = np.flatnonzero(comparable & ~missing & (aligned != backbone.codes))
-    edges = np.flatnonzero(np.diff(missing, prepend=False, append=False)).tolist()
-    return 4 * sites + aligned[sites], list(zip(edges[::2], edges[1::2]))
+
+    def kmers(self, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The values and positions of every ``stride``-th known k-mer."""
+        positions = np.flatnonzero(is_known(self.codes, K))[::stride]
+        return words(self.codes, K)[positions], positions
+
+
+class Backbone(Contigs):
+    """The assembly to align to, with an index of the k-mers that occur in it exactly once."""
+
+    def __init__(self, contigs: list[str]):
+        super().__init__(contigs)
+        self.known_bases = int(np.count_nonzero(self.codes != UNKNOWN))
+        values, positions = self.kmers()
+        values, first, counts = np.unique(values, return_index=True, return_counts=True)
+        # The last entry is above every k-mer, so that any search ends inside the index.
+        self._values = np.append(values[counts == 1], np.uint64(4**K))
+        self._positions = positions[first[counts == 1]]
+
+    def differences(self, contigs: list[str]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """Substitutions as ``4 * position + base``, and the ranges of positions with no single base to compare."""
+        query = Contigs([*contigs, *map(reverse_complement, contigs)])
+        aligned, disputed = np.full(len(self.codes), UNKNOWN, np.uint8), np.zeros(len(self.codes), bool)
+        for start, stop, shift in self._blocks(query):
+            earlier, bases = aligned[start:stop], query.codes[start + shift : stop + shift]
+            disputed[start:stop] |= (earlier != bases) & (np.maximum(earlier, bases) != UNKNOWN)
+            aligned[start:stop] = np.minimum(earlier, bases)
+
+        comparable = self.codes != UNKNOWN
+        missing = comparable & (disputed | (aligned == UNKNOWN))
+        sites = np.flatnonzero(comparable & ~missing & (aligned != self.codes))
+        edges = np.flatnonzero(np.diff(missing, prepend=False, append=False)).tolist()
+        return 4 * sites + aligned[sites], list(zip(edges[::2], edges[1::2]))
+
+    def _blocks(self, query: Contigs) -> Iterator[tuple[int, int, int]]:
+        """Aligned ranges of the backbone, each with the shift that leads to the query's positions."""
+        values, there = query.kmers(SEED_STRIDE)
+        entries = np.searchsorted(self._values, values)
+        found = self._values[entries] == values
+        here, there = self._positions[entries[found]], there[found]
+        if not len(here):
+            return
+        places = np.stack([there - here, np.searchsorted(self.ends, here), np.searchsorted(query.ends, there)], axis=1)
+        breaks = np.flatnonzero(np.diff(places, axis=0).any(axis=1) | (np.diff(here) > MAX_BRIDGE))
+        for first, last in zip([0, *(breaks + 1)], [*breaks, len(here) - 1]):
+            shift, contig, other = places[first]
+            start, stop = here[first], here[last] + K
+            before = start - max(self.starts[contig], query.starts[other] - shift)
+            after = min(self.ends[contig], query.ends[other] - shift) - stop
+            yield (
+                start - _extension(self.codes[:start][::-1], query.codes[: start + shift][::-1], before),
+                stop + _extension(self.codes[stop:], query.codes[stop + shift :], after),
+                shift,
+            )
+
+
+def _extension(ours: np.ndarray, theirs: np.ndarray, to_end: int) -> int:
+    """How many of the next bases are best aligned, when a contig ends after ``to_end`` of them."""
+    length = min(to_end, MAX_BRIDGE)
+    ours, theirs = ours[:length], theirs[:length]
+    points = np.where(np.maximum(ours, theirs) == UNKNOWN, 0, np.where(ours == theirs, 1, MISMATCH_SCORE))
+    scores = np.concatenate([[0], np.cumsum(points)])
+    scores[-1] += END_BONUS if length == to_end else 0
+    return int(scores.argmax())

@@ -12,7 +12,7 @@ FLUSH_ROWS = 10_000
 FLUSH_ITEMS = 8 << 20
 
 # A task remembers what it derived from about this many bytes of recently seen files.
-RECENT_BYTES = 4 << 20
+RECENT_BYTES = 1 << 20
 
 
 def map_rows(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:

@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samplelake.names import GENOME_SUFFIX, REGISTRY_TABLE
-from samplelake.plans.genomes import clusters, contents, dereplication, diversity, neighbours, phylogeny, snps
+from samplelake.plans.genomes import (
+    clusters,
+    contents,
+    dereplication,
+    diversity,
+    neighbours,
+    outbreaks,
+    phylogeny,
+    snps,
+)
 from samplelake.sources.folders import list_names, read_folder
-from samplelake.sources.snapshot import read_packed_files, read_table, unpack_folders
+from samplelake.sources.snapshot import read_packed_files, read_table, read_tables, unpack_folders
 from samplelake.sources.store import Store
 
 
@@ -32,11 +41,21 @@ def duplicate_genomes(spark: SparkSession, snapshot: str) -> DataFrame:
     return contents.duplicate_genomes(read_packed_files(spark, snapshot))
 
 
+def shared_contigs(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Contigs that recur across species."""
+    return contents.shared_contigs(read_packed_files(spark, snapshot), read_table(spark, snapshot, "sylph"))
+
+
 def genome_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
     """Clusters of genomes linked at a similarity of 0.8."""
     return clusters.single_linkage(read_packed_files(spark, snapshot))
 
 
+def cluster_report(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each cluster's species, studies and span of time."""
+    return outbreaks.cluster_report(genome_clusters(spark, snapshot), *read_tables(spark, snapshot, "run", "sylph"))
+
+
 def representative_genomes(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each genome's representative at a similarity of 0.9."""
     return dereplication.representatives(read_packed_files(spark, snapshot))

@@ -6,7 +6,7 @@ Each genome is aligned once, to its cluster's backbone, and is then just a short
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.functions.alignment import Strands, differences
+from samplelake.functions.alignment import Backbone
 from samplelake.names import SAMPLE
 from samplelake.operators.joins import join_null_safe, tiled_join
 from samplelake.operators.similarity import with_bodies
@@ -27,11 +27,11 @@ def align_clusters(files: DataFrame, clusters: DataFrame) -> DataFrame:
     ``variants`` holds its substitutions as ``4 * position + base`` and ``gaps`` the ranges of backbone
     positions for which it has no A, C, G or T. A genome that is alone in its cluster gives no row.
     """
-    backbones = RecentResults(lambda body: Strands(genome_bases(body)))
+    backbones = RecentResults(lambda body: Backbone(genome_bases(body)))
 
     def align(backbone_body: bytes, body: bytes, cluster: str, sample: str):
         backbone = backbones(backbone_body)
-        variants, gaps = ([], []) if body == backbone_body else differences(backbone, genome_bases(body))
+        variants, gaps = ([], []) if body == backbone_body else backbone.differences(genome_bases(body))
         return [(cluster, sample, backbone.known_bases, variants, gaps)]
 
     members = clusters.where("cluster_size > 1").selectExpr("cluster_id AS a", f"{SAMPLE} AS b")

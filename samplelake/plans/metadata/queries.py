@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplelake.plans.metadata import audits, estimates, quality, samples, species
+from samplelake.plans.metadata import audits, estimates, quality, releases, samples, species
 from samplelake.sources.snapshot import read_sources, read_table, read_tables
 from samplelake.sources.store import Store
 
@@ -93,6 +93,11 @@ def study_quality(spark: SparkSession, snapshot: str) -> DataFrame:
     return quality.study_quality(*read_tables(spark, snapshot, "run", "checkm2", "sylph"))
 
 
+def release_summary(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The samples and species that each release added."""
+    return releases.release_summary(read_sources(spark, snapshot))
+
+
 def approx_species_samples(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimated samples per species, by release and overall."""
     store = Store.scratch(spark)

@@ -244,6 +244,17 @@ SELECT study_accession, count(*) AS samples, count(good) AS scored, avg(good) AS
 FROM members GROUP BY 1
 """
 
+RELEASE_SUMMARY = f"""
+WITH samples AS (
+    SELECT *, min(dataset) OVER (PARTITION BY species) AS debut
+    FROM (SELECT sample_accession, min(dataset) AS dataset FROM assembly WHERE dataset IS NOT NULL GROUP BY 1)
+    JOIN ({QC_VERDICTS}) USING (sample_accession) LEFT JOIN ({SAMPLE_SPECIES}) USING (sample_accession))
+SELECT dataset, count(*) AS new_samples, count(*) FILTER (samples.passed_qc) AS passed_qc,
+       count(*) FILTER (NOT samples.passed_qc) AS failed_qc, count(DISTINCT species) AS species_count,
+       count(DISTINCT species) FILTER (dataset = debut) AS new_species
+FROM samples GROUP BY dataset
+"""
+
 EXACT_SPECIES_SAMPLES = """
 SELECT species, dataset, count(DISTINCT sample_accession) AS samples
 FROM assembly JOIN sylph USING (sample_accession) WHERE dataset IS NOT NULL AND species IS NOT NULL

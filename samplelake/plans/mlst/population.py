@@ -27,6 +27,23 @@ def sequence_type_frequencies(deliveries: DataFrame, profiles: DataFrame) -> Dat
     return typed.selectExpr("scheme", "mlst_alleles", "st", "samples", "samples / total AS share")
 
 
+def locus_diversity(deliveries: DataFrame) -> DataFrame:
+    """How well each locus of a scheme tells samples apart, each counted by its latest complete delivery.
+
+    ``diversity`` is Simpson's index: the chance that two different samples differ at the locus. It is null
+    for a single sample. Of equally common alleles the smallest text is the ``commonest_allele``.
+    """
+    latest = latest_per_key(_typed_deliveries(deliveries), [SAMPLE], delivery_order())
+    calls = latest.selectExpr("scheme", "posexplode(split(mlst_alleles, ',')) AS (position, allele)")
+    counts = calls.groupBy("scheme", F.expr("position + 1 AS locus"), "allele").agg(F.count("*").alias("n"))
+    return counts.groupBy("scheme", "locus").agg(
+        F.expr("sum(n) AS samples"),
+        F.expr("count(*) AS alleles"),
+        F.expr("min(struct(-n, allele)).allele AS commonest_allele"),
+        F.expr("try_divide(pow(sum(n), 2) - sum(pow(n, 2)), pow(sum(n), 2) - sum(n)) AS diversity"),
+    )
+
+
 def discordant_samples(deliveries: DataFrame) -> DataFrame:
     """Samples with several profiles in one scheme, and the consensus: each locus's commonest, then latest, call."""
     keys = [SAMPLE, "scheme"]

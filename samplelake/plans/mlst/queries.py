@@ -42,6 +42,11 @@ def sequence_type_frequencies(spark: SparkSession, snapshot: str) -> DataFrame:
     return population.sequence_type_frequencies(*read_tables(spark, snapshot, "run_results", "scheme_profiles"))
 
 
+def locus_diversity(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How well each locus of each scheme tells samples apart."""
+    return population.locus_diversity(read_table(spark, snapshot, "run_results"))
+
+
 def discordant_samples(spark: SparkSession, snapshot: str) -> DataFrame:
     """Samples whose deliveries disagree on the allele profile."""
     return population.discordant_samples(read_table(spark, snapshot, "run_results"))

@@ -22,10 +22,25 @@ FROM (SELECT r.sample_accession, r.run_accession,
 LEFT JOIN ({_SEQUENCE_TYPES}) USING (scheme, mlst_alleles)
 """
 
+_LATEST_PROFILES = f"""
+FROM run_results WHERE sample_accession IS NOT NULL AND {_COMPLETE}
+QUALIFY row_number() OVER (PARTITION BY sample_accession {_LATEST_FIRST}) = 1
+"""
+
+LOCUS_DIVERSITY = f"""
+WITH calls AS (
+    SELECT *, count(*) OVER (PARTITION BY scheme, locus, allele) AS alike,
+           count(*) OVER (PARTITION BY scheme, locus) AS total
+    FROM (SELECT scheme, unnest(range(1, 8))::INTEGER AS locus, unnest(string_split(mlst_alleles, ',')) AS allele
+          FROM ({_LATEST_PROFILES})))
+SELECT scheme, locus, count(*) AS samples, count(DISTINCT allele) AS alleles,
+       first(allele ORDER BY alike DESC, allele) AS commonest_allele,
+       sum(total - alike) / nullif(sum(total - 1), 0) AS diversity
+FROM calls GROUP BY scheme, locus
+"""
+
 SEQUENCE_TYPE_FREQUENCIES = f"""
-WITH latest AS (
-    FROM run_results WHERE sample_accession IS NOT NULL AND {_COMPLETE}
-    QUALIFY row_number() OVER (PARTITION BY sample_accession {_LATEST_FIRST}) = 1)
+WITH latest AS ({_LATEST_PROFILES})
 SELECT scheme, mlst_alleles, st, count(*) AS samples, count(*) / sum(count(*)) OVER (PARTITION BY scheme) AS share
 FROM latest LEFT JOIN ({_SEQUENCE_TYPES}) USING (scheme, mlst_alleles) GROUP BY scheme, mlst_alleles, st
 """

@@ -51,7 +51,7 @@ def predict_species(files: DataFrame, sylph: DataFrame) -> DataFrame:
 
 
 def screen_contigs(
-    files: DataFrame, sylph: DataFrame, *, max_score: float = 5.0, min_length: int = 200, min_genomes: int = 3
+    files: DataFrame, sylph: DataFrame, *, max_score: float = 5.0, min_length: int = 50, min_genomes: int = 3
 ) -> DataFrame:
     """One row per contig, with a ``score`` for how unlike its species it is and the verdict ``is_foreign``.
 

@@ -11,7 +11,7 @@ from samplelake.names import GENOME_SUFFIX
 from samplelake.operators.frames import empty_frame
 from samplelake.sources.filesystem import child, qualified
 from samplelake.sources.store import Store
-from samplelake.workspace import default_settings
+from samplelake.workspace import SHUFFLE_PARTITIONS, default_settings, task_count
 
 # A backlog is worked off in batches of at most this many input bytes per core.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -88,7 +88,7 @@ def write_to_store(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).outputMode(mode).trigger(**trigger)
-    with default_settings(store.spark, STATE_SETTINGS):
+    with default_settings(store.spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(store.spark))}):
         return writer.start(checkpointLocation=child(store.root, "_streams", name))
 
 

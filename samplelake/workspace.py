@@ -3,9 +3,10 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,13 @@ from pyspark.sql import functions as F
 
 from samplelake.sources.filesystem import child, resolve
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _RUN_FOLDER = f"samplelake-{uuid.uuid4().hex}"
-_SETTINGS_LOCK = threading.RLock()
+
+# How many threads rely on each setting that ``default_settings`` has lent to a session.
+_BORROWERS = Counter()
+_BORROW_LOCK = threading.Lock()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -36,8 +42,8 @@ def scratch_location(spark: SparkSession, label: str) -> str:
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Frames that read from it stop working."""
     filesystem, path = resolve(_run_folder(spark))
-    filesystem.create_dir(path)
-    filesystem.delete_dir(path)
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -54,7 +60,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks for a step that should use the whole cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(frame: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
@@ -68,15 +77,19 @@ def spread(frame: DataFrame, *columns: str, tasks: int | None = None) -> DataFra
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Within the block, use these values for the settings that the session has not chosen itself."""
-    with _SETTINGS_LOCK:
-        unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    with _BORROW_LOCK:
+        unchosen = [name for name in settings if _BORROWERS[spark, name] or spark.conf.get(name, None) is None]
         for name in unchosen:
+            _BORROWERS[spark, name] += 1
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
+    try:
+        yield
+    finally:
+        with _BORROW_LOCK:
             for name in unchosen:
-                spark.conf.unset(name)
+                _BORROWERS[spark, name] -= 1
+                if not _BORROWERS[spark, name]:
+                    spark.conf.unset(name)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

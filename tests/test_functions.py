@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from samplelake.functions.alignment import Strands, differences
+from samplelake.functions.alignment import Backbone
 from samplelake.functions.kmers import Banding, estimated_jaccard, jaccard, kmer_set, sketch, unpacked
 from samplelake.functions.trees import neighbour_joining
 from samplelake.sources.fasta import read_genome
@@ -38,18 +38,24 @@ def test_similarity_equals_that_of_the_plain_sets(shared, first, second):
 @examples
 @given(contig_lists, contig_lists)
 def test_any_two_genomes_can_be_aligned(backbone, other):
-    variants, gaps = differences(Strands([*backbone, ""]), [*other, *backbone[:1], ""])
+    variants, gaps = Backbone([*backbone, ""]).differences([*other, *backbone[:1], ""])
     assert not any(start <= variant // 4 < stop for variant in variants for start, stop in gaps)
 
 
 def test_a_deletion_is_a_gap_and_not_a_run_of_substitutions():
     backbone = random_bases(random.Random(1), 600)
     changed = substituted(backbone, [100])
-    variants, gaps = differences(Strands([backbone]), [changed[:300] + changed[350:]])
+    variants, gaps = Backbone([backbone]).differences([changed[:300] + changed[350:]])
     assert (variants // 4).tolist() == [100]
     assert gaps == [(pytest.approx(300, abs=3), pytest.approx(350, abs=3))]
 
 
+def test_a_site_at_which_two_copies_of_a_contig_disagree_is_not_compared():
+    backbone = random_bases(random.Random(1), 600)
+    variants, gaps = Backbone([backbone]).differences([substituted(backbone, [100, 200]), substituted(backbone, [100])])
+    assert ((variants // 4).tolist(), gaps) == ([100], [(200, 201)])
+
+
 @pytest.mark.parametrize("size", [10, 300, 20_000])
 def test_banding_and_sketches_keep_their_error_bounds(size):
     rng, banding, missed, errors = np.random.default_rng(1), Banding.for_threshold(0.8, 0.05), 0, []

@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 from samplelake.plans.genomes import contents, queries
+from samplelake.plans.metadata.sql import SAMPLE_SPECIES
 from samplelake.sources.snapshot import read_packed_files
 from samplelake.streaming.queries import stream_genome_arrivals
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows, run_sql
 
 
 def status_of(body: bytes) -> tuple[str, bool]:
@@ -71,6 +72,20 @@ def test_duplicate_genomes(spark, snapshot):
     assert_same_rows(queries.duplicate_genomes(spark, snapshot), expected)
 
 
+def test_shared_contigs(spark, snapshot):
+    species, places = dict(rows(run_sql(snapshot, SAMPLE_SPECIES))), defaultdict(list)
+    for sample, contigs in brute_force.genomes(snapshot).items():
+        for number, bases in enumerate(contigs, 1):
+            places[min(bases, brute_force.reverse_complement(bases))].append((sample, number))
+    expected = []
+    for bases, found in places.items():
+        names = {species[sample] for sample, _ in found if sample in species}
+        if bases and len(names) > 1:
+            digest = hashlib.sha256(bases.encode()).hexdigest()
+            expected.append((digest, len(bases), len(dict(found)), len(names), *min(found)))
+    assert_same_rows(queries.shared_contigs(spark, snapshot), expected)
+
+
 def test_arriving_files_are_measured(spark, snapshot):
     genomes = brute_force.genomes(snapshot)
     expected = [

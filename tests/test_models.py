@@ -102,7 +102,8 @@ def test_planted_foreign_contigs_are_flagged(spark):
     calls = [(sample, sample.rstrip("0123456789"), 1.0) for sample in genomes if sample != "unnamed"]
     calls = frame(spark, calls, "sample_accession string, species string, abundance double")
 
-    flagged = composition.screen_contigs(genome_folder(spark, genomes), calls).where("is_foreign IS NOT FALSE")
+    screened = composition.screen_contigs(genome_folder(spark, genomes), calls, min_length=200)
+    flagged = screened.where("is_foreign IS NOT FALSE")
     assert_same_rows(
         flagged.select("sample_accession", "contig_no", "compared_with", "is_foreign"),
         [

@@ -78,8 +78,10 @@ EXPECTED = {
     metadata.best_genomes_per_species: metadata_sql.BEST_GENOMES,
     metadata.genome_size_outliers: metadata_sql.SIZE_OUTLIERS,
     metadata.study_quality: metadata_sql.STUDY_QUALITY,
+    metadata.release_summary: metadata_sql.RELEASE_SUMMARY,
     mlst.merge_run_results: mlst_sql.MERGED_RUN_STATS,
     mlst.sequence_type_frequencies: mlst_sql.SEQUENCE_TYPE_FREQUENCIES,
+    mlst.locus_diversity: mlst_sql.LOCUS_DIVERSITY,
     mlst.discordant_samples: mlst_sql.DISCORDANT_SAMPLES,
     streams.stream_species_report: streams_sql.FINAL_SPECIES_COUNTS,
     streams.stream_unprocessed_runs: streams_sql.UNPROCESSED_RUNS,

@@ -82,6 +82,23 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert_same_rows(clusters.single_linkage(files), [("A", "A", 2), ("B", "A", 2), ("C", "C", 1), ("D", "D", 1)])
 
 
+@pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
+def test_cluster_report(spark, snapshot):
+    species, members = dict(rows(run_sql(snapshot, SAMPLE_SPECIES))), defaultdict(set)
+    similarity = brute_force.snapshot_similarities(snapshot)
+    for sample, cluster, size in brute_force.clusters(brute_force.genomes(snapshot), similarity):
+        if size > 1:
+            members[cluster].add(sample)
+    runs, expected = table_rows(snapshot, "run", "sample_accession", "study_accession", "released_at"), []
+    for cluster, samples in members.items():
+        names = sorted(species[sample] for sample in samples if sample in species)
+        commonest = max(names, key=names.count, default=None)
+        studies, times = ({run[column] for run in runs if run[0] in samples} - {None} for column in (1, 2))
+        span = min(times, default=None), max(times, default=None)
+        expected.append((cluster, len(samples), commonest, len(names) - names.count(commonest), len(studies), *span))
+    assert_same_rows(queries.cluster_report(spark, snapshot), expected)
+
+
 def test_representatives(spark, snapshot):
     expected = brute_force.representatives(brute_force.genomes(snapshot), brute_force.snapshot_similarities(snapshot))
     assert_same_rows(queries.representative_genomes(spark, snapshot), expected)
