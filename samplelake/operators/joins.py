@@ -67,6 +67,7 @@ def left_join_chain(
     hot_keys = key_counts(frames, key, counts).where(f"{rows} > {cell_rows}")
     if not hot_keys.isEmpty():
         return _join_in_cells(frames, key, materialize(_grids(hot_keys, key, counts, cell_rows)))
+    # A merge join lets all the joins share the one shuffle of each input.
     joined = frames[0]
     for frame in frames[1:]:
         joined = join_null_safe(joined, frame.hint("merge"), [key], "left")
@@ -158,11 +159,11 @@ def _join_in_cells(frames: Sequence[DataFrame], key: str, grids: DataFrame) -> D
 def _in_cells(frame: DataFrame, side: int, key: str, grids: DataFrame) -> DataFrame:
     """Each row once per cell that contains its slice. A key that is not hot has a single cell.
 
-    A row's slice depends on its values and its input partition: that spreads even exact copies, and is
-    the same when a lost task runs again. A cell's number has one digit per frame, the slice it holds.
+    A cell's number has one digit per frame, the slice it holds. A row's slice follows from its position,
+    which spreads even exact copies. Sorting first gives a lost task the same positions when it runs again.
     """
-    values = ", ".join(map(quoted, frame.columns))
-    salted = frame.selectExpr("*", f"xxhash64(spark_partition_id(), {values}) AS _salt")
+    in_order = frame.sortWithinPartitions(F.xxhash64(*map(quoted, frame.columns)))
+    salted = in_order.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _salt")
     slices = f"_slices[{side}]"
     place = "(" + " * ".join(["1L", *(f"_slices[{earlier}]" for earlier in range(side))]) + ")"
     number = f"_others % {place} + {place} * (pmod(_salt, {slices}) + {slices} * (_others div {place}))"

@@ -7,7 +7,7 @@ from samplelake.names import RUN_STATS_TABLE, SAMPLE, WIDE_TABLE
 from samplelake.sources.delimited import read_delimited, write_export, write_report
 from samplelake.sources.filesystem import child
 from samplelake.sources.store import Store
-from samplelake.workspace import default_settings, listing_settings, materialize
+from samplelake.workspace import default_settings, materialize, small_file_settings
 
 EXPORTABLE_TABLES = (WIDE_TABLE, RUN_STATS_TABLE)
 FOLDER_COLUMN = "species_key"
@@ -33,7 +33,7 @@ def export_by_species(wide: DataFrame, location: str) -> DataFrame:
     edition = write_export(keyed, location, gzip=True, folder_by=FOLDER_COLUMN)
 
     spark = wide.sparkSession
-    with default_settings(spark, listing_settings(spark)):
+    with default_settings(spark, small_file_settings(spark)):
         written = read_delimited(spark, edition, keyed.schema)
     folder = F.concat(F.lit(f"{FOLDER_COLUMN}="), FOLDER_COLUMN)
     index = materialize(

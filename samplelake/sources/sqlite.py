@@ -18,7 +18,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from samplelake.sources.filesystem import resolve
 
-BYTES_PER_TASK = 128 << 20
+MIN_BYTES_PER_TASK = 2 << 20
+MAX_BYTES_PER_TASK = 128 << 20
 ROWS_PER_BATCH = 10_000
 
 # Fragments of a declared column type and the Spark type they stand for. As in SQLite's own affinity
@@ -45,15 +46,19 @@ def read_sqlite(
     *,
     columns: Sequence[str] | None = None,
     types: Mapping[str, str] | None = None,
-    bytes_per_task: int = BYTES_PER_TASK,
+    bytes_per_task: int = MAX_BYTES_PER_TASK,
 ) -> DataFrame:
     """Every row of ``table`` in ``files``, once.
 
     Types follow the declared ones unless ``types`` names another for a column. SQLite does not enforce
     its declarations, so a value that does not fit fails the read with the column's name.
     """
+    sizes = {path: os.path.getsize(path) for path in (resolve(os.fspath(file))[1] for file in files)}
+    per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism
+    bytes_per_task = min(bytes_per_task, max(per_core, MIN_BYTES_PER_TASK))
+
     declared, ranges = None, []
-    for path in (resolve(os.fspath(file))[1] for file in files):
+    for path, size in sizes.items():
         with closing(_connect(path)) as database:
             found = dict(database.execute("SELECT name, type FROM pragma_table_xinfo(?)", [table]))
             if not found:
@@ -61,7 +66,7 @@ def read_sqlite(
             if declared is not None and found != declared:
                 raise ValueError(f"table {table!r} has other columns in {path} than in the files before it")
             declared = found
-            tasks = math.ceil(os.path.getsize(path) / bytes_per_task)
+            tasks = math.ceil(size / bytes_per_task)
             ranges += [(path, condition) for condition in _row_ranges(database, table, tasks)]
     if declared is None:
         raise LookupError(f"no SQLite file has a table {table!r}")

@@ -92,9 +92,12 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                     spark.conf.unset(name)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Makes Spark look up many paths with one task per core instead of one task per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading very many small files, which Spark would list and read with a task for every few."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -32,7 +32,7 @@ def test_a_chain_equals_pandas_merges_however_finely_hot_keys_are_cut(spark, cel
 
 def test_copies_of_one_row_on_the_right_are_spread_over_tasks(spark):
     left = spark.range(100).selectExpr("id AS key")
-    copies = spark.range(0, 64_000, numPartitions=64).selectExpr("0L AS key", "'same' AS value")
+    copies = spark.range(0, 64_000, numPartitions=1).selectExpr("0L AS key", "'same' AS value")
     sizes = partition_sizes(left_join_chain(left, [(copies, ("", ""))], "key", cell_rows=500))
     assert sum(sizes) == 64_099 and max(sizes) < sum(sizes) / 2
 
