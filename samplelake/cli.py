@@ -1,44 +1,18 @@
-"""The command line: ``python -m samplelake <command>``. A command's parameters are its options."""
+"""Parse and run the command line: ``samplelake <command> [options]``."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from samplelake.names import EXCLUDED_SPECIES, SAMPLE, WIDE_TABLE
-from samplelake.plans.catalogue import curation, exports, integration, reports
-from samplelake.plans.catalogue import queries as catalogue_queries
-from samplelake.plans.catalogue.release import publish_release
-from samplelake.plans.genomes import queries as genome_queries
-from samplelake.plans.metadata import queries as metadata_queries
-from samplelake.plans.mlst import queries as mlst_queries
-from samplelake.plans.models import queries as model_queries
-from samplelake.plans.registry import checksums, downloads, registration, upkeep
-from samplelake.plans.registry import queries as registry_queries
+from samplelake import commands
+from samplelake.plans.registry.registration import RegistrationError
+from samplelake.queries import QUERIES, public_functions
 from samplelake.session import build_session
-from samplelake.sources.folders import read_folder
-from samplelake.sources.snapshot import read_sources
 from samplelake.sources.store import Store
-from samplelake.streaming import queries as stream_queries
 from samplelake.workspace import release_scratch
 
-QUERY_MODULES = (
-    catalogue_queries,
-    registry_queries,
-    metadata_queries,
-    genome_queries,
-    mlst_queries,
-    model_queries,
-    stream_queries,
-)
-QUERIES = {
-    name: function
-    for module in QUERY_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 OPTIONS = {
     "store": {"help": "root folder of the stored tables"},
     "snapshot": {"help": "folder with one <table>.parquet per table"},
@@ -49,146 +23,31 @@ OPTIONS = {
     "rebuild_run_stats": {"action": "store_true", "help": "first rebuild the per-run results table"},
     "species": {"nargs": "*", "help": "exact names of the species to remove"},
     "table": {"help": "name of a stored table"},
+    "tables": {"nargs": "+", "help": "names of tables"},
     "gzip": {"action": "store_true", "help": "compress the parts"},
     "column": {"help": "the taxon column to count, in any case"},
     "min_count": {"type": int, "help": "leave out taxa with fewer rows"},
+    "min_samples": {"type": int, "help": "keep the species with at least this many samples"},
     "ids": {"help": "text file, or folder of them, with one sample accession per line"},
     "base_url": {"help": "HTTP(S) prefix or folder that the genome files come from"},
     "folder": {"help": "folder of genome files"},
     "lenient": {"action": "store_true", "help": "set bad ids aside instead of failing"},
     "parallelism": {"type": int, "help": "at most this many downloads at a time"},
+    "calls": {"help": "folder of Parquet files with species calls"},
+    "runs": {"help": "folder of Parquet files with sequencing runs"},
+    "results": {"help": "folder of Parquet files with delivered results"},
+    "requests": {"help": "folder of Parquet files with requests"},
+    "every": {"help": "keep polling at this interval, such as '1 minute', instead of ending"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 
 
-def _sources(store: Store, snapshot: str | None) -> integration.Sources:
-    return read_sources(store.spark, snapshot) if snapshot else integration.stored_sources(store)
-
-
-def _requests(store: Store, ids: str) -> DataFrame:
-    return store.spark.read.text(ids).toDF(SAMPLE)
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(100, truncate=60)
-
-
-def import_sqlite(store, sqlite):
-    """Load the five metadata tables from SQLite into the store."""
-    integration.import_sqlite(store, sqlite)
-
-
-def integrate(store, output, sqlite=None, snapshot=None, reset=False):
-    """Build, store and export the wide table from SQLite files, a snapshot or else the stored tables."""
-    integration.integrate(store, sqlite or _sources(store, snapshot), output, reset=reset)
-
-
-def add_release(store, snapshot, release):
-    """Add a snapshot's rows of one release to the stored tables and the wide table."""
-    _, added = integration.split_release(read_sources(store.spark, snapshot), release)
-    integration.add_release(store, release, added)
-
-
-def curate(store, rebuild_run_stats=False, species=EXCLUDED_SPECIES, table=WIDE_TABLE):
-    """Delete unwanted species from a stored table."""
-    curation.curate(store, rebuild_run_stats=rebuild_run_stats, species=species, table=table)
-
-
-def species_report(store, output="outputs/reports"):
-    """Write the wide table's rows per species to species_report.csv in the output folder."""
-    reports.write_species_report(store, output)
-
-
-def taxa_report(store, output="species_counts.tsv", column="species", min_count=1):
-    """Write the taxon counts of every stored table that has the column to one TSV file."""
-    reports.write_taxa_report(store, output, column=column, min_count=min_count)
-
-
-def describe(store, output=None):
-    """Show or write the data dictionary of the store."""
-    dictionary = reports.describe_store(store, output)
-    if not output:
-        dictionary.orderBy("table_name", "ordinal").show(10_000, truncate=False)
-
-
-def export(store, table, output="export.csv", gzip=False):
-    """Export the wide table or the results table as CSV, and print the folder of the parts."""
-    print(exports.export_table(store, table, output, gzip=gzip))
-
-
-def publish(store, release, output, snapshot=None):
-    """Run a whole release, or finish one that was stopped."""
-    publish_release(store, _sources(store, snapshot), output, release)
-
-
-def fetch(store, ids, base_url, folder, parallelism=None):
-    """Download the missing genome files without touching the registry."""
-    downloads.fetch_files(store, _requests(store, ids), base_url, folder, parallelism).groupBy("status").count().show()
-
-
-def register(store, ids, base_url, folder, lenient=False, parallelism=None):
-    """Download the missing genome files, checksum all and upsert the registry."""
-    requests = _requests(store, ids)
-    registration.register_genomes(store, requests, base_url, folder, strict=not lenient, parallelism=parallelism)
-
-
-def adopt_sidecars(store, ids, folder):
-    """Upsert the registry from the sidecars that are already in the folder."""
-    registration.adopt_sidecars(store, _requests(store, ids), folder)
-
-
-def checksum(spark, folder, output=None):
-    """Write the sidecar of every genome file in a folder."""
-    _deliver(checksums.checksum_folder(spark, folder), output)
-
-
-def audit(store, folder, output=None):
-    """Reconcile the registry with the files and sidecars in the folder."""
-    files = read_folder(store.spark, folder)
-    _deliver(upkeep.audit_registry(registration.stored_registry(store), files, folder), output)
-
-
-def sync(store, base_url, folder, output=None):
-    """Replace the genome files that differ from their source."""
-    _deliver(upkeep.sync_folder(store, base_url, folder), output)
-
-
-def purge(store, folder=None, species=EXCLUDED_SPECIES, output=None):
-    """Remove samples of unwanted species from the runs and the registry, and list their files."""
-    _deliver(upkeep.purge_samples(store, folder=folder, excluded=species), output)
-
-
-def superseded(store):
-    """Print the folders that only earlier versions of the stored tables use."""
-    print("\n".join(store.superseded()))
-
-
-def pack_folder(spark, folder, output):
-    """Pack a folder of files into a Parquet table, the form in which a snapshot holds it."""
-    _deliver(read_folder(spark, folder), output)
-
-
-def query(spark, name, snapshot, output=None):
-    """Run any job on a snapshot, and show its result or write it as Parquet."""
-    _deliver(QUERIES[name](spark, snapshot), output)
-
-
-COMMANDS: tuple[Callable, ...] = (
-    *(import_sqlite, integrate, add_release, curate, species_report, taxa_report, describe, export, publish),
-    *(fetch, register, adopt_sidecars, checksum, audit, sync, purge),
-    *(superseded, pack_folder, query),
-)
-
-
 def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The chosen ``command`` and its options."""
     parser = argparse.ArgumentParser(prog="samplelake", description="Spark jobs for a catalogue of bacterial genomes.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for command in public_functions(commands).values():
+        options = choices.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         options.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if name != "spark":
@@ -210,7 +69,7 @@ def main() -> None:
     spark = build_session()
     try:
         run(spark, chosen)
-    except (LookupError, ValueError, registration.RegistrationError) as error:
+    except (LookupError, ValueError, RegistrationError) as error:
         raise SystemExit(f"samplelake: {error}") from error
     finally:
         release_scratch(spark)

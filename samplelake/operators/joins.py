@@ -100,6 +100,21 @@ def tiled_join(
     return across.join(down.drop(key).hint("merge"), "_tile").drop("_tile")
 
 
+def expand_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn results for pairs of groups ``(a, b)`` into the same results for pairs of their members, ``a < b``.
+
+    ``members`` has two columns, a group and a member. A group paired with itself gives the pairs within it.
+    This lets a job whose result is pairs do its work once per group of copies.
+    """
+    halves = materialize(join_null_safe(members.toDF("a", "_one"), pairs.hint("merge"), ["a"]))
+    return (
+        tiled_join(halves, members.toDF("b", "_other"), "b", ("_one", "_other"))
+        .where("a != b OR _one < _other")
+        .withColumns({"a": F.least("_one", "_other"), "b": F.greatest("_one", "_other")})
+        .select(pairs.columns)
+    )
+
+
 def _tasks_for(frame: DataFrame, cells: int) -> int:
     return max(task_count(frame.sparkSession), min(cells // CELLS_PER_TASK, MAX_TASKS))
 

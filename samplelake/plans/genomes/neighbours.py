@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.names import SAMPLE
-from samplelake.operators.joins import join_null_safe, tiled_join
+from samplelake.operators.joins import expand_pairs, join_null_safe, tiled_join
 from samplelake.operators.similarity import bucketed_genomes, estimated_similarity
 from samplelake.workspace import materialize
 
@@ -36,14 +36,7 @@ def similar_pairs(files: DataFrame, threshold: float = 0.7, miss_rate: float = 1
     compared = _compare(_memberships(distinct, "a"), _memberships(distinct, "b"), distinct, "a < b")
     with_copies = distinct.where("copies > 1").selectExpr("first AS a", "first AS b", "1D AS similarity")
     similar = compared.where(F.col("similarity") >= threshold).unionByName(with_copies)
-
-    ones = join_null_safe(genomes.selectExpr("first AS a", f"{SAMPLE} AS one"), similar.hint("merge"), ["a"])
-    others = genomes.selectExpr("first AS b", f"{SAMPLE} AS other")
-    return (
-        tiled_join(materialize(ones), others, "b", ("one", "other"))
-        .where("a != b OR one < other")
-        .selectExpr("least(one, other) AS sample_a", "greatest(one, other) AS sample_b", "similarity")
-    )
+    return expand_pairs(similar, genomes.select("first", SAMPLE)).toDF("sample_a", "sample_b", "similarity")
 
 
 def nearest_registered(

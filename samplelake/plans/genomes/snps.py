@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.alignment import Backbone
 from samplelake.names import SAMPLE
-from samplelake.operators.joins import join_null_safe, tiled_join
+from samplelake.operators.joins import expand_pairs, join_null_safe, tiled_join
 from samplelake.operators.similarity import with_bodies
 from samplelake.operators.tasks import RecentResults, map_rows
 from samplelake.sources.fasta import genome_bases
@@ -38,25 +38,16 @@ def align_clusters(files: DataFrame, clusters: DataFrame) -> DataFrame:
     return materialize(map_rows(with_bodies(members, files), align, ALIGNMENT_SCHEMA))
 
 
-def snp_distances(alignments: DataFrame, *, expand_identical: bool = False) -> DataFrame:
-    """``snps`` between genomes of a cluster, counted over the ``compared_bases`` at which both have a base.
+def haplotypes(alignments: DataFrame) -> DataFrame:
+    """The distinct alignments of each cluster, each named as ``haplotype`` after the first genome that has it."""
+    return alignments.groupBy(*HAPLOTYPE).agg(F.min(SAMPLE).alias("haplotype"))
 
-    Genomes that align identically are the same distance from everything. So each is listed once, at
-    distance 0 from the first of its kind, and that first one stands for it in all other rows. This states
-    every distance while any number of copies adds only as many rows. ``expand_identical`` lists every pair.
-    """
 
-    def side(genomes: DataFrame, end: str) -> DataFrame:
-        names = {SAMPLE: f"sample_{end}", "variants": f"variants_{end}", "gaps": f"gaps_{end}"}
-        return genomes.withColumnsRenamed(names)
+def haplotype_distances(distinct: DataFrame) -> DataFrame:
+    """``snps`` between the haplotypes ``a <= b`` of a cluster, over the ``compared_bases`` that both have."""
 
-    firsts = alignments.groupBy(*HAPLOTYPE).agg(F.min(SAMPLE).alias(SAMPLE))
-    paired = alignments if expand_identical else firsts
-    sides = side(paired, "a"), side(paired.drop("backbone_bases"), "b")
-    pairs = tiled_join(*sides, "cluster_id", ("sample_a", "sample_b"))
-    if not expand_identical:
-        originals = firsts.selectExpr(*HAPLOTYPE, f"{SAMPLE} AS sample_a", "variants AS variants_a", "gaps AS gaps_a")
-        pairs = pairs.unionByName(side(join_null_safe(alignments, originals, HAPLOTYPE), "b"))
+    def side(end: str) -> DataFrame:
+        return distinct.withColumnsRenamed({"haplotype": end, "variants": f"variants_{end}", "gaps": f"gaps_{end}"})
 
     unshared = "concat(array_except(variants_a, variants_b), array_except(variants_b, variants_a))"
     sites = f"array_distinct(transform({unshared}, variant -> variant div 4))"
@@ -64,10 +55,23 @@ def snp_distances(alignments: DataFrame, *, expand_identical: bool = False) -> D
     missing = "aggregate(concat(gaps_a, gaps_b), 0L, (n, gap) -> n + gap.stop - gap.start)"
     overlap = "greatest(least(x.stop, y.stop) - greatest(x.start, y.start), 0)"
     missing_twice = f"aggregate(gaps_a, 0L, (n, x) -> aggregate(gaps_b, n, (m, y) -> m + {overlap}))"
-    return pairs.where("sample_a < sample_b").selectExpr(
+    pairs = tiled_join(side("a"), side("b").drop("backbone_bases"), "cluster_id", ("a", "b"))
+    return pairs.where("a <= b").selectExpr(
         "cluster_id",
-        "sample_a",
-        "sample_b",
+        "a",
+        "b",
         f"size(filter({sites}, site -> NOT {in_gap})) AS snps",
         f"backbone_bases - {missing} + {missing_twice} AS compared_bases",
     )
+
+
+def snp_distances(alignments: DataFrame) -> DataFrame:
+    """``snps`` and ``compared_bases`` between every two genomes of a cluster.
+
+    Differences are counted once per two haplotypes, and large clusters are tiled over many tasks. The
+    result itself grows with the square of a cluster; ``haplotype_distances`` says the same in fewer rows.
+    """
+    distinct = haplotypes(alignments)
+    carriers = join_null_safe(alignments, distinct, HAPLOTYPE).select("haplotype", SAMPLE)
+    pairs = expand_pairs(haplotype_distances(distinct), materialize(carriers))
+    return pairs.withColumnsRenamed({"a": "sample_a", "b": "sample_b"})

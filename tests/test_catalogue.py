@@ -13,6 +13,7 @@ from samplelake.sources.delimited import latest_export, read_delimited
 from samplelake.sources.filesystem import resolve
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows
 
+# A made-up release: the samples and their values are not real.
 TABLES = {
     "assembly": (
         "sample_accession string, dataset string, note string",

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 from samplelake.plans.catalogue import queries as catalogue
 from samplelake.plans.catalogue import sql as catalogue_sql
@@ -107,3 +108,22 @@ def test_query_matches_its_sql(spark, small, odd, empty, query):
 def test_times_do_not_depend_on_the_session_time_zone(spark, odd, settings, query):
     settings({"spark.sql.session.timeZone": "America/New_York"})
     assert_matches_sql(query(spark, odd), odd, EXPECTED[query])
+
+
+@pytest.mark.parametrize(
+    "query", [registry.fetch_files, registry.register_genomes, registry.sync_genome_folder, registry.file_checksums]
+)
+def test_results_survive_the_loss_of_every_task_that_touches_files(spark, odd, monkeypatch, query):
+    frame_class = type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def lost_once(frame, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost after its work was done")
+
+        return map_in_arrow(frame, run, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", lost_once)
+    assert_matches_sql(query(spark, odd), odd, EXPECTED[query])

@@ -157,15 +157,15 @@ def test_snp_distances_count_planted_substitutions(spark):
     for one, other in combinations(planted, 2):
         hidden = set(range(495, 503)) if other == "F" else set()
         expected.append(("A", one, other, len((planted[one] ^ planted[other]) - hidden), 3000 - len(hidden)))
-    assert_same_rows(snps.snp_distances(alignments, expand_identical=True), expected)
-    assert_same_rows(snps.snp_distances(alignments), [row for row in expected if "E" not in row or "B" in row])
+    assert_same_rows(snps.snp_distances(alignments), expected)
+    assert_same_rows(snps.haplotypes(alignments).select("haplotype"), [(sample,) for sample in "ABCDF"])
 
 
 @pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
-def test_snp_distances_cover_every_clustered_genome(spark, snapshot):
+def test_snp_distances_cover_every_two_genomes_of_a_cluster(spark, snapshot):
     clustered = brute_force.clusters(brute_force.genomes(snapshot), brute_force.snapshot_similarities(snapshot))
-    listed = {(sample, row[0]) for row in rows(queries.cluster_snp_distances(spark, snapshot)) for sample in row[1:3]}
-    assert listed == {(sample, cluster) for sample, cluster, size in clustered if size > 1}
+    expected = [(one[1], one[0], other[0]) for one, other in combinations(sorted(clustered), 2) if one[1] == other[1]]
+    assert_same_rows([row[:3] for row in rows(queries.cluster_snp_distances(spark, snapshot))], expected)
 
 
 def clades(nodes: list[tuple]) -> dict[tuple, set]:

@@ -112,6 +112,7 @@ def test_registration(spark, odd, store, deliver, tmp_path):
 
 def test_each_file_is_measured_once_however_old_it_is(spark, store, tmp_path):
     (folder := tmp_path / "watched").mkdir()
+    # The genomes, and the damaged file among them, are made up.
     for number, (body, modified) in enumerate([(fasta("ACGT"), 1.7e9), (b"not gzip", 1e9), (fasta("GGGA"), 1)]):
         (folder / f"SAM{number}.fa.gz").write_bytes(body)
         utime(folder / f"SAM{number}.fa.gz", (modified, modified))
