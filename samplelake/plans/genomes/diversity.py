@@ -9,40 +9,67 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.kmers import kmer_set, sorted_distinct
 from samplelake.names import SAMPLE
+from samplelake.operators.tasks import map_rows
 from samplelake.plans.metadata.samples import sample_species
-from samplelake.sources.fasta import map_genomes
+from samplelake.sources.fasta import genome_bases, genome_files
 from samplelake.workspace import task_count
 
-# A set is summarised by its this many smallest hashes. Smaller sets are counted exactly, larger ones with
-# a standard error of 0.8%.
+# A set is summarised by this many of its smallest hashes. Smaller sets are counted exactly, larger ones
+# with a standard error of 0.8%.
 KEPT_HASHES = 16_384
+SUMMARY_BYTES = 8 * KEPT_HASHES
 
-_SUMMARY_SCHEMA = "species string, genome_count long, approx_kmers long, hashes binary"
+_MERGED_SCHEMA = "species string, genome_count long, approx_kmers long, hashes binary"
 
 
 def species_kmers(files: DataFrame, sylph: DataFrame) -> DataFrame:
     """Each species' ``genome_count`` and estimated distinct 21-mers. Genomes without a species form one group.
 
-    Summaries are merged in two steps, first within salted groups, so a dominant species uses many tasks.
+    A genome travels to its species as its summary or, if that is smaller, as its file. Summaries are merged
+    in two steps, first within salted groups, so that a dominant species uses many tasks.
     """
-    summaries = map_genomes(
-        files, lambda contigs: (1, kmer_set(contigs)[:KEPT_HASHES].tobytes()), "genome_count long, hashes binary"
+
+    def reduce(sample: str, body: bytes):
+        if len(body) <= SUMMARY_BYTES:
+            return [(sample, None, None, body)]
+        return [(sample, *_summarise(body), None)]
+
+    schema = f"{SAMPLE} string, genome_count long, hashes binary, body binary"
+    genomes = map_rows(genome_files(files).select(SAMPLE, "body"), reduce, schema)
+    tasks = task_count(files.sparkSession)
+    return (
+        genomes.join(sample_species(sylph), SAMPLE, "left")
+        .withColumn("salt", F.pmod(F.hash(SAMPLE), F.lit(tasks)))
+        .repartitionById(tasks, "salt")
+        .groupBy("species", "salt")
+        .applyInArrow(_merge, _MERGED_SCHEMA)
+        .groupBy("species")
+        .applyInArrow(_merge, _MERGED_SCHEMA)
+        .where("genome_count > 0")
+        .drop("hashes")
     )
-    salt = F.pmod(F.xxhash64(SAMPLE), F.lit(task_count(files.sparkSession))).alias("salt")
-    salted = summaries.join(sample_species(sylph), SAMPLE, "left").select("species", salt, "genome_count", "hashes")
-    partial = salted.groupBy("species", "salt").applyInArrow(_merge, _SUMMARY_SCHEMA)
-    return partial.groupBy("species").applyInArrow(_merge, _SUMMARY_SCHEMA).drop("hashes")
+
+
+def _summarise(body: bytes) -> tuple[int, bytes]:
+    """How many genomes a file holds, 0 if it is unreadable, and their smallest hashes."""
+    contigs = genome_bases(body)
+    return int(bool(contigs)), kmer_set(contigs)[:KEPT_HASHES].tobytes()
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold a group's summaries into one, a batch at a time."""
+    """Fold a group's files and summaries into one summary, a batch at a time."""
     kept, genomes = np.empty(0, np.uint64), 0
     for batch in batches:
-        hashes = np.frombuffer(b"".join(batch["hashes"].to_pylist()), np.uint64)
-        if len(kept) == KEPT_HASHES:
-            hashes = hashes[hashes < kept[-1]]
-        kept = sorted_distinct(np.concatenate([kept, hashes]))[:KEPT_HASHES]
-        species, genomes = batch["species"][:1], genomes + sum(batch["genome_count"].to_pylist())
+        species = batch["species"][:1]
+        for row in batch.to_pylist():
+            count, packed = _summarise(row["body"]) if row["hashes"] is None else (row["genome_count"], row["hashes"])
+            hashes = np.frombuffer(packed, np.uint64)
+            if len(kept) == KEPT_HASHES:
+                hashes = hashes[hashes < kept[-1]]
+                hashes = hashes[kept[np.searchsorted(kept, hashes)] != hashes]
+            if len(hashes):
+                kept = sorted_distinct(np.concatenate([kept, hashes]))[:KEPT_HASHES]
+            genomes += count
     estimate = len(kept) if len(kept) < KEPT_HASHES else ((KEPT_HASHES - 1) << 64) // int(kept[-1])
     yield pa.record_batch(
         {"species": species, "genome_count": [genomes], "approx_kmers": [estimate], "hashes": [kept.tobytes()]}

@@ -65,9 +65,3 @@ def odd(tiny, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tiny, tmp_path_factory):
     return write_empty_snapshot(tiny, tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["small", "odd", "empty"])
-def snapshot(request):
-    """Ordinary tables, tables full of odd rows, and tables without any rows."""
-    return request.getfixturevalue(request.param)

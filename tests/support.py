@@ -5,8 +5,10 @@ import io
 import math
 import random
 from collections import Counter
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from samplelake.workspace import concurrently
+
 FILES_SCHEMA = "file_name string, body binary, modified_at timestamp"
 SOME_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -69,6 +73,19 @@ def assert_matches_sql(result: DataFrame, snapshot: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def on_snapshots(*names: str) -> Callable:
+    """Make a test that runs ``check(spark, snapshot)`` side by side on ordinary, odd and empty tables."""
+
+    def decorate(check: Callable[[SparkSession, str], None]) -> Callable:
+        def test(spark, request):
+            snapshots = map(request.getfixturevalue, names or ("small", "odd", "empty"))
+            concurrently(spark, *(partial(check, spark, snapshot) for snapshot in snapshots))
+
+        return test
+
+    return decorate
+
+
 def plan_of(table: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as plan:
         table.explain(mode)

@@ -11,7 +11,7 @@ from samplelake.plans.catalogue import curation, exports, integration, queries,
 from samplelake.plans.metadata.audits import validate_sources
 from samplelake.sources.delimited import latest_export, read_delimited
 from samplelake.sources.filesystem import resolve
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, on_snapshots, rows
 
 # A made-up release: the samples and their values are not real.
 TABLES = {
@@ -136,6 +136,7 @@ def test_reports_are_the_same_when_the_wide_table_is_too_large_to_store(spark, o
     assert_matches_sql(queries.taxa_report_all_tables(spark, odd), odd, sql.TAXON_COUNTS_BY_TABLE)
 
 
+@on_snapshots()
 def test_the_species_index_counts_what_was_exported(spark, snapshot):
     index = queries.export_by_species(spark, snapshot)
     assert_matches_sql(index.drop("folder"), snapshot, sql.ROWS_AND_SAMPLES_PER_SPECIES)

@@ -3,13 +3,14 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from samplelake.plans.metadata import estimates, queries, sql
-from tests.support import rows, run_sql
+from tests.support import on_snapshots, rows, run_sql
 
 
 def by_key(table) -> dict:
     return {row[:2]: row[2:] for row in rows(table)}
 
 
+@on_snapshots()
 def test_sample_estimates_are_close(spark, snapshot):
     found = by_key(queries.approx_species_samples(spark, snapshot))
     exact = by_key(run_sql(snapshot, sql.EXACT_SPECIES_SAMPLES))
@@ -25,6 +26,7 @@ def test_a_new_release_merges_into_the_stored_sketches(spark, store):
     assert dict(rows(estimates.estimated_samples(store).drop("species"))) == pytest.approx(expected, rel=0.05)
 
 
+@on_snapshots()
 def test_quantiles_are_values_of_about_the_right_rank(spark, snapshot):
     found = by_key(queries.approx_assembly_quantiles(spark, snapshot))
     exact = by_key(run_sql(snapshot, sql.SORTED_MEASURES))

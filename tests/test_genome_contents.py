@@ -7,7 +7,7 @@ from samplelake.plans.metadata.sql import SAMPLE_SPECIES
 from samplelake.sources.snapshot import read_packed_files
 from samplelake.streaming.queries import stream_genome_arrivals
 from tests import brute_force
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, on_snapshots, rows, run_sql
 
 
 def status_of(body: bytes) -> tuple[str, bool]:
@@ -23,6 +23,7 @@ def status_of(body: bytes) -> tuple[str, bool]:
     return "ok", True
 
 
+@on_snapshots()
 def test_file_status(spark, snapshot):
     expected = [(f"{sample}.fa.gz", *status_of(body)) for sample, body in brute_force.bodies(snapshot).items()]
     assert_same_rows(queries.validate_genome_files(spark, snapshot), expected)
@@ -39,6 +40,7 @@ def test_unreadable_files_are_quarantined_and_listed(spark, store, odd):
     assert_same_rows(store.read(contents.UNREADABLE_TABLE), [row[:1] for row in unreadable])
 
 
+@on_snapshots()
 def test_contigs(spark, snapshot):
     expected = [
         (sample, number, name, len(bases), bases)
@@ -48,6 +50,7 @@ def test_contigs(spark, snapshot):
     assert_same_rows(queries.load_contigs(spark, snapshot), expected)
 
 
+@on_snapshots()
 def test_assembly_metrics(spark, snapshot):
     expected = []
     for sample, contigs in brute_force.genomes(snapshot).items():
@@ -58,6 +61,7 @@ def test_assembly_metrics(spark, snapshot):
     assert_same_rows(queries.assembly_metrics(spark, snapshot), expected)
 
 
+@on_snapshots()
 def test_duplicate_genomes(spark, snapshot):
     bodies, groups = brute_force.bodies(snapshot), defaultdict(list)
     for sample, contigs in brute_force.genomes(snapshot).items():
@@ -72,6 +76,7 @@ def test_duplicate_genomes(spark, snapshot):
     assert_same_rows(queries.duplicate_genomes(spark, snapshot), expected)
 
 
+@on_snapshots()
 def test_shared_contigs(spark, snapshot):
     species, places = dict(rows(run_sql(snapshot, SAMPLE_SPECIES))), defaultdict(list)
     for sample, contigs in brute_force.genomes(snapshot).items():
@@ -86,6 +91,7 @@ def test_shared_contigs(spark, snapshot):
     assert_same_rows(queries.shared_contigs(spark, snapshot), expected)
 
 
+@on_snapshots()
 def test_arriving_files_are_measured(spark, snapshot):
     genomes = brute_force.genomes(snapshot)
     expected = [

@@ -20,12 +20,14 @@ from tests.support import (
     assert_same_rows,
     fasta,
     frame,
+    on_snapshots,
     rows,
     run_sql,
     table_rows,
 )
 
 
+@on_snapshots()
 def test_allele_search(spark, snapshot):
     assert_same_rows(queries.allele_search(spark, snapshot), [hit[:5] for hit in brute_force.allele_hits(snapshot)])
 
@@ -40,16 +42,18 @@ def test_a_large_panel_finds_the_same_alleles(spark, odd, broadcast_seeds, fits)
     assert_same_rows(found, [hit[:5] for hit in brute_force.allele_hits(odd)])
 
 
+@on_snapshots()
 def test_sequence_typing(spark, snapshot):
     expected = [(sample, *result) for sample, result in brute_force.sequence_types(snapshot).items()]
     assert_same_rows(queries.mlst_typing(spark, snapshot), expected)
 
 
-@pytest.mark.parametrize("snapshot", ["tiny", "odd", "empty"], indirect=True)
+@on_snapshots("tiny", "odd", "empty")
 def test_novel_alleles(spark, snapshot):
     assert_same_rows(queries.mlst_novel_alleles(spark, snapshot), brute_force.novel_alleles(snapshot))
 
 
+@on_snapshots()
 def test_filled_run_stats(spark, snapshot):
     genomes, types = brute_force.genomes(snapshot), brute_force.sequence_types(snapshot)
     verdicts = {sample: passed for sample, passed, _ in rows(run_sql(snapshot, QC_VERDICTS))}
@@ -97,6 +101,7 @@ def test_a_merge_keeps_stored_values_that_nothing_delivers(spark, odd):
     assert rows(merged.select("gc_content", "mlst_st").distinct()) == [(1.0, "5")]
 
 
+@on_snapshots()
 def test_clonal_complexes(spark, snapshot):
     profiles, edges = brute_force.profile_edges(snapshot)
     neighbours = [(one, other) for distance, one, other in edges if distance == 1]
@@ -108,6 +113,7 @@ def test_clonal_complexes(spark, snapshot):
     assert_same_rows(queries.clonal_complexes(spark, snapshot), expected)
 
 
+@on_snapshots()
 def test_spanning_forest(spark, snapshot):
     forest = brute_force.spanning_forest([edge for edge in brute_force.profile_edges(snapshot)[1] if edge[0] <= 2])
     expected = [(*one, other[1], distance) for distance, one, other in forest]

@@ -9,7 +9,7 @@ from samplelake.plans.metadata.sql import SAMPLE_SPECIES
 from samplelake.plans.models import assembly_quality, composition, queries
 from samplelake.sources.snapshot import read_packed_files, read_table, read_tables
 from tests import brute_force
-from tests.support import assert_same_rows, frame, genome_folder, random_bases, rows, run_sql, table_rows
+from tests.support import assert_same_rows, frame, genome_folder, on_snapshots, random_bases, rows, run_sql, table_rows
 
 HELD_OUT = "right(sample_accession, 1) IN ('0', '1')"
 
@@ -23,7 +23,7 @@ def predictions(found: list[tuple]) -> dict:
     return {sample: prediction for sample, _, _, prediction in found}
 
 
-@pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
+@on_snapshots("odd", "empty")
 def test_every_assembled_sample_gets_a_probability(spark, snapshot):
     deliveries = sorted(set(table_rows(snapshot, "run_results", "result_id", "sample_accession", "passed_qc")))
     found = rows(queries.predict_qc_verdict(spark, snapshot))
@@ -42,7 +42,7 @@ def test_verdicts_are_predicted_well_and_without_held_out_labels(spark, small):
     assert predictions(rows(assembly_quality.predict_verdicts(*measures, flipped))) == pytest.approx(predictions(found))
 
 
-@pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
+@on_snapshots("odd", "empty")
 def test_every_measured_sample_gets_a_completeness(spark, snapshot):
     lowest = "SELECT sample_accession, min(completeness) FROM checkm2 WHERE NOT isnan(completeness) GROUP BY 1"
     labels = dict(rows(run_sql(snapshot, lowest)))
@@ -63,7 +63,7 @@ def test_completeness_is_estimated_well_and_without_held_out_labels(spark, small
     assert predictions(again) == pytest.approx(predictions(found))
 
 
-@pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
+@on_snapshots("odd", "empty")
 def test_every_genome_gets_one_of_the_training_species(spark, snapshot):
     found = rows(queries.predict_species_from_sequence(spark, snapshot))
     assert_labelled(found, brute_force.genomes(snapshot), dict(rows(run_sql(snapshot, SAMPLE_SPECIES))))
@@ -81,6 +81,7 @@ def test_species_are_predicted_well_and_without_held_out_labels(spark, small):
     assert predictions(rows(composition.predict_species(files, renamed))) == predictions(found)
 
 
+@on_snapshots()
 def test_every_contig_is_screened(spark, snapshot):
     found = queries.foreign_contig_screen(spark, snapshot).select("sample_accession", "contig_no", "length")
     genomes = brute_force.genomes(snapshot)

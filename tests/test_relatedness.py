@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from samplelake.plans.genomes import clusters, dereplication, neighbours, phylogeny, queries, snps
+from samplelake.plans.genomes import clusters, dereplication, diversity, neighbours, phylogeny, queries, snps
 from samplelake.plans.metadata.sql import SAMPLE_SPECIES
 from tests import brute_force
 from tests.support import (
@@ -13,6 +13,7 @@ from tests.support import (
     frame,
     genome_folder,
     mutated,
+    on_snapshots,
     random_bases,
     rows,
     run_sql,
@@ -57,6 +58,7 @@ def assert_nearest(result, genomes, registered, similarity):
             assert best - similarity[sample, nearest] <= 0.1 and abs(estimate - similarity[sample, nearest]) <= 0.1
 
 
+@on_snapshots()
 def test_clusters(spark, snapshot):
     expected = brute_force.clusters(brute_force.genomes(snapshot), brute_force.snapshot_similarities(snapshot))
     assert_same_rows(queries.genome_clusters(spark, snapshot), expected)
@@ -82,7 +84,7 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert_same_rows(clusters.single_linkage(files), [("A", "A", 2), ("B", "A", 2), ("C", "C", 1), ("D", "D", 1)])
 
 
-@pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
+@on_snapshots("odd", "empty")
 def test_cluster_report(spark, snapshot):
     species, members = dict(rows(run_sql(snapshot, SAMPLE_SPECIES))), defaultdict(set)
     similarity = brute_force.snapshot_similarities(snapshot)
@@ -99,6 +101,7 @@ def test_cluster_report(spark, snapshot):
     assert_same_rows(queries.cluster_report(spark, snapshot), expected)
 
 
+@on_snapshots()
 def test_representatives(spark, snapshot):
     expected = brute_force.representatives(brute_force.genomes(snapshot), brute_force.snapshot_similarities(snapshot))
     assert_same_rows(queries.representative_genomes(spark, snapshot), expected)
@@ -109,6 +112,7 @@ def test_representatives_of_a_crowd(spark, crowd):
     assert_same_rows(result, brute_force.representatives(*crowd))
 
 
+@on_snapshots()
 def test_similar_pairs(spark, snapshot):
     assert_similar_pairs(queries.similar_genome_pairs(spark, snapshot), brute_force.snapshot_similarities(snapshot))
 
@@ -117,6 +121,7 @@ def test_similar_pairs_of_a_crowd(spark, crowd):
     assert_similar_pairs(neighbours.similar_pairs(genome_folder(spark, crowd[0])), crowd[1])
 
 
+@on_snapshots()
 def test_nearest_registered(spark, snapshot):
     registered = {sample for sample, *_ in table_rows(snapshot, "genomes")}
     result = queries.nearest_registered_genome(spark, snapshot)
@@ -131,6 +136,7 @@ def test_nearest_registered_in_a_crowd(spark, crowd):
     assert_nearest(result, genomes, registered, similarity)
 
 
+@on_snapshots()
 def test_species_kmers(spark, snapshot):
     species, members = dict(rows(run_sql(snapshot, SAMPLE_SPECIES))), defaultdict(list)
     for sample, contigs in brute_force.genomes(snapshot).items():
@@ -141,6 +147,14 @@ def test_species_kmers(spark, snapshot):
         assert estimate == pytest.approx(len(set().union(*members[name])), rel=0.05)
 
 
+def test_large_and_small_genomes_merge_into_one_estimate(spark):
+    bases = random_bases(random.Random(9), 900_000)
+    files = genome_folder(spark, {"large": [bases[:600_000]], "small": [bases[550_000:]]})
+    no_calls = frame(spark, [], "sample_accession string, species string, abundance double")
+    assert files.where(f"length(body) > {diversity.SUMMARY_BYTES}").count() == 1
+    assert rows(diversity.species_kmers(files, no_calls)) == [(None, 2, pytest.approx(900_000, rel=0.05))]
+
+
 def test_snp_distances_count_planted_substitutions(spark):
     backbone = random_bases(random.Random(4), 3000)
     planted = {"A": set(), "B": {3, 500, 505}, "C": {500, 1499, 2996}, "D": {500, 2000}, "E": {3, 500, 505}, "F": {900}}
@@ -161,7 +175,7 @@ def test_snp_distances_count_planted_substitutions(spark):
     assert_same_rows(snps.haplotypes(alignments).select("haplotype"), [(sample,) for sample in "ABCDF"])
 
 
-@pytest.mark.parametrize("snapshot", ["odd", "empty"], indirect=True)
+@on_snapshots("odd", "empty")
 def test_snp_distances_cover_every_two_genomes_of_a_cluster(spark, snapshot):
     clustered = brute_force.clusters(brute_force.genomes(snapshot), brute_force.snapshot_similarities(snapshot))
     expected = [(one[1], one[0], other[0]) for one, other in combinations(sorted(clustered), 2) if one[1] == other[1]]
@@ -183,6 +197,7 @@ def clades(nodes: list[tuple]) -> dict[tuple, set]:
     return below
 
 
+@on_snapshots()
 def test_every_genome_with_a_species_is_a_leaf_of_its_tree(spark, snapshot):
     named = [row for row in rows(run_sql(snapshot, SAMPLE_SPECIES)) if row[0] in brute_force.genomes(snapshot)]
     below = clades(rows(queries.species_phylogeny(spark, snapshot)))
