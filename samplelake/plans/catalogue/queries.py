@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplelake.names import EXCLUDED_SPECIES, RUN_KEY, RUN_STATS_SCHEMA, SAMPLE, SOURCE_TABLES, WIDE_TABLE
+from samplelake.names import EXCLUDED_SPECIES, RUN_STATS_SCHEMA, SAMPLE, SOURCE_TABLES, WIDE_TABLE
 from samplelake.operators import frames
 from samplelake.operators.counts import largest_first, value_counts, with_count_rank
 from samplelake.operators.joins import left_join_chain
@@ -155,9 +155,8 @@ def distinct_run_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def union_pad_columns(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The delivered GC contents, widened to the columns of the results table."""
-    delivered = read_table(spark, snapshot, "run_results").select("gc_content", *RUN_KEY)
-    return frames.pad_to_schema(delivered, RUN_STATS_SCHEMA)
+    """The pairs of sample and run, widened to the columns of the results table."""
+    return frames.pad_to_schema(distinct_run_pairs(spark, snapshot), RUN_STATS_SCHEMA)
 
 
 def union_tagged(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -100,12 +100,6 @@ SELECT a.*, r.run_accession, r.dataset AS dataset_run, r.* EXCLUDE (sample_acces
 FROM assembly a LEFT JOIN run r ON a.sample_accession IS NOT DISTINCT FROM r.sample_accession
 """
 
-PADDED_GC_CONTENTS = """
-SELECT sample_accession, run_accession, gc_content, NULL::BOOLEAN AS passed_qc, NULL::VARCHAR AS mlst_st,
-       NULL::VARCHAR AS mlst_alleles
-FROM run_results
-"""
-
 SAMPLE_COUNTS_BY_TABLE = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, sample_accession, count(*) AS count FROM {table} GROUP BY ALL"
     for table in ("assembly", "assembly_stats", "checkm2", "run", "sylph")

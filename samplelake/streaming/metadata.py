@@ -66,7 +66,7 @@ def queue_unprocessed_runs(
         waiting = join_null_safe(batch.join(delivered, list(RUN_KEY), "left_anti"), known_samples, [SAMPLE], "left")
         return {"append": {QUEUE_TABLE: waiting.selectExpr(*RUN_KEY, "known IS NOT NULL AS sample_has_results")}}
 
-    return write_to_store(first_arrivals(short_read), store, QUEUE_TABLE, changes, mode="update", every=every)
+    return write_to_store(first_arrivals(short_read), store, QUEUE_TABLE, changes, every=every)
 
 
 def monitor_run_intake(
@@ -83,9 +83,10 @@ def monitor_run_intake(
     )
 
     def changes(batch: DataFrame) -> dict:
-        arrived = batch.drop("digest").withColumn("listings", F.lit(1))
+        arrived = batch.drop("high", "low").withColumn("listings", F.lit(1))
         both = store.read(INTAKE_TABLE, or_empty=INTAKE_SCHEMA).unionByName(arrived)
         sums = (F.sum(name).alias(name) for name in ("listings", "total_bases", "late_listings"))
         return {"replace": {INTAKE_TABLE: both.groupBy("release_day", "platform").agg(*sums)}}
 
-    return write_to_store(first_arrivals(listings), store, INTAKE_TABLE, changes, mode="update", every=every)
+    distinct = first_arrivals(listings.select("*", "digest.*").drop("digest"))
+    return write_to_store(distinct, store, INTAKE_TABLE, changes, every=every)

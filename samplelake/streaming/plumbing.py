@@ -1,9 +1,9 @@
 """File sources, de-duplication and an exactly-once sink into a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -52,13 +52,17 @@ def arriving_genome_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives. Needs the ``update`` output mode.
+    """Each distinct row once, when it first arrives.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies before the
-    shuffle; it passes a row on while only one batch, known by its timestamp, has seen it.
+    On a stream ``dropDuplicates`` sends every copy of a row to one task, so each task first drops the
+    copies among the rows it has read.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg(F.expr("min(_batch) = max(_batch) AS _is_new")).where("_is_new").drop("_is_new")
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
 
 
 def write_to_store(

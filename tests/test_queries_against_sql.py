@@ -36,7 +36,7 @@ EXPECTED = {
     catalogue.table_scan_or_empty: catalogue_sql.RUNS,
     catalogue.project_run_keys: catalogue_sql.RUN_KEYS,
     catalogue.distinct_run_pairs: catalogue_sql.RUN_PAIRS,
-    catalogue.union_pad_columns: catalogue_sql.PADDED_GC_CONTENTS,
+    catalogue.union_pad_columns: catalogue_sql.EMPTY_RUN_STATS,
     catalogue.union_tagged: catalogue_sql.SAMPLE_COUNTS_BY_TABLE,
     catalogue.exclude_species: catalogue_sql.WANTED_CALLS,
     catalogue.replace_table: catalogue_sql.DISTINCT_RUNS,
@@ -127,3 +127,9 @@ def test_results_survive_the_loss_of_every_task_that_touches_files(spark, odd, m
 
     monkeypatch.setattr(frame_class, "mapInArrow", lost_once)
     assert_matches_sql(query(spark, odd), odd, EXPECTED[query])
+
+
+def test_a_table_may_be_a_folder_of_parts(spark, odd, tmp_path):
+    for name in ("requests", "remote_files"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_matches_sql(streams.stream_register_genomes(spark, str(tmp_path)), odd, streams_sql.REQUESTED_GENOMES)
