@@ -10,6 +10,7 @@ from samplelake.plans.metadata import audits, samples
 from samplelake.plans.mlst import run_stats
 from samplelake.plans.registry import checksums, downloads, registration, upkeep
 from samplelake.queries import QUERIES
+from samplelake.sources.filesystem import qualified
 from samplelake.sources.folders import list_names, read_folder
 from samplelake.sources.snapshot import read_sources, table_location
 from samplelake.sources.store import Store
@@ -24,17 +25,21 @@ def _sources(store: Store, snapshot: str | None) -> integration.Sources:
 
 
 def _requests(store: Store, ids: str) -> DataFrame:
-    return store.spark.read.text(ids).toDF(SAMPLE)
+    return store.spark.read.text(qualified(ids)).toDF(SAMPLE)
+
+
+def _landed(store: Store, folder: str) -> DataFrame:
+    return store.spark.read.parquet(qualified(folder))
 
 
 def _arriving(store: Store, folder: str) -> DataFrame:
     """The rows that land in a folder, with the schema of the files already there."""
-    return arriving_rows(store.spark, folder, store.spark.read.parquet(folder).schema)
+    return arriving_rows(store.spark, folder, _landed(store, folder).schema)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        result.write.parquet(output)
+        result.write.parquet(qualified(output))
     else:
         result.show(100, truncate=60)
 
@@ -168,7 +173,7 @@ def fill_run_stats(store, table="local_files"):
 
 def merge_results(store, results):
     """Merge delivered results into the results table."""
-    run_stats.merge_deliveries(store, store.spark.read.parquet(results), store.read("scheme_profiles"))
+    run_stats.merge_deliveries(store, _landed(store, results), store.read("scheme_profiles"))
 
 
 def watch_calls(store, calls, every=None):
@@ -181,7 +186,7 @@ def watch_runs(store, runs, results, every=None):
     listings, deliveries = _arriving(store, runs), _arriving(store, results)
     streams = [
         metadata_streams.monitor_run_intake(listings, store, every=every),
-        metadata_streams.queue_unprocessed_runs(listings, store.spark.read.parquet(results), store, every),
+        metadata_streams.queue_unprocessed_runs(listings, _landed(store, results), store, every),
         result_streams.keep_latest_results(deliveries, store, every),
         result_streams.measure_turnaround(listings, deliveries, store, every=every),
     ]

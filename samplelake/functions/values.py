@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
+DIGEST = ("digest_high", "digest_low")
+
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even with dots, spaces or backticks in it."""
@@ -27,11 +29,11 @@ def utc_date(timestamp: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def row_digest(columns: list[str]) -> Column:
-    """128 bits that stand for the values of ``columns``, so that wide rows need not be shuffled.
+def row_digest(columns: list[str]) -> list[Column]:
+    """The ``DIGEST`` columns: 128 bits that stand for ``columns``, so that wide rows need not be shuffled.
 
     Spark's hashes skip nulls, which would confuse ``(1, null)`` with ``(null, 1)``, so each value is
     preceded by whether it is null.
     """
     values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
-    return F.expr(f"struct(xxhash64('high', {values}) AS high, xxhash64('low', {values}) AS low)")
+    return [F.expr(f"xxhash64('{half}', {values}) AS {half}") for half in DIGEST]

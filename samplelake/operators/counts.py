@@ -9,8 +9,7 @@ from samplelake.functions.values import quoted
 from samplelake.operators.frames import union_tagged
 from samplelake.operators.joins import join_null_safe
 
-# Groups up to this size get their exact median directly; larger ones are narrowed down first.
-DIRECT_MEDIAN_ROWS = 100_000
+# The sketch that brackets a median is off by at most one row in this many. Smaller groups need no bracket.
 BRACKET_ACCURACY = 10_000
 
 
@@ -36,7 +35,7 @@ def with_count_rank(counts: DataFrame) -> DataFrame:
     return join_null_safe(counts, ranks, ["count"])
 
 
-def exact_medians(frame: DataFrame, group: str, value: str, direct_rows: int = DIRECT_MEDIAN_ROWS) -> DataFrame:
+def exact_medians(frame: DataFrame, group: str, value: str) -> DataFrame:
     """Each group's ``size`` and exact ``median``.
 
     Spark's ``median`` gathers all distinct values of a group in one task. So a quantile sketch first
@@ -48,7 +47,7 @@ def exact_medians(frame: DataFrame, group: str, value: str, direct_rows: int = D
         F.count("*").alias("_size"),
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], BRACKET_ACCURACY).alias("_bracket"),
     )
-    bracketed = join_null_safe(frame, brackets.where(F.col("_size") > direct_rows), [group], "left")
+    bracketed = join_null_safe(frame, brackets.where(F.col("_size") > BRACKET_ACCURACY), [group], "left")
     narrowed = F.expr(f"least(greatest({quoted(value)}, _bracket[0]), _bracket[1])")
     return bracketed.groupBy(group).agg(F.count("*").alias("size"), F.median(narrowed).alias("median"))
 

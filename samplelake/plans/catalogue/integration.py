@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.functions.values import quoted, row_digest
+from samplelake.functions.values import DIGEST, quoted, row_digest
 from samplelake.names import SAMPLE, SOURCE_TABLES, WIDE_TABLE
 from samplelake.operators.frames import union_all
 from samplelake.operators.joins import join_null_safe, joined_rows, key_counts, left_join_chain
@@ -121,11 +121,11 @@ def add_release(store: Store, release: str, added: Sources) -> DataFrame:
 
 def changed_samples(before: DataFrame, after: DataFrame) -> DataFrame:
     """The samples whose rows differ between two versions of a table, compared as multisets of whole rows."""
-    digest = row_digest(after.columns).alias("digest")
-    versions = before.select(SAMPLE, digest, F.lit(False).alias("is_new")).union(
-        after.select(SAMPLE, digest, F.lit(True))
+    digest = row_digest(after.columns)
+    versions = before.select(SAMPLE, *digest, F.lit(False).alias("is_new")).union(
+        after.select(SAMPLE, *digest, F.lit(True))
     )
-    copies = versions.groupBy(SAMPLE, "digest").agg(
+    copies = versions.groupBy(SAMPLE, *DIGEST).agg(
         F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
     )
     totals = copies.groupBy(SAMPLE).agg(

@@ -29,13 +29,13 @@ def species_kmers(files: DataFrame, sylph: DataFrame) -> DataFrame:
     in two steps, first within salted groups, so that a dominant species uses many tasks.
     """
 
-    def reduce(sample: str, body: bytes):
+    def shrink(sample: str, body: bytes):
         if len(body) <= SUMMARY_BYTES:
             return [(sample, None, None, body)]
         return [(sample, *_summarise(body), None)]
 
     schema = f"{SAMPLE} string, genome_count long, hashes binary, body binary"
-    genomes = map_rows(genome_files(files).select(SAMPLE, "body"), reduce, schema)
+    genomes = map_rows(genome_files(files).select(SAMPLE, "body"), shrink, schema)
     tasks = task_count(files.sparkSession)
     return (
         genomes.join(sample_species(sylph), SAMPLE, "left")

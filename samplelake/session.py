@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next step its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job compiles more than the default 100 classes, so the cache would never be hit by the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from samplelake.functions.values import MICROSECONDS_PER_HOUR, row_digest, utc_date
+from samplelake.functions.values import DIGEST, MICROSECONDS_PER_HOUR, row_digest, utc_date
 from samplelake.names import RUN_KEY, SAMPLE
 from samplelake.operators.frames import union_all
 from samplelake.operators.joins import join_null_safe
@@ -75,7 +75,7 @@ def monitor_run_intake(
     """Keep listings, bases and late listings per UTC release day and platform. Equal rows count once."""
     delay = F.unix_micros("loaded_at") - F.unix_micros("released_at")
     listings = runs.where("released_at IS NOT NULL").select(
-        row_digest(runs.columns).alias("digest"),
+        *row_digest(runs.columns),
         utc_date("released_at").alias("release_day"),
         "platform",
         F.expr("coalesce(base_count, 0) AS total_bases"),
@@ -83,10 +83,9 @@ def monitor_run_intake(
     )
 
     def changes(batch: DataFrame) -> dict:
-        arrived = batch.drop("high", "low").withColumn("listings", F.lit(1))
+        arrived = batch.drop(*DIGEST).withColumn("listings", F.lit(1))
         both = store.read(INTAKE_TABLE, or_empty=INTAKE_SCHEMA).unionByName(arrived)
         sums = (F.sum(name).alias(name) for name in ("listings", "total_bases", "late_listings"))
         return {"replace": {INTAKE_TABLE: both.groupBy("release_day", "platform").agg(*sums)}}
 
-    distinct = first_arrivals(listings.select("*", "digest.*").drop("digest"))
-    return write_to_store(distinct, store, INTAKE_TABLE, changes, every=every)
+    return write_to_store(first_arrivals(listings), store, INTAKE_TABLE, changes, every=every)

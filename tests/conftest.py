@@ -1,3 +1,5 @@
+"""The Spark session and the snapshots that the tests share."""
+
 import os
 
 import pytest
@@ -14,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny stages, for which compiling and allocating are the main cost.
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,3 +1,5 @@
+"""Building, curating, reporting on and exporting the wide table."""
+
 import gzip
 import sqlite3
 from contextlib import closing

@@ -1,3 +1,5 @@
+"""The sketches stay within their stated error."""
+
 from bisect import bisect_left, bisect_right
 
 import pytest

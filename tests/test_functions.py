@@ -1,3 +1,5 @@
+"""The routines that tasks apply to one genome or block, without Spark."""
+
 import gzip
 import random
 

@@ -1,3 +1,5 @@
+"""Reading and measuring genome files, against a line-by-line reader."""
+
 import hashlib
 from collections import Counter, defaultdict
 from itertools import accumulate

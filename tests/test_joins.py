@@ -1,3 +1,5 @@
+"""Joins give every row once, and spread a hot key over tasks."""
+
 import random
 
 import pandas as pd

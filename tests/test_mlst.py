@@ -1,3 +1,5 @@
+"""Allele search, typing, the results table and profile graphs, against brute force."""
+
 from collections import Counter
 from datetime import timedelta
 

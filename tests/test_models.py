@@ -1,3 +1,5 @@
+"""The models cover every sample, do well on held-out ones and never learn from those."""
+
 import random
 from collections import Counter
 

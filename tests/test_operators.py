@@ -1,3 +1,5 @@
+"""Graph, counting and keyed operators on small inputs."""
+
 import random
 import statistics
 
@@ -51,7 +53,7 @@ def test_greedy_cover(graph, edges, local_edges):
 
 def test_medians_stay_exact_when_large_groups_are_narrowed_down(spark):
     rng = random.Random(2)
-    groups = {"even": 120_000, "odd": 100_001, "small": 4, None: 1}
+    groups = {"even": 120_000, "odd": 100_001, "barely large": 10_002, "small": 4, None: 1}
     values = {name: [rng.randrange(10**9) for _ in range(size)] for name, size in groups.items()}
     values["two values"] = [1, 10**6] * 60_000
     table = frame(spark, [(name, value) for name in values for value in values[name]], "name string, value long")

@@ -1,3 +1,5 @@
+"""What the registry jobs do to files and stored tables, also when they fail or run twice."""
+
 import hashlib
 
 import pytest

@@ -1,3 +1,5 @@
+"""Clusters, searches, SNPs and trees, against all-pairs similarities and planted histories."""
+
 import math
 import random
 from collections import Counter, defaultdict

@@ -1,3 +1,5 @@
+"""SQLite, delimited text, folders and downloads."""
+
 import csv
 import io
 import itertools

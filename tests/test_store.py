@@ -1,3 +1,5 @@
+"""The store publishes a change whole or not at all, and scratch space is shared."""
+
 from pathlib import Path
 from types import SimpleNamespace
 
