@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from samplelake.workspace import default_settings
+
 # Output goes back to Spark whenever this many rows, or this many characters and array items, are waiting.
 FLUSH_ROWS = 10_000
 FLUSH_ITEMS = 8 << 20
@@ -15,6 +17,17 @@ FLUSH_ITEMS = 8 << 20
 RECENT_BYTES = 1 << 20
 
 
+def numbered_tasks(spark: SparkSession, count: int) -> DataFrame:
+    """The numbers below ``count`` as ``task``, each in a partition of its own, for a reader to start from.
+
+    Spark guesses a frame's size from its source. After ``spark.range`` it would take whatever the tasks
+    read to be tiny, and broadcast it. These rows are kept out of the plan, so their size counts as unknown.
+    """
+    with default_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
+        numbers = spark.createDataFrame(pa.table({"task": pa.array(range(count), pa.int32())}))
+    return numbers.repartitionById(count, "task") if count > 1 else numbers
+
+
 def map_rows(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function`` with the values of each row and collect the rows it returns.
 

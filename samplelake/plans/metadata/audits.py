@@ -39,6 +39,7 @@ def validate_sources(store: Store, tables: Mapping[str, DataFrame]) -> DataFrame
         tagged(name, table, False).unionByName(tagged(name, store.read(f"{name}_clean"), True))
         for name, table in tables.items()
     )
+    # One blank row per table gives an empty table its line of zeros.
     every_table = store.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     return rows.unionByName(every_table, allowMissingColumns=True).groupBy("table_name").agg(
         F.expr("count_if(NOT clean) AS row_count"),

@@ -5,13 +5,12 @@ files, which are exactly what an audit must see. Here only names are listed, as
 opened by all tasks in parallel.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplelake.operators.tasks import for_each_row, map_rows
+from samplelake.operators.tasks import for_each_row, map_rows, numbered_tasks
 from samplelake.sources.filesystem import Folder
-from samplelake.workspace import default_settings, materialize, spread
+from samplelake.workspace import materialize, spread
 
 
 def list_names(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "") -> DataFrame:
@@ -21,11 +20,7 @@ def list_names(spark: SparkSession, location: str, suffix: str | tuple[str, ...]
     def names(_):
         return ((name,) for name in folder.names() if name.endswith(suffix))
 
-    # Spark guesses a frame's size from its source. Were this one row inlined, and so known to be tiny, it
-    # would take the whole folder to be tiny too and broadcast it.
-    with default_settings(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
-        start = spark.createDataFrame(pa.table({"location": [folder.location]}))
-    return spread(map_rows(start, names, "file_name string"), "file_name")
+    return spread(map_rows(numbered_tasks(spark, 1), names, "file_name string"), "file_name")
 
 
 def list_folder(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
+from samplelake.operators.tasks import numbered_tasks
 from samplelake.sources.filesystem import resolve
 
 MIN_BYTES_PER_TASK = 2 << 20
@@ -80,7 +81,7 @@ def read_sqlite(
             for task in batch.column(0).to_pylist():
                 yield from _read_range(*ranges[task], table, arrow_schema)
 
-    return spark.range(0, len(ranges), numPartitions=len(ranges)).mapInArrow(scan, schema)
+    return numbered_tasks(spark, len(ranges)).mapInArrow(scan, schema)
 
 
 def _connect(path: str) -> sqlite3.Connection:

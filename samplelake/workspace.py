@@ -54,7 +54,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     location = scratch_location(spark, "table")
-    frame.write.parquet(location)
+    # Spark broadcasts by size on disk, and a dictionary would let millions of repeated values look small.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(location, compression="snappy")
     return spark.read.schema(frame.schema).parquet(location)
 
 

@@ -62,6 +62,11 @@ def test_a_sqlite_value_that_does_not_fit_names_its_column(spark, tmp_path, kind
         read_sqlite(spark, files, "t").count()
 
 
+def test_a_sqlite_table_is_not_broadcast_on_a_guess(spark, tmp_path):
+    table = read_sqlite(spark, [database(tmp_path / "t.db", "CREATE TABLE t (n INT);")], "t")
+    assert "Broadcast" not in plan_of(table.join(table, "n"))
+
+
 def test_an_absent_sqlite_table_fails(spark, tmp_path):
     with pytest.raises(LookupError, match="sylph"):
         read_sqlite(spark, [database(tmp_path / "t.db", "CREATE TABLE t (n);")], "sylph")

@@ -8,7 +8,7 @@ import pytest
 from samplelake.sources.filesystem import resolve
 from samplelake.sources.store import MAX_PATCHES, Store
 from samplelake.workspace import default_settings, materialize, scratch_location
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, plan_of, rows
 
 SCHEMA = "key string, value int"
 
@@ -66,6 +66,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(Path(resolve(part)[1]).is_relative_to(resolve(shared)[1]) for part in table.inputFiles())
 
 
+def test_an_intermediate_table_of_many_copies_is_not_taken_for_small(spark):
+    copies = materialize(spark.range(5_000_000).selectExpr("repeat('x', 60) AS key"))
+    assert "Broadcast" not in plan_of(copies.join(copies, "key"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
