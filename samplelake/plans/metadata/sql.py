@@ -59,7 +59,7 @@ CONFLICTING_VALUES = " UNION ALL ".join(
 )
 
 LINKED_SAMPLES = """
-WITH RECURSIVE links AS (
+WITH RECURSIVE links AS MATERIALIZED (
     SELECT a.sample_accession AS source, b.sample_accession AS target
     FROM run a JOIN run b ON a.run_accession = b.run_accession
     WHERE a.run_accession != '' AND a.sample_accession != b.sample_accession
@@ -67,9 +67,12 @@ WITH RECURSIVE links AS (
     SELECT a.sample_accession, b.sample_accession
     FROM run a JOIN run b ON lower(a.fastq_md5) = lower(b.fastq_md5)
     WHERE lower(a.fastq_md5) NOT IN ('', md5('')) AND a.sample_accession != b.sample_accession),
-reach(source, target) AS (
-    FROM links UNION SELECT reach.source, links.target FROM reach JOIN links ON reach.target = links.source)
-SELECT source AS sample_accession, min(target) AS group_id, count(*) AS group_size FROM reach GROUP BY 1
+reach(origin, target) AS (
+    SELECT source, source FROM links GROUP BY source HAVING source < min(target)
+    UNION
+    SELECT origin, links.target FROM reach JOIN links ON reach.target = links.source WHERE origin < links.target)
+SELECT target AS sample_accession, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reach GROUP BY target
 """
 
 SAMPLE_SUMMARY = f"""
