@@ -1,4 +1,4 @@
-"""Graph algorithms over edge lists ``(a, b)`` whose nodes are text.
+"""Graph algorithms over edge lists ``(a, b)`` whose nodes are text or integers.
 
 Each one shrinks the graph in distributed passes, made of aggregates and joins that withstand a node of any
 degree, until it has counted at most ``LOCAL_EDGES`` edges. One task then finishes that bounded remainder.
@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
         contracted = _relabelled(edges, merges[-1], ["a", "b"]).where("a != b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    components = _in_one_task(edges, _local_components, "node string, component string, size long")
+    kind = edges.schema["a"].dataType.simpleString()
+    components = _in_one_task(edges, _local_components, f"node {kind}, component {kind}, size long")
     if not merges:
         return components
     labels = components.selectExpr("node", "component AS label")
