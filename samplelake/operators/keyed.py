@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.values import quoted
-from samplelake.operators.frames import union_all
 from samplelake.operators.joins import join_null_safe
 
 
@@ -23,16 +22,4 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Column | str) -
 def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Insert or replace rows by key. The update with the greatest ``order`` wins, nulls included."""
     latest = latest_per_key(updates, keys, order).select(*map(quoted, current.columns))
-    return overlay(current, [latest], keys)
-
-
-def overlay(base: DataFrame, patches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Each key's rows from the last patch that has the key, or else from ``base``. Null is a key too."""
-    if not patches:
-        return base
-    changes = patches[0]
-    if len(patches) > 1:
-        numbered = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-        last = numbered.groupBy(*keys).agg(F.max("_patch").alias("_patch"))
-        changes = join_null_safe(numbered, last, [*keys, "_patch"], "left_semi").drop("_patch")
-    return join_null_safe(base, changes.select(*keys).distinct(), keys, "left_anti").unionByName(changes)
+    return join_null_safe(current, latest.select(*keys), keys, "left_anti").unionByName(latest)

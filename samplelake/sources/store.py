@@ -3,25 +3,33 @@
 Overwriting a Parquet folder destroys it before the replacement exists, and a job cannot overwrite the
 folder it reads. So every write goes to a new folder, and one small numbered JSON file then says which
 folders make up each table. A job that stops before that file appears has changed nothing.
+
+A table is always plain Parquet files. A change by key rewrites only the files that hold one of its keys.
 """
 
 import json
+import posixpath
+import re
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samplelake.operators.frames import empty_frame
-from samplelake.operators.keyed import overlay
+from samplelake.operators.joins import join_null_safe
 from samplelake.sources.filesystem import Folder, child, qualified
 from samplelake.workspace import concurrently, scratch_location
 
-# A table with this many upserts or appends on top of it is rewritten by the next one, to keep reads cheap.
-MAX_PATCHES = 8
-MAX_PARTS = 256
+# This many added parts of one generation are merged into one of the next, so that a table has few parts and a
+# row is rewritten only a few times however many batches follow it.
+MERGE_PARTS = 32
+
+KeyedRows = tuple[DataFrame, Sequence[str]]
 
 _COMMIT_LOCK = threading.Lock()
 
@@ -33,6 +41,7 @@ class Store:
         self.spark = spark
         self.root = qualified(root)
         self._versions = Folder(child(self.root, "_versions"))
+        self._known_version = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -41,8 +50,13 @@ class Store:
 
     def version(self) -> int:
         """The number of the latest commit, 0 for an empty store."""
-        names = self._versions.names()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        if (version := self._known_version) is None:
+            names = self._versions.names()
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._versions.size(f"{version + 1:08d}.json") is not None:
+            version += 1
+        self._known_version = version
+        return version
 
     def names(self) -> list[str]:
         """The names of the stored tables."""
@@ -75,14 +89,16 @@ class Store:
         *,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
-        upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None,
+        upsert: Mapping[str, KeyedRows] | None = None,
+        delete: Mapping[str, KeyedRows] | None = None,
         marks: Mapping[str, object] | None = None,
         reset: bool = False,
     ) -> int:
         """Publish changes to several tables and markers together, and return the new version.
 
         ``upsert`` maps a table to new rows and their key columns: they take the place of all stored rows
-        with the same keys, and only they are written. ``reset`` forgets everything not in this commit.
+        with the same keys. ``delete`` only takes those stored rows out. ``reset`` forgets everything not in
+        this commit.
         """
         current = {} if reset else self._state()["tables"]
         writes = {name: partial(self._replaced, name, frame) for name, frame in (replace or {}).items()}
@@ -90,6 +106,9 @@ class Store:
             writes[name] = partial(self._appended, name, current.get(name), frame)
         for name, (frame, keys) in (upsert or {}).items():
             writes[name] = partial(self._upserted, name, current.get(name), frame, list(keys))
+        for name, (frame, keys) in (delete or {}).items():
+            if name in current:
+                writes[name] = partial(self._without, name, current[name], frame, list(keys))
         entries = dict(zip(writes, concurrently(self.spark, *writes.values())))
         return self._publish(entries, marks or {}, reset)
 
@@ -97,7 +116,7 @@ class Store:
         """Add existing Parquet tables without copying them. Later changes never touch their files."""
 
         def entry(location: str) -> dict:
-            return {"schema": self.spark.read.parquet(location).schema.jsonValue(), "parts": [location]}
+            return {"schema": self.spark.read.parquet(location).schema.jsonValue(), "parts": [{"folder": location}]}
 
         entries = concurrently(self.spark, *(partial(entry, qualified(path)) for path in locations.values()))
         self._publish(dict(zip(locations, entries)), {}, reset=False)
@@ -108,7 +127,7 @@ class Store:
 
         def folders(version: int) -> set[str]:
             entries = self._state(version)["tables"].values()
-            return {part for entry in entries for part in entry["parts"] + entry.get("patches", [])}
+            return {part["folder"] for entry in entries for part in entry["parts"]}
 
         latest = self.version()
         unused = set().union(*map(folders, range(1, latest))) - folders(latest)
@@ -129,20 +148,21 @@ class Store:
             self._versions.create().write(f"{version + 1:08d}.json", json.dumps(state).encode())
         return version + 1
 
-    def _frame(self, entry: dict) -> DataFrame:
-        def scan(*parts: str) -> DataFrame:
-            locations = [part if "://" in part else child(self.root, part) for part in parts]
-            return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*locations)
+    def _location(self, part: dict) -> str:
+        return part["folder"] if "://" in part["folder"] else child(self.root, part["folder"])
 
-        patches = [scan(part) for part in entry.get("patches", [])]
-        return overlay(scan(*entry["parts"]), patches, entry.get("keys", []))
+    def _frame(self, entry: dict, parts: Sequence[dict] | None = None) -> DataFrame:
+        """A table, or some of its parts. A part is a folder, or just the ``files`` of it that it names."""
+        parts, schema = entry["parts"] if parts is None else parts, StructType.fromJson(entry["schema"])
+        locations = [self._location(part) + file for part in parts for file in part.get("files", [""])]
+        return self.spark.read.schema(schema).parquet(*locations)
 
-    def _write(self, name: str, frame: DataFrame) -> str:
-        part = f"{name}/{uuid.uuid4().hex}"
-        frame.write.parquet(child(self.root, part))
+    def _write(self, name: str, frame: DataFrame) -> dict:
+        part = {"folder": f"{name}/{uuid.uuid4().hex}"}
+        frame.write.parquet(self._location(part))
         return part
 
-    def _write_more(self, name: str, entry: dict, frame: DataFrame) -> str:
+    def _write_more(self, name: str, entry: dict, frame: DataFrame) -> dict:
         schema = StructType.fromJson(entry["schema"])
         if {field.name: field.dataType.simpleString() for field in schema} != dict(frame.dtypes):
             raise ValueError(f"rows of {frame.schema.simpleString()} do not fit {name}: {schema.simpleString()}")
@@ -154,14 +174,43 @@ class Store:
     def _appended(self, name: str, entry: dict | None, frame: DataFrame) -> dict:
         if entry is None:
             return self._replaced(name, frame)
-        if "patches" in entry or len(entry["parts"]) >= MAX_PARTS:
-            return self._replaced(name, self._frame(entry).unionByName(frame))
-        return {**entry, "parts": [*entry["parts"], self._write_more(name, entry, frame)]}
+        return self._with_part(name, entry, self._write_more(name, entry, frame))
 
     def _upserted(self, name: str, entry: dict | None, frame: DataFrame, keys: list[str]) -> dict:
         if entry is None:
             return self._replaced(name, frame)
-        patches = entry.get("patches", [])
-        if len(patches) >= MAX_PATCHES or entry.get("keys", keys) != keys:
-            return self._replaced(name, overlay(self._frame(entry), [frame], keys))
-        return {**entry, "keys": keys, "patches": [*patches, self._write_more(name, entry, frame)]}
+        part = self._write_more(name, entry, frame)
+        return self._with_part(name, self._without(name, entry, self._frame(entry, [part]), keys), part)
+
+    def _with_part(self, name: str, entry: dict, added: dict, generation: int = 0) -> dict:
+        peers = [part for part in entry["parts"] if part.get("generation") == generation]
+        if len(peers) + 1 < MERGE_PARTS:
+            return {**entry, "parts": [*entry["parts"], {**added, "generation": generation}]}
+        others = {**entry, "parts": [part for part in entry["parts"] if part not in peers]}
+        return self._with_part(name, others, self._write(name, self._frame(entry, [*peers, added])), generation + 1)
+
+    def _without(self, name: str, entry: dict, frame: DataFrame, keys: list[str]) -> dict:
+        """The table without the keys of ``frame``. Of files that hold none of them, only the key columns are read."""
+        doomed = frame.select(*keys).distinct()
+        stored = self._frame(entry).select(*keys, F.col("_metadata.file_path").alias("_file"))
+        marked = join_null_safe(stored, doomed.withColumn("_doomed", F.lit(True)), keys, "left")
+        hits = {_bare(unquote(file)): rows for file, rows in marked.groupBy("_file").agg(F.count("_doomed")).collect()}
+        if not any(hits.values()):
+            return entry
+        kept, touched = [], []
+        for part in entry["parts"]:
+            base = _bare(self._location(part))
+            files = {file.removeprefix(base): rows for file, rows in hits.items() if f"{file}/".startswith(f"{base}/")}
+            if any("=" in file for file in files):
+                # Files of a partitioned folder would lose the partition's columns if they were read singly.
+                touched.append(part)
+                continue
+            kept.append({**part, "files": sorted(file for file, rows in files.items() if not rows)})
+            touched.append({**part, "files": sorted(file for file, rows in files.items() if rows)})
+        rest = self._write(name, join_null_safe(self._frame(entry, touched), doomed, keys, "left_anti"))
+        return self._with_part(name, {**entry, "parts": [part for part in kept if part["files"]]}, rest)
+
+
+def _bare(location: str) -> str:
+    """A location without its scheme and in normal form, as Spark does not spell it the way it was given."""
+    return posixpath.normpath(re.sub(r"^\w+:/+", "", location))

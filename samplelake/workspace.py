@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _RUN_FOLDER = f"samplelake-{uuid.uuid4().hex}"
 
+# The folder of the innermost ``temporary_scratch`` block.
+_BLOCK_FOLDER = ContextVar("block_folder", default=None)
+
 # How many threads rely on each setting that ``default_settings`` has lent to a session.
 _BORROWERS = Counter()
 _BORROW_LOCK = threading.Lock()
@@ -36,12 +40,28 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A location on shared storage that nothing has used yet."""
-    return child(_run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    return child(_BLOCK_FOLDER.get() or _run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Frames that read from it stop working."""
-    filesystem, path = resolve(_run_folder(spark))
+    _remove_own_folder(_run_folder(spark))
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder and remove it afterwards, with whatever the block put there."""
+    folder = scratch_location(spark, "block")
+    outer = _BLOCK_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _BLOCK_FOLDER.reset(outer)
+        _remove_own_folder(folder)
+
+
+def _remove_own_folder(location: str) -> None:
+    filesystem, path = resolve(location)
     with suppress(FileNotFoundError):
         filesystem.delete_dir(path)
 
@@ -106,5 +126,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

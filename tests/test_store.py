@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from samplelake.sources import store as storage
 from samplelake.sources.filesystem import resolve
-from samplelake.sources.store import MAX_PATCHES, Store
-from samplelake.workspace import default_settings, materialize, scratch_location
+from samplelake.sources.store import Store
+from samplelake.workspace import concurrently, default_settings, materialize, scratch_location, temporary_scratch
 from tests.support import assert_same_rows, frame, plan_of, rows
 
 SCHEMA = "key string, value int"
@@ -35,19 +36,40 @@ def test_an_absent_table_fails_unless_a_schema_stands_in(store):
         store.read("absent")
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_a_rewrite(spark, store):
-    expected = {}
-    for value in range(MAX_PATCHES + 3):
+def test_upserts_replace_all_rows_of_a_key_and_leave_other_files_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_PARTS", 3)
+    store, expected = Store(spark, tmp_path / "a store é"), {"untouched": 0}
+    untouched = set(store.replace("table", frame(spark, [("untouched", 0)] * 2, SCHEMA).coalesce(1)).inputFiles())
+    for value in range(7):
         expected |= dict.fromkeys(keys := [None, "ab"[value % 2], str(value)], value)
         store.commit(upsert={"table": (frame(spark, [(key, value) for key in keys] * 2, SCHEMA), ["key"])})
-        if value >= MAX_PATCHES:
-            assert_same_rows(store.read("table"), list(expected.items()) * 2)
-    assert len(store.superseded()) == MAX_PATCHES + 1
+        assert_same_rows(store.read("table"), list(expected.items()) * 2)
+    files = set(store.read("table").inputFiles())
+    assert untouched < files and len({Path(file).parent for file in files}) < 7
 
     store.commit(append={"table": frame(spark, [(-1, None)], "value int, key string")})
     assert_same_rows(store.read("table"), [*expected.items(), *expected.items(), (None, -1)])
 
 
+def test_a_deletion_from_a_partitioned_table_keeps_its_partition_column(spark, store, tmp_path):
+    frame(spark, [("a", 1), ("b", 2)], SCHEMA).write.partitionBy("value").parquet(str(tmp_path / "table"))
+    store.attach({"table": tmp_path / "table"}).commit(delete={"table": (frame(spark, [("a", 0)], SCHEMA), ["key"])})
+    assert rows(store.read("table")) == [("b", 2)]
+
+
+def test_a_store_sees_what_another_has_committed(spark, store):
+    assert store.names() == []
+    Store(spark, store.root).replace("numbers", spark.range(1))
+    assert store.names() == ["numbers"]
+
+
+def test_temporary_scratch_frees_only_what_its_block_made(spark):
+    lasting = materialize(spark.range(1))
+    with temporary_scratch(spark):
+        made = concurrently(spark, *[lambda: materialize(spark.range(1)).inputFiles()[0]] * 2)
+    assert lasting.count() == 1 and not any(Path(resolve(file)[1]).exists() for file in made)
+
+
 def test_rows_of_another_shape_are_refused(spark, store):
     store.replace("table", frame(spark, [], SCHEMA))
     with pytest.raises(ValueError, match="do not fit"):
