@@ -88,13 +88,6 @@ def wide_row_counts(sources: Sources, taxon: str = "species") -> DataFrame:
     return weighted.selectExpr(SAMPLE, quoted(taxon), "weight * coalesce(calls, 1) AS rows")
 
 
-def fan_out(sources: Sources) -> float:
-    """How many wide rows there would be for each source row."""
-    counts = key_counts([sources[name] for name in SOURCE_TABLES], SAMPLE, SOURCE_TABLES)
-    ratio = f"try_divide(sum({joined_rows(SOURCE_TABLES)}), sum({' + '.join(SOURCE_TABLES)}))"
-    return counts.selectExpr(ratio).first()[0] or 0.0
-
-
 def split_release(sources: Sources, release: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """The five tables without the rows that ``release`` brought, and those rows by table."""
     brought = F.col("dataset").eqNullSafe(release)
@@ -102,20 +95,21 @@ def split_release(sources: Sources, release: str) -> tuple[dict[str, DataFrame],
     return {name: table.where(~brought) if name in added else table for name, table in sources.items()}, added
 
 
-def add_release(store: Store, release: str, added: Sources) -> DataFrame:
+def add_release(store: Store, release: str, added: Sources, earlier: Sources | None = None) -> DataFrame:
     """Add a release's rows to the stored source tables and bring the wide table up to date.
 
-    Only the samples that the release touches are joined again and written. The rows, the wide table and
-    the note that the release is in are published together, so adding it again changes nothing.
+    ``earlier`` stands in for the source tables that the store does not hold, as they were before the release.
+    Only the samples that the release touches are joined again. The rows, the wide table and the note that
+    the release is in are published together, so adding it again changes nothing.
     """
-    mark = f"release/{release}/added"
+    mark, stored = f"release/{release}/added", store.names()
     if added and not store.mark(mark):
+        before = {name: earlier[name] if earlier and name not in stored else store.read(name) for name in SOURCE_TABLES}
         touched = materialize(union_all(rows.select(SAMPLE) for rows in added.values()).distinct())
-        affected = {
-            name: join_null_safe(table, touched, [SAMPLE], "left_semi") for name, table in stored_sources(store).items()
-        }
+        affected = {name: join_null_safe(table, touched, [SAMPLE], "left_semi") for name, table in before.items()}
         affected |= {name: affected[name].unionByName(rows) for name, rows in added.items()}
-        store.commit(append=added, upsert={WIDE_TABLE: (wide_table(affected), [SAMPLE])}, marks={mark: True})
+        appended = {name: rows for name, rows in added.items() if name in stored}
+        store.commit(append=appended, upsert={WIDE_TABLE: (wide_table(affected), [SAMPLE])}, marks={mark: True})
     return store.read(WIDE_TABLE)
 
 

@@ -15,9 +15,6 @@ from samplelake.workspace import concurrently, scratch_location
 
 NEWEST_RELEASE = "r6"
 
-# A report alone does not justify storing a wide table with more than this many rows per source row.
-MAX_FAN_OUT_TO_STORE = 1_000
-
 
 def _integrated_store(spark: SparkSession, snapshot: str) -> Store:
     store = Store.scratch(spark)
@@ -27,10 +24,7 @@ def _integrated_store(spark: SparkSession, snapshot: str) -> Store:
 
 def _store_for_reports(spark: SparkSession, snapshot: str, *more_tables: str) -> Store:
     store = open_store(spark, snapshot, *SOURCE_TABLES, *more_tables)
-    sources = integration.stored_sources(store)
-    wide, fan_out = concurrently(spark, lambda: integration.wide_table(sources), lambda: integration.fan_out(sources))
-    if fan_out <= MAX_FAN_OUT_TO_STORE:
-        store.commit(replace={WIDE_TABLE: wide})
+    store.commit(replace={WIDE_TABLE: integration.wide_table(integration.stored_sources(store))})
     return store
 
 
@@ -108,10 +102,10 @@ def publish_release(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def refresh_wide_table(spark: SparkSession, snapshot: str) -> DataFrame:
     """The wide table of the earlier releases after the newest one is added to it."""
-    store = open_store(spark, snapshot, *SOURCE_TABLES)
-    earlier, added = integration.split_release(integration.stored_sources(store), NEWEST_RELEASE)
-    store.commit(replace={WIDE_TABLE: integration.wide_table(earlier), **{name: earlier[name] for name in added}})
-    return integration.add_release(store, NEWEST_RELEASE, added)
+    store = Store.scratch(spark)
+    earlier, added = integration.split_release(read_sources(spark, snapshot), NEWEST_RELEASE)
+    integration.store_wide_table(store, earlier)
+    return integration.add_release(store, NEWEST_RELEASE, added, earlier)
 
 
 def wide_table_diff(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -11,7 +11,7 @@ from samplelake.functions.values import quoted
 from samplelake.names import SAMPLE, WIDE_TABLE
 from samplelake.operators.counts import data_dictionary, largest_first, value_counts
 from samplelake.operators.frames import find_column, union_tagged
-from samplelake.plans.catalogue.integration import Sources, stored_sources, wide_row_counts
+from samplelake.plans.catalogue.integration import Sources, wide_row_counts
 from samplelake.sources.delimited import write_report
 from samplelake.sources.filesystem import child
 from samplelake.sources.store import Store
@@ -21,43 +21,20 @@ SPECIES_REPORT = "species_report.csv"
 SPECIES_REPORT_SCHEMA = "species string, count long"
 
 
-def wide_taxon_counts(sources: Sources, column: str = "species") -> DataFrame:
-    """The wide table's rows per value of a column of the species calls, without building the table."""
-    return wide_row_counts(sources, column).groupBy(quoted(column)).agg(F.sum("rows").alias("count"))
-
-
 def write_species_report(store: Store, folder: str) -> DataFrame:
-    """Write the stored wide table's rows per species to ``species_report.csv`` and return the counts.
-
-    A store that has not been integrated yet gives the same report from its five source tables.
-    """
-    if WIDE_TABLE in store.names():
-        counts = value_counts(store.read(WIDE_TABLE), "species")
-    else:
-        counts = wide_taxon_counts(stored_sources(store))
-    counts = materialize(counts.toDF("species", "count"))
+    """Write the stored wide table's rows per species to ``species_report.csv`` and return the counts."""
+    counts = materialize(value_counts(store.read(WIDE_TABLE), "species").toDF("species", "count"))
     write_report(largest_first(counts, "species"), child(folder, SPECIES_REPORT))
     return counts
 
 
-def write_taxa_report(
-    store: Store, location: str, *, column: str = "species", min_count: int = 1, always_wide: bool = False
-) -> DataFrame:
-    """Write one TSV with the rows per taxon of every stored table that has ``column``, in any case.
-
-    With ``always_wide`` a wide table that is not stored yet is counted too, from the five source tables.
-    """
+def write_taxa_report(store: Store, location: str, *, column: str = "species", min_count: int = 1) -> DataFrame:
+    """Write one TSV with the rows per taxon of every stored table that has ``column``, in any case."""
     counts = {
-        name: value_counts(table, found)
+        name: value_counts(table, found, min_count=min_count).selectExpr(f"string({quoted(found)}) AS taxon", "count")
         for name, table in store.tables().items()
         if (found := find_column(table, column))
     }
-    if always_wide and WIDE_TABLE not in store.names():
-        counts[WIDE_TABLE] = wide_taxon_counts(stored_sources(store), column)
-    counts = {
-        name: table.where(F.col("count") >= min_count).selectExpr(f"string({quoted(column)}) AS taxon", "count")
-        for name, table in counts.items()
-    }
     report = materialize(union_tagged(store.spark, counts, "taxon string, count long"))
     write_report(report.orderBy("table_name", F.desc("count"), F.asc_nulls_last("taxon")), location, sep="\t")
     return report

@@ -132,10 +132,26 @@ def test_only_the_published_tables_can_be_exported(spark, store, tmp_path, table
     assert not (tmp_path / "export").exists()
 
 
-def test_reports_are_the_same_when_the_wide_table_is_too_large_to_store(spark, odd, monkeypatch):
-    monkeypatch.setattr(queries, "MAX_FAN_OUT_TO_STORE", 0)
-    assert_matches_sql(queries.species_report(spark, odd), odd, sql.RANKED_SPECIES_COUNTS)
-    assert_matches_sql(queries.taxa_report_all_tables(spark, odd), odd, sql.TAXON_COUNTS_BY_TABLE)
+def test_reports_count_the_stored_wide_table_and_nothing_else(store, sources, tmp_path):
+    store.commit(replace=sources)
+    with pytest.raises(LookupError, match=WIDE_TABLE):
+        reports.write_species_report(store, tmp_path)
+    store.replace(WIDE_TABLE, integration.wide_table(sources).where("species IS NULL"))
+    assert rows(reports.write_species_report(store, tmp_path)) == [(None, 2)]
+    taxa = rows(reports.write_taxa_report(store, tmp_path / "taxa.tsv"))
+    assert [row for row in taxa if row[0] == WIDE_TABLE] == [(WIDE_TABLE, None, 2)]
+
+
+def test_the_command_line_adds_a_release_to_an_integrated_store(spark, store, sources, tmp_path):
+    for folder, tables in {"earlier": integration.split_release(sources, "r2")[0], "later": sources}.items():
+        for name, table in tables.items():
+            table.write.parquet(f"{tmp_path}/{folder}/{name}.parquet")
+    for command in (
+        f"integrate --snapshot {tmp_path}/earlier --output {tmp_path}/wide.csv",
+        f"add-release --snapshot {tmp_path}/later --release r2",
+    ):
+        cli.run(spark, cli.parse([*command.split(), "--store", store.root]))
+    assert_same_rows(store.read(WIDE_TABLE), integration.wide_table(sources))
 
 
 @on_snapshots()
