@@ -12,6 +12,9 @@ from samplelake.workspace import materialize, task_count
 # A key whose join yields more rows than this is cut into cells of about this many.
 CELL_ROWS = 100_000
 
+# Up to this many hot keys are broadcast; more are joined by shuffle.
+BROADCAST_HOT_KEYS = 100_000
+
 # Each side of a tile of a many-to-many join holds about this many rows.
 TILE_ROWS = 256
 
@@ -58,6 +61,7 @@ def left_join_chain(
 
     Every input is shuffled once. Spark cannot split a key that is hot on the right of a left join, or one
     whose matches multiply, so such keys are found from their counts and spread over a grid of cells.
+    The rows of all other keys take the plain join.
     """
     frames = _without_collisions(left, rights, key)
     if not match_null_keys:
@@ -65,13 +69,16 @@ def left_join_chain(
     counts = [f"_count_{side}" for side in range(len(frames))]
     rows = joined_rows([f"double({count})" for count in counts])
     hot_keys = key_counts(frames, key, counts).where(f"{rows} > {cell_rows}")
-    if not hot_keys.isEmpty():
-        return _join_in_cells(frames, key, materialize(_grids(hot_keys, key, counts, cell_rows)))
-    # A merge join lets all the joins share the one shuffle of each input.
-    joined = frames[0]
-    for frame in frames[1:]:
-        joined = join_null_safe(joined, frame.hint("merge"), [key], "left")
-    return joined
+    listed = hot_keys.limit(BROADCAST_HOT_KEYS + 1).collect()
+    if not listed:
+        return _join_plainly(frames, key)
+    if len(listed) <= BROADCAST_HOT_KEYS:
+        hot_keys = left.sparkSession.createDataFrame(listed, hot_keys.schema)
+    grids = materialize(_grids(hot_keys, key, counts, cell_rows))
+    tasks = _tasks_for(grids, grids.agg(F.sum("_cells")).first()[0])
+    grids = F.broadcast(grids) if len(listed) <= BROADCAST_HOT_KEYS else grids
+    cold = _join_plainly([join_null_safe(frame, grids, [key], "left_anti") for frame in frames], key)
+    return cold.union(_join_in_cells(frames, key, grids, tasks))
 
 
 def tiled_join(
@@ -159,32 +166,38 @@ def _grids(hot_keys: DataFrame, key: str, counts: Sequence[str], cell_rows: int)
     )
 
 
-def _join_in_cells(frames: Sequence[DataFrame], key: str, grids: DataFrame) -> DataFrame:
-    """Join cell by cell. Exactly one cell holds each combination of slices, and so of rows."""
-    tasks = _tasks_for(grids, grids.agg(F.sum("_cells")).first()[0])
+def _join_plainly(frames: Sequence[DataFrame], key: str) -> DataFrame:
+    """A merge join lets all the joins share the one shuffle of each input."""
+    joined = frames[0]
+    for frame in frames[1:]:
+        joined = join_null_safe(joined, frame.hint("merge"), [key], "left")
+    return joined
+
+
+def _join_in_cells(frames: Sequence[DataFrame], key: str, grids: DataFrame, tasks: int) -> DataFrame:
+    """Join the hot keys cell by cell. Exactly one cell holds each combination of slices, and so of rows."""
     placed = [_in_cells(frame, side, key, grids).repartition(tasks, "_cell") for side, frame in enumerate(frames)]
     joined = placed[0].withColumnRenamed("_slices", "_grid")
     for side, frame in enumerate(placed[1:], 1):
         joined = joined.join(frame.drop(key).hint("merge"), "_cell", "left")
         # A slice may happen to be empty. That is no missing match, since the key has rows in other slices.
-        joined = joined.where(f"_grid IS NULL OR _grid[{side}] = 1 OR _slices IS NOT NULL").drop("_slices")
+        joined = joined.where(f"_grid[{side}] = 1 OR _slices IS NOT NULL").drop("_slices")
     return joined.drop("_cell", "_grid")
 
 
 def _in_cells(frame: DataFrame, side: int, key: str, grids: DataFrame) -> DataFrame:
-    """Each row once per cell that contains its slice. A key that is not hot has a single cell.
+    """Each row of a hot key, once per cell that contains its slice.
 
     A cell's number has one digit per frame, the slice it holds. A row's slice follows from its position,
     which spreads even exact copies. Sorting first gives a lost task the same positions when it runs again.
     """
-    in_order = frame.sortWithinPartitions(F.xxhash64(*map(quoted, frame.columns)))
+    in_order = join_null_safe(frame, grids, [key]).sortWithinPartitions(F.xxhash64(*map(quoted, frame.columns)))
     salted = in_order.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _salt")
     slices = f"_slices[{side}]"
     place = "(" + " * ".join(["1L", *(f"_slices[{earlier}]" for earlier in range(side))]) + ")"
     number = f"_others % {place} + {place} * (pmod(_salt, {slices}) + {slices} * (_others div {place}))"
     return (
-        join_null_safe(salted, grids, [key], "left")
-        .selectExpr("*", f"explode_outer(sequence(0, _cells div {slices} - 1)) AS _others")
+        salted.selectExpr("*", f"explode(sequence(0, _cells div {slices} - 1)) AS _others")
         .selectExpr("*", f"struct({quoted(key)} AS key, {number} AS number) AS _cell")
         .drop("_salt", "_others", "_cells")
     )

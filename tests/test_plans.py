@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from samplelake.operators.joins import left_join_chain
 from samplelake.plans.catalogue import queries as catalogue
 from samplelake.plans.catalogue.integration import wide_table
 from samplelake.plans.metadata import queries as metadata
@@ -48,6 +49,13 @@ def test_the_wide_join_shuffles_each_table_once(spark, tiny):
     assert plan_of(wide_table(read_sources(spark, tiny))).count("Exchange") == 5
 
 
+def test_a_hot_key_costs_the_other_rows_no_extra_sort(spark):
+    table = spark.range(100).selectExpr("if(id < 30, 0, id) AS key", "id")
+    plan = plan_of(left_join_chain(table, [(table, ("", "_right"))], "key", cell_rows=50))
+    cold, hot = plan.split("Union")[1].split("\n   +- ")
+    assert "LeftAnti" in cold and cold.count("Sort [") == 2 and hot.count("Sort [") == 4
+
+
 def test_counting_taxa_reads_one_column(spark, tiny):
     assert "ReadSchema: struct<species:string>" in plan_of(catalogue.taxon_counts(spark, tiny), "formatted")
 
