@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from samplelake.functions.accessions import accession_of, genome_path
 from samplelake.names import EXCLUDED_SPECIES, GENOME_SUFFIX, REGISTRY_TABLE, SAMPLE
-from samplelake.operators.joins import join_null_safe
-from samplelake.operators.tasks import for_each_row, map_rows
+from samplelake.operators.tasks import map_rows
 from samplelake.plans.metadata.samples import per_sample, sample_species, samples_of
 from samplelake.plans.registry.checksums import GENOME_SIDECAR_SUFFIX, sidecar_digests
 from samplelake.plans.registry.downloads import present_genomes
@@ -18,7 +17,7 @@ from samplelake.sources.filesystem import Folder
 from samplelake.sources.folders import file_sizes, list_folder, list_names
 from samplelake.sources.store import Store
 from samplelake.sources.transfer import Origin, measure_file, write_sidecar
-from samplelake.workspace import materialize
+from samplelake.workspace import materialize, spread
 
 PACKED_FOLDER_TABLE = "local_files"
 PURGED_FILES_TABLE = "purged_files"
@@ -42,29 +41,26 @@ def audit_registry(registry: DataFrame, files: DataFrame, recorded_folder: str)
     return samples.selectExpr(SAMPLE, "file_md5", status, "lower(sidecar) = file_md5 AS sidecar_ok")
 
 
-def sync_folder(store: Store, base_url: str, location: str) -> DataFrame:
+def sync_folder(store: Store, base_url: str, location: str, *, forbidden_is_missing: bool = False) -> DataFrame:
     """Replace the genome files that differ from their source, and correct the registry's digests.
 
-    The comparison is stored before any file changes, so a repeated task reports the same.
+    The old digests are stored before any file changes, so a repeated task reports the same. Each file is
+    fetched once, and a sidecar is written only when the bytes it describes are in place.
     """
-    origin, folder = Origin(base_url), Folder(location)
+    origin, folder = Origin(base_url, forbidden_is_missing=forbidden_is_missing), Folder(location)
 
-    def compare(name: str):
+    def refresh(name: str, old_md5: str):
         try:
-            source_md5 = origin.measure(name)[1]
+            _, source_md5 = origin.refresh(name, folder, old_md5)
         except FileNotFoundError:
-            source_md5 = None
-        return [(name, measure_file(folder, name)[1], source_md5)]
+            return [(name, old_md5, None)]
+        if source_md5 != old_md5:
+            write_sidecar(folder, name, source_md5)
+        return [(name, old_md5, source_md5)]
 
-    def replace(name: str, source_md5: str) -> None:
-        # Sidecar first: if the job stops in between, the file still differs and the next run repeats both.
-        write_sidecar(folder, name, source_md5)
-        if origin.download(name, folder)[1] != source_md5:
-            raise OSError(f"{name} changed at the source during the sync; run it again")
-
-    names = list_names(store.spark, location, GENOME_SUFFIX)
-    compared = materialize(map_rows(names, compare, "file_name string, old_md5 string, source_md5 string"))
-    for_each_row(compared.where("old_md5 != source_md5").select("file_name", "source_md5"), replace)
+    names, schema = list_names(store.spark, location, GENOME_SUFFIX), "file_name string, old_md5 string"
+    before = materialize(map_rows(names, lambda name: [(name, measure_file(folder, name)[1])], schema))
+    compared = materialize(map_rows(spread(before, "file_name"), refresh, f"{schema}, source_md5 string"))
 
     registry = stored_registry(store).withColumn("registered", F.lit(True))
     outcome = genome_files(compared).join(registry, SAMPLE, "left").selectExpr(
@@ -102,32 +98,32 @@ def registry_coverage(
 def purge_samples(store: Store, *, folder: str | None = None, excluded: Sequence[str] = EXCLUDED_SPECIES) -> DataFrame:
     """Remove the samples that hold only excluded species from the runs, the registry and the downloads.
 
-    A download folder packed in the store as ``local_files`` loses their genome files and sidecars in the
-    same commit. From a plain ``folder`` nothing is unlinked, as no job deletes what it did not make: the
-    files are listed in ``purged_files`` for the folder's owner. Returns what each sample loses.
+    Returns what each sample loses. A download folder packed in the store as ``local_files`` loses their genome
+    files and sidecars in the same commit, which rewrites only the Parquet files that hold them. From a plain
+    ``folder`` nothing is unlinked, as no job deletes what it did not make. Its files are listed in
+    ``purged_files`` for the folder's owner and reported as ``pending_files`` and ``pending_bytes``, not as deleted.
     """
     named = store.read("sylph").where("species IS NOT NULL")
     verdicts = per_sample(named, F.every(F.col("species").isin(list(excluded))).alias("purged"))
     purged = materialize(verdicts.where("purged").select(SAMPLE))
 
-    packed = None if folder else store.read(PACKED_FOLDER_TABLE)
-    listing = list_folder(store.spark, folder) if folder else file_sizes(packed)
+    listing = list_folder(store.spark, folder) if folder else file_sizes(store.read(PACKED_FOLDER_TABLE))
+    files = materialize(listing.withColumn(SAMPLE, _owner()).join(purged, SAMPLE, "left_semi"))
     run, registry = store.read("run"), stored_registry(store)
-    tables = {
-        "run": join_null_safe(run, purged, [SAMPLE], "left_anti"),
-        REGISTRY_TABLE: registry.join(purged, SAMPLE, "left_anti"),
-        PURGED_FILES_TABLE: listing.withColumn(SAMPLE, _owner()).join(purged, SAMPLE, "left_semi"),
-    }
-    if packed is not None:
-        tables[PACKED_FOLDER_TABLE] = packed.withColumn(SAMPLE, _owner()).join(purged, SAMPLE, "left_anti").drop(SAMPLE)
-    store.commit(replace=tables)
+    deletions = {"run": (purged, [SAMPLE]), REGISTRY_TABLE: (purged, [SAMPLE])}
+    if not folder:
+        deletions[PACKED_FOLDER_TABLE] = (files, ["file_name"])
+    store.commit(delete=deletions, replace={PURGED_FILES_TABLE: files})
 
+    counts, sizes = (files.selectExpr(SAMPLE, f"{amount} AS amount") for amount in ("1", "size_bytes"))
     losses = {
         "run_rows": run.selectExpr(SAMPLE, "1 AS amount"),
         "registry_rows": registry.selectExpr(SAMPLE, "1 AS amount"),
-        "deleted_files": store.read(PURGED_FILES_TABLE).selectExpr(SAMPLE, "1 AS amount"),
-        "freed_bytes": store.read(PURGED_FILES_TABLE).selectExpr(SAMPLE, "size_bytes AS amount"),
+        "deleted_files": counts.limit(0) if folder else counts,
+        "freed_bytes": sizes.limit(0) if folder else sizes,
     }
+    if folder:
+        losses |= {"pending_files": counts, "pending_bytes": sizes}
     report = purged
     for name, amounts in losses.items():
         report = report.join(per_sample(amounts, F.sum("amount").alias(name)), SAMPLE, "left")

@@ -29,8 +29,8 @@ DIALECT = {
 # Neither gzip nor text with quoted line feeds can be split for reading, so no part may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
-# The file in an export's location that names its current edition.
-POINTER = "LATEST"
+# The file in an export's location that names its current edition. Readers of data skip such a name.
+POINTER = "_LATEST"
 
 
 def write_export(
@@ -38,7 +38,7 @@ def write_export(
 ) -> str:
     """Export a table of any size as parts with a header each, and return the folder that holds them.
 
-    Each export is a new edition inside ``location``, and ``LATEST`` is pointed at it once it is complete.
+    Each export is a new edition inside ``location``, and ``_LATEST`` is pointed at it once it is complete.
     It thereby replaces the earlier one without deleting anything, and a stop midway changes nothing.
     """
     root = Folder(location)

@@ -10,7 +10,8 @@ from pyarrow import NativeFile, fs
 CHUNK_BYTES = 1 << 20
 
 
-def _is_mounted(location: str) -> bool:
+def is_mounted(location: str) -> bool:
+    """Whether a location is an ordinary path rather than one on HDFS or an object store."""
     return location.startswith("file:") or "://" not in location
 
 
@@ -21,7 +22,7 @@ def _mounted_path(location: str) -> str:
 def qualified(location: str | os.PathLike) -> str:
     """Give a bare path its scheme, so that Spark does not look for it on the default file system."""
     location = os.fspath(location)
-    return f"file://{_mounted_path(location)}" if _is_mounted(location) else location
+    return f"file://{_mounted_path(location)}" if is_mounted(location) else location
 
 
 def child(location: str | os.PathLike, *names: str) -> str:
@@ -31,7 +32,7 @@ def child(location: str | os.PathLike, *names: str) -> str:
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``location``, and the path within it."""
-    if _is_mounted(location):
+    if is_mounted(location):
         return fs.LocalFileSystem(), _mounted_path(location)
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
@@ -60,7 +61,7 @@ class Folder:
 
     def names(self) -> Iterator[str]:
         """The names of all files, empty and hidden ones included. An absent folder has none."""
-        if not _is_mounted(self.location):
+        if not is_mounted(self.location):
             entries = self._filesystem.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
             yield from (entry.base_name for entry in entries if entry.is_file)
         elif os.path.isdir(self._path):

@@ -1,26 +1,53 @@
 """Flat folders of files as DataFrames.
 
 Spark's ``binaryFile`` source holds the whole listing in one process and silently skips empty and hidden
-files, which are exactly what an audit must see. Here only names are listed, as a stream; the files are
-opened by all tasks in parallel.
+files, which are exactly what an audit must see. Here only names are listed, a page at a time, so no process
+ever holds the listing. The files are opened by all tasks in parallel.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplelake.operators.tasks import for_each_row, map_rows, numbered_tasks
-from samplelake.sources.filesystem import Folder
-from samplelake.workspace import materialize, spread
+from samplelake.sources.filesystem import Folder, is_mounted, qualified
+from samplelake.workspace import materialize, scratch_location, spread
+
+# The names of a remote folder that are held at a time.
+PAGE_NAMES = 200_000
 
 
 def list_names(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "") -> DataFrame:
     """``file_name`` of every file whose name ends in ``suffix``, spread over many tasks."""
-    folder = Folder(location)
+    location = qualified(location)
 
     def names(_):
-        return ((name,) for name in folder.names() if name.endswith(suffix))
+        return ((name,) for name in Folder(location).names() if name.endswith(suffix))
+
+    if is_mounted(location):
+        return spread(map_rows(numbered_tasks(spark, 1), names, "file_name string"), "file_name")
+
+    wanted = (name for name in _remote_names(spark, location) if name.endswith(suffix))
+    pages = scratch_location(spark, "names")
+    while True:
+        page = pa.table({"file_name": pa.array(islice(wanted, PAGE_NAMES), pa.string())})
+        spark.createDataFrame(page).write.parquet(pages, mode="append")
+        if len(page) < PAGE_NAMES:
+            return spread(spark.read.parquet(pages), "file_name")
+
 
-    return spread(map_rows(numbered_tasks(spark, 1), names, "file_name string"), "file_name")
+def _remote_names(spark: SparkSession, location: str) -> Iterator[str]:
+    """A remote folder's file names through Hadoop's paged listing. Pyarrow can only fetch a listing whole."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    filesystem = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if filesystem.exists(path):
+        entries = filesystem.listStatusIterator(path)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName()
 
 
 def list_folder(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "") -> DataFrame:

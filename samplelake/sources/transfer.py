@@ -1,10 +1,12 @@
 """Download and hash single files. These helpers run inside tasks and never hold a whole file in memory."""
 
 import hashlib
+import shutil
 import time
 from collections.abc import Callable, Iterable, Iterator
 from http.client import HTTPException
 from itertools import chain
+from tempfile import SpooledTemporaryFile
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -16,8 +18,12 @@ TIMEOUT_SECONDS = 60
 RETRY_DELAYS_SECONDS = (1, 4)
 TRANSFER_ERRORS = (OSError, HTTPException)
 
-# The answers that mean "no such file". Buckets that forbid listing answer 403 for a missing key.
-MISSING_STATUSES = (403, 404, 410)
+# The HTTP answers that mean "no such file", and the one that means "access denied".
+MISSING_STATUSES = (404, 410)
+FORBIDDEN_STATUS = 403
+
+# A file that may turn out not to be needed waits in memory up to this size, and beyond it on the task's disk.
+SPOOL_BYTES = 32 << 20
 
 
 def measure(pieces: Iterable[bytes], copy_to=None) -> tuple[int, str]:
@@ -45,16 +51,29 @@ def write_sidecar(folder: Folder, name: str, md5: str) -> None:
 class Origin:
     """Where files come from: an HTTP(S) prefix, or a folder on any supported file system.
 
-    A file that is missing or empty there raises ``FileNotFoundError``. Other faults are tried again.
+    A file that is missing or empty there raises ``FileNotFoundError``, and denied access ``PermissionError``.
+    Other faults are tried again. Buckets that forbid listing deny access to a missing file; for those, set
+    ``forbidden_is_missing``.
     """
 
-    def __init__(self, base_url: str):
+    def __init__(self, base_url: str, *, forbidden_is_missing: bool = False):
         self._base_url = base_url
         self._folder = None if base_url.startswith(("http://", "https://")) else Folder(base_url)
+        self._missing = (*MISSING_STATUSES, FORBIDDEN_STATUS) if forbidden_is_missing else MISSING_STATUSES
+
+    def refresh(self, name: str, target: Folder, current_md5: str) -> tuple[int, str]:
+        """Fetch a file once, and put it into ``target`` unless it has ``current_md5``. Returns its size and MD5."""
 
-    def measure(self, name: str) -> tuple[int, str]:
-        """The size and hex MD5 of a file, without keeping it."""
-        return _with_retries(lambda: measure(self._pieces(name)))
+        def attempt() -> tuple[int, str]:
+            with SpooledTemporaryFile(SPOOL_BYTES) as spool:
+                size, md5 = measure(self._pieces(name), spool)
+                if md5 != current_md5:
+                    spool.seek(0)
+                    with target.writer(name) as copy:
+                        shutil.copyfileobj(spool, copy)
+                return size, md5
+
+        return _with_retries(attempt)
 
     def download(self, name: str, target: Folder) -> tuple[int, str]:
         """Copy a file into ``target``, where it appears only once complete. Returns its size and MD5."""
@@ -73,8 +92,10 @@ class Origin:
         try:
             return urlopen(self._base_url + quote(name, safe=""), timeout=TIMEOUT_SECONDS)
         except HTTPError as error:
-            if error.code in MISSING_STATUSES:
+            if error.code in self._missing:
                 raise FileNotFoundError(f"the source answered {error.code} for {name}") from None
+            if error.code == FORBIDDEN_STATUS:
+                raise PermissionError(f"the source denied access to {name}") from None
             raise
 
     def _pieces(self, name: str) -> Iterator[bytes]:
@@ -94,7 +115,7 @@ def _with_retries(attempt: Callable[[], tuple[int, str]]) -> tuple[int, str]:
     for delay in RETRY_DELAYS_SECONDS:
         try:
             return attempt()
-        except FileNotFoundError:
+        except (FileNotFoundError, PermissionError):
             raise
         except TRANSFER_ERRORS:
             time.sleep(delay)

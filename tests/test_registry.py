@@ -119,7 +119,9 @@ def test_a_purge_removes_only_its_samples_and_a_second_one_nothing(spark, odd):
 def test_a_purge_lists_the_files_of_a_plain_folder_and_unlinks_none(spark, odd):
     store, [folder] = open_store(spark, odd, "sylph", "run"), unpack_folders(spark, odd, "local_files")
     before = files_in(folder)
-    upkeep.purge_samples(store, folder=folder)
+    report = upkeep.purge_samples(store, folder=folder)
+    totals = report.groupBy().sum("deleted_files", "freed_bytes", "pending_files", "pending_bytes")
+    assert rows(totals) == [(0, 0, 2, 2)]
     listed = store.read(upkeep.PURGED_FILES_TABLE).select("file_name", "size_bytes")
     assert_same_rows(listed, [("SAMP1.fa.gz", 0), ("SAMP1.fa.gz.md5", 2)])
     assert files_in(folder) == before

@@ -11,7 +11,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from samplelake.sources import transfer
+from samplelake.sources import folders, transfer
 from samplelake.sources.delimited import latest_export, read_delimited, write_export, write_report
 from samplelake.sources.filesystem import Folder
 from samplelake.sources.folders import list_folder, read_folder
@@ -90,6 +90,8 @@ def test_an_export_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         write_export(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"), tmp_path)
     assert rows(read_delimited(spark, latest_export(tmp_path), "id long")) == [(0,)]
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.csv(str(tmp_path), header=True)
 
 
 def test_a_report_is_one_ordered_file_with_a_header(spark, tmp_path, settings):
@@ -114,6 +116,18 @@ def test_a_folder_shows_empty_hidden_and_oddly_named_files(spark, tmp_path):
     assert list_folder(spark, tmp_path / "absent").isEmpty()
 
 
+def test_a_remote_folder_is_listed_in_pages(spark, tmp_path, monkeypatch, settings):
+    settings({"fs.viewfs.mounttable.remote.link./files": tmp_path.as_uri()})
+    monkeypatch.setattr(folders, "PAGE_NAMES", 2)
+    names = ["a.gz", "_b.gz", ".c.gz", "d[1].gz", "é.gz"]
+    for name in [*names, "other.txt"]:
+        (tmp_path / name).touch()
+    create, pages = spark.createDataFrame, []
+    monkeypatch.setattr(spark, "createDataFrame", lambda page: pages.append(len(page)) or create(page))
+    assert_same_rows(folders.list_names(spark, "viewfs://remote/files", ".gz"), [(name,) for name in names])
+    assert pages == [2, 2, 1]
+
+
 def test_a_folder_is_not_broadcast_on_a_guess(spark, tmp_path):
     files = read_folder(spark, tmp_path)
     assert "Broadcast" not in plan_of(files.join(files, "file_name"))
@@ -154,6 +168,7 @@ def test_a_download_is_tried_again_after_an_error_or_a_short_answer(web, tmp_pat
     "failures, error",
     [
         ([404], FileNotFoundError),
+        ([403], PermissionError),
         ([Response(b"", 0)], FileNotFoundError),
         ([Response(b"ab", 3) for _ in range(3)], ConnectionError),
     ],
@@ -164,3 +179,13 @@ def test_a_failed_download_leaves_the_folder_as_it_was(web, tmp_path, failures,
     with pytest.raises(error):
         transfer.Origin("https://genomes.example/").download("a.gz", Folder(tmp_path))
     assert files_in(tmp_path) == {"a.gz": b"old"}
+
+
+def test_a_refresh_fetches_a_file_once_and_may_take_denial_for_absence(web, tmp_path):
+    answers, asked = web
+    answers += [Response(b"new", 3), 403]
+    origin = transfer.Origin("https://genomes.example/", forbidden_is_missing=True)
+    origin.refresh("a.gz", Folder(tmp_path), "another digest")
+    assert files_in(tmp_path) == {"a.gz": b"new"} and len(asked) == 1
+    with pytest.raises(FileNotFoundError):
+        origin.refresh("b.gz", Folder(tmp_path), "another digest")
