@@ -32,6 +32,7 @@ OPTIONS = {
     "base_url": {"help": "HTTP(S) prefix or folder that the genome files come from"},
     "folder": {"help": "folder of genome files"},
     "lenient": {"action": "store_true", "help": "set bad ids aside instead of failing"},
+    "forbidden_is_missing": {"action": "store_true", "help": "take HTTP 403 to mean that there is no such file"},
     "parallelism": {"type": int, "help": "at most this many downloads at a time"},
     "calls": {"help": "folder of Parquet files with species calls"},
     "runs": {"help": "folder of Parquet files with sequencing runs"},

@@ -17,7 +17,7 @@ from samplelake.sources.store import Store
 from samplelake.streaming import genomes as genome_streams
 from samplelake.streaming import metadata as metadata_streams
 from samplelake.streaming import results as result_streams
-from samplelake.streaming.plumbing import arriving_genome_files, arriving_rows
+from samplelake.streaming.plumbing import arriving_rows
 
 
 def _sources(store: Store, snapshot: str | None) -> integration.Sources:
@@ -66,8 +66,8 @@ def integrate(store, output, sqlite=None, snapshot=None, reset=False):
 
 def add_release(store, snapshot, release):
     """Add a snapshot's rows of one release to the stored tables and the wide table."""
-    _, added = integration.split_release(read_sources(store.spark, snapshot), release)
-    integration.add_release(store, release, added)
+    earlier, added = integration.split_release(read_sources(store.spark, snapshot), release)
+    integration.add_release(store, release, added, earlier)
 
 
 def curate(store, rebuild_run_stats=False, species=EXCLUDED_SPECIES, table=WIDE_TABLE):
@@ -144,9 +144,9 @@ def audit(store, folder, output=None):
     _deliver(upkeep.audit_registry(registration.stored_registry(store), files, folder), output)
 
 
-def sync(store, base_url, folder, output=None):
+def sync(store, base_url, folder, forbidden_is_missing=False, output=None):
     """Replace the genome files that differ from their source."""
-    _deliver(upkeep.sync_folder(store, base_url, folder), output)
+    _deliver(upkeep.sync_folder(store, base_url, folder, forbidden_is_missing=forbidden_is_missing), output)
 
 
 def purge(store, folder=None, species=EXCLUDED_SPECIES, output=None):
@@ -202,7 +202,7 @@ def watch_requests(store, requests, base_url, folder, every=None):
 
 def watch_folder(store, folder, every=None):
     """Checksum and measure genome files as they land."""
-    genome_streams.measure_arrivals(arriving_genome_files(store.spark, folder), store, every).awaitTermination()
+    genome_streams.measure_arrivals(folder, store, every).awaitTermination()
 
 
 def superseded(store):

@@ -6,14 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from samplelake.functions.accessions import genome_path, is_valid_accession
 from samplelake.functions.sequences import gc_content
-from samplelake.names import REGISTRY_SCHEMA, SAMPLE
+from samplelake.names import GENOME_SUFFIX, REGISTRY_SCHEMA, REGISTRY_TABLE, SAMPLE
 from samplelake.operators.joins import join_null_safe
 from samplelake.operators.tasks import map_rows
 from samplelake.plans.registry.downloads import ensure_files, requested_samples
 from samplelake.plans.registry.registration import INVALID_REASON
 from samplelake.sources.fasta import genome_bases, genome_files
+from samplelake.sources.filesystem import Folder
+from samplelake.sources.folders import list_names
 from samplelake.sources.store import Store
-from samplelake.streaming.plumbing import append_to_store, write_to_store
+from samplelake.sources.transfer import measure
+from samplelake.streaming.plumbing import poll_into_store, write_to_store
+from samplelake.workspace import materialize, spread
 
 LIVE_REGISTRY_TABLE = "requested_genomes"
 REJECTED_REQUESTS_TABLE = "rejected_requests"
@@ -32,8 +36,9 @@ def register_requests(
     recorded_folder: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Fetch each newly requested genome and upsert its registry row, which also counts its requests.
+    """Fetch each newly requested genome and upsert its row in the registry.
 
+    The same commit upserts ``requested_genomes``, which adds the number of requests and the last of them.
     Requests that are invalid or whose download fails are appended, with the reason, to ``rejected_requests``.
     """
 
@@ -52,23 +57,39 @@ def register_requests(
             F.max("last_seq").alias("last_seq"),
             F.max_by("last_requested_at", "last_seq").alias("last_requested_at"),
         )
+        rows = materialize(rows.where("md5 IS NOT NULL"))
+        entered = rows.join(fetched, SAMPLE, "left_semi").select(SAMPLE, "file_path", "md5")
 
         failures = join_null_safe(batch, fetched.where("reason IS NOT NULL").select(SAMPLE, "reason"), [SAMPLE])
         invalid = batch.where(~is_valid_accession()).withColumn("reason", F.lit(INVALID_REASON))
         return {
-            "upsert": {LIVE_REGISTRY_TABLE: (rows.where("md5 IS NOT NULL"), [SAMPLE])},
+            "upsert": {LIVE_REGISTRY_TABLE: (rows, [SAMPLE]), REGISTRY_TABLE: (entered, [SAMPLE])},
             "append": {REJECTED_REQUESTS_TABLE: failures.unionByName(invalid)},
         }
 
     return write_to_store(requests, store, LIVE_REGISTRY_TABLE, changes, every=every)
 
 
-def measure_arrivals(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each arriving non-empty genome file's digest, whether it is readable, and its GC content."""
+def measure_arrivals(location: str, store: Store, every: str | None = None) -> StreamingQuery:
+    """Append the digest, readability and GC content of each non-empty genome file that lands in a folder.
 
-    def measure(sample: str, md5: str, body: bytes):
+    A file must appear complete, by renaming. Spark's file source skips, repeats or fails on some file names,
+    so each trigger compares the folder's names with the stored table, and tasks open the new files.
+    """
+    folder = Folder(location)
+
+    def describe(sample: str):
+        try:
+            body = folder.read(sample + GENOME_SUFFIX)
+        except FileNotFoundError:
+            return []
         contigs = genome_bases(body)
-        return [(sample, md5, bool(contigs), gc_content(contigs))]
+        return [(sample, measure([body])[1], bool(contigs), gc_content(contigs))] if body else []
+
+    def changes() -> dict:
+        listed = genome_files(list_names(store.spark, folder.location, GENOME_SUFFIX))
+        landed = listed.join(store.read(ARRIVALS_TABLE, or_empty=ARRIVALS_SCHEMA), SAMPLE, "left_anti")
+        rows = materialize(map_rows(spread(landed.select(SAMPLE), SAMPLE), describe, ARRIVALS_SCHEMA))
+        return {} if rows.isEmpty() else {"append": {ARRIVALS_TABLE: rows}}
 
-    landed = genome_files(files).where("length(body) > 0").select(SAMPLE, F.md5("body").alias("md5"), "body")
-    return append_to_store(map_rows(landed, measure, ARRIVALS_SCHEMA), store, ARRIVALS_TABLE, every)
+    return poll_into_store(store, ARRIVALS_TABLE, changes, every)

@@ -10,7 +10,7 @@ from samplelake.operators.frames import union_all
 from samplelake.operators.joins import join_null_safe
 from samplelake.plans.catalogue.integration import Sources, sample_weights
 from samplelake.sources.store import Store
-from samplelake.streaming.plumbing import first_arrivals, write_to_store
+from samplelake.streaming.plumbing import write_to_store
 from samplelake.workspace import materialize
 
 SPECIES_REPORT_TABLE = "live_species_report"
@@ -66,7 +66,7 @@ def queue_unprocessed_runs(
         waiting = join_null_safe(batch.join(delivered, list(RUN_KEY), "left_anti"), known_samples, [SAMPLE], "left")
         return {"append": {QUEUE_TABLE: waiting.selectExpr(*RUN_KEY, "known IS NOT NULL AS sample_has_results")}}
 
-    return write_to_store(first_arrivals(short_read), store, QUEUE_TABLE, changes, every=every)
+    return write_to_store(short_read.dropDuplicates(), store, QUEUE_TABLE, changes, every=every)
 
 
 def monitor_run_intake(
@@ -88,4 +88,4 @@ def monitor_run_intake(
         sums = (F.sum(name).alias(name) for name in ("listings", "total_bases", "late_listings"))
         return {"replace": {INTAKE_TABLE: both.groupBy("release_day", "platform").agg(*sums)}}
 
-    return write_to_store(first_arrivals(listings), store, INTAKE_TABLE, changes, every=every)
+    return write_to_store(listings.dropDuplicates(), store, INTAKE_TABLE, changes, every=every)

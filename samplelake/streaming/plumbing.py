@@ -1,17 +1,15 @@
-"""File sources, de-duplication and an exactly-once sink into a store."""
+"""A file source, and exactly-once sinks into a store that leave nothing behind in scratch space."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from samplelake.names import GENOME_SUFFIX
 from samplelake.operators.frames import empty_frame
 from samplelake.sources.filesystem import child, qualified
 from samplelake.sources.store import Store
-from samplelake.workspace import SHUFFLE_PARTITIONS, default_settings, task_count
+from samplelake.workspace import SHUFFLE_PARTITIONS, default_settings, scratch_location, task_count, temporary_scratch
 
 # A backlog is worked off in batches of at most this many input bytes per core.
 BATCH_BYTES_PER_CORE = 256 << 20
@@ -28,41 +26,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
-
-def _file_reader(spark: SparkSession, schema: StructType | str):
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
-
 
 def arriving_rows(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land at ``location``."""
-    return _file_reader(spark, schema).parquet(qualified(location))
-
-
-def arriving_genome_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, body)`` of the genome files that land in ``folder``.
-
-    A file must appear complete, by renaming. Spark passes over names that start with a dot or an underscore.
-    """
-    reader = _file_reader(spark, BINARY_FILE_SCHEMA).option("pathGlobFilter", f"*{GENOME_SUFFIX}")
-    files = reader.load(qualified(folder), format="binaryFile")
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS body")
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, when it first arrives.
-
-    On a stream ``dropDuplicates`` sends every copy of a row to one task, so each task first drops the
-    copies among the rows it has read.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(qualified(location))
 
 
 def write_to_store(
@@ -85,13 +54,13 @@ def write_to_store(
         if number > store.mark(mark, -1):
             # A stateful query's own session has no adaptive execution, and so would not split hot join keys.
             rows = empty_frame(store.spark, batch.schema).union(batch)
-            store.commit(**changes(rows), marks={mark: number})
+            with temporary_scratch(store.spark):
+                store.commit(**changes(rows), marks={mark: number})
         else:
             # Spark saves a batch's state only if its rows are consumed.
             batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).outputMode(mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(commit).outputMode(mode).trigger(**_trigger(every))
     with default_settings(store.spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(store.spark))}):
         return writer.start(checkpointLocation=child(store.root, "_streams", name))
 
@@ -99,3 +68,24 @@ def write_to_store(
 def append_to_store(stream: DataFrame, store: Store, table: str, every: str | None = None) -> StreamingQuery:
     """Start a query that appends every row of ``stream`` to a stored table exactly once."""
     return write_to_store(stream, store, table, lambda batch: {"append": {table: batch}}, every=every)
+
+
+def poll_into_store(store: Store, name: str, changes: Callable[[], dict], every: str | None = None) -> StreamingQuery:
+    """Start a query that commits what ``changes`` finds missing from the store, once or at every interval.
+
+    The store itself says what is done, so nothing is lost or repeated wherever the query stops.
+    """
+    mark = f"stream/{name}"
+
+    def commit(_tick: DataFrame, _number: int) -> None:
+        with temporary_scratch(store.spark):
+            if found := changes():
+                store.commit(**found, marks={mark: store.mark(mark, -1) + 1})
+
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.foreachBatch(commit).trigger(**_trigger(every))
+    return writer.start(checkpointLocation=scratch_location(store.spark, "ticks"))
+
+
+def _trigger(every: str | None) -> dict:
+    return {"processingTime": every} if every else {"availableNow": True}

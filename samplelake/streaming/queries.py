@@ -7,8 +7,8 @@ from samplelake.sources.filesystem import child
 from samplelake.sources.snapshot import read_sources, read_table, unpack_folders
 from samplelake.sources.store import Store
 from samplelake.streaming import genomes, metadata, results
-from samplelake.streaming.plumbing import arriving_genome_files, arriving_rows
-from samplelake.workspace import default_settings, scratch_location, small_file_settings
+from samplelake.streaming.plumbing import arriving_rows
+from samplelake.workspace import scratch_location
 
 
 def _arriving(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
@@ -66,6 +66,5 @@ def stream_genome_arrivals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Digest, readability and GC content of each genome file in the watched folder."""
     [folder] = unpack_folders(spark, snapshot, "remote_files")
     store = Store.scratch(spark)
-    with default_settings(spark, small_file_settings(spark)):
-        genomes.measure_arrivals(arriving_genome_files(spark, folder), store).awaitTermination()
+    genomes.measure_arrivals(folder, store).awaitTermination()
     return store.read(genomes.ARRIVALS_TABLE, or_empty=genomes.ARRIVALS_SCHEMA)

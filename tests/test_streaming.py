@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from samplelake.names import GENOME_FOLDER
+from samplelake.names import GENOME_FOLDER, REGISTRY_TABLE
+from samplelake.plans.registry.upkeep import audit_registry
+from samplelake.sources.folders import read_folder
 from samplelake.sources.snapshot import read_sources, read_table, unpack_folders
 from samplelake.sources.store import Store
 from samplelake.streaming import genomes, metadata, results, sql
-from samplelake.streaming.plumbing import arriving_genome_files, arriving_rows
+from samplelake.streaming.plumbing import arriving_rows
 from tests.support import assert_matches_sql, assert_same_rows, fasta, rows, table_rows
 
 BATCHES = 3
@@ -108,14 +110,20 @@ def test_registration(spark, odd, store, deliver, tmp_path):
     registered = {row[0] for row in rows(registry)}
     rejected = [row for row in table_rows(odd, "requests") if row[1] not in registered]
     assert_same_rows(store.read(genomes.REJECTED_REQUESTS_TABLE).drop("reason"), rejected)
+    audit = audit_registry(store.read(REGISTRY_TABLE), read_folder(spark, folder), GENOME_FOLDER)
+    assert_same_rows(audit.select("sample_accession", "status"), [(sample, "ok") for sample in registered])
 
 
-def test_each_file_is_measured_once_however_old_it_is(spark, store, tmp_path):
+def test_each_file_is_measured_once_whatever_its_age_and_name(store, tmp_path):
     (folder := tmp_path / "watched").mkdir()
+    (folder / "empty.fa.gz").touch()
+    names, expected = ["SAM", "_a", ".a", "a[1]", "a:b", "a *%41"], []
     # The genomes, and the damaged file among them, are made up.
-    for number, (body, modified) in enumerate([(fasta("ACGT"), 1.7e9), (b"not gzip", 1e9), (fasta("GGGA"), 1)]):
-        (folder / f"SAM{number}.fa.gz").write_bytes(body)
-        utime(folder / f"SAM{number}.fa.gz", (modified, modified))
-        run_to_the_end(lambda: genomes.measure_arrivals(arriving_genome_files(spark, folder), store), store)
-    expected = [("SAM0", True, 50.0), ("SAM1", False, None), ("SAM2", True, 75.0)]
+    arrivals = [(fasta("ACGT"), 1.7e9, 50.0), (b"not gzip", 1e9, None), (fasta("GGGA"), 1, 75.0)]
+    for number, (body, modified, gc_content) in enumerate(arrivals):
+        for name in names:
+            (folder / f"{name}{number}.fa.gz").write_bytes(body)
+            utime(folder / f"{name}{number}.fa.gz", (modified, modified))
+            expected.append((f"{name}{number}", gc_content is not None, gc_content))
+        run_to_the_end(lambda: genomes.measure_arrivals(folder, store), store)
     assert_same_rows(store.read(genomes.ARRIVALS_TABLE).drop("md5"), expected)
