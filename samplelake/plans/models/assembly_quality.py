@@ -23,6 +23,9 @@ RELATIVE_LENGTH_KNOTS = (0.2, 0.6, 0.85, 0.95, 1.05, 1.5)
 
 RIDGE = 1e-3
 
+# In a species' usual length, the median of all assemblies counts as this many of its own.
+PRIOR_ASSEMBLIES = 0.25
+
 
 def predict_verdicts(
     assembly: DataFrame, assembly_stats: DataFrame, checkm2: DataFrame, deliveries: DataFrame
@@ -55,20 +58,23 @@ def predict_verdicts(
 def estimate_completeness(assembly_stats: DataFrame, checkm2: DataFrame, sylph: DataFrame) -> DataFrame:
     """Each measured sample's ``estimate`` of completeness, by linear regression.
 
-    The main feature is the assembly's length relative to the median of its species. The ``label`` is the
-    sample's lowest completeness score.
+    The main feature is the assembly's length relative to the median of its species, which for a rare species
+    is drawn towards the overall median. The ``label`` is the sample's lowest completeness score.
     """
     sizes = per_sample(assembly_stats, *(F.max(name).alias(name) for name in ("total_length", "contigs", "n50")))
     labels = per_sample(checkm2, F.min(measured("completeness")).alias("label"))
     measures = materialize(sizes.join(sample_species(sylph), SAMPLE, "left").join(labels, SAMPLE, "left"))
-    usual = exact_medians(measures.where("species IS NOT NULL AND total_length > 0"), "species", "total_length")
+    named = measures.where("species IS NOT NULL AND total_length > 0")
+    overall = named.agg(F.percentile_approx("total_length", 0.5)).first()[0] or 0
+    drawn = (F.col("size") * F.col("median") + PRIOR_ASSEMBLIES * overall) / (F.col("size") + PRIOR_ASSEMBLIES)
+    usual = exact_medians(named, "species", "total_length").withColumn("median", drawn)
 
     relative = "nullif(total_length, 0) / median"
     contiguity = [*_ramps("log10(contigs)", LOG_CONTIGS_KNOTS), *_ramps("log10(n50)", LOG_N50_KNOTS)]
     # Contiguity says more where there is no usual length to compare with, so it gets separate weights there.
     features = [*_ramps(relative, RELATIVE_LENGTH_KNOTS), *contiguity]
     features += [f"if({relative} IS NULL, {feature}, NULL)" for feature in contiguity]
-    samples = _with_features(join_null_safe(measures, usual.where("size >= 3"), ["species"], "left"), features)
+    samples = _with_features(join_null_safe(measures, usual, ["species"], "left"), features)
 
     bounded = samples.withColumn("label", F.expr("if(label IS NULL, NULL, least(greatest(label, 0), 100))"))
     lowest, highest = training_rows(bounded).agg(F.min("label"), F.max("label")).first()

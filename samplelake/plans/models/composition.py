@@ -21,6 +21,12 @@ DINUCLEOTIDES = np.unique(canonical_words([first + second for first in BASES for
 # No pair is expected less often than this, so that one stray pair cannot condemn a contig.
 MIN_SHARE = 1e-3
 
+# A contig with this many pairs of bases gets half its score, as a short one says little.
+DOUBT_PAIRS = 25
+
+# The chi-square statistic that chance alone gives counts as this many contigs of each length.
+PRIOR_CONTIGS = 10
+
 
 def predict_species(files: DataFrame, sylph: DataFrame) -> DataFrame:
     """Each genome's ``predicted`` species, from its bases alone. The ``label`` is its called species.
@@ -50,15 +56,14 @@ def predict_species(files: DataFrame, sylph: DataFrame) -> DataFrame:
     return genomes.join(winners, SAMPLE, "left").select(SAMPLE, "label", "held_out", predicted)
 
 
-def screen_contigs(
-    files: DataFrame, sylph: DataFrame, *, max_score: float = 5.0, min_length: int = 50, min_genomes: int = 3
-) -> DataFrame:
+def screen_contigs(files: DataFrame, sylph: DataFrame, *, max_score: float = 5.0) -> DataFrame:
     """One row per contig, with a ``score`` for how unlike its species it is and the verdict ``is_foreign``.
 
     A species' composition is the median share of each dinucleotide over its genomes, which a minority of
-    contaminated or mislabelled ones does not move. Without ``min_genomes`` to learn from, a contig is held
-    against its own genome, as ``compared_with`` says. The score is the contig's chi-square statistic as a
-    multiple of the median among contigs of about its length. Contigs below ``min_length`` are not judged.
+    contaminated or mislabelled ones does not move. A contig is held against a blend of that and its own
+    genome, in which ``species_weight`` grows with the species' genomes. The score is its chi-square statistic
+    as a multiple of the median among contigs of about its length, lowered the shorter it is. Every contig is
+    judged.
     """
 
     def describe(contig: Contig):
@@ -73,12 +78,15 @@ def screen_contigs(
         for pair in range(len(DINUCLEOTIDES))
     )
     tested = materialize(
-        join_null_safe(contigs, _expected_shares(contigs, min_genomes), [SAMPLE], "left")
-        .selectExpr("*", f"if(pairs > 0 AND pairs + 1 >= {min_length}, {chi_square}, NULL) AS chi_square")
+        join_null_safe(contigs, _expected_shares(contigs), [SAMPLE], "left")
+        .selectExpr("*", f"if(pairs > 0, {chi_square}, 0) AS chi_square")
         .selectExpr("*", "floor(log2(pairs)) AS size_class")
         .drop("counts", "expected")
     )
-    typical = tested.groupBy("size_class").agg(F.expr("greatest(percentile_approx(chi_square, 0.5), 1) AS typical"))
+    seen = "count(*) * ln(greatest(percentile_approx(chi_square, 0.5), 1))"
+    blend = f"exp(({seen} + {PRIOR_CONTIGS} * ln({len(DINUCLEOTIDES) - 1})) / (count(*) + {PRIOR_CONTIGS}))"
+    typical = tested.groupBy("size_class").agg(F.expr(f"{blend} AS typical"))
+    score = f"chi_square / typical * pairs / (pairs + {DOUBT_PAIRS})"
     return join_null_safe(tested, typical, ["size_class"]).selectExpr(
         SAMPLE,
         "contig_no",
@@ -86,25 +94,21 @@ def screen_contigs(
         "length",
         "gc_content",
         "species",
-        "compared_with",
-        "chi_square / typical AS score",
-        f"chi_square / typical > {max_score} AS is_foreign",
+        "coalesce(species_weight, 0) AS species_weight",
+        f"{score} AS score",
+        f"{score} > {max_score} AS is_foreign",
     )
 
 
-def _expected_shares(contigs: DataFrame, min_genomes: int) -> DataFrame:
-    """For each genome, the ``expected`` share of every dinucleotide and what it is ``compared_with``."""
+def _expected_shares(contigs: DataFrame) -> DataFrame:
+    """For each genome, the ``expected`` share of every dinucleotide and the ``species_weight`` in it."""
     pairs = range(len(DINUCLEOTIDES))
     shares = ", ".join(f"sum(counts[{pair}]) / sum(pairs)" for pair in pairs)
     genomes = contigs.where("pairs > 0").groupBy(SAMPLE, "species").agg(F.expr(f"array({shares}) AS own"))
     medians = ", ".join(f"percentile_approx(own[{pair}], 0.5)" for pair in pairs)
-    species = (
-        genomes.groupBy("species")
-        .agg(F.expr(f"array({medians}) AS learnt"), F.count("species").alias("genomes"))
-        .where(F.col("genomes") >= min_genomes)
-    )
-    return join_null_safe(genomes, species, ["species"], "left").selectExpr(
-        SAMPLE,
-        "if(learnt IS NULL, 'genome', 'species') AS compared_with",
-        f"transform(coalesce(learnt, own), share -> greatest(share, {MIN_SHARE})) AS expected",
+    weight = F.expr("1 - 1 / greatest(count(species), 1) AS species_weight")
+    species = genomes.groupBy("species").agg(F.expr(f"array({medians}) AS learnt"), weight)
+    blend = f"greatest(species_weight * theirs + (1 - species_weight) * ours, {MIN_SHARE})"
+    return join_null_safe(genomes, species, ["species"]).selectExpr(
+        SAMPLE, "species_weight", f"zip_with(learnt, own, (theirs, ours) -> {blend}) AS expected"
     )

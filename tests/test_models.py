@@ -101,18 +101,19 @@ def test_planted_foreign_contigs_are_flagged(spark):
     }
     genomes["low0"].append(random_bases(rng, 800, gc["high"]))
     genomes["high0"] += [random_bases(rng, 1500, 0.48), random_bases(rng, 50, 0.1)]
+    genomes["low1"] += [random_bases(rng, 30, gc["low"]), "G", "NNN", ""]
     genomes["unnamed"] = [random_bases(rng, 2000, 0.5) for _ in range(5)] + [random_bases(rng, 600, 0.2)]
     calls = [(sample, sample.rstrip("0123456789"), 1.0) for sample in genomes if sample != "unnamed"]
     calls = frame(spark, calls, "sample_accession string, species string, abundance double")
 
-    screened = composition.screen_contigs(genome_folder(spark, genomes), calls, min_length=200)
+    screened = composition.screen_contigs(genome_folder(spark, genomes), calls)
     flagged = screened.where("is_foreign IS NOT FALSE")
     assert_same_rows(
-        flagged.select("sample_accession", "contig_no", "compared_with", "is_foreign"),
+        flagged.select("sample_accession", "contig_no", "species_weight", "is_foreign"),
         [
-            ("low0", 5, "species", True),
-            ("high0", 5, "species", True),
-            ("high0", 6, "species", None),
-            ("unnamed", 6, "genome", True),
+            ("low0", 5, 14 / 15, True),
+            ("high0", 5, 14 / 15, True),
+            ("high0", 6, 14 / 15, True),
+            ("unnamed", 6, 0.0, True),
         ],
     )
