@@ -76,7 +76,7 @@ class Panel:
         """The stretches of contigs where a pattern may stand: ``start`` from 1, ``stretch``, ``seed``, ``offset``.
 
         ``contigs`` has binary ``bases``; its other columns are carried along. Each contig also gives one row
-        with nulls, so that callers see every contig in this one pass over the sequence.
+        with a null ``start``, so that callers see every contig in this one pass over the sequence.
         """
         carried = [name for name in contigs.columns if name != "bases"]
         tiers = ", ".join(f"struct{tuple(tier)}" for tier in self.tiers)
@@ -86,7 +86,7 @@ class Panel:
             .selectExpr(
                 *carried,
                 "probe",
-                "substring(bases, probe + 1, k) AS seed",
+                f"coalesce(substring(bases, probe + 1, k), {_unmatched(carried)}) AS seed",
                 "greatest(probe - reach, 0) AS origin",
                 "substring(bases, greatest(probe - reach, 0) + 1, 2 * reach) AS context",
             )
@@ -107,6 +107,8 @@ class Panel:
     def exact_matches(self, contigs: DataFrame, keep_contigs: bool = False) -> DataFrame:
         """Every place where a pattern stands exactly. ``keep_contigs`` adds a row with nulls for each contig."""
         candidates = self.candidates(contigs).drop("seed", "offset").withColumnRenamed("stretch", "pattern")
+        carried = [name for name in contigs.columns if name != "bases"]
+        candidates = candidates.withColumn("pattern", F.expr(f"coalesce(pattern, {_unmatched(carried)})"))
         matches = candidates.join(self.patterns, "pattern", "left" if keep_contigs else "inner")
         return matches.where("strand IS NOT NULL OR start IS NULL").drop("pattern")
 
@@ -129,3 +131,8 @@ class Panel:
             .where(f"mismatches <= {self.mismatches}")
             .drop("pattern")
         )
+
+
+def _unmatched(columns: list[str]) -> str:
+    """SQL for a join key that no upper-case pattern has and that, unlike null, spreads its rows over all tasks."""
+    return f"binary(concat('none', xxhash64(0, {', '.join(columns) or 0})))"
