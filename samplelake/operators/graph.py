@@ -77,16 +77,23 @@ def minimum_spanning_forest(edges: DataFrame, local_edges: int = LOCAL_EDGES) ->
 def greedily_covered(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """The ``node`` values passed over when nodes are picked in order, skipping neighbours of picked ones.
 
-    Edges must have ``a < b``. Each pass picks all nodes without an earlier undecided neighbour at once.
+    Edges must have ``a < b``. Each pass finishes the components of at most ``local_edges`` edges side by side.
+    In larger ones it picks all nodes without an earlier undecided neighbour at once, which breaks them up.
     """
-    covered = []
+    covered, edges = [], edges.select("a", "b")
     while edges.count() > local_edges:
+        components = connected_components(edges).selectExpr("node AS a", "component")
+        edges = materialize(join_null_safe(edges, components, ["a"]))
+        large = edges.groupBy("component").count().where(F.col("count") > local_edges)
+        small = join_null_safe(edges, large, ["component"], "left_anti")
+        covered.append(materialize(small.groupBy("component").applyInArrow(_local_cover, "node string")))
+        edges = materialize(join_null_safe(edges, large, ["component"], "left_semi").select("a", "b"))
         from_picked = join_null_safe(edges, edges.selectExpr("b AS a").distinct(), ["a"], "left_anti")
         covered.append(materialize(from_picked.selectExpr("b AS node").distinct()))
         for end in "ab":
             edges = join_null_safe(edges, covered[-1].toDF(end), [end], "left_anti")
         edges = materialize(edges)
-    return union_all([*covered, _in_one_task(edges.select("a", "b"), _local_cover, "node string")])
+    return union_all([*covered, _in_one_task(edges, _local_cover, "node string")])
 
 
 def _relabelled(frame: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -142,7 +149,7 @@ def _local_forest(edges: pa.Table) -> pa.Table:
 
 
 def _local_cover(edges: pa.Table) -> pa.Table:
-    nodes, first, second = _numbered(*edges.sort_by("a").columns)
+    nodes, first, second = _numbered(*edges.select(["a", "b"]).sort_by("a").columns)
     covered = [False] * len(nodes)
     for earlier, later in zip(first.tolist(), second.tolist()):
         covered[later] |= not covered[earlier]

@@ -13,9 +13,6 @@ from samplelake.workspace import default_settings
 FLUSH_ROWS = 10_000
 FLUSH_ITEMS = 8 << 20
 
-# A task remembers what it derived from about this many bytes of recently seen files.
-RECENT_BYTES = 1 << 20
-
 
 def numbered_tasks(spark: SparkSession, count: int) -> DataFrame:
     """The numbers below ``count`` as ``task``, each in a partition of its own, for a reader to start from.
@@ -65,26 +62,3 @@ def for_each_row(frame: DataFrame, action: Callable[..., None]) -> None:
         return []
 
     map_rows(frame, act, "nothing boolean").write.format("noop").mode("append").save()
-
-
-class RecentResults:
-    """A costly function of a file's bytes that remembers its latest results.
-
-    Unlike ``functools.lru_cache`` it can be sent to a task, and it is bounded by bytes rather than entries.
-    """
-
-    def __init__(self, function: Callable[[bytes], object]):
-        self._function, self._results, self._bytes = function, {}, 0
-
-    def __call__(self, body: bytes):
-        if body in self._results:
-            result = self._results.pop(body)
-        else:
-            result = self._function(body)
-            self._bytes += len(body)
-        self._results[body] = result
-        while self._bytes > RECENT_BYTES and len(self._results) > 2:
-            oldest = next(iter(self._results))
-            self._bytes -= len(oldest)
-            del self._results[oldest]
-        return result

@@ -6,33 +6,34 @@ from pyspark.sql import functions as F
 from samplelake.names import SAMPLE
 from samplelake.operators.graph import connected_components, star_edges
 from samplelake.operators.joins import join_null_safe, tiled_join
-from samplelake.operators.similarity import bucketed_genomes, exact_similarity
+from samplelake.operators.similarity import bucketed_genomes, estimate_margin, estimated_similarity, verified_links
 from samplelake.workspace import materialize
 
-# Slack for the inexactness of subtracting similarities.
-EPSILON = 1e-9
-
 
 def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each genome's ``cluster_id`` and ``cluster_size`` when genomes at ``threshold`` or more are linked.
 
     A bucket's members are compared with its first genome only, so even in a clone of millions each genome
     costs a few comparisons. Members that this leaves in different clusters are compared with each other
-    only if the triangle inequality allows them to be linked.
+    only if the triangle inequality allows them to be linked. All of that is done on sketches; files are read
+    only for the pairs whose sketches allow a link.
     """
-    linked = F.col("similarity") >= threshold
     genomes = bucketed_genomes(files, threshold)
     spokes = materialize(star_edges(genomes.selectExpr(SAMPLE, "explode(buckets) AS bucket"), ["bucket"], SAMPLE))
-    to_first = exact_similarity(spokes.select("a", "b").distinct(), files)
-    clusters = materialize(connected_components(to_first.where(linked)))
+    to_first = estimated_similarity(spokes.select("a", "b").distinct(), genomes)
+    links = verified_links(to_first, genomes, files, threshold)
+    clusters = materialize(connected_components(links))
 
     compared = to_first.join(clusters.withColumnRenamed("node", "b"), "b", "left")
     members = join_null_safe(spokes, compared, ["a", "b"])
     members = materialize(members.selectExpr("bucket", "coalesce(component, b) AS cluster", "b", "similarity"))
-    open_pairs = _pairs_within_reach(members, 1 - threshold + EPSILON).join(to_first, ["a", "b"], "left_anti")
-    links = to_first.unionByName(exact_similarity(open_pairs, files)).where(linked)
+    reach = 1 - threshold + estimate_margin(threshold)
+    open_pairs = materialize(_pairs_within_reach(members, reach).join(to_first, ["a", "b"], "left_anti"))
+    if not open_pairs.isEmpty():
+        more = verified_links(estimated_similarity(open_pairs, genomes), genomes, files, threshold)
+        clusters = connected_components(links.unionByName(more))
 
-    final = connected_components(links).withColumnRenamed("node", SAMPLE)
+    final = clusters.withColumnRenamed("node", SAMPLE)
     return genomes.join(final, SAMPLE, "left").selectExpr(
         SAMPLE, f"coalesce(component, {SAMPLE}) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
@@ -41,7 +42,7 @@ def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _pairs_within_reach(members: DataFrame, reach: float) -> DataFrame:
     """Bucket-mates from different clusters whose similarities to the bucket's first genome are near enough.
 
-    One minus the similarity is a metric, so two genomes are at least as far apart as those similarities
+    One minus the similarity of sketches is a metric, so two are at least as far apart as those similarities
     differ. Whole clusters are ruled out that way, by their range, before any genomes are paired.
     """
     spans = members.groupBy("bucket", "cluster").agg(F.min("similarity"), F.max("similarity"))

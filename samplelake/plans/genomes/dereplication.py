@@ -4,6 +4,9 @@ A genome's ``node`` is its rank, as digits, followed by its sample. Nodes sort i
 are considered, and a link ``(a, b)`` always leads from the earlier node to the later one.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from samplelake.names import SAMPLE
 from samplelake.operators.frames import union_all
 from samplelake.operators.graph import greedily_covered
 from samplelake.operators.joins import join_null_safe, tiled_join
-from samplelake.operators.similarity import bucketed_genomes, exact_similarity
+from samplelake.operators.similarity import bucketed_genomes, estimated_similarity, verified_links
 from samplelake.workspace import materialize
 
 # Buckets are thinned out before they are paired while a member has more bucket-mates than this on average.
@@ -29,15 +32,16 @@ def representatives(files: DataFrame, threshold: float = 0.9, crowded_bucket: in
     genomes = bucketed_genomes(files, threshold)
     members = genomes.selectExpr("explode(buckets) AS bucket", _NODE)
 
-    undecided, shortcuts = _thin_out(members, files, threshold, crowded_bucket)
-    links = union_all([*shortcuts, _links(_bucket_mates(undecided, undecided), files, threshold)])
+    close = partial(_links, genomes, files, threshold)
+    undecided, shortcuts = _thin_out(members, close, crowded_bucket)
+    links = union_all([*shortcuts, close(_bucket_mates(undecided, undecided))])
     covered = greedily_covered(links)
     if shortcuts:
         # A genome covered by a shortcut may be close to an earlier genome that was chosen only afterwards.
         covered = materialize(covered)
         chosen = members.join(covered, "node", "left_anti")
         early = members.join(_earliest_cover(union_all(shortcuts)), "node")
-        links = links.unionByName(_links(_bucket_mates(chosen, early).where("a < cover"), files, threshold))
+        links = links.unionByName(close(_bucket_mates(chosen, early).where("a < cover")))
 
     covers = _earliest_cover(join_null_safe(links, covered.toDF("a"), ["a"], "left_anti"))
     assigned = genomes.selectExpr(SAMPLE, "kmers", _NODE).join(covers, "node", "left")
@@ -45,7 +49,7 @@ def representatives(files: DataFrame, threshold: float = 0.9, crowded_bucket: in
 
 
 def _thin_out(
-    members: DataFrame, files: DataFrame, threshold: float, crowded_bucket: int
+    members: DataFrame, close: Callable[[DataFrame], DataFrame], crowded_bucket: int
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Settle large clones at linear cost. Returns the memberships still open, and the links found.
 
@@ -61,7 +65,7 @@ def _thin_out(
             return members, shortcuts
         leaders = placed.groupBy("node").agg(F.expr("every(node = a) AS leads")).where("leads").select("node")
         followers = join_null_safe(placed, leaders.toDF("a"), ["a"]).withColumnRenamed("node", "b")
-        shortcuts.append(_links(followers, files, threshold))
+        shortcuts.append(close(followers))
         members = members.join(leaders.union(shortcuts[-1].select("b")), "node", "left_anti")
 
 
@@ -70,11 +74,11 @@ def _bucket_mates(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return tiled_join(*sides, "bucket", ("a", "b"))
 
 
-def _links(pairs: DataFrame, files: DataFrame, threshold: float) -> DataFrame:
+def _links(genomes: DataFrame, files: DataFrame, threshold: float, pairs: DataFrame) -> DataFrame:
     """The pairs of nodes whose genomes are close."""
     ordered = pairs.where("a < b").selectExpr("a AS earlier", "b AS later").distinct()
     named = ordered.selectExpr("*", f"{_sample('earlier')} AS a", f"{_sample('later')} AS b")
-    close = exact_similarity(named, files).where(F.col("similarity") >= threshold)
+    close = verified_links(estimated_similarity(named, genomes), genomes, files, threshold)
     return close.selectExpr("earlier AS a", "later AS b")
 
 

@@ -8,16 +8,13 @@ from samplelake.operators.joins import expand_pairs, join_null_safe, tiled_join
 from samplelake.operators.similarity import bucketed_genomes, estimated_similarity
 from samplelake.workspace import materialize
 
-# An estimate is further than this from the true similarity about once in a billion.
+# An estimate is further than this from the true similarity less than once in a billion.
 TOLERANCE = 0.1
 
 # No relative can beat one with this estimate by more than the tolerance, so the search may stop there.
 GOOD_ENOUGH = 0.95
 
-# A bucket with more registered genomes than this is searched through its first genome before the rest.
-CROWDED_BUCKET = 32
-
-# A crowded bucket's genomes are sorted into rings of this width by their similarity to its first one.
+# A bucket's genomes are sorted into rings of this width by their similarity to its first one.
 RING_WIDTH = 0.05
 
 
@@ -39,9 +36,7 @@ def similar_pairs(files: DataFrame, threshold: float = 0.7, miss_rate: float = 1
     return expand_pairs(similar, genomes.select("first", SAMPLE)).toDF("sample_a", "sample_b", "similarity")
 
 
-def nearest_registered(
-    files: DataFrame, registry: DataFrame, threshold: float = 0.7, crowded_bucket: int = CROWDED_BUCKET
-) -> DataFrame:
+def nearest_registered(files: DataFrame, registry: DataFrame, threshold: float = 0.7) -> DataFrame:
     """For each unregistered genome, its ``nearest`` registered one, or null if none reaches ``threshold``.
 
     Of registered genomes with equal sketches only the first is considered.
@@ -52,15 +47,9 @@ def nearest_registered(
     distinct = registered.groupBy(F.sha1("sketch")).agg(F.min(F.struct(SAMPLE, "buckets")).alias("first"))
     seekers, known = _memberships(unregistered, "a"), materialize(_memberships(distinct.select("first.*"), "b"))
 
-    buckets = known.groupBy("bucket").agg(F.min("b").alias("first"), F.count("*").alias("size"))
-    crowds = buckets.where(F.col("size") > crowded_bucket).drop("size")
-    if crowds.isEmpty():
-        compared = _compare(seekers, known, genomes)
-    else:
-        compared = _compare_around_crowds(seekers, known, materialize(crowds), genomes, threshold)
-
     best = (
-        compared.where(F.col("similarity") >= threshold)
+        _search_buckets(seekers, known, genomes, threshold)
+        .where(F.col("similarity") >= threshold)
         .groupBy(F.col("a").alias(SAMPLE))
         .agg(F.expr("max(struct(similarity, b AS nearest)) AS best"))
     )
@@ -77,30 +66,29 @@ def _compare(left: DataFrame, right: DataFrame, genomes: DataFrame, condition: s
     return estimated_similarity(pairs, genomes)
 
 
-def _compare_around_crowds(
-    seekers: DataFrame, known: DataFrame, crowds: DataFrame, genomes: DataFrame, threshold: float
-) -> DataFrame:
-    """Compare seekers with each crowd's first genome, and with the others only where those could matter.
+def _search_buckets(seekers: DataFrame, known: DataFrame, genomes: DataFrame, threshold: float) -> DataFrame:
+    """Compare seekers with each bucket's first genome, and with the others only where those could matter.
 
     That is when a seeker has no match good enough yet. By the triangle inequality, a better match is then
-    about as similar to the crowd's first genome as the seeker is, so only those rings are searched.
+    about as similar to the bucket's first genome as the seeker is, so only those rings are searched.
     """
-    uncrowded = join_null_safe(known, crowds, ["bucket"], "left_anti")
-    opening = materialize(_compare(seekers, uncrowded.unionByName(crowds.withColumnRenamed("first", "b")), genomes))
+    firsts = materialize(known.groupBy("bucket").agg(F.min("b").alias("first")))
+    entries = materialize(join_null_safe(seekers, firsts, ["bucket"]))
+    opening = estimated_similarity(entries.selectExpr("a", "first AS b").distinct(), genomes)
     best = opening.groupBy("a").agg(F.max("similarity").alias("best")).where(f"best < {GOOD_ENOUGH}")
     unsettled = join_null_safe(opening.withColumnRenamed("b", "first"), best, ["a"])
 
     reach = f"(1 - greatest(best, {threshold}))"
     rings = f"sequence(floor((similarity - {reach}) / {RING_WIDTH}), floor((similarity + {reach}) / {RING_WIDTH}))"
     probes = (
-        join_null_safe(join_null_safe(seekers, crowds, ["bucket"]), unsettled, ["a", "first"])
+        join_null_safe(entries, unsettled, ["a", "first"])
         .selectExpr("bucket", "a", f"explode({rings}) AS ring")
         .selectExpr("xxhash64(bucket, ring) AS bucket", "a")
     )
 
-    crowded = join_null_safe(known, crowds.withColumnRenamed("first", "a"), ["bucket"])
-    depths = estimated_similarity(crowded.select("a", "b").distinct(), genomes)
-    ringed = join_null_safe(crowded, depths, ["a", "b"]).selectExpr(
+    others = join_null_safe(known, firsts.withColumnRenamed("first", "a"), ["bucket"]).where("a != b")
+    depths = estimated_similarity(others.select("a", "b").distinct(), genomes)
+    ringed = join_null_safe(others, depths, ["a", "b"]).selectExpr(
         f"xxhash64(bucket, floor(similarity / {RING_WIDTH})) AS bucket", "b"
     )
     return opening.unionByName(_compare(materialize(probes), materialize(ringed), genomes))

@@ -64,7 +64,7 @@ def representative_genomes(spark: SparkSession, snapshot: str) -> DataFrame:
 def cluster_snp_distances(spark: SparkSession, snapshot: str) -> DataFrame:
     """Single-base differences between the genomes of each cluster."""
     files = read_packed_files(spark, snapshot)
-    return snps.snp_distances(snps.align_clusters(files, clusters.single_linkage(files)))
+    return snps.snp_distances(files, clusters.single_linkage(files))
 
 
 def species_phylogeny(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -1,77 +1,81 @@
 """Single-base differences (SNPs) within clusters of near-identical genomes, as used to trace outbreaks.
 
-Each genome is aligned once, to its cluster's backbone, and is then just a short list of differences.
+Sites are aligned by their flanks across all members of a cluster, so no genome serves as a backbone and
+sequence that only some members have is compared too. Each genome is then just its bases at the variable sites.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplelake.functions.alignment import Backbone
+from samplelake.functions.kmers import sorted_distinct
+from samplelake.functions.sites import CALL, Sites, substitutions
 from samplelake.names import SAMPLE
-from samplelake.operators.joins import expand_pairs, join_null_safe, tiled_join
-from samplelake.operators.similarity import with_bodies
-from samplelake.operators.tasks import RecentResults, map_rows
-from samplelake.sources.fasta import genome_bases
-from samplelake.workspace import materialize
+from samplelake.operators.joins import join_null_safe
+from samplelake.operators.tasks import map_rows
+from samplelake.sources.fasta import genome_bases, genome_files
+from samplelake.workspace import materialize, spread, task_count
 
-ALIGNMENT_SCHEMA = (
-    "cluster_id string, sample_accession string, backbone_bases long, variants array<long>, "
-    "gaps array<struct<start: long, stop: long>>"
-)
-HAPLOTYPE = ["cluster_id", "backbone_bases", "variants", "gaps"]
+# A cluster is handled in slices of about this many genomes.
+SLICE_GENOMES = 32
 
 
-def align_clusters(files: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each clustered genome against the genome that names its cluster, the backbone.
+def snp_distances(files: DataFrame, clusters: DataFrame, slice_genomes: int = SLICE_GENOMES) -> DataFrame:
+    """The ``snps`` between every two genomes of a cluster. Insertions and deletions do not count.
 
-    ``variants`` holds its substitutions as ``4 * position + base`` and ``gaps`` the ranges of backbone
-    positions for which it has no A, C, G or T. A genome that is alone in its cluster gives no row.
+    The result grows with the square of a cluster. Every two slices meet in a tile of their own.
     """
-    backbones = RecentResults(lambda body: Backbone(genome_bases(body)))
-
-    def align(backbone_body: bytes, body: bytes, cluster: str, sample: str):
-        backbone = backbones(backbone_body)
-        variants, gaps = ([], []) if body == backbone_body else backbone.differences(genome_bases(body))
-        return [(cluster, sample, backbone.known_bases, variants, gaps)]
-
-    members = clusters.where("cluster_size > 1").selectExpr("cluster_id AS a", f"{SAMPLE} AS b")
-    return materialize(map_rows(with_bodies(members, files), align, ALIGNMENT_SCHEMA))
-
-
-def haplotypes(alignments: DataFrame) -> DataFrame:
-    """The distinct alignments of each cluster, each named as ``haplotype`` after the first genome that has it."""
-    return alignments.groupBy(*HAPLOTYPE).agg(F.min(SAMPLE).alias("haplotype"))
-
-
-def haplotype_distances(distinct: DataFrame) -> DataFrame:
-    """``snps`` between the haplotypes ``a <= b`` of a cluster, over the ``compared_bases`` that both have."""
-
-    def side(end: str) -> DataFrame:
-        return distinct.withColumnsRenamed({"haplotype": end, "variants": f"variants_{end}", "gaps": f"gaps_{end}"})
-
-    unshared = "concat(array_except(variants_a, variants_b), array_except(variants_b, variants_a))"
-    sites = f"array_distinct(transform({unshared}, variant -> variant div 4))"
-    in_gap = "exists(concat(gaps_a, gaps_b), gap -> site >= gap.start AND site < gap.stop)"
-    missing = "aggregate(concat(gaps_a, gaps_b), 0L, (n, gap) -> n + gap.stop - gap.start)"
-    overlap = "greatest(least(x.stop, y.stop) - greatest(x.start, y.start), 0)"
-    missing_twice = f"aggregate(gaps_a, 0L, (n, x) -> aggregate(gaps_b, n, (m, y) -> m + {overlap}))"
-    pairs = tiled_join(side("a"), side("b").drop("backbone_bases"), "cluster_id", ("a", "b"))
-    return pairs.where("a <= b").selectExpr(
-        "cluster_id",
-        "a",
-        "b",
-        f"size(filter({sites}, site -> NOT {in_gap})) AS snps",
-        f"backbone_bases - {missing} + {missing_twice} AS compared_bases",
+    members = clusters.where("cluster_size > 1").withColumn("slices", F.ceil(F.col("cluster_size") / slice_genomes))
+    members = members.selectExpr(SAMPLE, "cluster_id", "slices", f"pmod(xxhash64({SAMPLE}), slices) AS slice")
+    genomes = members.join(genome_files(files).select(SAMPLE, "body"), SAMPLE)
+
+    def call(sample: str, cluster: str, slices: int, own: int, body: bytes, keys: list[int] | None):
+        calls = Sites(genome_bases(body)).calls(np.array(keys)).tobytes() if keys else b""
+        return [(sample, cluster, slices, own, calls)]
+
+    with_sites = join_null_safe(genomes, _variable_sites(genomes), ["cluster_id"], "left")
+    schema = f"{SAMPLE} string, cluster_id string, slices long, slice long, calls binary"
+    called = materialize(map_rows(spread(with_sites, SAMPLE), call, schema))
+    tiles = called.selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
+    tiles = tiles.selectExpr("*", "least(slice, other) AS low", "greatest(slice, other) AS high")
+    schema = "cluster_id string, sample_a string, sample_b string, snps int"
+    return _grouped(tiles, "cluster_id", "low", "high").applyInArrow(_tile_distances, schema)
+
+
+def _grouped(frame: DataFrame, *keys: str):
+    return frame.repartition(task_count(frame.sparkSession), *keys).groupBy(*keys)
+
+
+def _variable_sites(genomes: DataFrame) -> DataFrame:
+    """Each cluster's sorted ``keys`` at which members differ. A slice pools its sites before they are shuffled."""
+
+    def pool(members: pa.Table) -> pa.Table:
+        seen = np.empty(0, np.int64)
+        for body in set(members["body"].to_pylist()):
+            sites = Sites(genome_bases(body))
+            seen = sorted_distinct(np.concatenate([seen, sites.keys << 2 | sites.bases]))
+        return pa.table({"cluster_id": pa.repeat(members["cluster_id"][0], len(seen)), "site": seen})
+
+    pooled = _grouped(genomes, "cluster_id", "slice").applyInArrow(pool, "cluster_id string, site long")
+    sites = pooled.groupBy("cluster_id", F.expr("site div 4 AS key")).agg(F.expr("min(site) < max(site) AS varies"))
+    return materialize(sites.where("varies").groupBy("cluster_id").agg(F.expr("sort_array(collect_list(key)) AS keys")))
+
+
+def _tile_distances(tile: pa.Table) -> pa.Table:
+    genomes = tile.sort_by(SAMPLE).to_pylist()
+    calls = [np.frombuffer(genome["calls"], CALL) for genome in genomes]
+    pairs = [
+        (first, second)
+        for second, later in enumerate(genomes)
+        for first, earlier in enumerate(genomes[:second])
+        if earlier["slice"] != later["slice"] or later["low"] == later["high"]
+    ]
+    return pa.table(
+        {
+            "cluster_id": pa.repeat(tile["cluster_id"][0], len(pairs)),
+            "sample_a": pa.array([genomes[first][SAMPLE] for first, _ in pairs], pa.string()),
+            "sample_b": pa.array([genomes[second][SAMPLE] for _, second in pairs], pa.string()),
+            "snps": pa.array([substitutions(calls[first], calls[second]) for first, second in pairs], pa.int32()),
+        }
     )
-
-
-def snp_distances(alignments: DataFrame) -> DataFrame:
-    """``snps`` and ``compared_bases`` between every two genomes of a cluster.
-
-    Differences are counted once per two haplotypes, and large clusters are tiled over many tasks. The
-    result itself grows with the square of a cluster; ``haplotype_distances`` says the same in fewer rows.
-    """
-    distinct = haplotypes(alignments)
-    carriers = join_null_safe(alignments, distinct, HAPLOTYPE).select("haplotype", SAMPLE)
-    pairs = expand_pairs(haplotype_distances(distinct), materialize(carriers))
-    return pairs.withColumnsRenamed({"a": "sample_a", "b": "sample_b"})

@@ -8,9 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from samplelake.functions.alignment import Backbone
 from samplelake.functions.kmers import Banding, estimated_jaccard, jaccard, kmer_set, sketch, unpacked
-from samplelake.functions.trees import neighbour_joining
+from samplelake.functions.sites import Sites, substitutions
 from samplelake.sources.fasta import read_genome
 from tests import brute_force
 from tests.support import random_bases, substituted
@@ -37,25 +36,27 @@ def test_similarity_equals_that_of_the_plain_sets(shared, first, second):
     assert jaccard(kmer_set(genomes["a"]), kmer_set(genomes["b"])) == brute_force.similarities(genomes)["a", "b"]
 
 
+def differences(one: list[str], other: list[str]) -> int:
+    sites = Sites(one), Sites(other)
+    return substitutions(*(genome.calls(sites[0].keys) for genome in sites))
+
+
 @examples
 @given(contig_lists, contig_lists)
-def test_any_two_genomes_can_be_aligned(backbone, other):
-    variants, gaps = Backbone([*backbone, ""]).differences([*other, *backbone[:1], ""])
-    assert not any(start <= variant // 4 < stop for variant in variants for start, stop in gaps)
+def test_any_two_genomes_can_be_compared_either_way(one, other):
+    assert differences([*one, ""], [*other, *one[:1], ""]) == differences([*other, *one[:1], ""], [*one, ""])
+    assert differences([*one, ""], ["", *map(brute_force.reverse_complement, one)]) == 0
 
 
-def test_a_deletion_is_a_gap_and_not_a_run_of_substitutions():
-    backbone = random_bases(random.Random(1), 600)
-    changed = substituted(backbone, [100])
-    variants, gaps = Backbone([backbone]).differences([changed[:300] + changed[350:]])
-    assert (variants // 4).tolist() == [100]
-    assert gaps == [(pytest.approx(300, abs=3), pytest.approx(350, abs=3))]
+def test_a_deletion_is_not_a_run_of_substitutions():
+    bases = random_bases(random.Random(1), 600)
+    changed = substituted(bases, [0, 100, 101])
+    assert differences([bases], [changed[:300] + changed[350:]]) == 3
 
 
 def test_a_site_at_which_two_copies_of_a_contig_disagree_is_not_compared():
-    backbone = random_bases(random.Random(1), 600)
-    variants, gaps = Backbone([backbone]).differences([substituted(backbone, [100, 200]), substituted(backbone, [100])])
-    assert ((variants // 4).tolist(), gaps) == ([100], [(200, 201)])
+    bases = random_bases(random.Random(1), 600)
+    assert differences([bases], [substituted(bases, [100, 200]), substituted(bases, [100])]) == 1
 
 
 @pytest.mark.parametrize("size", [10, 300, 20_000])
@@ -68,20 +69,3 @@ def test_banding_and_sketches_keep_their_error_bounds(size):
         errors.append(abs(estimated_jaccard(*unpacked([sketch(one, 1024), sketch(other, 1024)])) - 0.8))
     assert missed <= 0.05 * 500 + 3 * (0.05 * 500) ** 0.5
     assert max(errors) < 0.1
-
-
-def test_neighbour_joining_reproduces_the_distances_of_a_tree():
-    rng = random.Random(3)
-    paths = [{}]
-    for branch in range(0, 60, 2):
-        above = paths.pop(rng.randrange(len(paths)))
-        paths += [above | {branch + side: rng.uniform(0.1, 1)} for side in (0, 1)]
-
-    def distances(paths: list[dict]) -> np.ndarray:
-        return np.array([[sum(dict(one.items() ^ other.items()).values()) for other in paths] for one in paths])
-
-    root, branches = neighbour_joining(distances(paths))
-    found = {root: {}}
-    for node, parent, length in branches:
-        found[node] = found[parent] | {node: length}
-    assert distances([found[leaf] for leaf in range(len(paths))]) == pytest.approx(distances(paths))

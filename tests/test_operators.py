@@ -9,7 +9,6 @@ from samplelake.operators.counts import exact_medians, value_counts, with_count_
 from samplelake.operators.frames import exclude_values, union_tagged
 from samplelake.operators.graph import connected_components, greedily_covered, minimum_spanning_forest
 from samplelake.operators.keyed import upsert
-from samplelake.operators.tasks import RECENT_BYTES, RecentResults
 from tests import brute_force
 from tests.support import assert_same_rows, frame
 
@@ -86,11 +85,3 @@ def test_the_last_write_wins_even_with_a_null(spark):
 def test_stacking_nothing_gives_a_typed_frame(spark):
     stacked = union_tagged(spark, {}, "count long")
     assert stacked.dtypes == [("table_name", "string"), ("count", "bigint")] and stacked.isEmpty()
-
-
-def test_recent_results_forget_the_least_recently_used():
-    computed = []
-    recent = RecentResults(lambda body: computed.append(body[:1]))
-    for letter in b"abacab":
-        recent(bytes([letter]) * RECENT_BYTES)
-    assert computed == [b"a", b"b", b"c", b"b"]

@@ -2,11 +2,15 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import pytest
 
+from samplelake.operators import graph
+from samplelake.operators import similarity as comparing
 from samplelake.plans.genomes import clusters, dereplication, diversity, neighbours, phylogeny, queries, snps
 from samplelake.plans.metadata.sql import SAMPLE_SPECIES
 from tests import brute_force
@@ -79,6 +83,23 @@ def test_a_link_is_found_although_both_genomes_are_never_first_in_a_bucket(spark
     assert sorted(row for row in result if row[2] > 1) == [("Y", "Y", 2), ("Z", "Y", 2)]
 
 
+@pytest.mark.parametrize("job, changes", [(clusters.single_linkage, 15), (dereplication.representatives, 8)])
+def test_files_are_compared_for_twins_and_not_for_all_pairs_of_a_species(spark, monkeypatch, job, changes):
+    rng, compare, exact = random.Random(7), comparing._compare_in_tiles, []
+
+    def counting(pairs, genomes, contents, *how):
+        if "body" in contents.columns:
+            exact.append(pairs.count())
+        return compare(pairs, genomes, contents, *how)
+
+    monkeypatch.setattr(comparing, "_compare_in_tiles", counting)
+    ancestor = random_bases(rng, 3000)
+    strains = [mutated(rng, ancestor, changes) for _ in range(100)]
+    genomes = {f"S{n}-{twin}": [mutated(rng, bases, twin)] for n, bases in enumerate(strains) for twin in (0, 1)}
+    assert job(genome_folder(spark, genomes)).count() == 200
+    assert 100 <= sum(exact) <= 200
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     rng = random.Random(3)
     one, two = random_bases(rng, 1020), random_bases(rng, 1020)
@@ -134,7 +155,7 @@ def test_nearest_registered_in_a_crowd(spark, crowd):
     genomes, similarity = crowd
     registered = set(list(genomes)[::2])
     registry = frame(spark, [(sample,) for sample in registered], "sample_accession string")
-    result = neighbours.nearest_registered(genome_folder(spark, genomes), registry, crowded_bucket=2)
+    result = neighbours.nearest_registered(genome_folder(spark, genomes), registry)
     assert_nearest(result, genomes, registered, similarity)
 
 
@@ -165,23 +186,48 @@ def test_snp_distances_count_planted_substitutions(spark):
     genomes["C"] = [brute_force.reverse_complement(bases["C"][1500:]), bases["C"][:1500]]
     genomes["D"] = [bases["D"][:1000] + "GATTACA" + bases["D"][1000:]]
     genomes["F"] = [bases["F"][:495] + "N" * 8 + bases["F"][503:]]
-    members = [(sample, "A", 6) for sample in genomes]
+    hidden = {sample: set(range(495, 503)) if sample == "F" else set() for sample in planted}
+    expected = {(a, b): len((planted[a] ^ planted[b]) - hidden[b]) for a, b in combinations(planted, 2)}
+    assert snps_within(spark, genomes) == expected
+
+
+def test_snps_count_in_contigs_that_the_first_genome_lacks_or_has_twice(spark):
+    rng = random.Random(8)
+    core, plasmid, repeat = (random_bases(rng, length) for length in (3000, 300, 200))
+    genomes = {
+        "A": [core, repeat, repeat],
+        "B": [core, plasmid],
+        "C": [core, substituted(plasmid, [30, 80, 130, 180, 230])],
+        "Q": [core, repeat],
+        "R": [substituted(repeat, [40, 90, 140]), core],
+    }
+    expected = dict.fromkeys(combinations(genomes, 2), 0) | {("B", "C"): 5, ("Q", "R"): 3, ("A", "R"): 3}
+    assert snps_within(spark, genomes) == expected
+
+
+def snps_within(spark, genomes: dict[str, list[str]]) -> dict[tuple, int]:
+    members = [(sample, "A", len(genomes)) for sample in genomes]
     members = frame(spark, members, "sample_accession string, cluster_id string, cluster_size long")
-    alignments = snps.align_clusters(genome_folder(spark, genomes), members)
+    found = rows(snps.snp_distances(genome_folder(spark, genomes), members, slice_genomes=2))
+    assert len(found) == math.comb(len(genomes), 2)
+    return {(one, other): count for _, one, other, count in found}
 
-    expected = []
-    for one, other in combinations(planted, 2):
-        hidden = set(range(495, 503)) if other == "F" else set()
-        expected.append(("A", one, other, len((planted[one] ^ planted[other]) - hidden), 3000 - len(hidden)))
-    assert_same_rows(snps.snp_distances(alignments), expected)
-    assert_same_rows(snps.haplotypes(alignments).select("haplotype"), [(sample,) for sample in "ABCDF"])
 
-
-@on_snapshots("odd", "empty")
-def test_snp_distances_cover_every_two_genomes_of_a_cluster(spark, snapshot):
-    clustered = brute_force.clusters(brute_force.genomes(snapshot), brute_force.snapshot_similarities(snapshot))
+@on_snapshots("tiny", "odd", "empty")
+def test_every_two_genomes_of_a_cluster_get_all_their_differences_between_equal_flanks(spark, snapshot):
+    genomes, middles = brute_force.genomes(snapshot), defaultdict(lambda: defaultdict(set))
+    clustered = brute_force.clusters(genomes, brute_force.snapshot_similarities(snapshot))
     expected = [(one[1], one[0], other[0]) for one, other in combinations(sorted(clustered), 2) if one[1] == other[1]]
-    assert_same_rows([row[:3] for row in rows(queries.cluster_snp_distances(spark, snapshot))], expected)
+    found = rows(queries.cluster_snp_distances(spark, snapshot))
+    assert_same_rows([row[:3] for row in found], expected)
+    for sample in {sample for row in found for sample in row[1:3]}:
+        for kmer in brute_force.kmers(genomes[sample]):
+            for strand in (kmer, brute_force.reverse_complement(kmer)):
+                middles[sample][strand[:10] + strand[11:]].add(strand[10])
+    for _, one, other, count in found:
+        shared = ((middles[one][key], middles[other][key]) for key in middles[one].keys() & middles[other].keys())
+        isolated = sum(len(ours) == len(theirs) == 1 and ours != theirs for ours, theirs in shared) // 2
+        assert count >= isolated and (count == 0 or middles[one] != middles[other])
 
 
 def clades(nodes: list[tuple]) -> dict[tuple, set]:
@@ -206,8 +252,21 @@ def test_every_genome_with_a_species_is_a_leaf_of_its_tree(spark, snapshot):
     assert_same_rows([(sample, name) for name, node in below if node == "root" for sample in below[name, node]], named)
 
 
-@pytest.mark.parametrize("block_genomes", [600, 40])
-def test_the_tree_recovers_planted_lineages_and_their_distances(spark, block_genomes):
+def test_paths_in_the_trees_are_near_the_true_distances(spark, small):
+    nodes, similarity = rows(queries.species_phylogeny(spark, small)), brute_force.snapshot_similarities(small)
+    below, above, gaps = clades(nodes), defaultdict(set), []
+    for species, node, _, _, length in nodes:
+        for sample in below[species, node]:
+            above[sample].add((node, length))
+    for species in {row[0] for row in nodes}:
+        for one, other in combinations(below[species, "root"], 2):
+            if 0.05 < (shared := similarity[one, other]) < 1:
+                distance = math.log((1 + shared) / (2 * shared)) / 21
+                gaps.append(abs(sum(length for _, length in above[one] ^ above[other]) / distance - 1))
+    assert statistics.median(gaps) < 0.25
+
+
+def test_the_tree_recovers_planted_lineages_however_the_graph_is_finished(spark, monkeypatch):
     rng = random.Random(6)
     ancestor = random_bases(rng, 4000)
     founders = [mutated(rng, ancestor, 80) for _ in range(4)]
@@ -215,7 +274,10 @@ def test_the_tree_recovers_planted_lineages_and_their_distances(spark, block_gen
     genomes |= {f"L3-{n}": [founders[3]] for n in range(60)}
     calls = [(sample, "one", 1.0) for sample in genomes]
     calls = frame(spark, calls, "sample_accession string, species string, abundance double")
-    nodes = rows(phylogeny.species_trees(genome_folder(spark, genomes), calls, block_genomes))
+    nodes = rows(phylogeny.species_trees(genome_folder(spark, genomes), calls))
+    monkeypatch.setattr(phylogeny, "minimum_spanning_forest", partial(graph.minimum_spanning_forest, local_edges=300))
+    monkeypatch.setattr(phylogeny, "connected_components", partial(graph.connected_components, local_edges=3000))
+    assert_same_rows(phylogeny.species_trees(genome_folder(spark, genomes), calls), nodes)
 
     below = clades(nodes)
     assert Counter(row[3] for row in nodes if row[3]) == Counter(list(genomes))
