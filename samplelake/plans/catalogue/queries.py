@@ -67,7 +67,7 @@ def species_report(spark: SparkSession, snapshot: str) -> DataFrame:
 def taxa_report_all_tables(spark: SparkSession, snapshot: str) -> DataFrame:
     """Rows per species in every stored table that names species."""
     store = _store_for_reports(spark, snapshot, "scheme_profiles")
-    return reports.write_taxa_report(store, _output_file(spark, "species_counts.tsv"), always_wide=True)
+    return reports.write_taxa_report(store, _output_file(spark, "species_counts.tsv"))
 
 
 def genus_report(spark: SparkSession, snapshot: str) -> DataFrame:
