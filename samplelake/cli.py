@@ -18,6 +18,7 @@ OPTIONS = {
     "snapshot": {"help": "folder with one <table>.parquet per table"},
     "sqlite": {"nargs": "+", "metavar": "FILE", "help": "the SQLite files of a release"},
     "output": {"help": "where to write the result"},
+    "export": {"help": "folder that holds the editions of the export"},
     "release": {"help": "name of the release, such as r7"},
     "reset": {"action": "store_true", "help": "forget all other stored tables"},
     "rebuild_run_stats": {"action": "store_true", "help": "first rebuild the per-run results table"},
@@ -28,6 +29,7 @@ OPTIONS = {
     "column": {"help": "the taxon column to count, in any case"},
     "min_count": {"type": int, "help": "leave out taxa with fewer rows"},
     "min_samples": {"type": int, "help": "keep the species with at least this many samples"},
+    "min_codons": {"type": int, "help": "leave out genes with fewer codons before the stop"},
     "ids": {"help": "text file, or folder of them, with one sample accession per line"},
     "base_url": {"help": "HTTP(S) prefix or folder that the genome files come from"},
     "folder": {"help": "folder of genome files"},

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from samplelake.names import EXCLUDED_SPECIES, GENOME_SUFFIX, SAMPLE, WIDE_TABLE
 from samplelake.plans.catalogue import curation, exports, integration, reports
 from samplelake.plans.catalogue.release import publish_release
-from samplelake.plans.genomes import contents
+from samplelake.plans.genomes import contents, proteins
 from samplelake.plans.metadata import audits, samples
-from samplelake.plans.mlst import run_stats
+from samplelake.plans.mlst import nomenclature, run_stats, work_list
 from samplelake.plans.registry import checksums, downloads, registration, upkeep
 from samplelake.queries import QUERIES
 from samplelake.sources.filesystem import qualified
@@ -171,6 +171,22 @@ def fill_run_stats(store, table="local_files"):
     run_stats.fill_run_stats(store, integration.stored_sources(store), store.read(table), *schemes)
 
 
+def process(store, ids, base_url, folder, export, parallelism=None, output=None):
+    """Fetch, register, measure and type the listed genomes, then fill and export the results table."""
+    requests = _requests(store, ids)
+    _deliver(work_list.process_requests(store, requests, base_url, folder, export, parallelism=parallelism), output)
+
+
+def extend_schemes(store, folder, output=None):
+    """Add the new alleles and sequence types of a folder's genomes to the stored schemes."""
+    _deliver(nomenclature.extend_schemes(store, read_folder(store.spark, folder, GENOME_SUFFIX)), output)
+
+
+def catalogue_proteins(store, folder, export, min_codons=30):
+    """Store the candidate genes of a folder's genomes, and export their distinct proteins as FASTA."""
+    proteins.build_catalogue(store, read_folder(store.spark, folder, GENOME_SUFFIX), export, min_codons)
+
+
 def merge_results(store, results):
     """Merge delivered results into the results table."""
     run_stats.merge_deliveries(store, _landed(store, results), store.read("scheme_profiles"))

@@ -11,6 +11,8 @@ SOURCE_TABLES = ("assembly", "assembly_stats", "checkm2", "run", "sylph")
 WIDE_TABLE = "atb_tables"
 RUN_STATS_TABLE = "nf_stats"
 REGISTRY_TABLE = "genomes"
+ALLELES_TABLE = "scheme_alleles"
+PROFILES_TABLE = "scheme_profiles"
 
 RUN_STATS_SCHEMA = (
     "sample_accession string, run_accession string, gc_content double, passed_qc boolean, "

@@ -8,14 +8,17 @@ from samplelake.plans.genomes import (
     contents,
     dereplication,
     diversity,
+    markers,
     neighbours,
     outbreaks,
     phylogeny,
+    proteins,
     snps,
 )
 from samplelake.sources.folders import list_names, read_folder
 from samplelake.sources.snapshot import read_packed_files, read_table, read_tables, unpack_folders
 from samplelake.sources.store import Store
+from samplelake.workspace import scratch_location
 
 
 def validate_genome_files(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -77,6 +80,17 @@ def approx_species_kmers(spark: SparkSession, snapshot: str) -> DataFrame:
     return diversity.species_kmers(read_packed_files(spark, snapshot), read_table(spark, snapshot, "sylph"))
 
 
+def species_markers(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The 21-mers that tell each species from the others."""
+    return markers.species_markers(read_table(spark, snapshot, "remote_files"), read_table(spark, snapshot, "sylph"))
+
+
+def build_protein_catalogue(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The distinct proteins of all candidate genes, stored and exported as FASTA."""
+    files = read_packed_files(spark, snapshot)
+    return proteins.build_catalogue(Store.scratch(spark), files, scratch_location(spark, "proteins"))
+
+
 def similar_genome_pairs(spark: SparkSession, snapshot: str) -> DataFrame:
     """The pairs of genomes with an estimated similarity of at least 0.7."""
     return neighbours.similar_pairs(read_packed_files(spark, snapshot))

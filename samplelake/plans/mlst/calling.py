@@ -4,13 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.profiles import LOCI
-from samplelake.functions.sequences import gc_and_known
+from samplelake.functions.sequences import gc_and_known, other_strand
 from samplelake.names import SAMPLE
 from samplelake.operators.joins import join_null_safe
 from samplelake.operators.search import Panel
 from samplelake.sources.fasta import map_contigs
 from samplelake.workspace import materialize
 
+# The alleles that a genome has of one scheme, and over its schemes the calls of that with the most loci.
+_FOUND = "sort_array(collect_set(struct(locus, allele))) AS found"
+_CALL = "coalesce(nullif(concat_ws('/', filter(found, hit -> hit.locus = n).allele), ''), '-')"
+_BEST = f"""
+    min(struct(-size(array_distinct(found.locus)), scheme,
+               concat_ws(',', transform(sequence(1, {LOCI}), n -> {_CALL})) AS mlst_alleles))
+    FILTER (WHERE scheme IS NOT NULL) AS best
+"""
+
 
 def searchable_contigs(files: DataFrame) -> DataFrame:
     """Contigs with one byte per base, which Spark can slice at any position, and their base counts."""
@@ -35,22 +44,20 @@ def call_alleles(files: DataFrame, alleles: DataFrame) -> DataFrame:
     """
     panel = Panel.of(alleles.select("scheme", "locus", "allele", "bases"))
     hits = panel.exact_matches(searchable_contigs(files), keep_contigs=True)
-    schemes = hits.groupBy(SAMPLE, "scheme").agg(
-        F.expr("sort_array(collect_set(struct(locus, allele))) AS found"),
-        F.expr("try_divide(100 * sum(gc), sum(known)) AS gc_content"),
-    )
-    call = "coalesce(nullif(concat_ws('/', filter(found, hit -> hit.locus = n).allele), ''), '-')"
-    choice = f"""
-        struct(-size(array_distinct(found.locus)), scheme,
-               concat_ws(',', transform(sequence(1, {LOCI}), n -> {call})) AS mlst_alleles)
-    """
+    gc_content = F.expr("try_divide(100 * sum(gc), sum(known)) AS gc_content")
+    schemes = hits.groupBy(SAMPLE, "scheme").agg(F.expr(_FOUND), gc_content)
     best = schemes.groupBy(SAMPLE).agg(
-        F.expr(f"min({choice}) FILTER (WHERE scheme IS NOT NULL) AS best"),
-        F.expr("max(gc_content) FILTER (WHERE scheme IS NULL) AS gc_content"),
+        F.expr(_BEST), F.expr("max(gc_content) FILTER (WHERE scheme IS NULL) AS gc_content")
     )
     return best.select(SAMPLE, "best.scheme", "best.mlst_alleles", "gc_content")
 
 
+def scheme_calls(hits: DataFrame) -> DataFrame:
+    """The best ``scheme`` and its ``mlst_alleles`` for each genome, from the alleles that were found in it."""
+    schemes = hits.groupBy(SAMPLE, "scheme").agg(F.expr(_FOUND))
+    return schemes.groupBy(SAMPLE).agg(F.expr(_BEST)).select(SAMPLE, "best.scheme", "best.mlst_alleles")
+
+
 def with_sequence_type(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``st``: the smallest sequence type of the row's scheme that has exactly its ``mlst_alleles``."""
     types = profiles.groupBy("scheme", F.concat_ws(",", "alleles").alias("mlst_alleles")).agg(F.min("st").alias("st"))
@@ -63,20 +70,37 @@ def type_genomes(files: DataFrame, alleles: DataFrame, profiles: DataFrame) -> D
     return typed.selectExpr(SAMPLE, "scheme", "mlst_alleles", "string(st) AS mlst_st")
 
 
-def novel_alleles(files: DataFrame, alleles: DataFrame, max_mismatches: int = 2) -> DataFrame:
-    """The loci at which a genome has no known allele but one within ``max_mismatches`` substitutions."""
-    panel = Panel.of(alleles.select("scheme", "locus", "allele", "bases"), max_mismatches)
-    candidates = panel.candidates(searchable_contigs(files))
-    candidates = materialize(candidates.where("stretch IS NOT NULL").select(SAMPLE, "stretch", "seed", "offset"))
-    nearest = (
+def near_alleles(files: DataFrame, alleles: DataFrame, max_mismatches: int) -> DataFrame:
+    """Each genome's sequences within ``max_mismatches`` substitutions of an allele of a ``scheme`` and ``locus``.
+
+    ``bases`` is the sequence as read on the allele's strand, and ``alleles`` are those at ``mismatches`` from it.
+    """
+    upper = F.upper("bases")
+    palindrome = (upper == other_strand(upper)).alias("palindrome")
+    panel = Panel.of(alleles.select("scheme", "locus", "allele", "bases", palindrome), max_mismatches)
+    candidates = panel.candidates(searchable_contigs(files)).where("stretch IS NOT NULL")
+    # A very short allele is near almost every position, but only near a few distinct stretches.
+    candidates = materialize(candidates.select(SAMPLE, "stretch", "seed", "offset").distinct())
+
+    forward = F.col("stretch").cast("string")
+    readings = F.array(
+        F.when(F.col("strand") == "+", forward), F.when(F.expr("strand = '-' OR palindrome"), other_strand(forward))
+    )
+    near = (
         panel.near_patterns(candidates)
-        .groupBy("stretch", "scheme", "locus")
-        .agg(F.expr("min(struct(mismatches, allele)) AS nearest"))
+        .withColumn("bases", F.explode(F.array_compact(readings)))
+        .groupBy("stretch", "scheme", "locus", "bases", "mismatches")
+        .agg(F.collect_set("allele").alias("alleles"))
     )
+    return join_null_safe(candidates.select(SAMPLE, "stretch").distinct(), near, ["stretch"]).drop("stretch")
+
+
+def novel_alleles(files: DataFrame, alleles: DataFrame, max_mismatches: int = 2) -> DataFrame:
+    """The loci at which a genome has no known allele but one within ``max_mismatches`` substitutions."""
     return (
-        candidates.join(nearest, "stretch")
+        near_alleles(files, alleles, max_mismatches)
         .groupBy(SAMPLE, "scheme", "locus")
-        .agg(F.min("nearest").alias("nearest"))
+        .agg(F.expr("min(struct(mismatches, array_min(alleles) AS allele)) AS nearest"))
         .where("nearest.mismatches > 0")
         .selectExpr(SAMPLE, "scheme", "locus", "nearest.allele AS nearest_allele", "nearest.mismatches")
     )

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samplelake.names import ALLELES_TABLE, GENOME_FOLDER, PROFILES_TABLE, REGISTRY_TABLE
 from samplelake.plans.catalogue.curation import seed_run_stats
-from samplelake.plans.mlst import calling, population, run_stats
-from samplelake.sources.snapshot import open_store, read_packed_files, read_table, read_tables
+from samplelake.plans.mlst import calling, nomenclature, population, run_stats, work_list
+from samplelake.sources.snapshot import open_store, read_packed_files, read_table, read_tables, unpack_folders
+from samplelake.workspace import scratch_location
 
 
 def allele_search(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -23,6 +25,20 @@ def mlst_novel_alleles(spark: SparkSession, snapshot: str) -> DataFrame:
     return calling.novel_alleles(read_packed_files(spark, snapshot), read_table(spark, snapshot, "scheme_alleles"))
 
 
+def extend_typing_schemes(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each genome's type once the collection's new alleles and sequence types are added to the schemes."""
+    store = open_store(spark, snapshot, ALLELES_TABLE, PROFILES_TABLE)
+    return nomenclature.extend_schemes(store, read_packed_files(spark, snapshot))
+
+
+def process_requested_genomes(spark: SparkSession, snapshot: str) -> DataFrame:
+    """What becomes of each requested sample when it is fetched, registered, measured and typed."""
+    source, folder = unpack_folders(spark, snapshot, "remote_files", "local_files")
+    store = open_store(spark, snapshot, REGISTRY_TABLE, "run", ALLELES_TABLE, PROFILES_TABLE)
+    requests, export = read_table(spark, snapshot, "requests"), scratch_location(spark, "export")
+    return work_list.process_requests(store, requests, source, folder, export, recorded_folder=GENOME_FOLDER)
+
+
 def fill_run_stats(spark: SparkSession, snapshot: str) -> DataFrame:
     """The results table filled from the genomes and their quality measures."""
     store = open_store(spark, snapshot, "run", "assembly", "assembly_stats", "checkm2")

@@ -7,6 +7,8 @@ import csv
 import io
 import shutil
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,22 +35,28 @@ ROWS_PER_FILE = 1_000_000
 POINTER = "_LATEST"
 
 
-def write_export(
-    frame: DataFrame, location: str, *, sep: str = ",", gzip: bool = False, folder_by: str | None = None
-) -> str:
-    """Export a table of any size as parts with a header each, and return the folder that holds them.
+@contextmanager
+def new_edition(location: str) -> Iterator[str]:
+    """A new folder inside ``location`` to export to. ``_LATEST`` is pointed at it once the block has succeeded.
 
-    Each export is a new edition inside ``location``, and ``_LATEST`` is pointed at it once it is complete.
-    It thereby replaces the earlier one without deleting anything, and a stop midway changes nothing.
+    It thereby replaces the earlier export without deleting anything, and a stop midway changes nothing.
     """
     root = Folder(location)
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield child(root.location, edition)
+    root.write(POINTER, edition.encode())
+
+
+def write_export(
+    frame: DataFrame, location: str, *, sep: str = ",", gzip: bool = False, folder_by: str | None = None
+) -> str:
+    """Export a table of any size as a new edition of parts with a header each, and return its folder."""
     writer = frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     if folder_by:
         writer = writer.partitionBy(folder_by)
-    writer.csv(child(root.location, edition), sep=sep, header=True, compression="gzip" if gzip else "none")
-    root.write(POINTER, edition.encode())
-    return child(root.location, edition)
+    with new_edition(location) as edition:
+        writer.csv(edition, sep=sep, header=True, compression="gzip" if gzip else "none")
+    return edition
 
 
 def latest_export(location: str) -> str:

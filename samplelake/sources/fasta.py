@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from samplelake.functions.accessions import accession_of
 from samplelake.names import GENOME_SUFFIX, SAMPLE
 from samplelake.operators.tasks import map_rows
+from samplelake.sources.delimited import ROWS_PER_FILE, new_edition
 
 GZIP_MAGIC = b"\x1f\x8b"
 WHITE_SPACE = b" \t\n\r\f\v"
@@ -70,6 +71,14 @@ def map_contigs(files: DataFrame, describe: Callable[[Contig], tuple], schema: s
     return map_rows(genome_files(files).select(SAMPLE, "body"), rows, f"{SAMPLE} string, contig_no int, {schema}")
 
 
+def write_fasta(records: DataFrame, location: str) -> str:
+    """Export rows of ``name`` and ``sequence`` as a new edition of FASTA parts, and return its folder."""
+    text = records.select(F.concat(F.lit(">"), "name", F.lit("\n"), "sequence"))
+    with new_edition(location) as edition:
+        text.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(edition)
+    return edition
+
+
 def _decompress(body: bytes) -> bytes | None:
     """The text of all gzip members, or ``None`` if the bytes are anything but intact members."""
     members = []

@@ -60,9 +60,14 @@ def list_folder(spark: SparkSession, location: str, suffix: str | tuple[str, ...
 
 def read_folder(spark: SparkSession, location: str, suffix: str | tuple[str, ...] = "") -> DataFrame:
     """``(file_name, body, modified_at)`` of a folder: the same shape as a packed folder."""
+    return read_files(list_names(spark, location, suffix), location)
+
+
+def read_files(names: DataFrame, location: str) -> DataFrame:
+    """Like ``read_folder`` for the files that ``names`` has as ``file_name``. The folder is not listed."""
     folder = Folder(location)
     return map_rows(
-        list_names(spark, location, suffix),
+        names.select("file_name"),
         lambda name: [(name, folder.read(name), folder.info(name).mtime)],
         "file_name string, body binary, modified_at timestamp",
     )

@@ -119,6 +119,10 @@ def representatives(collection: dict, similarity: dict, threshold: float = 0.9)
 
 @cache
 def allele_hits(snapshot: str) -> list[tuple]:
+    return allele_hits_in(genomes(snapshot), snapshot)
+
+
+def allele_hits_in(collection: dict[str, list[str]], snapshot: str) -> list[tuple]:
     """Sample, contig, start, allele name, strand, scheme, locus and allele of every exact occurrence."""
     panel = {}
     for name, scheme, locus, allele, bases in table_rows(snapshot, "scheme_alleles"):
@@ -127,7 +131,7 @@ def allele_hits(snapshot: str) -> list[tuple]:
     lengths = {len(pattern) for pattern in panel} - {0}
     return [
         (sample, number, start + 1, *allele)
-        for sample, contigs in genomes(snapshot).items()
+        for sample, contigs in collection.items()
         for number, bases in enumerate(contigs, 1)
         for length in lengths
         for start in range(len(bases) - length + 1)
@@ -135,12 +139,13 @@ def allele_hits(snapshot: str) -> list[tuple]:
     ]
 
 
-def sequence_types(snapshot: str) -> dict[str, tuple]:
-    """Each genome's scheme, calls and sequence type."""
+def sequence_types(snapshot: str, collection: dict[str, list[str]] | None = None) -> dict[str, tuple]:
+    """The scheme, calls and sequence type of each genome of ``collection``, or else of the snapshot."""
     profiles = table_rows(snapshot, "scheme_profiles", "scheme", "st", "alleles")
     types = {(scheme, ",".join(map(str, alleles))): str(st) for scheme, st, alleles in sorted(profiles, reverse=True)}
-    found = {sample: {} for sample in genomes(snapshot)}
-    for sample, *_, scheme, locus, allele in allele_hits(snapshot):
+    found = {sample: {} for sample in (genomes(snapshot) if collection is None else collection)}
+    hits = allele_hits(snapshot) if collection is None else allele_hits_in(collection, snapshot)
+    for sample, *_, scheme, locus, allele in hits:
         found[sample].setdefault(scheme, {}).setdefault(locus, set()).add(allele)
     result = dict.fromkeys(found, (None, None, None))
     for sample, schemes in found.items():
