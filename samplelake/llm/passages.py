@@ -8,6 +8,9 @@ and Deng, 2023), and the windows of all hash functions intersect in runs that sh
 Every window and every signature is linked to its earliest holder in the corpus, which takes one link per
 member however many documents share a passage. An interval join keeps the links on which enough hash
 functions agree, and the subsequences around them are verified by their exact Jaccard similarity.
+
+Two later holders of a signature may equal each other and not the earliest. So the subsequences that have a
+known signature and are left standing get a digest, and are matched with one another by it.
 """
 
 from collections.abc import Iterator
@@ -16,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ from samplelake.llm.corpus import (
     SPANS,
     document_key,
     map_batches,
+    merged_spans,
+    or_no_spans,
     stage,
     utf8,
     value_function,
@@ -31,6 +37,7 @@ from samplelake.llm.corpus import (
     without_spans,
 )
 from samplelake.llm.matching import Matches, Records, first_equal, match_records
+from samplelake.operators.joins import join_null_safe
 
 # The bytes of text whose windows one Python call derives.
 BLOCK_BYTES = 4 << 20
@@ -44,6 +51,11 @@ UNSCRAMBLE = pow(SCRAMBLE, -1, 2**32)
 LOW_HALF = 2**32 - 1
 
 CANDIDATES = "id long, twin long, source_id long, source_twin long, excerpt long, shift long, first long, last long"
+ALIGNMENT = ("excerpt", "shift", "first", "last")
+VERDICT = f"spans {SPANS}, unsettled array<struct<digest: binary, word: long, start: long, stop: long>>"
+
+# In place of an excerpt, this marks a run of a document's own subsequences whose whole signature occurred before.
+SUSPECT = -1
 
 
 @dataclass(frozen=True)
@@ -77,8 +89,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     ASCII white space and compared with A-Z lower-cased.
 
     Nothing is cut unverified. A lone subsequence right at the threshold is overlooked about one time in
-    sixty, and longer or closer repeats far more rarely. A few words at the edge of a cut can stay if they are
-    shared only with a later holder of the passage than its first.
+    sixty, and longer or closer repeats far more rarely. An exact repeat is cut even where a still earlier
+    document holds only part of it. Repeats are judged on the input, not on the words that a cut brings together.
 
     Every row is returned. A null or short text stays as it is, and a text of any length is handled whole.
     Repeated rows are one document, null ids come last, and texts of one id are ordered by a hash. Other
@@ -91,14 +103,18 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     texts = texts if rows == ids else texts.distinct()
 
     evidence = stage(_with_excerpts(_candidates(texts, size or 0, rule), texts, rule))
-    verify = value_function(documents.sparkSession, partial(_verified_spans, rule), f"removed_spans {SPANS}")
+    verify = value_function(documents.sparkSession, partial(_verdict, rule), VERDICT)
+    verdicts = texts.join(evidence, "key").withColumn("verdict", verify(F.struct("text", "sources", "suspects")))
+    verdicts = stage(verdicts.select("key", "verdict.*"))
+    copies = _later_copies(verdicts.select("key", F.inline("unsettled")), rule)
+    spans = stage(merged_spans(verdicts.select("key", F.inline("spans")).unionByName(copies)))
 
     def outcome(found: Column) -> Column:
-        return verify(F.when(found.isNotNull(), F.struct(utf8().alias("text"), found["sources"].alias("sources"))))
+        return F.struct(or_no_spans(found["spans"]).alias("removed_spans"))
 
-    verified = with_results(documents, key, evidence, outcome)
+    marked = with_results(documents, key, spans, outcome)
     remainder = without_spans(utf8(), F.col("removed_spans")).cast("string")
-    return verified.withColumn("text", F.when(F.size("removed_spans") > 0, remainder).otherwise(F.col("text")))
+    return marked.withColumn("text", F.when(F.size("removed_spans") > 0, remainder).otherwise(F.col("text")))
 
 
 def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
@@ -159,7 +175,7 @@ def _signatures(tokens: np.ndarray, windows: list[list[np.ndarray]]) -> list[np.
     return [signature, np.full(len(first), 2 ** len(windows) - 1), centre[covering[0]], first, last]
 
 
-def _propose(rule: PassageRule, records: Records, matches: Matches) -> list:
+def _propose(rule: PassageRule, records: Records, matches: Matches) -> np.ndarray:
     """Ranges of a source's subsequences to compare with those of a document that lie ``shift`` words further on."""
     own, source = np.stack(records.values), np.stack(matches.least)
     functions, place = records.context
@@ -183,7 +199,17 @@ def _propose(rule: PassageRule, records: Records, matches: Matches) -> list:
     run, number = ragged(last // EXCERPT - first // EXCERPT + 1)
     excerpt = (first[run] // EXCERPT + number) * EXCERPT
     *pair, shift = alignment.take(heads[run], 1)
-    return [*pair, excerpt, shift, np.maximum(first[run], excerpt), np.minimum(last[run], excerpt + EXCERPT - 1)]
+    ranges = [*pair, excerpt, shift, np.maximum(first[run], excerpt), np.minimum(last[run], excerpt + EXCERPT - 1)]
+    signatures = np.flatnonzero(functions == 2**rule.hashes - 1)
+    return np.hstack([ranges, _suspects(own.take(signatures, 1), place[signatures])])
+
+
+def _suspects(signatures: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """The runs of these signatures, which are sorted by ``place``, merged into candidates marked ``SUSPECT``."""
+    heads, stops = merged(place, place + signatures[4] + 1)
+    *document, centre, lead, _ = signatures.take(heads, 1)
+    first, marks = centre - lead, np.full(len(heads), SUSPECT)
+    return [*document, *document, marks, np.zeros_like(marks), first, first + stops - place[heads] - 1]
 
 
 def _agreeing_hashes(functions, source, first, last, source_first, source_last) -> np.ndarray:
@@ -202,8 +228,9 @@ def _agreeing_hashes(functions, source, first, last, source_first, source_last)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``(key, sources)``: each document's candidates with their excerpts. An excerpt is cut once for all."""
-    wanted = candidates.groupBy(F.expr("struct(source_id AS id, source_twin AS twin) AS key"))
+    """``(key, sources, suspects)``: each document's candidates with their excerpts, which are cut once for all."""
+    suspect = F.col("excerpt") == SUSPECT
+    wanted = candidates.where(~suspect).groupBy(F.expr("struct(source_id AS id, source_twin AS twin) AS key"))
     wanted = wanted.agg(F.collect_set("excerpt").alias("excerpts"))
 
     def cut(ids: list, twins: list, sources: list, excerpts: list) -> Iterator[list]:
@@ -219,19 +246,44 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
     sources = texts.join(wanted, "key").select("key.*", "text", "excerpts")
     excerpts = map_batches(sources, cut, "source_id long, source_twin long, excerpt long, words binary")
     return (
-        candidates.join(excerpts.hint("merge"), ["source_id", "source_twin", "excerpt"])
+        candidates.join(excerpts.hint("merge"), ["source_id", "source_twin", "excerpt"], "left")
         .groupBy(F.struct("id", "twin").alias("key"))
-        .agg(F.collect_list(F.struct("excerpt", "shift", "first", "last", "words")).alias("sources"))
+        .agg(
+            F.collect_list(F.when(F.col("words").isNotNull(), F.struct(*ALIGNMENT, "words"))).alias("sources"),
+            F.collect_list(F.when(suspect, F.array("first", "last"))).alias("suspects"),
+        )
     )
 
 
-def _verified_spans(rule: PassageRule, document: dict | None) -> tuple[list]:
-    """Compare the proposed subsequences of one document with their sources, and return the byte spans to cut."""
-    if document is None:
-        return ([],)
-    *numbers, excerpts = zip(*(source.values() for source in document["sources"]))
-    excerpt, shift, first, last = np.array(numbers)
-    words = Words([document["text"], *excerpts])
+def _later_copies(unsettled: DataFrame, rule: PassageRule) -> DataFrame:
+    """``(key, start, stop)`` of the subsequences that equal an earlier one among them, without overlap."""
+    firsts = unsettled.groupBy("digest").agg(F.min(F.struct("key", "word")).alias("first"), F.count("*").alias("uses"))
+    later = join_null_safe(unsettled, firsts.where("uses > 1"), ["digest"])
+    return later.where(f"key != first.key OR word >= first.word + {rule.min_words}").select("key", "start", "stop")
+
+
+def _verdict(rule: PassageRule, document: dict) -> tuple[list, list]:
+    """The byte spans to cut from one document, and its suspect subsequences that they do not wholly cover."""
+    text, sources = document["text"], document["sources"]
+    words = Words([text, *(source["words"] for source in sources)])
+    alignments = np.array([[source[name] for source in sources] for name in ALIGNMENT], np.int64)
+    begins, ends = _verified_words(rule, words, alignments)
+    edges = np.append(words.starts[: words.bounds[1]] - words.origins[0], len(text))
+
+    first, last = np.array(document["suspects"], np.int64).reshape(-1, 2).T
+    run, number = ragged(last - first + 1)
+    suspects = first[run] + number
+    cut_until = np.append(0, ends)[np.searchsorted(begins, suspects, "right")]
+    unsettled = []
+    for word in suspects[suspects + rule.min_words > cut_until].tolist():
+        end = word + rule.min_words
+        unsettled.append((xxhash.xxh3_128_digest(words.hashes[word:end]), word, int(edges[word]), int(edges[end])))
+    return list(zip(edges[begins].tolist(), edges[ends].tolist())), unsettled
+
+
+def _verified_words(rule: PassageRule, words: Words, alignments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the first text of ``words`` with the excerpts after it: where the runs of words to cut begin and end."""
+    excerpt, shift, first, last = alignments
     tokens, sizes = words.shingles(rule.shingle_words), np.diff(words.bounds)
     first = np.maximum(first, -shift)
     last = np.minimum(last, np.minimum(excerpt + sizes[1:], sizes[0] - shift) - rule.min_words)
@@ -244,16 +296,15 @@ def _verified_spans(rule: PassageRule, document: dict | None) -> tuple[list]:
     both = sum(_distinct_in_windows(tokens[side], rule.tokens)[starts] for side in (own, theirs)) - union
     verified = own[starts[both >= rule.similarity * union - 1e-9]]
     if not len(verified):
-        return ([],)
+        return verified, verified
 
     known, text = np.sort(tokens[theirs]), tokens[: sizes[0] - rule.shingle_words + 1]
     repeats = _with_equal_neighbours(verified, text, rule.tokens)
     shared = np.flatnonzero(known[np.searchsorted(known, text, "right") - 1] == text)
     begins = shared[np.searchsorted(shared, repeats)]
     heads, ends = merged(begins, shared[np.searchsorted(shared, repeats + rule.tokens) - 1] + rule.shingle_words)
-    edges = np.append(words.starts[: sizes[0]] - words.origins[0], len(document["text"]))
     long_enough = ends - begins[heads] >= rule.min_words
-    return (list(zip(edges[begins[heads][long_enough]].tolist(), edges[ends[long_enough]].tolist())),)
+    return begins[heads][long_enough], ends[long_enough]
 
 
 def _with_equal_neighbours(starts: np.ndarray, tokens: np.ndarray, width: int) -> np.ndarray:
