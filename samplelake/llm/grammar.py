@@ -7,7 +7,7 @@ are an idiot" and "kill the process" weigh little or nothing.
 """
 
 import re
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -136,13 +136,18 @@ def tokens_of(text: bytes) -> list[str]:
 
 
 class ClauseScorer:
-    """Runs the composed grammar. ``stems`` weighs further insults by how they begin; a space ends a whole word."""
+    """Runs the composed grammar.
 
-    def __init__(self, stems: Mapping[str, float]):
+    ``stems`` weighs further insults by how they begin; a space ends a whole word. The ``harmless`` words are
+    no insults however they begin.
+    """
+
+    def __init__(self, stems: Mapping[str, float], harmless: Iterable[str] = ()):
         self._stems = dict(stems)
         self._stem_of = re.compile("|".join(map(re.escape, sorted(stems, reverse=True))) or "(?!)").match
         self._table = tabulate(reduce(compose, CASCADE), "".join([WORD, *LEXICON]))
-        self._symbols = dict(SYMBOL_OF)
+        self._listed = dict.fromkeys(harmless, WORD) | SYMBOL_OF
+        self._symbols = dict(self._listed)
 
     def clauses(self, tokens: list[str]) -> Iterator[tuple[float, int, int]]:
         """The weight, first token and end of each clause that has a match."""
@@ -160,7 +165,7 @@ class ClauseScorer:
 
     def _symbols_of(self, tokens: list[str]) -> str:
         if len(self._symbols) > REMEMBERED_WORDS:
-            self._symbols = dict(SYMBOL_OF)
+            self._symbols = dict(self._listed)
         for word in set(tokens).difference(self._symbols):
             self._symbols[word] = INSULT if self._stem_of(word + " ") else WORD
         return "".join(map(self._symbols.__getitem__, tokens))

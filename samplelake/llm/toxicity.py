@@ -1,12 +1,13 @@
 """Score toxicity by the clauses that a weighted finite-state grammar matches.
 
-The grammar is fixed; see ``grammar``. Labels teach it two things: further insults, as the beginnings of
-words that toxic documents use far more than others, and how much matched weight makes a document toxic.
+The grammar is fixed; see ``grammar``. Labels teach it three things: further insults, as the beginnings of
+words that toxic documents use far more than others; the harmless words that merely begin like one; and how
+much matched weight makes a document toxic.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,11 @@ RATE_RATIO = 4.0
 MIN_EVIDENCE = 12.0
 MAX_STEMS = 5_000
 
+# A word with such a stem is harmless if it falls short of RATE_RATIO itself and at least MIN_CLEAN_USES clean
+# documents have it, so that one wrong label excuses nothing. A model lists the MAX_HARMLESS commonest.
+MIN_CLEAN_USES = 2
+MAX_HARMLESS = 50_000
+
 # Examples that share one of this many min-hashes are taken for copies, and only the first teaches.
 COPY_HASHES = 4
 
@@ -37,13 +43,14 @@ MATCHES = "n_tokens long, n_clauses long, weight double, worst_weight double, wo
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned insults with their weights, and the logistic coefficients of ``_features``.
+    """Learned insults with their weights, the logistic coefficients of ``_features``, and the harmless words.
 
     The default model knows only the grammar's own words, and flags a short text with one aimed insult.
     """
 
     stems: dict[str, float] = field(default_factory=dict)
     coefficients: tuple[float, ...] = (-5.0, 2.0, 2.0)
+    harmless: frozenset[str] = frozenset()
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -53,7 +60,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
     without a match. Every row is scored on its own and returned with its other columns, except those that the
     results replace.
     """
-    matched = _with_matches(documents, model.stems)
+    matched = _with_matches(documents, model)
     logit = sum(coefficient * feature for coefficient, feature in zip(model.coefficients, _features()))
     return matched.withColumn("score", 1 / (1 + F.exp(-logit)))
 
@@ -75,14 +82,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
     examples = _without_copies(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), max_examples)
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    stems = _insult_stems(examples)
-    rows = _with_matches(examples, stems).select(F.col("toxic").cast("double"), *_features()).collect()
+    model = _learn_words(examples)
+    rows = _with_matches(examples, model).select(F.col("toxic").cast("double"), *_features()).collect()
     rows = np.array(sorted(map(tuple, rows)))
-    return ToxicityModel(stems, _fit_logistic(rows[:, 1:], rows[:, 0]))
+    return replace(model, coefficients=_fit_logistic(rows[:, 1:], rows[:, 0]))
 
 
-def _with_matches(documents: DataFrame, stems: dict[str, float]) -> DataFrame:
-    match = value_function(documents.sparkSession, partial(_matches, ClauseScorer(stems)), MATCHES)
+def _with_matches(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    scorer = ClauseScorer(model.stems, model.harmless)
+    match = value_function(documents.sparkSession, partial(_matches, scorer), MATCHES)
     return documents.withColumn("matches", match(utf8()))
 
 
@@ -116,7 +124,9 @@ def _without_copies(examples: DataFrame, limit: int) -> DataFrame:
     return stage(examples.join(F.broadcast(originals), "key", "left_semi").select("toxic", "text").distinct())
 
 
-def _insult_stems(examples: DataFrame) -> dict[str, float]:
+def _learn_words(examples: DataFrame) -> ToxicityModel:
+    """A model with the stems and harmless words of these examples, and the default coefficients."""
+
     def count(labels: list[bool], texts: list[bytes]) -> Iterator[list]:
         uses = {False: Counter(), True: Counter()}
         for toxic, text in zip(labels, texts):
@@ -129,16 +139,16 @@ def _insult_stems(examples: DataFrame) -> dict[str, float]:
     words = stage(words.groupBy("word").agg(*sums))
     in_toxic, in_clean = words.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     if not in_toxic or not in_clean:
-        return {}
+        return ToxicityModel()
 
     shortest, longest = STEM_LENGTHS
     stems = f"transform(sequence({shortest}, least(length(word) + 1, {longest})), size -> left(word || ' ', size))"
+    stemmed = words.where(F.length("word") >= shortest).withColumn("stem", F.explode(F.expr(stems)))
+    allowed_per_clean_use = RATE_RATIO * in_toxic / in_clean
     candidates = (
-        words.where(F.length("word") >= shortest)
-        .select(F.explode(F.expr(stems)).alias("stem"), "in_toxic", "in_clean")
-        .groupBy("stem")
+        stemmed.groupBy("stem")
         .agg(F.sum("in_toxic").alias("seen"), F.sum("in_clean").alias("elsewhere"))
-        .withColumn("allowed", (F.col("elsewhere") + 1) * (RATE_RATIO * in_toxic / in_clean))
+        .withColumn("allowed", (F.col("elsewhere") + 1) * allowed_per_clean_use)
         .where("seen > allowed")
         .selectExpr("stem", "1 - allowed / seen AS weight", "seen * ln(seen / allowed) - seen + allowed AS evidence")
         .where(F.col("evidence") >= MIN_EVIDENCE)
@@ -148,7 +158,13 @@ def _insult_stems(examples: DataFrame) -> dict[str, float]:
     for stem, weight, _ in candidates.limit(MAX_STEMS).collect():
         if not any(stem.startswith(other) or other.startswith(stem) for other in learned):
             learned[stem] = weight
-    return learned
+
+    harmless = (
+        stemmed.where(F.col("stem").isin(list(learned)) & (F.col("in_clean") >= MIN_CLEAN_USES))
+        .where(F.col("in_toxic") <= (F.col("in_clean") + 1) * allowed_per_clean_use)
+        .orderBy(F.desc("in_clean"), "word")
+    )
+    return ToxicityModel(learned, harmless=frozenset(row.word for row in harmless.limit(MAX_HARMLESS).collect()))
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

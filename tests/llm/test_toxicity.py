@@ -79,6 +79,18 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert sorted(row.doc_id for row in drop_toxic(fresh, model).collect()) == [2, 3]
 
 
+def test_a_harmless_word_is_not_taken_for_the_insult_it_begins_like(spark):
+    clean = [(doc_id, prose(doc_id, 100) + " zorkmid" * (doc_id < 4)) for doc_id in range(200)]
+    toxic = [(doc_id, f"{prose(doc_id, 60)} zork{doc_id} zork{prose(doc_id, 1)}") for doc_id in range(200, 230)]
+    mislabelled = [(-1, f"{prose(-1, 60)} zorkful")]
+    labels = [(doc_id, int(doc_id >= 200)) for doc_id, _ in clean + toxic + mislabelled]
+    documents = frame_of(spark, clean + toxic + mislabelled)
+    model = learn_toxicity(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert (list(model.stems), model.harmless) == (["zork"], {"zorkmid"})
+    fresh = frame_of(spark, [(1, "Your zorkmid is a zorkmid."), (2, "Your zorkful is a zorkful.")])
+    assert [row.doc_id for row in drop_toxic(fresh, model).collect()] == [1]
+
+
 def test_odd_rows(spark):
     rows = [*odd_documents(), (30, f"{prose(1, 50_000)} I will kill you, you moron.")]
     result = score_toxicity(frame_of(spark, rows)).collect()
