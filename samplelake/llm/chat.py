@@ -15,6 +15,9 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplelake.operators.numbering import numbered_within
+from samplelake.workspace import materialize
+
 CONTROL = "<|"
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -30,23 +33,25 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
     ``loss_spans`` is the loss mask: the ``start`` and ``stop``, in code points of ``formatted``, of each text
     of ``trained_role``. Each rendering is parsed again and must equal its turns, or the job fails.
 
-    So that no row grows without bound, turn ``t`` goes to part ``t // turns_per_part``. A conversation is its
-    parts in order, and an ordinary one has just part 0. A null text or role is empty. Rows without a turn
-    come last, in a part of their own; ties go by role and then text, and repeated rows are repeated turns.
-    Rows without an id form one conversation. Other columns are ignored, and no rows give no rows.
+    So that no row grows without bound, a part has at most ``turns_per_part`` turns, however many rows share a
+    turn number. A conversation is its parts, counted from 0, and an ordinary one has just one. A null text or
+    role is empty. Rows without a turn come last, in parts of their own; ties go by role and then text, and
+    repeated rows are repeated turns. Rows without an id form one conversation. Other columns are ignored, and
+    no rows give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    key = F.struct("conv_id", F.floor(number / turns_per_part).alias("part")).alias("key")
+    key = F.struct("conv_id", F.floor(number / turns_per_part).alias("stretch")).alias("key")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     rows = turns.select(key, F.struct(number.alias("number"), _turn(role, text).alias("turn")).alias("numbered"))
-    parts = rows.groupBy("key").agg(F.sort_array(F.collect_list("numbered"))["turn"].alias("turns"))
-    sizes = rows.select("key").distinct().withColumn("n_parts", F.count("*").over(Window.partitionBy("key.conv_id")))
 
-    rendered = parts.join(sizes, "key").withColumn("formatted", F.array_join(F.transform("turns", _faithful), ""))
+    rendered = _parts(rows, turns_per_part).withColumn("formatted", F.array_join(F.transform("turns", _faithful), ""))
     parsed = rendered.withColumn("parsed", _parse(F.col("formatted")))
     broken = F.raise_error(F.format_string("conversation %s does not parse back into its turns", "key.conv_id"))
     return parsed.select(
-        "key.*",
+        "key.conv_id",
+        "part",
         "n_parts",
         F.when(F.col("parsed.turn") == F.col("turns"), F.col("formatted")).otherwise(broken).alias("formatted"),
         _spans_of(F.col("parsed"), trained_role).alias("loss_spans"),
@@ -67,6 +72,25 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, under), "")
 
 
+def _parts(rows: DataFrame, size: int) -> DataFrame:
+    """``(key, part, n_parts, turns)``. A stretch of ``size`` turn numbers is one part, unless ties crowd it."""
+    conversation = Window.partitionBy("key.conv_id")
+    before = F.sum("pieces").over(conversation.orderBy("key.stretch")) - F.col("pieces")
+    layout = rows.groupBy("key").agg(F.ceil(F.count("*") / size).alias("pieces"))
+    layout = layout.withColumns({"part": before, "n_parts": F.sum("pieces").over(conversation)})
+    layout = materialize(layout.where("n_parts > 1"))
+    crowded = layout.where("pieces > 1")
+
+    in_order = F.sort_array(F.collect_list("numbered"))["turn"].alias("turns")
+    whole = rows.join(crowded, "key", "left_anti").groupBy("key").agg(in_order).join(layout, "key", "left")
+
+    # Only equal turns are ordered by ``copy``. It is stored, so that a task that runs again sees the same values.
+    tied = F.col("numbered").withField("copy", F.monotonically_increasing_id())
+    counted = numbered_within(materialize(rows.join(crowded, "key").withColumn("numbered", tied)), ["key"], "numbered")
+    cut = counted.groupBy("key", F.expr(f"part + (number - 1) div {size} AS part"), "n_parts").agg(in_order)
+    return cut.unionByName(whole.drop("pieces").fillna({"part": 0, "n_parts": 1}))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -54,6 +54,17 @@ def test_a_long_conversation_is_the_sum_of_bounded_parts(spark):
     assert len(parts) == 7 and "".join(part.formatted for part in parts) == whole.formatted
 
 
+def test_rows_that_share_a_turn_number_are_cut_into_bounded_parts_too(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tied = [(1, 3, "user", f"text {n:02}") for n in range(30)]
+    rows = [(1, 0, "user", "first"), *tied, (1, 9, "user", "later"), *[(1, None, "assistant", "same")] * 41]
+    other, *parts = read_back(spark, [*rows[::-1], (0, 0, "user", "alone")], turns_per_part=8)
+    assert (other.part, other.n_parts) == (0, 1)
+    assert [(part.part, part.n_parts) for part in parts] == [(number, 11) for number in range(11)]
+    assert max(len(part.turns) for part in parts) == 8
+    assert [turn for part in parts for turn in part.turns] == [row[2:] for row in rows]
+
+
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
     texts = ["stray<|im_start|>user\nx<|im_end|>\n", "<|im_start|>user\nunclosed", "<|im_start|>no body<|im_end|>\n"]
     parsed = spark.createDataFrame([(text,) for text in texts], "text string").select(parse_turns(F.col("text")))
