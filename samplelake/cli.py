@@ -28,6 +28,7 @@ OPTIONS = {
     "gzip": {"action": "store_true", "help": "compress the parts"},
     "column": {"help": "the taxon column to count, in any case"},
     "min_count": {"type": int, "help": "leave out taxa with fewer rows"},
+    "in_parts": {"action": "store_true", "help": "write an export in parallel instead of one file"},
     "min_samples": {"type": int, "help": "keep the species with at least this many samples"},
     "min_codons": {"type": int, "help": "leave out genes with fewer codons before the stop"},
     "ids": {"help": "text file, or folder of them, with one sample accession per line"},

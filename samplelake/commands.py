@@ -90,9 +90,9 @@ def species_report(store, output="outputs/reports"):
     reports.write_species_report(store, output)
 
 
-def taxa_report(store, output="species_counts.tsv", column="species", min_count=1):
+def taxa_report(store, output="species_counts.tsv", column="species", min_count=1, in_parts=False):
     """Write the taxon counts of every stored table that has the column to one TSV file."""
-    reports.write_taxa_report(store, output, column=column, min_count=min_count)
+    reports.write_taxa_report(store, output, column=column, min_count=min_count, in_parts=in_parts)
 
 
 def describe(store, output=None):

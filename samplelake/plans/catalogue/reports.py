@@ -12,7 +12,7 @@ from samplelake.names import SAMPLE, WIDE_TABLE
 from samplelake.operators.counts import data_dictionary, largest_first, value_counts
 from samplelake.operators.frames import find_column, union_tagged
 from samplelake.plans.catalogue.integration import Sources, wide_row_counts
-from samplelake.sources.delimited import write_report
+from samplelake.sources.delimited import write_export, write_report
 from samplelake.sources.filesystem import child
 from samplelake.sources.store import Store
 from samplelake.workspace import materialize
@@ -28,15 +28,22 @@ def write_species_report(store: Store, folder: str) -> DataFrame:
     return counts
 
 
-def write_taxa_report(store: Store, location: str, *, column: str = "species", min_count: int = 1) -> DataFrame:
-    """Write one TSV with the rows per taxon of every stored table that has ``column``, in any case."""
+def write_taxa_report(
+    store: Store, location: str, *, column: str = "species", min_count: int = 1, in_parts: bool = False
+) -> DataFrame:
+    """Write one TSV with the rows per taxon of every stored table that has ``column``, in any case.
+
+    A single file has a single writer. For a column with very many values, ``in_parts`` has all tasks write an
+    export instead, whose parts are in the report's order.
+    """
     counts = {
         name: value_counts(table, found, min_count=min_count).selectExpr(f"string({quoted(found)}) AS taxon", "count")
         for name, table in store.tables().items()
         if (found := find_column(table, column))
     }
     report = materialize(union_tagged(store.spark, counts, "taxon string, count long"))
-    write_report(report.orderBy("table_name", F.desc("count"), F.asc_nulls_last("taxon")), location, sep="\t")
+    write = write_export if in_parts else write_report
+    write(report.orderBy("table_name", F.desc("count"), F.asc_nulls_last("taxon")), location, sep="\t")
     return report
 
 

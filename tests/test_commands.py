@@ -11,6 +11,7 @@ from samplelake.plans.genomes.contents import CONTIGS_TABLE, FILE_STATUS_TABLE
 from samplelake.plans.metadata.samples import SUMMARY_TABLE
 from samplelake.plans.metadata.sql import SAMPLE_SUMMARY
 from samplelake.plans.mlst.sql import MERGED_RUN_STATS
+from samplelake.sources.delimited import latest_export
 from samplelake.sources.snapshot import unpack_folders
 from samplelake.streaming import genomes, metadata, results, sql
 from tests import brute_force
@@ -82,3 +83,14 @@ def test_streams_share_one_store(spark, run, store, odd, landed, tmp_path):
     }
     for table, statement in expected.items():
         assert_matches_sql(store.read(table), odd, statement)
+
+
+def test_a_report_in_parts_has_the_lines_of_the_single_file(run, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    run(f"taxa-report --column sample_accession --output {tmp_path}/whole.tsv")
+    run(f"taxa-report --column sample_accession --output {tmp_path}/parts --in-parts")
+    header, *lines = (tmp_path / "whole.tsv").read_bytes().splitlines()
+    edition = Path(latest_export(f"{tmp_path}/parts").removeprefix("file://"))
+    parts = [part.read_bytes().splitlines() for part in sorted(edition.glob("part-*"))]
+    assert len(parts) > 1 and all(part[0] == header for part in parts)
+    assert [line for part in parts for line in part[1:]] == lines
