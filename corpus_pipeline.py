@@ -53,8 +53,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Columns with these three names are replaced.
     """
-    vocabulary = bpe.load_vocabulary()
-    restored = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    restored = bpe.round_trip(docs, bpe.load_vocabulary())
     return restored.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decoded": F.col("decoded") == utf8()})
 
 

@@ -87,18 +87,39 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def prepare():
-        by_id = {rank: token for token, rank in shared.value.items()}
-        tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+        tokens = _tokens_by_id(shared.value)
+        return lambda ids: pa.StructArray.from_arrays([_decoded(tokens, ids)], ["decoded"])
 
-        def join(ids: pa.ListArray) -> pa.Array:
-            known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(tokens)))
-            pieces = pa.ListArray.from_arrays(ids.offsets, tokens.take(pc.if_else(known, ids.values, None)))
-            joined = pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)
-            return pa.StructArray.from_arrays([joined], ["decoded"])
+    return with_fields(encoded, batch_function(encoded.sparkSession, prepare, "decoded binary")(F.col("token_ids")))
 
-        return join
 
-    return with_fields(encoded, batch_function(encoded.sparkSession, prepare, "decoded binary")(F.col("token_ids")))
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, with one Python worker per task where those would take two."""
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def prepare():
+        known = Vocabulary(*shared.value)
+        encoder, tokens = PrefixEncoder(known), _tokens_by_id(known.ranks)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts.to_pylist())
+            return pa.StructArray.from_arrays([ids, _decoded(tokens, ids)], ["token_ids", "decoded"])
+
+        return there_and_back
+
+    both = batch_function(documents.sparkSession, prepare, "token_ids array<int>, decoded binary")
+    return with_fields(documents, both(utf8()))
+
+
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _decoded(tokens: pa.Array, ids: pa.ListArray) -> pa.Array:
+    known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(tokens)))
+    pieces = pa.ListArray.from_arrays(ids.offsets, tokens.take(pc.if_else(known, ids.values, None)))
+    return pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)
 
 
 class PrefixEncoder:

@@ -5,6 +5,7 @@ document is an id together with a text, so repeated rows are one document and ea
 Documents are ordered by id, null last, and documents of one id by a hash of their text.
 """
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -69,6 +70,8 @@ def batch_function(spark: SparkSession, prepare: Callable[[], Callable], schema:
         for batch in batches:
             result = function(batch)
             yield result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+        del function
+        release_memory()
 
     # Spark would otherwise feel free to call it once for a filter and again for the output.
     return F.arrow_udf(run, struct).asNondeterministic()
@@ -89,10 +92,18 @@ def map_batches(frame: DataFrame, function: Callable[..., Iterator[Sequence]], s
         for batch in batches:
             for columns in function(*(column.to_pylist() for column in batch.columns)):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return frame.mapInArrow(run, struct)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle Python workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def running_total(frame: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
     """Add ``before``, the total ``weight`` of the rows that precede a row in ``order``, which must be unique.
 

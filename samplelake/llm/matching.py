@@ -5,8 +5,10 @@ aggregates its own records first, which leaves one per block of even the hottest
 them in compressed parcels to the groups that sort them, and shuffles the answers back.
 """
 
+import inspect
 import math
 from collections.abc import Callable, Sequence
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samplelake.llm.arrays import changes, hashed
+from samplelake.llm.corpus import release_memory
 from samplelake.workspace import task_count
 
 # A block sends at most this many parcels. More blocks take more hops, so that parcels stay large.
@@ -181,13 +184,29 @@ def _answers(records: Records, matches: Matches) -> list:
     return [parcels["sender"], parcels["block"], [None] * len(asked), corrections]
 
 
+def _releasing(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``function``, after which the memory that a block took is given back."""
+
+    @wraps(function)
+    def run(*tables: pa.Table | None) -> pa.Table:
+        result = function(*tables)
+        release_memory()
+        return result
+
+    # Spark counts the parameters to decide what it passes.
+    run.__signature__ = inspect.signature(function)
+    return run
+
+
 def _matched(rows: DataFrame, records_of, finish, schema: str, route: Sequence[_Hop], tasks: int) -> DataFrame:
     output, parcel = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (schema, PARCEL))
     rows = rows.repartition(tasks, "block")
 
+    @_releasing
     def ask(table: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(route[0].ask(table["block"][0].as_py(), _Groups(records_of(table))), parcel)
 
+    @_releasing
     def conclude(table: pa.Table, answers: pa.Table | None) -> pa.Table:
         records = records_of(table)
         groups = _Groups(records)

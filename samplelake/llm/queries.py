@@ -79,8 +79,7 @@ def toxicity_scores(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    return bpe.decode(bpe.encode(_documents(spark, snapshot), vocabulary), vocabulary).select(
+    return bpe.round_trip(_documents(spark, snapshot), bpe.load_vocabulary()).select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -65,6 +65,12 @@ def test_odd_rows_round_trip_while_memory_is_freed(spark, vocabulary, expected_i
     assert all(row.decoded == (row.text or "").encode() for row in result)
 
 
+def test_the_round_trip_in_one_worker_equals_encoding_and_then_decoding(spark, vocabulary):
+    documents = frame_of(spark, odd_documents())
+    expected = bpe.decode(bpe.encode(documents, vocabulary), vocabulary).collect()
+    assert bpe.round_trip(documents, vocabulary).collect() == expected
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     encoded = spark.createDataFrame([([64],), (None,), ([64, None],), ([-1],), ([10**6],)], "token_ids array<int>")
     assert [row.decoded for row in bpe.decode(encoded, vocabulary).collect()] == [b"a", None, None, None, None]
