@@ -2,7 +2,8 @@
 
 Contigs are probed only every ``stride`` bases, and each pattern is indexed at ``stride`` neighbouring
 offsets, so every occurrence meets exactly one probe. To allow ``n`` mismatches a pattern is cut into
-``n + 1`` pieces and each is indexed, because one of them must be intact. No occurrence is missed.
+``n + 1`` pieces and each is indexed, because one of them must be intact. A pattern of at most ``n`` bases has
+no such piece, and is compared with each distinct stretch of its length instead. No occurrence is missed.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplelake.functions.sequences import other_strand
+from samplelake.operators.frames import union_all
 from samplelake.workspace import spread
 
 # A piece gets the longest of these seeds that fits into two thirds of it; the rest is room for the stride.
@@ -29,6 +31,10 @@ class Tier(NamedTuple):
     reach: int
 
 
+# Stands in for the tiers of a panel without seeds: it probes a contig just once.
+_IDLE_TIER = Tier(1, 2**31 - 1, 1)
+
+
 @dataclass(frozen=True)
 class Panel:
     """Sequences prepared for searching.
@@ -62,7 +68,7 @@ class Panel:
         affordable_stride = broadcast_seeds // max(piece_count, 1)
         tiers = [
             Tier(k, min(shortest - k + 1, affordable_stride or longest), longest) for k, shortest, longest, _ in summary
-        ] or [Tier(1, 1, 1)]
+        ] or [_IDLE_TIER]
 
         stride = " ".join(f"WHEN {tier.k} THEN {tier.stride}" for tier in tiers)
         seeds = (
@@ -76,10 +82,15 @@ class Panel:
         """The stretches of contigs where a pattern may stand: ``start`` from 1, ``stretch``, ``seed``, ``offset``.
 
         ``contigs`` has binary ``bases``; its other columns are carried along. Each contig also gives one row
-        with a null ``start``, so that callers see every contig in this one pass over the sequence.
+        with a null ``start``, so that callers see every contig in this one pass over the sequence. For patterns
+        too short to have a seed, a contig gives each distinct stretch once, at its first ``start``.
         """
-        carried = [name for name in contigs.columns if name != "bases"]
-        tiers = ", ".join(f"struct{tuple(tier)}" for tier in self.tiers)
+        seeded = self._seeded_candidates(contigs, [tier for tier in self.tiers if tier.k] or [_IDLE_TIER])
+        return union_all([seeded, *(_short_stretches(contigs, tier.reach) for tier in self.tiers if not tier.k)])
+
+    def _seeded_candidates(self, contigs: DataFrame, seeded_tiers: list[Tier]) -> DataFrame:
+        carried = _carried(contigs)
+        tiers = ", ".join(f"struct{tuple(tier)}" for tier in seeded_tiers)
         probes = (
             contigs.selectExpr("*", f"inline(array({tiers}, NULL)) AS (k, stride, reach)")
             .selectExpr("*", "explode_outer(sequence(0, greatest(length(bases) - k, 0), stride)) AS probe")
@@ -91,7 +102,8 @@ class Panel:
                 "substring(bases, greatest(probe - reach, 0) + 1, 2 * reach) AS context",
             )
         )
-        index = self.seeds.selectExpr("seed", "offset", "length(pattern) AS length").distinct()
+        seeds = self.seeds.where("length(seed) > 0")
+        index = seeds.selectExpr("seed", "offset", "length(pattern) AS length").distinct()
         return (
             probes.join(F.broadcast(index) if self.fits_broadcast else index.hint("merge"), "seed", "left")
             .where("probe IS NULL OR probe - offset BETWEEN 0 AND origin + length(context) - length")
@@ -107,8 +119,7 @@ class Panel:
     def exact_matches(self, contigs: DataFrame, keep_contigs: bool = False) -> DataFrame:
         """Every place where a pattern stands exactly. ``keep_contigs`` adds a row with nulls for each contig."""
         candidates = self.candidates(contigs).drop("seed", "offset").withColumnRenamed("stretch", "pattern")
-        carried = [name for name in contigs.columns if name != "bases"]
-        candidates = candidates.withColumn("pattern", F.expr(f"coalesce(pattern, {_unmatched(carried)})"))
+        candidates = candidates.withColumn("pattern", F.expr(f"coalesce(pattern, {_unmatched(_carried(contigs))})"))
         matches = candidates.join(self.patterns, "pattern", "left" if keep_contigs else "inner")
         return matches.where("strand IS NOT NULL OR start IS NULL").drop("pattern")
 
@@ -133,6 +144,22 @@ class Panel:
         )
 
 
+def _short_stretches(contigs: DataFrame, longest: int) -> DataFrame:
+    """Each contig's distinct stretches of up to ``longest`` bases, as candidates with the empty seed."""
+    return (
+        contigs.where("length(bases) > 0")
+        .selectExpr("*", f"explode(sequence(1, least(length(bases), {longest}))) AS length")
+        .selectExpr("*", "explode(sequence(1, length(bases) - length + 1)) AS start")
+        .groupBy(*_carried(contigs), F.expr("substring(bases, start, length) AS stretch"))
+        .agg(F.expr("bigint(min(start)) AS start"))
+        .selectExpr("*", "binary('') AS seed", "0 AS offset")
+    )
+
+
+def _carried(contigs: DataFrame) -> list[str]:
+    return [name for name in contigs.columns if name != "bases"]
+
+
 def _unmatched(columns: list[str]) -> str:
     """SQL for a join key that no upper-case pattern has and that, unlike null, spreads its rows over all tasks."""
     return f"binary(concat('none', xxhash64(0, {', '.join(columns) or 0})))"

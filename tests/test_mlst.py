@@ -55,6 +55,20 @@ def test_novel_alleles(spark, snapshot):
     assert_same_rows(queries.mlst_novel_alleles(spark, snapshot), brute_force.novel_alleles(snapshot))
 
 
+@pytest.mark.parametrize("broadcast_seeds", [1, 1000])
+@pytest.mark.parametrize("alleles", [["AT"], ["AT", "G" * 60]])
+def test_an_allele_without_a_seed_meets_each_distinct_stretch_once(spark, alleles, broadcast_seeds):
+    panel = Panel.of(frame(spark, [(bases,) for bases in alleles], "bases string"), 2, broadcast_seeds)
+    contigs = frame(spark, [(1, b"AC" * 5000), (2, b"T"), (3, b"")], "contig_no int, bases binary")
+    candidates = panel.candidates(contigs)
+    stretches = [(1, 1, "A"), (1, 2, "C"), (1, 1, "AC"), (1, 2, "CA"), (2, 1, "T")]
+    markers = [(contig, None, None) for contig in (1, 2, 3)]
+    assert_same_rows(candidates.selectExpr("contig_no", "start", "string(stretch)"), stretches + markers)
+
+    near = panel.near_patterns(candidates).selectExpr("string(stretch)", "strand", "mismatches")
+    assert_same_rows(near, [("AC", "+", 1), ("CA", "+", 2)])
+
+
 @on_snapshots()
 def test_filled_run_stats(spark, snapshot):
     genomes, types = brute_force.genomes(snapshot), brute_force.sequence_types(snapshot)
