@@ -11,6 +11,10 @@ functions agree, and the subsequences around them are verified by their exact Ja
 
 Two later holders of a signature may equal each other and not the earliest. So the subsequences that have a
 known signature and are left standing get a digest, and are matched with one another by it.
+
+The earliest holder may also have a mere fragment or a distant variant. So what still stands, although enough of
+its min-hashes occurred before, is compared with the other holders until it is cut or none is left. A source
+lacks only a few tokens of a subsequence, so it is among the holders of the rarest ones (a prefix filter).
 """
 
 from collections.abc import Iterator
@@ -20,6 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +42,7 @@ from samplelake.llm.corpus import (
     without_spans,
 )
 from samplelake.llm.matching import Matches, Records, first_equal, match_records
-from samplelake.operators.joins import join_null_safe
+from samplelake.operators.joins import join_null_safe, tiled_join
 
 # The bytes of text whose windows one Python call derives.
 BLOCK_BYTES = 4 << 20
@@ -45,6 +50,12 @@ BLOCK_BYTES = 4 << 20
 # Sources are fetched for verification in excerpts that start this many subsequences.
 EXCERPT = 128
 
+# Each pass over a token's holders reaches this many times as many, so a common passage is settled by the first few.
+GROWTH = 16
+
+# One Python call compares a document with about this many of a token's holders.
+HOLDERS_PER_CALL = 256
+
 # An odd factor scrambles positions, so that equal hashes split a subtree evenly; its inverse restores them.
 SCRAMBLE = 0x9E3779B1
 UNSCRAMBLE = pow(SCRAMBLE, -1, 2**32)
@@ -52,10 +63,17 @@ LOW_HALF = 2**32 - 1
 
 CANDIDATES = "id long, twin long, source_id long, source_twin long, excerpt long, shift long, first long, last long"
 ALIGNMENT = ("excerpt", "shift", "first", "last")
-VERDICT = f"spans {SPANS}, unsettled array<struct<digest: binary, word: long, start: long, stop: long>>"
+RUNS = "array<struct<word: long, tokens: binary>>"
+UNSETTLED = "array<struct<digest: binary, word: long, start: long, stop: long>>"
+PROBES = "probes array<struct<token: long, place: long, uses: long>>"
 
-# In place of an excerpt, this marks a run of a document's own subsequences whose whole signature occurred before.
-SUSPECT = -1
+# Until all spans are merged, their ends have the word's number in the high half and its byte in the low half.
+VERDICT = f"spans {SPANS}, unsettled {UNSETTLED}, standing {RUNS}, held {RUNS}"
+
+# In place of an excerpt, these mark a run of a document's own subsequences: their whole signature occurred before,
+# enough of their min-hashes occurred before, or enough of them occur anywhere else.
+SUSPECT, LINKED, HELD = -1, -2, -3
+MARKS = {"suspects": SUSPECT, "linked": LINKED, "held": HELD}
 
 
 @dataclass(frozen=True)
@@ -89,8 +107,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     ASCII white space and compared with A-Z lower-cased.
 
     Nothing is cut unverified. A lone subsequence right at the threshold is overlooked about one time in
-    sixty, and longer or closer repeats far more rarely. An exact repeat is cut even where a still earlier
-    document holds only part of it. Repeats are judged on the input, not on the words that a cut brings together.
+    sixty, and longer or closer repeats far more rarely. Earlier documents with a fragment or a variant of a
+    passage do not hide its source. Repeats are judged on the input, not on the words that a cut brings together.
 
     Every row is returned. A null or short text stays as it is, and a text of any length is handled whole.
     Repeated rows are one document, null ids come last, and texts of one id are ordered by a hash. Other
@@ -102,12 +120,10 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     texts = documents.select(key.alias("key"), utf8().alias("text")).where(F.length("text") >= rule.min_words)
     texts = texts if rows == ids else texts.distinct()
 
-    evidence = stage(_with_excerpts(_candidates(texts, size or 0, rule), texts, rule))
-    verify = value_function(documents.sparkSession, partial(_verdict, rule), VERDICT)
-    verdicts = texts.join(evidence, "key").withColumn("verdict", verify(F.struct("text", "sources", "suspects")))
-    verdicts = stage(verdicts.select("key", "verdict.*"))
+    verdicts = _verdicts(_candidates(texts, size or 0, rule), texts, rule)
     copies = _later_copies(verdicts.select("key", F.inline("unsettled")), rule)
     spans = stage(merged_spans(verdicts.select("key", F.inline("spans")).unionByName(copies)))
+    spans = _long_spans(_with_other_holders(spans, verdicts, texts, rule), rule)
 
     def outcome(found: Column) -> Column:
         return F.struct(or_no_spans(found["spans"]).alias("removed_spans"))
@@ -180,6 +196,8 @@ def _propose(rule: PassageRule, records: Records, matches: Matches) -> np.ndarra
     own, source = np.stack(records.values), np.stack(matches.least)
     functions, place = records.context
     links = np.flatnonzero(np.any(own[:2] != source[:2], axis=0) | (own[2] - source[2] >= rule.min_words))
+    linked = _covered(rule, records, links, LINKED)
+    held = _covered(rule, records, np.flatnonzero(matches.repeated), HELD)
     links = links[np.argsort(place[links], kind="stable")]
     own, source, functions, place = own.take(links, 1), source.take(links, 1), functions[links], place[links]
     first = source[2] - source[3]
@@ -201,7 +219,23 @@ def _propose(rule: PassageRule, records: Records, matches: Matches) -> np.ndarra
     *pair, shift = alignment.take(heads[run], 1)
     ranges = [*pair, excerpt, shift, np.maximum(first[run], excerpt), np.minimum(last[run], excerpt + EXCERPT - 1)]
     signatures = np.flatnonzero(functions == 2**rule.hashes - 1)
-    return np.hstack([ranges, _suspects(own.take(signatures, 1), place[signatures])])
+    return np.hstack([ranges, _suspects(own.take(signatures, 1), place[signatures]), linked, held])
+
+
+def _covered(rule: PassageRule, records: Records, chosen: np.ndarray, mark: int) -> list[np.ndarray]:
+    """The runs of subsequences that lie in enough of the chosen windows, as candidates marked ``mark``."""
+    functions, place = records.context
+    chosen = chosen[np.bitwise_count(functions[chosen]) == 1]
+    chosen = chosen[np.argsort(place[chosen], kind="stable")]
+    starts, stops = place[chosen], np.sort(place[chosen] + records.values[4][chosen] + 1)
+    # Enough windows are open from a start until all but too few of those begun so far have stopped.
+    chosen, starts = chosen[rule.min_shared_hashes - 1 :], starts[rule.min_shared_hashes - 1 :]
+    deep = np.flatnonzero(starts < stops[: len(starts)])
+    heads, stops = merged(starts[deep], stops[deep])
+    heads = chosen[deep[heads]]
+    *document, centre, lead, _ = (column[heads] for column in records.values)
+    first, marks = centre - lead, np.full(len(heads), mark)
+    return [*document, *document, marks, np.zeros_like(marks), first, first + stops - place[heads] - 1]
 
 
 def _suspects(signatures: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
@@ -227,10 +261,18 @@ def _agreeing_hashes(functions, source, first, last, source_first, source_last)
     return np.bitwise_count(found)
 
 
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``(key, sources, suspects)``: each document's candidates with their excerpts, which are cut once for all."""
-    suspect = F.col("excerpt") == SUSPECT
-    wanted = candidates.where(~suspect).groupBy(F.expr("struct(source_id AS id, source_twin AS twin) AS key"))
+def _verdicts(candidates: DataFrame, texts: DataFrame, rule: PassageRule, parts: int = 1) -> DataFrame:
+    """``key`` and the fields of ``VERDICT``, for each of up to ``parts`` shares of a document's candidates."""
+    evidence = stage(_with_excerpts(candidates, texts, rule, parts))
+    verify = value_function(texts.sparkSession, partial(_verdict, rule), VERDICT)
+    verdicts = texts.join(evidence, "key").withColumn("verdict", verify(F.struct("text", "sources", *MARKS)))
+    return stage(verdicts.select("key", "verdict.*"))
+
+
+def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule, parts: int) -> DataFrame:
+    """Each document's marked runs, and as ``sources`` its candidates with their excerpts, cut once for all."""
+    marked = (F.collect_list(F.when(F.col("excerpt") == mark, F.array("first", "last"))) for mark in MARKS.values())
+    wanted = candidates.where("excerpt >= 0").groupBy(F.expr("struct(source_id AS id, source_twin AS twin) AS key"))
     wanted = wanted.agg(F.collect_set("excerpt").alias("excerpts"))
 
     def cut(ids: list, twins: list, sources: list, excerpts: list) -> Iterator[list]:
@@ -247,10 +289,10 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -
     excerpts = map_batches(sources, cut, "source_id long, source_twin long, excerpt long, words binary")
     return (
         candidates.join(excerpts.hint("merge"), ["source_id", "source_twin", "excerpt"], "left")
-        .groupBy(F.struct("id", "twin").alias("key"))
+        .groupBy(F.struct("id", "twin").alias("key"), F.expr(f"pmod(hash(source_id, source_twin), {parts}) AS part"))
         .agg(
             F.collect_list(F.when(F.col("words").isNotNull(), F.struct(*ALIGNMENT, "words"))).alias("sources"),
-            F.collect_list(F.when(suspect, F.array("first", "last"))).alias("suspects"),
+            *(runs.alias(name) for name, runs in zip(MARKS, marked)),
         )
     )
 
@@ -262,29 +304,153 @@ def _later_copies(unsettled: DataFrame, rule: PassageRule) -> DataFrame:
     return later.where(f"key != first.key OR word >= first.word + {rule.min_words}").select("key", "start", "stop")
 
 
-def _verdict(rule: PassageRule, document: dict) -> tuple[list, list]:
-    """The byte spans to cut from one document, and its suspect subsequences that they do not wholly cover."""
+def _with_other_holders(spans: DataFrame, verdicts: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """``spans``, with what the subsequences left standing share with any earlier holder."""
+    held = verdicts.select("key", F.inline("held")).groupBy("tokens").agg(F.min(F.struct("key", "word")).alias("first"))
+    held = stage(held.select("first.*", "tokens"))
+    holders = _token_rows(held, rule)
+    standing = _with_known_tokens(verdicts.select("key", F.inline("standing")), holders, rule)
+    holders = holders.selectExpr("token", "id AS source_id", "twin AS source_twin", "place AS source_place", "word")
+
+    tried, reach = 0, GROWTH
+    while True:
+        probe = value_function(spans.sparkSession, partial(_probes, rule, tried), PROBES)
+        standing = standing.join(spans, "key", "left")
+        standing = standing.withColumn("probes", probe(F.struct("word", "tokens", "known", "spans"))["probes"])
+        standing = stage(standing.where("size(probes) > 0").drop("spans"))
+        probes = standing.select("key.*", F.inline("probes"))
+        most = probes.agg(F.max("uses")).first()[0]
+        if most is None:
+            return spans
+        turn = F.pmod(F.xxhash64("source_id", "source_twin", "word"), F.col("uses"))
+        due = join_null_safe(holders, stage(probes.select("token", "uses").distinct()), ["token"])
+        due = stage(due.where(turn.between(tried, reach - 1)).drop("uses", "word"))
+        found = _verdicts(stage(_aligned(probes, due, rule)), texts, rule, max(reach // HOLDERS_PER_CALL, 1))
+        spans = stage(merged_spans(spans.union(found.select("key", "spans")).select("key", F.inline("spans"))))
+        if most <= reach:
+            return spans
+        tried, reach = reach, reach * GROWTH
+
+
+def _token_rows(runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``token`` of the runs at its ``place``, with the ``fewest`` different ones in a subsequence of its run."""
+
+    def rows(ids: list, twins: list, words: list, packed: list) -> Iterator[list]:
+        tokens, sizes = np.frombuffer(b"".join(packed), np.int64), np.array([len(run) // 8 for run in packed])
+        run, number = ragged(sizes)
+        distinct = np.where(number <= sizes[run] - rule.tokens, _distinct_in_windows(tokens, rule.tokens), rule.tokens)
+        fewest, word = np.minimum.reduceat(distinct, np.cumsum(sizes) - sizes), np.array(words)[run]
+        yield [np.array(ids)[run], np.array(twins)[run], word, word + number, tokens, fewest[run]]
+
+    schema = "id long, twin long, word long, place long, token long, fewest long"
+    return map_batches(runs.select("key.*", "word", "tokens"), rows, schema)
+
+
+def _with_known_tokens(runs: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add ``known``, a run's tokens that may have occurred before. Runs with too few for any source are left out."""
+    least = (F.min(name).alias(f"least_{name}") for name in ("id", "twin", "place"))
+    counts = holders.groupBy("token").agg(F.count("*").alias("uses"), F.min("fewest").alias("fewest"), *least)
+    known = (
+        join_null_safe(_token_rows(runs, rule).drop("fewest"), counts.hint("merge"), ["token"])
+        .where("least_id < id OR least_id = id AND (least_twin < twin OR least_place < place)")
+        .groupBy(F.struct("id", "twin").alias("key"), "word")
+        .agg(F.collect_list(F.array("place", "uses", "fewest")).alias("known"), F.min("fewest").alias("fewest"))
+        .where(F.size("known") >= rule.similarity * F.col("fewest") - 1e-9)
+    )
+    return runs.join(known.select("key", "word", F.flatten("known").alias("known")).hint("merge"), ["key", "word"])
+
+
+def _probes(rule: PassageRule, tried: int, run: dict) -> tuple[list]:
+    """The tokens of a run, one of which every source of a further cut holds, if they have over ``tried`` holders."""
+    tokens, token_at = np.unique(np.frombuffer(run["tokens"], np.int64), return_inverse=True)
+    places, counts, fewest = np.array(run["known"], np.int64).reshape(-1, 3).T
+    uses, smallest = np.zeros(len(tokens), np.int64), np.full(len(tokens), rule.tokens)
+    uses[token_at[places - run["word"]]], smallest[token_at[places - run["word"]]] = counts, fewest
+
+    # A subsequence is settled once it is cut from its first known token to its last.
+    known = run["word"] + np.flatnonzero(uses[token_at])
+    starts = run["word"] + np.arange(len(token_at) - rule.tokens + 1)
+    first, stop = np.searchsorted(known, [starts, starts + rule.tokens])
+    some = np.flatnonzero(first < stop)
+    begins, ends = np.array([[span[end] >> 32 for span in run["spans"] or []] for end in ("start", "stop")], np.int64)
+    undecided = some[known[stop[some] - 1] + rule.shingle_words > _cut_until(begins, ends, known[first[some]])]
+
+    by_rarity = np.argsort(uses, kind="stable")
+    windows = np.sort(sliding_window_view(np.argsort(by_rarity)[token_at], rule.tokens)[undecided])
+    nth, windows = np.cumsum(np.diff(windows, prepend=-1) > 0, axis=1), by_rarity[windows]
+    own, theirs = nth[:, -1:], smallest[windows].min(axis=1, keepdims=True)
+    needed = np.ceil(rule.similarity * np.maximum(own, (own + theirs) / (1 + rule.similarity)) - 1e-9)
+    wanted = np.bincount(windows[nth <= own - needed + 1], minlength=len(tokens)).astype(bool) & (uses > tried)
+    inside = np.unique(undecided[:, None] + np.arange(rule.tokens))
+    places = inside[wanted[token_at[inside]]]
+    chosen = token_at[places]
+    return (list(zip(tokens[chosen].tolist(), (run["word"] + places).tolist(), uses[chosen].tolist())),)
+
+
+def _aligned(probes: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """Candidates that align the subsequences around each probe with those around its token in every earlier holder."""
+    earlier_of_one_id = f"source_twin < twin OR source_twin = twin AND shift >= {rule.min_words}"
+    excerpts = f"sequence(first div {EXCERPT} * {EXCERPT}, source_place, {EXCERPT})"
+    return (
+        tiled_join(probes, holders, "token", ("id, twin, place", "source_id, source_twin, source_place"))
+        .selectExpr("*", "place - source_place AS shift", f"greatest(source_place - {rule.tokens - 1}, 0) AS first")
+        .where(f"source_id < id OR source_id = id AND ({earlier_of_one_id})")
+        .withColumn("excerpt", F.explode(F.expr(excerpts)))
+        .groupBy("id", "twin", "source_id", "source_twin", "excerpt", "shift")
+        .agg(
+            F.greatest(F.min("first"), "excerpt").alias("first"),
+            F.least(F.max("source_place"), F.col("excerpt") + EXCERPT - 1).alias("last"),
+        )
+    )
+
+
+def _long_spans(spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """The merged spans that have enough words to be cut, in bytes."""
+    long = f"filter(spans, span -> shiftright(span.stop, 32) - shiftright(span.start, 32) >= {rule.min_words})"
+    in_bytes = f"struct(span.start & {LOW_HALF} AS start, span.stop & {LOW_HALF} AS stop)"
+    return spans.selectExpr("key", f"transform({long}, span -> {in_bytes}) AS spans")
+
+
+def _verdict(rule: PassageRule, document: dict) -> tuple[list, list, list, list]:
+    """A document's verified spans, the suspect and linked subsequences that they leave standing, and the held ones."""
     text, sources = document["text"], document["sources"]
     words = Words([text, *(source["words"] for source in sources)])
+    tokens = words.shingles(rule.shingle_words)
     alignments = np.array([[source[name] for source in sources] for name in ALIGNMENT], np.int64)
-    begins, ends = _verified_words(rule, words, alignments)
+    begins, ends = _verified_words(rule, words, tokens, alignments) if sources else np.empty((2, 0), np.int64)
     edges = np.append(words.starts[: words.bounds[1]] - words.origins[0], len(text))
+    edges |= np.arange(len(edges)) << 32
+
+    def left_standing(runs: list) -> np.ndarray:
+        first, last = np.array(runs, np.int64).reshape(-1, 2).T
+        run, number = ragged(last - first + 1)
+        starts = np.sort(first[run] + number)
+        return starts[starts + rule.min_words > _cut_until(begins, ends, starts)]
+
+    def with_tokens(runs) -> list[tuple]:
+        return [(first, tokens[first : last + rule.tokens].tobytes()) for first, last in runs]
 
-    first, last = np.array(document["suspects"], np.int64).reshape(-1, 2).T
-    run, number = ragged(last - first + 1)
-    suspects = first[run] + number
-    cut_until = np.append(0, ends)[np.searchsorted(begins, suspects, "right")]
     unsettled = []
-    for word in suspects[suspects + rule.min_words > cut_until].tolist():
+    for word in left_standing(document["suspects"]).tolist():
         end = word + rule.min_words
         unsettled.append((xxhash.xxh3_128_digest(words.hashes[word:end]), word, int(edges[word]), int(edges[end])))
-    return list(zip(edges[begins].tolist(), edges[ends].tolist())), unsettled
+    linked = left_standing(document["linked"])
+    heads, stops = merged(linked, linked + 1)
+    standing = with_tokens(zip(linked[heads].tolist(), (stops - 1).tolist()))
+    return list(zip(edges[begins].tolist(), edges[ends].tolist())), unsettled, standing, with_tokens(document["held"])
+
+
+def _cut_until(begins: np.ndarray, ends: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The end of the last span that begins at or before each word, or 0."""
+    return np.append(0, ends)[np.searchsorted(begins, words, "right")]
 
 
-def _verified_words(rule: PassageRule, words: Words, alignments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the first text of ``words`` with the excerpts after it: where the runs of words to cut begin and end."""
+def _verified_words(
+    rule: PassageRule, words: Words, tokens: np.ndarray, alignments: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the first text of ``words`` with the excerpts after it: where the runs of shared words begin and end."""
     excerpt, shift, first, last = alignments
-    tokens, sizes = words.shingles(rule.shingle_words), np.diff(words.bounds)
+    sizes = np.diff(words.bounds)
     first = np.maximum(first, -shift)
     last = np.minimum(last, np.minimum(excerpt + sizes[1:], sizes[0] - shift) - rule.min_words)
 
@@ -294,17 +460,18 @@ def _verified_words(rule: PassageRule, words: Words, alignments: np.ndarray) ->
     starts = np.flatnonzero(number <= (last - first)[candidate])
     union = _distinct_in_windows(np.column_stack([tokens[own], tokens[theirs]]).ravel(), 2 * rule.tokens)[2 * starts]
     both = sum(_distinct_in_windows(tokens[side], rule.tokens)[starts] for side in (own, theirs)) - union
-    verified = own[starts[both >= rule.similarity * union - 1e-9]]
+    similar = starts[both >= rule.similarity * union - 1e-9]
+    verified = own[similar]
     if not len(verified):
         return verified, verified
 
+    theirs = theirs[np.isin(candidate, candidate[similar])]
     known, text = np.sort(tokens[theirs]), tokens[: sizes[0] - rule.shingle_words + 1]
     repeats = _with_equal_neighbours(verified, text, rule.tokens)
     shared = np.flatnonzero(known[np.searchsorted(known, text, "right") - 1] == text)
     begins = shared[np.searchsorted(shared, repeats)]
     heads, ends = merged(begins, shared[np.searchsorted(shared, repeats + rule.tokens) - 1] + rule.shingle_words)
-    long_enough = ends - begins[heads] >= rule.min_words
-    return begins[heads][long_enough], ends[long_enough]
+    return begins[heads], ends
 
 
 def _with_equal_neighbours(starts: np.ndarray, tokens: np.ndarray, width: int) -> np.ndarray:
