@@ -2,7 +2,7 @@
 
 Pages with similar URL paths tend to share a template. So each host's pages are sorted by path, the text
 lines of a page are aligned with those of the page before and after it by their longest common subsequence,
-and the aligned lines are deleted.
+and the aligned lines are deleted. Copies of the page's own article are passed over, up to the end of the host.
 
 Differencing cannot see what changes from page to page, such as adverts and reader comments, and it would
 delete a sentence that two articles happen to share. Markup settles those cases where a page has it: lines
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from samplelake.llm.corpus import running_total, stage, utf8, value_function, with_fields
 from samplelake.llm.markup import FURNITURE, PARAGRAPH, page_lines
+from samplelake.operators.joins import join_null_safe
 
-# On each side, the nearest of this many pages that is not the same article is compared.
+# On each side, this many pages are tried one by one. Beyond them, a series of copies counts as its nearest page.
 REACH = 3
 
 # The sorted pages are compared in runs of this many, so a large host is spread over all tasks.
@@ -30,7 +31,10 @@ SAME_TITLE_SHARE = 0.5
 HOST_AND_PATH = r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 
 OUTLINE = "title long, hashes array<long>, sizes array<int>, kinds array<tinyint>"
-VERDICT = "kept array<boolean>, n_shared_lines int, n_marked_lines int"
+SEARCH = "deleted array<int>, lacking array<int>, border boolean"
+VERDICT = f"kept array<boolean>, n_shared_lines int, n_marked_lines int, {SEARCH}"
+RESULT = ("key", "kept", "n_shared_lines", "n_marked_lines")
+DIRECTIONS = (-1, 1)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(url, HOST_AND_PATH, part) for part in (1, 2))
     outline = value_function(spark, _outline, OUTLINE)(utf8("html")).alias("outline")
     outlines = pages.select(key, F.lower(host).alias("host"), path.alias("path"), outline).dropDuplicates(["key"])
-    verdicts = stage(_differenced(running_total(stage(outlines), ["host", "path", "key"], F.lit(1))))
+    verdicts = _differenced(running_total(stage(outlines), ["host", "path", "key"], F.lit(1)))
 
     # Only hashes went through the sort. The lines are read again here, and move once, without the furniture.
     lines = value_function(spark, _candidate_lines, "lines array<string>")(utf8("html"))["lines"].alias("lines")
@@ -110,25 +114,83 @@ def _differenced(ranked: DataFrame) -> DataFrame:
 
     neighboured = (
         ranked.withColumn("run", F.explode(F.expr(runs)))
-        .withColumn("sides", F.array(side(-1), side(1)))
+        .withColumn("sides", F.array(*map(side, DIRECTIONS)))
+        .withColumn("previous", F.lag("outline").over(in_run))
         .where(f"run = before div {RUN_PAGES}")
         .withColumn("sides", F.expr("transform(sides, side -> filter(side, other -> other.host = nullif(host, '')))"))
     )
     judge = value_function(ranked.sparkSession, _verdict, VERDICT)
-    judged = with_fields(neighboured, judge(F.struct("outline.*", "sides")))
-    return judged.select("key", "kept", "n_shared_lines", "n_marked_lines")
+    judged = with_fields(neighboured, judge(F.struct("outline.*", "sides", "previous")))
+    judged = stage(judged.select(*RESULT, "deleted", "lacking", "border", F.col("before").alias("place")))
+    waiting = judged.where("size(lacking) > 0").select("place", "deleted")
+    if waiting.isEmpty():
+        return judged.select(*RESULT)
+
+    pages = ranked.selectExpr("before AS place", "key", "host", "outline")
+    waiting = stage(pages.join(waiting, "place"))
+    sides = _distant_partners(waiting, judged, pages).groupBy("place")
+    waiting = waiting.join(sides.agg(F.collect_list(F.array("partner")).alias("sides")), "place", "left")
+    rejudged = stage(with_fields(waiting, judge(F.struct("outline.*", "sides", "deleted"))).select(*RESULT))
+    return judged.where("size(lacking) = 0").select(*RESULT).union(rejudged)
+
+
+def _distant_partners(waiting: DataFrame, judged: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(place, partner)``: the outline of the nearest other article, for each side on which a page lacks one.
+
+    The search goes from one border between series of copies to the next, twice as far with every pass.
+    """
+    marks = judged.where("border OR size(lacking) > 0").select("place", "border", "lacking")
+    marks = running_total(marks, ["place"], F.col("border").cast("int"))
+    borders = stage(marks.where("border").selectExpr("before AS number", "place AS border"))
+    searches = marks.selectExpr("place", "before + int(border) AS passed", "explode(lacking) AS direction")
+    searches = stage(searches.join(waiting.select("place", "host", "outline"), "place"))
+    others = pages.selectExpr("place AS other", "host", "outline AS partner")
+    differs = value_function(pages.sparkSession, _differs, "differs boolean")
+
+    found, tried, reach = None, 0, REACH
+    while True:
+        steps = searches.selectExpr("*", f"explode(sequence({tried}, {reach - 1})) AS step")
+        steps = steps.withColumn("number", F.expr("if(direction > 0, passed + step, passed - 1 - step)"))
+        steps = join_null_safe(steps, borders, ["number"]).withColumn("other", F.expr("border + least(direction, 0)"))
+        pairs = join_null_safe(steps, others, ["other", "host"])
+        pairs = with_fields(pairs, differs(F.struct("outline", "partner")))
+        nearest = F.min_by("partner", F.when(F.col("differs"), F.col("step"))).alias("partner")
+        ends = stage(pairs.groupBy("place", "direction").agg(nearest, F.max("step").alias("step")))
+        partners = ends.where("partner IS NOT NULL").select("place", "partner")
+        found = partners if found is None else found.union(partners)
+        unfinished = ends.where(f"partner IS NULL AND step = {reach - 1}")
+        if unfinished.isEmpty():
+            return found
+        searches, tried, reach = stage(searches.join(unfinished, ["place", "direction"], "left_semi")), reach, 2 * reach
+
+
+def _shared_lines(page: dict, other: dict) -> list[int] | None:
+    """The lines of ``page`` that align with those of ``other``, or None if that is the same article."""
+    sizes = [0 if kind == FURNITURE else size for size, kind in zip(page["sizes"], page["kinds"])]
+    shared = common_subsequence(page["hashes"], other["hashes"])
+    same_title = page["title"] is not None and page["title"] == other["title"]
+    most = (SAME_TITLE_SHARE if same_title else COPY_SHARE) * sum(sizes)
+    return shared if sum(sizes[line] for line in shared) <= most else None
+
+
+def _differs(pair: dict) -> tuple[bool]:
+    return (_shared_lines(pair["outline"], pair["partner"]) is not None,)
 
 
 def _verdict(page: dict) -> tuple:
-    kinds = page["kinds"]
-    sizes = [0 if kind == FURNITURE else size for size, kind in zip(page["sizes"], kinds)]
-    deleted = set()
-    for side in page["sides"]:
+    """``lacking`` has the sides with nothing but copies in reach; at a ``border`` a new series of copies begins."""
+    kinds, sides = page["kinds"], page["sides"] or []
+    deleted, lacking, border = set(page.get("deleted", ())), [], False
+    for direction, side in zip(DIRECTIONS, sides):
+        copies = 0
         for other in side:
-            shared = common_subsequence(page["hashes"], other["hashes"])
-            same_title = page["title"] is not None and page["title"] == other["title"]
-            if sum(sizes[line] for line in shared) <= (SAME_TITLE_SHARE if same_title else COPY_SHARE) * sum(sizes):
+            if (shared := _shared_lines(page, other)) is not None:
                 deleted.update(line for line in shared if kinds[line] != PARAGRAPH)
                 break
+            copies += 1
+        if copies == REACH:
+            lacking.append(direction)
+        if direction < 0 and side and page.get("previous"):
+            border = not copies or _shared_lines(page["previous"], page) is not None
     kept = [kind != FURNITURE and line not in deleted for line, kind in enumerate(kinds)]
-    return kept, len(deleted), kept.count(False) - len(deleted)
+    return kept, len(deleted), kept.count(False) - len(deleted), sorted(deleted) if lacking else [], lacking, border

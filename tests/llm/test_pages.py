@@ -52,6 +52,24 @@ def test_copies_of_an_article_do_not_erase_each_other(spark):
     assert [row.text for row in extracted(spark, rows)] == [" ".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("stamped", [False, True])
+def test_hundreds_of_copies_all_lose_their_template(spark, stamped):
+    def copy(number: int) -> str:
+        return unmarked("news", prose(1, 60)) + f"<aside>Visitor {number}</aside>" * stamped
+
+    rows = [(n, f"http://a.example/story?ref={n}", copy(n)) for n in range(300)]
+    rows += [(300, "http://a.example/weather", unmarked("news", prose(2, 60)))]
+    rows += [(n, f"http://b.example/story?ref={n}", copy(n)) for n in range(301, 321)]
+    whole = f"Welcome to the site More from news {prose(1, 60)} Write to us"
+    assert [row.text for row in extracted(spark, rows)] == [prose(1, 60)] * 300 + [prose(2, 60)] + [whole] * 20
+
+
+def test_a_partner_is_found_beyond_many_pages_that_quote_the_article(spark):
+    articles = [(prose(2, 60),), *((prose(10 + n, 60), prose(1, 60)) for n in range(30)), (prose(1, 60),)]
+    rows = [(n, f"http://a.example/{n:02}", unmarked("news", *article)) for n, article in enumerate(articles)]
+    assert extracted(spark, rows)[-1].text == prose(1, 60)
+
+
 def test_a_declared_article_keeps_shared_paragraphs_but_not_shared_widgets(spark):
     page = "<article><p>{}</p><div>Print this story</div><p>Both say this.</p></article>"
     rows = [(n, f"http://a.example/{n}", page.format(prose(n, 20))) for n in range(2)]
