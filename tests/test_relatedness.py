@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from samplelake.functions.kmers import estimated_jaccard, kmer_set, sketch, unpacked
 from samplelake.operators import graph
 from samplelake.operators import similarity as comparing
 from samplelake.plans.genomes import clusters, dereplication, diversity, neighbours, phylogeny, queries, snps
@@ -266,6 +267,36 @@ def test_paths_in_the_trees_are_near_the_true_distances(spark, small):
     assert statistics.median(gaps) < 0.25
 
 
+def test_the_tree_is_that_of_all_pairs_whatever_the_samples_are_called(spark, crowd, monkeypatch):
+    monkeypatch.setattr(comparing, "TILE_SKETCHES", 32)
+    genomes, forests = crowd[0], []
+
+    def recorded(links):
+        forests.append(graph.minimum_spanning_forest(links))
+        return forests[-1]
+
+    def tree(names: dict[str, str]) -> set[frozenset]:
+        calls = [(name, "one", 1.0) for name in names]
+        calls = frame(spark, calls, "sample_accession string, species string, abundance double")
+        files = genome_folder(spark, {name: genomes[sample] for name, sample in names.items()})
+        below = clades(rows(phylogeny.species_trees(files, calls)))
+        return {frozenset(map(names.get, members)) for members in below.values()}
+
+    monkeypatch.setattr(phylogeny, "minimum_spanning_forest", recorded)
+    trees = [tree(dict(zip(genomes, order))) for order in (genomes, reversed(genomes))]
+
+    sketches = unpacked(sketch(kmer_set(contigs), comparing.SKETCH_BINS) for contigs in genomes.values())
+    outside, distances = dict(enumerate(estimated_jaccard(sketches[0], sketches[1:]), 1)), []
+    while outside:
+        nearest = max(outside, key=outside.get)
+        shared, offers = outside.pop(nearest), estimated_jaccard(sketches[nearest], sketches)
+        distances.append(math.log((1 + max(shared, 1e-4)) / (2 * max(shared, 1e-4))) / 21)
+        outside = {other: max(best, offers[other]) for other, best in outside.items()}
+    for forest in forests:
+        assert sorted(row[0] for row in rows(forest)) == pytest.approx(sorted(distances))
+    assert trees[0] == trees[1]
+
+
 def test_the_tree_recovers_planted_lineages_however_the_graph_is_finished(spark, monkeypatch):
     rng = random.Random(6)
     ancestor = random_bases(rng, 4000)
