@@ -170,6 +170,8 @@ class _Hop(NamedTuple):
 
 
 def _received(parcels: pa.Table) -> Records:
+    """Answers refer to records by position, and two reads of a shuffle need not bring the parcels in one order."""
+    parcels = parcels.sort_by("sender")
     keys, summaries = ([unpack(data) for data in parcels[name].to_pylist()] for name in ("keys", "summary"))
     repeated, *values = np.hstack(summaries)
     return Records(np.hstack(keys), values, (parcels, summaries), repeated > 0)

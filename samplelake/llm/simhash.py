@@ -66,8 +66,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     _, firsts = _grouped(documents, shingle_words, max_distance)
     others = F.struct(*(quoted(name) for name in documents.columns if name.lower() != "text")).cast("string")
     rows = documents.select(document_key().alias("key"), others.alias("rank"), F.struct("*").alias("row"))
-    rows = rows.groupBy("key").agg(F.min_by("row", "rank").alias("row"))
-    return rows.join(firsts.selectExpr("first AS key").distinct(), "key", "left_semi").select("row.*")
+    # On plain columns, unlike on a struct, the join shares the aggregate's shuffle, so the texts move once.
+    rows = rows.select("key.*", "rank", "row").groupBy("id", "twin").agg(F.min_by("row", "rank").alias("row"))
+    return rows.join(firsts.select("first.*").distinct(), ["id", "twin"], "left_semi").select("row.*")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,23 @@ def test_records_meet_across_blocks_in_one_hop_or_several(spark, monkeypatch, fa
     assert bag(found) == Counter((row[3], len(alike[row]) > 1, min(alike[row])[1]) for row in rows)
 
 
+def test_a_relay_answers_alike_in_whatever_order_its_parcels_arrive():
+    first, second = matching._Hop(1, 1, False), matching._Hop(1, 2, False)
+
+    def parcel(sender: int, keys: list[int], values: list[int]) -> dict:
+        return first.ask(sender, matching._Groups(matching.Records([np.array(keys)], [np.array(values)])))[0]
+
+    def received(*parcels: dict) -> matching.Records:
+        return matching._received(pa.Table.from_pylist(parcels))
+
+    one, two = parcel(1, [7, 8], [70, 80]), parcel(2, [9, 6], [90, 60])
+    asked = received(*second.ask(0, matching._Groups(received(one, two))), parcel(3, [7], [5]))
+    correction = matching._answers(asked, matching._Groups(asked).matches())[3][0]
+    relay = matching._Groups(received(two, one))
+    second.learn(0, relay, pa.table({"sender": [0], "summary": [correction]}))
+    assert dict(zip(relay.keys[0], relay.summary[1])) == {6: 60, 7: 5, 8: 80, 9: 90}
+
+
 def test_running_total_spans_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).selectExpr("if(id < 400, 'hot', 'other') AS host", "id")

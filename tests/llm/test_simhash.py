@@ -1,6 +1,7 @@
 """SimHash groups, against all pairs of fingerprints."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from samplelake.llm import queries, simhash
 from samplelake.operators.graph import connected_components
 from tests.llm import brute_force
 from tests.llm.texts import bag, frame_of, keeps_extras, odd_documents, rows_of
+from tests.support import plan_of
 
 
 def test_snapshot_equals_brute_force(spark, small):
@@ -29,6 +31,12 @@ def test_one_row_of_each_group_stays(spark):
     assert keeps_extras(kept)
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(simhash.drop_near_duplicates(frame_of(spark, [(1, "one"), (2, "two")])), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(row|valueWithExtremumOrdering)#", plan)) == 1
+
+
 def test_crowded_lists_are_split_without_losing_a_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CROWDED", 2)
     choose = random.Random(3)
