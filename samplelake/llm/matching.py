@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samplelake.llm.arrays import changes, hashed
-from samplelake.llm.corpus import release_memory
-from samplelake.workspace import task_count
+from samplelake.llm.corpus import release_memory, stage
+from samplelake.operators.frames import union_all
+from samplelake.workspace import materialize_step, task_count
 
 # A block sends at most this many parcels. More blocks take more hops, so that parcels stay large.
 MAX_FAN_OUT = 1024
@@ -67,6 +68,9 @@ def match_records(
     alike in whatever order they come, and ``finish`` turns them and their matches into columns of
     ``schema``. ``keys_in_runs`` says that keys mostly count up from one record to the next; such runs are
     kept together and take next to no space.
+
+    Every hop leaves a copy of the parcels on disk. So the keys travel in as many shares as there are hops, one
+    after another, and a longer route takes no more room. Only the result is kept, in scratch space.
     """
     hops = 1
     while MAX_FAN_OUT**hops < blocks:
@@ -74,7 +78,7 @@ def match_records(
     fan_out = math.ceil(blocks ** (1 / hops))
     tasks = max(task_count(rows.sparkSession), blocks // BLOCKS_PER_TASK)
     route = [_Hop(fan_out, fan_out**digit, keys_in_runs) for digit in range(hops)]
-    return _matched(rows, records_of, finish, schema, route, tasks)
+    return materialize_step(rows.sparkSession, lambda: _matched(rows, records_of, finish, schema, route, tasks, hops))
 
 
 def pack(columns: Sequence[np.ndarray], steps: bool = True) -> bytes:
@@ -149,8 +153,8 @@ class _Hop(NamedTuple):
         base = block - block // self.place % self.fan_out * self.place
         return {base + digit * self.place: chosen for digit, chosen in enumerate(members) if len(chosen)}
 
-    def ask(self, block: int, groups: _Groups) -> list[dict]:
-        """The parcels with which a block asks about its keys."""
+    def ask(self, block: int, groups: _Groups, share: int = 0, shares: int = 1) -> list[dict]:
+        """The parcels with which a block asks about one of ``shares`` of its keys."""
         return [
             {
                 "block": receiver,
@@ -159,6 +163,7 @@ class _Hop(NamedTuple):
                 "summary": pack(groups.summary.take(chosen, axis=1)),
             }
             for receiver, chosen in self.parcels(block, groups).items()
+            if receiver // self.place % self.fan_out % shares == share
         ]
 
     def learn(self, block: int, groups: _Groups, answers: pa.Table) -> None:
@@ -200,13 +205,20 @@ def _releasing(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
     return run
 
 
-def _matched(rows: DataFrame, records_of, finish, schema: str, route: Sequence[_Hop], tasks: int) -> DataFrame:
+def _matched(
+    rows: DataFrame, records_of, finish, schema: str, route: Sequence[_Hop], tasks: int, shares: int = 1
+) -> DataFrame:
     output, parcel = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (schema, PARCEL))
     rows = rows.repartition(tasks, "block")
 
-    @_releasing
-    def ask(table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(route[0].ask(table["block"][0].as_py(), _Groups(records_of(table))), parcel)
+    def answered(share: int) -> DataFrame:
+        @_releasing
+        def ask(table: pa.Table) -> pa.Table:
+            block, groups = table["block"][0].as_py(), _Groups(records_of(table))
+            return pa.Table.from_pylist(route[0].ask(block, groups, share, shares), parcel)
+
+        parcels = rows.alias("asking").groupBy("block").applyInArrow(ask, PARCEL)
+        return _matched(parcels, _received, _answers, PARCEL, route[1:], tasks)
 
     @_releasing
     def conclude(table: pa.Table, answers: pa.Table | None) -> pa.Table:
@@ -221,6 +233,5 @@ def _matched(rows: DataFrame, records_of, finish, schema: str, route: Sequence[_
 
     if not route:
         return rows.groupBy("block").applyInArrow(settle, schema)
-    parcels = rows.alias("asking").groupBy("block").applyInArrow(ask, PARCEL)
-    answers = _matched(parcels, _received, _answers, PARCEL, route[1:], tasks)
+    answers = answered(0) if shares == 1 else union_all([stage(answered(share)) for share in range(shares)])
     return rows.alias("waiting").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)

@@ -153,7 +153,7 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, w
 def _candidates(texts: DataFrame, size: int, rule: PassageRule) -> DataFrame:
     blocks = size // BLOCK_BYTES + 1
     rows = texts.select(F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"), "key.*", "text")
-    return stage(match_records(rows, blocks, partial(_window_records, rule), partial(_propose, rule), CANDIDATES))
+    return match_records(rows, blocks, partial(_window_records, rule), partial(_propose, rule), CANDIDATES)
 
 
 def _window_records(rule: PassageRule, rows: pa.Table) -> Records:

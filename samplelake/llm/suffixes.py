@@ -91,7 +91,7 @@ def _suspect_passages(texts: DataFrame, size: int, min_bytes: int) -> DataFrame:
     blocks = size // SCREEN_BLOCK_BYTES + 1
     rows = texts.withColumn("block", F.pmod("twin", F.lit(blocks)))
     anchors, cut = partial(_anchor_records, min_bytes), partial(_cut_passages, min_bytes)
-    return stage(match_records(rows, blocks, anchors, cut, PASSAGES))
+    return match_records(rows, blocks, anchors, cut, PASSAGES)
 
 
 def _anchors(data: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,12 +155,12 @@ def _repeats(passages: DataFrame, min_bytes: int) -> DataFrame:
     placed = placed.selectExpr(f"before div {RANK_BLOCK_BYTES} AS block", "id", "twin", "start", "text")
 
     *lengths, _ = doubling_lengths(min_bytes)
-    ranked = stage(match_records(placed, blocks, partial(_prefixes, lengths[0]), _reranked, RANKED))
+    ranked = match_records(placed, blocks, partial(_prefixes, lengths[0]), _reranked, RANKED)
     for known, wanted in zip(lengths, lengths[1:]):
         pairs = partial(_rank_pairs, wanted - known, wanted)
-        ranked = stage(match_records(ranked, blocks, pairs, _reranked, RANKED, keys_in_runs=True))
+        ranked = match_records(ranked, blocks, pairs, _reranked, RANKED, keys_in_runs=True)
     pairs = partial(_rank_pairs_in_document_order, min_bytes - lengths[-1], min_bytes)
-    return stage(match_records(ranked, blocks, pairs, partial(_later_strings, min_bytes), REPEATS, keys_in_runs=True))
+    return match_records(ranked, blocks, pairs, partial(_later_strings, min_bytes), REPEATS, keys_in_runs=True)
 
 
 def _with_room(sizes: np.ndarray, length: int) -> np.ndarray:

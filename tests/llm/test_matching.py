@@ -58,6 +58,27 @@ def test_records_meet_across_blocks_in_one_hop_or_several(spark, monkeypatch, fa
     assert bag(found) == Counter((row[3], len(alike[row]) > 1, min(alike[row])[1]) for row in rows)
 
 
+def test_with_two_hops_the_keys_travel_in_shares_and_all_meet(spark, monkeypatch):
+    matched, travelling = matching._matched, []
+
+    def counting(rows, records_of, finish, schema, route, *how):
+        if len(route) == 1:
+            travelling.append(sum(matching.unpack(row["keys"]).shape[1] for row in rows.collect()))
+        return matched(rows, records_of, finish, schema, route, *how)
+
+    monkeypatch.setattr(matching, "MAX_FAN_OUT", 5)
+    monkeypatch.setattr(matching, "_matched", counting)
+    found = matching.match_records(
+        spark.range(4000).selectExpr("id % 25 AS block", "id % 3001 AS name"),
+        25,
+        lambda table: matching.Records([np.sort(table["name"].to_numpy())]),
+        lambda records, matches: [records.keys[0][matches.repeated]],
+        "name long",
+    )
+    assert bag(found) == Counter({(name,): 2 for name in range(999)})
+    assert sum(travelling) == 4000 and max(travelling) < 2550
+
+
 def test_a_relay_answers_alike_in_whatever_order_its_parcels_arrive():
     first, second = matching._Hop(1, 1, False), matching._Hop(1, 2, False)
 
