@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 from functools import partial
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from samplelake.functions.kmers import estimated_jaccard, kmer_set, sketch, unpacked
+from samplelake.functions.kmers import bin_counts, estimated_jaccard, kmer_set, sketch, unpacked
 from samplelake.operators import graph
 from samplelake.operators import similarity as comparing
 from samplelake.plans.genomes import clusters, dereplication, diversity, neighbours, phylogeny, queries, snps
@@ -269,6 +270,7 @@ def test_paths_in_the_trees_are_near_the_true_distances(spark, small):
 
 def test_the_tree_is_that_of_all_pairs_whatever_the_samples_are_called(spark, crowd, monkeypatch):
     monkeypatch.setattr(comparing, "TILE_SKETCHES", 32)
+    monkeypatch.setattr(comparing, "SLICE_GENOMES", 32)
     genomes, forests = crowd[0], []
 
     def recorded(links):
@@ -317,3 +319,26 @@ def test_the_tree_recovers_planted_lineages_however_the_graph_is_finished(spark,
         assert members in below.values() or set(genomes) - members in below.values()
     path = sum(length for name, node, _, _, length in nodes if len(below[name, node] & {"L0-0", "L1-0"}) == 1)
     assert path == pytest.approx(166 / 4000, rel=0.25)
+
+
+def test_counts_of_all_pairs_give_the_estimates_of_single_pairs():
+    rng = np.random.default_rng(1)
+    sketches = np.minimum(rng.zipf(1.3, (150, 1100)) - 1, 0xFFFF).astype(np.uint16)
+    sketches[[3, 90]] = 0
+    shared, filled = bin_counts(sketches[:70], sketches[70:])
+    assert np.array_equal(shared / filled.astype(float), estimated_jaccard(sketches[:70, None], sketches[70:]))
+
+
+def test_a_large_species_is_compared_in_waves_that_give_the_same_forest(spark, crowd, monkeypatch):
+    genomes = comparing.sketched_genomes(genome_folder(spark, crowd[0])).selectExpr("*", "'one' AS species")
+    genomes, step, waves = comparing.materialize(genomes), comparing.materialize_step, []
+
+    def weights() -> list[float]:
+        links = comparing.spanning_links(genomes, "species").selectExpr("-similarity AS weight", "a", "b")
+        return sorted(row[0] for row in rows(graph.minimum_spanning_forest(links)))
+
+    in_one_tile = weights()
+    monkeypatch.setattr(comparing, "SLICE_GENOMES", 32)
+    monkeypatch.setattr(comparing, "WAVE_TILES", 2)
+    monkeypatch.setattr(comparing, "materialize_step", lambda *how: waves.append(how) or step(*how))
+    assert weights() == in_one_tile and len(in_one_tile) == 199 and len(waves) > 1
