@@ -28,7 +28,7 @@ def snp_distances(files: DataFrame, clusters: DataFrame, slice_genomes: int = SL
     """
     members = clusters.where("cluster_size > 1").withColumn("slices", F.ceil(F.col("cluster_size") / slice_genomes))
     members = members.selectExpr(SAMPLE, "cluster_id", "slices", f"pmod(xxhash64({SAMPLE}), slices) AS slice")
-    genomes = members.join(genome_files(files).select(SAMPLE, "body"), SAMPLE)
+    genomes = materialize(members.join(genome_files(files).select(SAMPLE, "body"), SAMPLE))
 
     def call(sample: str, cluster: str, slices: int, own: int, body: bytes, keys: list[int] | None):
         calls = Sites(genome_bases(body)).calls(np.array(keys)).tobytes() if keys else b""
@@ -49,19 +49,23 @@ def _grouped(frame: DataFrame, *keys: str):
 
 def _variable_sites(genomes: DataFrame) -> DataFrame:
     """Each cluster's sorted ``keys`` at which members differ. A slice pools its sites before they are shuffled."""
-
-    def pool(members: pa.Table) -> pa.Table:
-        seen = np.empty(0, np.int64)
-        for body in set(members["body"].to_pylist()):
-            sites = Sites(genome_bases(body))
-            seen = sorted_distinct(np.concatenate([seen, sites.keys << 2 | sites.bases]))
-        return pa.table({"cluster_id": pa.repeat(members["cluster_id"][0], len(seen)), "site": seen})
-
-    pooled = _grouped(genomes, "cluster_id", "slice").applyInArrow(pool, "cluster_id string, site long")
+    pooled = _grouped(genomes, "cluster_id", "slice").applyInArrow(_pooled_sites, "cluster_id string, site long")
     sites = pooled.groupBy("cluster_id", F.expr("site div 4 AS key")).agg(F.expr("min(site) < max(site) AS varies"))
     return materialize(sites.where("varies").groupBy("cluster_id").agg(F.expr("sort_array(collect_list(key)) AS keys")))
 
 
+def _pooled_sites(members: pa.Table) -> pa.Table:
+    """A slice's sites, each a key and a base. A slice that is its whole cluster passes on only those that vary."""
+    seen = np.empty(0, np.int64)
+    for body in set(members["body"].to_pylist()):
+        sites = Sites(genome_bases(body))
+        seen = sorted_distinct(np.concatenate([seen, sites.keys << 2 | sites.bases]))
+    if members["slices"][0].as_py() == 1:
+        rivals = np.flatnonzero(np.diff(seen >> 2) == 0)
+        seen = seen[np.union1d(rivals, rivals + 1)]
+    return pa.table({"cluster_id": pa.repeat(members["cluster_id"][0], len(seen)), "site": seen})
+
+
 def _tile_distances(tile: pa.Table) -> pa.Table:
     genomes = tile.sort_by(SAMPLE).to_pylist()
     calls = [np.frombuffer(genome["calls"], CALL) for genome in genomes]

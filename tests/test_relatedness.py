@@ -207,6 +207,13 @@ def test_snps_count_in_contigs_that_the_first_genome_lacks_or_has_twice(spark):
     assert snps_within(spark, genomes) == expected
 
 
+def test_a_cluster_of_one_slice_shuffles_only_its_variable_sites(spark):
+    backbone = random_bases(random.Random(4), 3000)
+    files = genome_folder(spark, {"A": [backbone], "B": [substituted(backbone, [700])]})
+    sites = snps._pooled_sites(files.selectExpr("'A' AS cluster_id", "1 AS slices", "body").toArrow())
+    assert sorted(Counter(site >> 2 for site in sites["site"].to_pylist()).values()) == [2, 2, 2]
+
+
 def snps_within(spark, genomes: dict[str, list[str]]) -> dict[tuple, int]:
     members = [(sample, "A", len(genomes)) for sample in genomes]
     members = frame(spark, members, "sample_accession string, cluster_id string, cluster_size long")
