@@ -21,7 +21,7 @@ def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     genomes = bucketed_genomes(files, threshold)
     spokes = materialize(star_edges(genomes.selectExpr(SAMPLE, "explode(buckets) AS bucket"), ["bucket"], SAMPLE))
     to_first = estimated_similarity(spokes.select("a", "b").distinct(), genomes)
-    links = verified_links(to_first, genomes, files, threshold)
+    links = verified_links(to_first, files, threshold)
     clusters = materialize(connected_components(links))
 
     compared = to_first.join(clusters.withColumnRenamed("node", "b"), "b", "left")
@@ -30,7 +30,7 @@ def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     reach = 1 - threshold + estimate_margin(threshold)
     open_pairs = materialize(_pairs_within_reach(members, reach).join(to_first, ["a", "b"], "left_anti"))
     if not open_pairs.isEmpty():
-        more = verified_links(estimated_similarity(open_pairs, genomes), genomes, files, threshold)
+        more = verified_links(estimated_similarity(open_pairs, genomes), files, threshold)
         clusters = connected_components(links.unionByName(more))
 
     final = clusters.withColumnRenamed("node", SAMPLE)

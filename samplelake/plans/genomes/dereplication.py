@@ -78,7 +78,7 @@ def _links(genomes: DataFrame, files: DataFrame, threshold: float, pairs: DataFr
     """The pairs of nodes whose genomes are close."""
     ordered = pairs.where("a < b").selectExpr("a AS earlier", "b AS later").distinct()
     named = ordered.selectExpr("*", f"{_sample('earlier')} AS a", f"{_sample('later')} AS b")
-    close = verified_links(estimated_similarity(named, genomes), genomes, files, threshold)
+    close = verified_links(estimated_similarity(named, genomes), files, threshold)
     return close.selectExpr("earlier AS a", "later AS b")
 
 

@@ -102,6 +102,26 @@ def test_files_are_compared_for_twins_and_not_for_all_pairs_of_a_species(spark,
     assert 100 <= sum(exact) <= 200
 
 
+def test_a_genome_moves_as_the_smaller_of_file_and_sketch_with_the_same_estimate(spark):
+    bases = random_bases(random.Random(1), 40_000)
+    contigs = {"large": [bases], "small": [bases[:20_000]]}
+    files = genome_folder(spark, contigs)
+    genomes = comparing.bucketed_genomes(files, 0.8)
+    [(small,), (large,)] = sorted(rows(files.selectExpr("length(body)")))
+    assert small < comparing.SKETCH_BYTES < large
+    assert sorted(rows(genomes.selectExpr("length(summary)"))) == [(small,), (comparing.SKETCH_BYTES,)]
+    expected = estimated_jaccard(*unpacked(sketch(kmer_set(one), comparing.SKETCH_BINS) for one in contigs.values()))
+    pair = frame(spark, [("large", "small")], "a string, b string")
+    assert rows(comparing.estimated_similarity(pair, genomes)) == [("large", "small", expected)]
+
+
+def test_the_genomes_of_a_clone_get_places_side_by_side(spark):
+    clones = [[f"S{member}-{clone}" for member in range(4)] for clone in range(50)]
+    pairs = frame(spark, [pair for clone in clones for pair in combinations(clone, 2)], "a string, b string")
+    places = dict(rows(comparing._places(pairs)))
+    assert sorted(places, key=places.get) == [sample for clone in sorted(clones) for sample in clone]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     rng = random.Random(3)
     one, two = random_bases(rng, 1020), random_bases(rng, 1020)
