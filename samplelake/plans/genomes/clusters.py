@@ -25,7 +25,7 @@ def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     clusters = materialize(connected_components(links))
 
     compared = to_first.join(clusters.withColumnRenamed("node", "b"), "b", "left")
-    members = join_null_safe(spokes, compared, ["a", "b"])
+    members = join_null_safe(_in_divided_buckets(spokes, to_first, clusters), compared, ["a", "b"])
     members = materialize(members.selectExpr("bucket", "coalesce(component, b) AS cluster", "b", "similarity"))
     reach = 1 - threshold + estimate_margin(threshold)
     open_pairs = materialize(_pairs_within_reach(members, reach).join(to_first, ["a", "b"], "left_anti"))
@@ -39,6 +39,15 @@ def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+def _in_divided_buckets(spokes: DataFrame, pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The spokes of the buckets that do not lie within one cluster yet. ``pairs`` has the ends of all spokes."""
+    for end in "ab":
+        pairs = join_null_safe(pairs, clusters.selectExpr(f"node AS {end}", f"component AS of_{end}"), [end], "left")
+    apart = pairs.where("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b")
+    divided = join_null_safe(spokes, apart, ["a", "b"], "left_semi").select("bucket").distinct()
+    return join_null_safe(spokes, materialize(divided), ["bucket"], "left_semi")
+
+
 def _pairs_within_reach(members: DataFrame, reach: float) -> DataFrame:
     """Bucket-mates from different clusters whose similarities to the bucket's first genome are near enough.
 

@@ -76,6 +76,13 @@ def test_clusters_of_a_crowd(spark, crowd):
     assert_same_rows(clusters.single_linkage(genome_folder(spark, crowd[0])), brute_force.clusters(*crowd))
 
 
+def test_only_buckets_that_span_clusters_are_searched_further(spark):
+    listed = [("A", "B", 1), ("A", "C", 1), ("A", "B", 2), ("A", "D", 2), ("D", "E", 3)]
+    spokes = frame(spark, listed, "a string, b string, bucket long")
+    linked = frame(spark, [(sample, "A") for sample in "ABC"], "node string, component string")
+    assert_same_rows(clusters._in_divided_buckets(spokes, spokes.select("a", "b").distinct(), linked), listed[2:])
+
+
 def test_a_link_is_found_although_both_genomes_are_never_first_in_a_bucket(spark):
     rng = random.Random(2)
     core = random_bases(rng, 1000)
