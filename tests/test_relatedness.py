@@ -6,6 +6,7 @@ import statistics
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from samplelake.operators import graph
 from samplelake.operators import similarity as comparing
 from samplelake.plans.genomes import clusters, dereplication, diversity, neighbours, phylogeny, queries, snps
 from samplelake.plans.metadata.sql import SAMPLE_SPECIES
+from samplelake.workspace import scratch_location, temporary_scratch
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -376,3 +378,18 @@ def test_a_large_species_is_compared_in_waves_that_give_the_same_forest(spark, c
     monkeypatch.setattr(comparing, "WAVE_TILES", 2)
     monkeypatch.setattr(comparing, "materialize_step", lambda *how: waves.append(how) or step(*how))
     assert weights() == in_one_tile and len(in_one_tile) == 199 and len(waves) > 1
+
+
+def scratch_per_genome(spark, job) -> float:
+    """The bytes of scratch space that a job on 200 pairs of small twins takes for each genome."""
+    rng = random.Random(2)
+    strains = [random_bases(rng, 3000) for _ in range(200)]
+    genomes = {f"S{n}-{twin}": [mutated(rng, bases, twin)] for n, bases in enumerate(strains) for twin in (0, 1)}
+    with temporary_scratch(spark):
+        assert job(genome_folder(spark, genomes)).count() >= len(strains)
+        folder = Path(scratch_location(spark, "beside").removeprefix("file:")).parent
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet")) / len(genomes)
+
+
+def test_dereplicating_small_genomes_takes_less_room_than_their_sketches(spark):
+    assert 0 < scratch_per_genome(spark, dereplication.representatives) < comparing.SKETCH_BYTES
