@@ -393,3 +393,7 @@ def scratch_per_genome(spark, job) -> float:
 
 def test_dereplicating_small_genomes_takes_less_room_than_their_sketches(spark):
     assert 0 < scratch_per_genome(spark, dereplication.representatives) < comparing.SKETCH_BYTES
+
+
+def test_pairing_small_genomes_takes_less_room_than_their_sketches(spark):
+    assert 0 < scratch_per_genome(spark, neighbours.similar_pairs) < comparing.SKETCH_BYTES
