@@ -397,3 +397,9 @@ def test_dereplicating_small_genomes_takes_less_room_than_their_sketches(spark):
 
 def test_pairing_small_genomes_takes_less_room_than_their_sketches(spark):
     assert 0 < scratch_per_genome(spark, neighbours.similar_pairs) < comparing.SKETCH_BYTES
+
+
+def test_searching_small_genomes_takes_less_room_than_their_sketches(spark):
+    registry = frame(spark, [(f"S{n}-0",) for n in range(200)], "sample_accession string")
+    search = partial(neighbours.nearest_registered, registry=registry)
+    assert 0 < scratch_per_genome(spark, search) < comparing.SKETCH_BYTES
