@@ -10,11 +10,14 @@ from samplelake.functions.values import measured, utc_date
 from samplelake.names import EXCLUDED_SPECIES, RUN, RUN_KEY, SAMPLE
 from samplelake.operators.joins import join_null_safe, tiled_join
 from samplelake.plans.metadata.samples import per_sample, sample_species
-from samplelake.workspace import materialize
+from samplelake.workspace import materialize, task_count
 
 # The ranks that a lineage lists, from the top.
 LINEAGE_LEVELS = ("phylum", "class", "order", "family", "genus")
 
+# The species calls among which one task counts distinct runs or samples.
+CALLS_PER_TASK = 200_000
+
 
 def name_variants(sylph: DataFrame, excluded: Sequence[str] = EXCLUDED_SPECIES) -> DataFrame:
     """Every spelling of a species that is spelt in several ways, with the commonest as ``preferred``."""
@@ -30,13 +33,31 @@ def name_variants(sylph: DataFrame, excluded: Sequence[str] = EXCLUDED_SPECIES)
 
 
 def taxon_rank_counts(sylph: DataFrame) -> DataFrame:
-    """Rows, runs and samples of every taxon from phylum down to species."""
+    """Rows, runs and samples of every taxon from phylum down to species.
+
+    Runs, and likewise samples, are dealt out before their rows are multiplied by the levels. So each is counted in
+    one task, and a task's memory does not grow with the table.
+    """
     levels = ", ".join(f"'{level}', get(names, {position})" for position, level in enumerate(LINEAGE_LEVELS))
-    taxa = sylph.withColumn("names", F.split("lineage", ";")).selectExpr(
-        *RUN_KEY, f"stack({len(LINEAGE_LEVELS) + 1}, {levels}, 'species', species) AS (taxon_level, name)"
-    )
-    return taxa.groupBy("taxon_level", F.expr("nullif(name, '') AS taxon")).agg(
-        F.count("*").alias("row_count"), F.count_distinct(RUN).alias("runs"), F.count_distinct(SAMPLE).alias("samples")
+    tasks = max(task_count(sylph.sparkSession), sylph.count() // CALLS_PER_TASK)
+
+    def taxa(calls: DataFrame, kept: str) -> DataFrame:
+        stacked = calls.withColumn("names", F.split("lineage", ";")).selectExpr(
+            kept, f"stack({len(LINEAGE_LEVELS) + 1}, {levels}, 'species', species) AS (taxon_level, name)"
+        )
+        return stacked.selectExpr("taxon_level", "nullif(name, '') AS taxon", kept)
+
+    def distinct(key: str) -> DataFrame:
+        calls = sylph.select(key, "lineage", "species").where(F.col(key).isNotNull())
+        return taxa(calls.repartition(tasks, key), key).distinct().drop(key)
+
+    rows = taxa(sylph.groupBy("lineage", "species").agg(F.count("*").alias("row_count")), "row_count")
+    return (
+        rows.selectExpr("*", "0 AS runs", "0 AS samples")
+        .union(distinct(RUN).selectExpr("*", "0 AS row_count", "1 AS runs", "0 AS samples"))
+        .union(distinct(SAMPLE).selectExpr("*", "0 AS row_count", "0 AS runs", "1 AS samples"))
+        .groupBy("taxon_level", "taxon")
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "runs", "samples")))
     )
 
 

@@ -9,6 +9,7 @@ from samplelake.operators.joins import left_join_chain
 from samplelake.plans.catalogue import queries as catalogue
 from samplelake.plans.catalogue.integration import wide_table
 from samplelake.plans.metadata import queries as metadata
+from samplelake.plans.metadata import species
 from samplelake.plans.mlst import calling
 from samplelake.plans.mlst import queries as mlst
 from samplelake.plans.registry import queries as registry
@@ -60,6 +61,15 @@ def test_counting_taxa_reads_one_column(spark, tiny):
     assert "ReadSchema: struct<species:string>" in plan_of(catalogue.taxon_counts(spark, tiny), "formatted")
 
 
+def test_distinct_runs_and_samples_are_counted_in_more_tasks_as_the_calls_grow(spark, monkeypatch):
+    monkeypatch.setattr(species, "CALLS_PER_TASK", 10)
+    columns = "string(id % 7) AS sample_accession", "string(id % 20) AS run_accession"
+    report = species.taxon_rank_counts(spark.range(130).selectExpr(*columns, "'p' AS lineage", "'s' AS species"))
+    plan = plan_of(report)
+    assert "Expand" not in plan and re.findall(r"hashpartitioning\(.*accession.*, (\d+)\)", plan) == ["13", "13"]
+    assert [row[2:] for row in rows(report)] == [(130, 20, 7)] * 6
+
+
 def test_the_best_genomes_are_picked_before_the_shuffle(spark, tiny):
     assert re.search("WindowGroupLimit .* Partial", plan_of(metadata.best_genomes_per_species(spark, tiny)))
 
