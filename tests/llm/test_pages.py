@@ -116,3 +116,9 @@ def test_the_common_subsequence_is_a_longest_one(one, other):
     places, rest = pages.common_subsequence(one, other), iter(other)
     assert places == sorted(set(places)) and all(one[place] in rest for place in places)
     assert len(places) == longest(0, 0)
+
+
+def test_lines_travel_compressed_and_come_back_whole():
+    [packed] = pages._candidate_lines(f"<nav>Home</nav><p>{prose(1, 400)}</p><p>gone</p><pre>a\n&#10;b</pre>".encode())
+    assert isinstance(packed, bytes) and len(packed) < 0.75 * len(prose(1, 400).encode())
+    assert pages._kept_text({"lines": packed, "kept": [False, True, False, True]}) == (f"{prose(1, 400)} a b",)
