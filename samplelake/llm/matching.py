@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from samplelake.llm.arrays import changes, hashed
-from samplelake.llm.corpus import release_memory, stage
+from samplelake.llm.corpus import release_memory
 from samplelake.operators.frames import union_all
-from samplelake.workspace import materialize_step, task_count
+from samplelake.workspace import task_count
 
 # A block sends at most this many parcels. More blocks take more hops, so that parcels stay large.
 MAX_FAN_OUT = 1024
@@ -72,6 +72,9 @@ def match_records(
     Every hop leaves a copy of the parcels on disk. So the keys travel in as many shares as there are hops, one
     after another, and a longer route takes no more room. Only the result is kept, in scratch space.
     """
+    # This module may be sent to tasks by value, and the lock behind scratch space cannot go with it.
+    from samplelake.workspace import materialize_step
+
     hops = 1
     while MAX_FAN_OUT**hops < blocks:
         hops += 1
@@ -208,6 +211,8 @@ def _releasing(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
 def _matched(
     rows: DataFrame, records_of, finish, schema: str, route: Sequence[_Hop], tasks: int, shares: int = 1
 ) -> DataFrame:
+    from samplelake.llm.corpus import stage
+
     output, parcel = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (schema, PARCEL))
     rows = rows.repartition(tasks, "block")
 
