@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from samplelake.names import SAMPLE
 from samplelake.operators.graph import connected_components, star_edges
 from samplelake.operators.joins import join_null_safe, tiled_join
-from samplelake.operators.similarity import bucketed_genomes, estimate_margin, estimated_similarity, verified_links
+from samplelake.operators.similarity import (
+    bucketed_genomes,
+    estimate_margin,
+    estimated_similarity,
+    shared_buckets,
+    verified_links,
+)
 from samplelake.workspace import materialize
 
 
@@ -19,8 +25,8 @@ def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     only for the pairs whose sketches allow a link.
     """
     genomes = bucketed_genomes(files, threshold)
-    spokes = materialize(star_edges(genomes.selectExpr(SAMPLE, "explode(buckets) AS bucket"), ["bucket"], SAMPLE))
-    to_first = estimated_similarity(spokes.select("a", "b").distinct(), genomes)
+    spokes = materialize(star_edges(shared_buckets(genomes, SAMPLE), ["bucket"], SAMPLE))
+    to_first = estimated_similarity(spokes.select("a", "b").distinct(), genomes, threshold)
     links = verified_links(to_first, files, threshold)
     clusters = materialize(connected_components(links))
 
@@ -30,7 +36,7 @@ def single_linkage(files: DataFrame, threshold: float = 0.8) -> DataFrame:
     reach = 1 - threshold + estimate_margin(threshold)
     open_pairs = materialize(_pairs_within_reach(members, reach).join(to_first, ["a", "b"], "left_anti"))
     if not open_pairs.isEmpty():
-        more = verified_links(estimated_similarity(open_pairs, genomes), files, threshold)
+        more = verified_links(estimated_similarity(open_pairs, genomes, threshold), files, threshold)
         clusters = connected_components(links.unionByName(more))
 
     final = clusters.withColumnRenamed("node", SAMPLE)

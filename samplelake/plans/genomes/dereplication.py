@@ -14,7 +14,7 @@ from samplelake.names import SAMPLE
 from samplelake.operators.frames import union_all
 from samplelake.operators.graph import greedily_covered
 from samplelake.operators.joins import join_null_safe, tiled_join
-from samplelake.operators.similarity import bucketed_genomes, estimated_similarity, verified_links
+from samplelake.operators.similarity import bucketed_genomes, estimated_similarity, shared_buckets, verified_links
 from samplelake.workspace import materialize
 
 # Buckets are thinned out before they are paired while a member has more bucket-mates than this on average.
@@ -30,7 +30,7 @@ def representatives(files: DataFrame, threshold: float = 0.9, crowded_bucket: in
     Genomes are considered in order of most k-mers, and chosen unless an earlier chosen one is that close.
     """
     genomes = bucketed_genomes(files, threshold)
-    members = genomes.selectExpr("explode(buckets) AS bucket", _NODE)
+    members = shared_buckets(genomes.selectExpr("*", _NODE), "node")
 
     close = partial(_links, genomes, files, threshold)
     undecided, shortcuts = _thin_out(members, close, crowded_bucket)
@@ -78,7 +78,7 @@ def _links(genomes: DataFrame, files: DataFrame, threshold: float, pairs: DataFr
     """The pairs of nodes whose genomes are close."""
     ordered = pairs.where("a < b").selectExpr("a AS earlier", "b AS later").distinct()
     named = ordered.selectExpr("*", f"{_sample('earlier')} AS a", f"{_sample('later')} AS b")
-    close = verified_links(estimated_similarity(named, genomes), files, threshold)
+    close = verified_links(estimated_similarity(named, genomes, threshold), files, threshold)
     return close.selectExpr("earlier AS a", "later AS b")
 
 

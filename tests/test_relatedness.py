@@ -124,6 +124,19 @@ def test_a_genome_moves_as_the_smaller_of_file_and_sketch_with_the_same_estimate
     assert rows(comparing.estimated_similarity(pair, genomes)) == [("large", "small", expected)]
 
 
+def test_the_sketches_of_a_distant_pair_do_not_move(spark, monkeypatch):
+    rng, compare, moved = random.Random(4), comparing._compare_in_tiles, []
+    bases = random_bases(rng, 3000)
+    contigs = {"A": [bases], "near": [mutated(rng, bases, 22)], "far": [mutated(rng, bases, 160)]}
+    genomes = comparing.bucketed_genomes(genome_folder(spark, contigs), 0.8)
+    pairs = frame(spark, [("A", "near"), ("A", "far")], "a string, b string")
+    monkeypatch.setattr(comparing, "_compare_in_tiles", lambda *how: moved.extend(rows(how[0])) or compare(*how))
+    near = estimated_jaccard(*unpacked(sketch(kmer_set(contigs[one]), comparing.SKETCH_BINS) for one in ("A", "near")))
+    expected = [("A", "near", near), ("A", "far", comparing.UNRELATED)]
+    assert_same_rows(comparing.estimated_similarity(pairs, genomes, 0.7), expected)
+    assert moved == [("A", "near")]
+
+
 def test_the_genomes_of_a_clone_get_places_side_by_side(spark):
     clones = [[f"S{member}-{clone}" for member in range(4)] for clone in range(50)]
     pairs = frame(spark, [pair for clone in clones for pair in combinations(clone, 2)], "a string, b string")
@@ -166,6 +179,21 @@ def test_representatives_of_a_crowd(spark, crowd):
     assert_same_rows(result, brute_force.representatives(*crowd))
 
 
+def test_twins_are_paired_through_one_bucket_and_loners_through_none(spark, monkeypatch):
+    rng, thin_out, memberships = random.Random(3), dereplication._thin_out, []
+
+    def counting(members, *how):
+        memberships.append(members.count())
+        return thin_out(members, *how)
+
+    monkeypatch.setattr(dereplication, "_thin_out", counting)
+    genomes = {f"S{n}": [random_bases(rng, 3000)] for n in range(20)}
+    genomes |= {f"T{n}": [mutated(rng, genomes[f"S{n}"][0], 1)] for n in range(8)}
+    expected = brute_force.representatives(genomes, brute_force.similarities(genomes))
+    assert_same_rows(dereplication.representatives(genome_folder(spark, genomes)), expected)
+    assert memberships == [16]
+
+
 @on_snapshots()
 def test_similar_pairs(spark, snapshot):
     assert_similar_pairs(queries.similar_genome_pairs(spark, snapshot), brute_force.snapshot_similarities(snapshot))
