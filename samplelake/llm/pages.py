@@ -17,9 +17,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from samplelake.llm.corpus import running_total, stage, utf8, value_function, with_fields
+from samplelake.llm.corpus import numbered, running_total, stage, utf8, value_function, with_fields
 from samplelake.llm.markup import FURNITURE, PARAGRAPH, page_lines
 from samplelake.operators.joins import join_null_safe
+from samplelake.workspace import materialize_step
 
 # On each side, this many pages are tried one by one. Beyond them, a series of copies counts as its nearest page.
 REACH = 3
@@ -55,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(url, HOST_AND_PATH, part) for part in (1, 2))
     outline = value_function(spark, _outline, OUTLINE)(utf8("html")).alias("outline")
     outlines = pages.select(key, F.lower(host).alias("host"), path.alias("path"), outline).dropDuplicates(["key"])
-    verdicts = _differenced(running_total(stage(outlines), ["host", "path", "key"], F.lit(1)))
+    verdicts = materialize_step(spark, lambda: _differenced(numbered(stage(outlines), ["host", "path", "key"])))
 
     # Only hashes went through the sort. The lines are read again here, and move once, packed.
     lines = value_function(spark, _candidate_lines, "lines binary")(utf8("html"))["lines"].alias("lines")

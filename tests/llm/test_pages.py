@@ -3,6 +3,7 @@
 import html
 import re
 from functools import cache
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from samplelake.llm import pages, queries
 from samplelake.llm.markup import FURNITURE, page_lines
+from samplelake.workspace import scratch_location, temporary_scratch
 from tests.llm.texts import CLASHING, keeps_extras, prose, rows_of
+from tests.support import plan_of
 
 
 def extracted(spark, rows: list[tuple]) -> list:
@@ -70,6 +73,23 @@ def test_a_partner_is_found_beyond_many_pages_that_quote_the_article(spark):
     assert extracted(spark, rows)[-1].text == prose(1, 60)
 
 
+def test_sorted_outlines_are_read_without_a_shuffle_and_freed_before_the_lines_move(spark, monkeypatch):
+    differenced, plans = pages._differenced, []
+
+    def explaining(ranked):
+        plans.append(plan_of(ranked, "formatted"))
+        return differenced(ranked)
+
+    monkeypatch.setattr(pages, "_differenced", explaining)
+    rows = [(n, f"http://a.example/{n}", unmarked("news", prose(n, 30))) for n in range(5)]
+    with temporary_scratch(spark):
+        assert [row.text for row in extracted(spark, rows)] == [prose(n, 30) for n in range(5)]
+        tables = list(Path(scratch_location(spark, "beside").removeprefix("file:")).parent.iterdir())
+    moved = re.findall(r"\) Exchange\nInput.*", plans[0])
+    assert moved and not any("outline" in columns for columns in moved)
+    assert len(tables) == 1
+
+
 def test_a_declared_article_keeps_shared_paragraphs_but_not_shared_widgets(spark):
     page = "<article><p>{}</p><div>Print this story</div><p>Both say this.</p></article>"
     rows = [(n, f"http://a.example/{n}", page.format(prose(n, 20))) for n in range(2)]
