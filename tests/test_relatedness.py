@@ -218,6 +218,23 @@ def test_nearest_registered_in_a_crowd(spark, crowd):
     assert_nearest(result, genomes, registered, similarity)
 
 
+def test_only_buckets_with_a_seeker_and_a_registered_genome_are_searched_and_each_once(spark, monkeypatch):
+    rng, search, searched = random.Random(3), neighbours._search_buckets, []
+
+    def recording(seekers, known, *how):
+        searched.extend(sorted(sample for _, sample in rows(side)) for side in (seekers, known))
+        return search(seekers, known, *how)
+
+    monkeypatch.setattr(neighbours, "_search_buckets", recording)
+    strains = {name: random_bases(rng, 3000) for name in "ABC"}
+    genomes = {f"{name}{twin}": [mutated(rng, bases, twin)] for name, bases in strains.items() for twin in (0, 1)}
+    registered = {"A0", "A1", "B0"}
+    registry = frame(spark, [(sample,) for sample in registered], "sample_accession string")
+    result = neighbours.nearest_registered(genome_folder(spark, genomes), registry)
+    assert_nearest(result, genomes, registered, brute_force.similarities(genomes))
+    assert searched == [["B1"], ["B0"]]
+
+
 @on_snapshots()
 def test_species_kmers(spark, snapshot):
     species, members = dict(rows(run_sql(snapshot, SAMPLE_SPECIES))), defaultdict(list)
