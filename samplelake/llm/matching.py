@@ -194,7 +194,7 @@ def _answers(records: Records, matches: Matches) -> list:
     return [parcels["sender"], parcels["block"], [None] * len(asked), corrections]
 
 
-def _releasing(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+def releasing(function: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
     """``function``, after which the memory that a block took is given back."""
 
     @wraps(function)
@@ -217,7 +217,7 @@ def _matched(
     rows = rows.repartition(tasks, "block")
 
     def answered(share: int) -> DataFrame:
-        @_releasing
+        @releasing
         def ask(table: pa.Table) -> pa.Table:
             block, groups = table["block"][0].as_py(), _Groups(records_of(table))
             return pa.Table.from_pylist(route[0].ask(block, groups, share, shares), parcel)
@@ -225,7 +225,7 @@ def _matched(
         parcels = rows.alias("asking").groupBy("block").applyInArrow(ask, PARCEL)
         return _matched(parcels, _received, _answers, PARCEL, route[1:], tasks)
 
-    @_releasing
+    @releasing
     def conclude(table: pa.Table, answers: pa.Table | None) -> pa.Table:
         records = records_of(table)
         groups = _Groups(records)
