@@ -23,9 +23,11 @@ All texts are shuffled to derive their windows. After that, a sieve holds back t
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 from samplelake.llm.arrays import Words, changes, hashed, merged, ragged
 from samplelake.llm.corpus import (
     SPANS,
+    batch_function,
     document_key,
     map_batches,
     merged_spans,
@@ -52,6 +55,9 @@ from samplelake.workspace import materialize_outputs, materialize_step, task_cou
 # The bytes of text whose windows one Python call derives.
 BLOCK_BYTES = 4 << 20
 
+# A call works through whole texts of about this many bytes at a time, so that its arrays stay in the CPU's cache.
+SLICE_BYTES = 1 << 19
+
 # Sources are fetched for verification in excerpts that start this many subsequences.
 EXCERPT = 128
 
@@ -146,21 +152,27 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     return marked.withColumn("text", F.when(F.size("removed_spans") > 0, remainder).otherwise(F.col("text")))
 
 
-def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
+def compact_windows(
+    hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int, origin: int = 0
+) -> np.ndarray:
     """The nodes ``(left, centre, right)`` that span ``width`` in the Cartesian trees of some ranges of ``hashes``.
 
     The centre holds the lowest hash from ``left`` up to ``right``. All trees grow together, a level at a time.
+    Equal hashes are told apart by their position, counted from ``origin``.
     """
-    scrambled = np.arange(len(hashes), dtype=np.uint32) * np.uint32(SCRAMBLE)
-    priorities = np.append(hashes & ~np.uint64(LOW_HALF) | scrambled, np.uint64(0))
-    ranges, nodes = np.column_stack([starts, stops]), [np.empty((0, 3), np.int64)]
-    while len(ranges := ranges[ranges[:, 1] - ranges[:, 0] >= width]):
+    priorities = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
+    positions = np.arange(origin, origin + len(priorities), dtype=np.uint32)
+    np.multiply(positions, np.uint32(SCRAMBLE), out=priorities.view("<u4")[::2])
+    ranges, nodes = np.column_stack([starts, stops]), [np.empty((0, 4), np.int64)]
+    while len(ranges := ranges.compress(ranges[:, 1] - ranges[:, 0] >= width, 0)):
         lowest = np.minimum.reduceat(priorities[: ranges[-1, 1] + 1], ranges.ravel())[::2]
-        centres = lowest.astype(np.uint32) * np.uint32(UNSCRAMBLE)
-        nodes.append(np.column_stack([ranges[:, 0], centres, ranges[:, 1]]))
-        ranges = (nodes[-1][:, [0, 1, 1, 2]] + [0, 0, 1, 0]).reshape(-1, 2)
+        halves = ranges.repeat(2).reshape(-1, 4)
+        halves[:, 1] = lowest.astype(np.uint32) * np.uint32(UNSCRAMBLE) - np.uint32(origin)
+        halves[:, 2] = halves[:, 1] + 1
+        nodes.append(halves)
+        ranges = halves.reshape(-1, 2)
     nodes = np.concatenate(nodes)
-    return nodes[np.argsort(nodes[:, 1])].T
+    return nodes.take(np.argsort(nodes[:, 1]), 0).T[[0, 1, 3]]
 
 
 def _against_earliest_holders(texts: DataFrame, size: int, rule: PassageRule) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -181,12 +193,23 @@ def _candidates(texts: DataFrame, size: int, rule: PassageRule) -> DataFrame:
 def _window_records(rule: PassageRule, rows: pa.Table) -> Records:
     """A record per window and per signature: its hashes, and the subsequences ``first`` to ``last`` that have them."""
     rows = rows.sort_by([("id", "ascending"), ("twin", "ascending")])
-    words = Words(rows["text"].to_pylist())
+    heads = np.flatnonzero(changes(np.cumsum(pc.binary_length(rows["text"]).to_numpy()) // SLICE_BYTES))
+    slices, origin = [], 0
+    for head, stop in pairwise([*heads, len(rows)]):
+        words = Words(rows["text"][head:stop].to_pylist())
+        slices.append(_window_columns(rule, rows[head:stop], words, origin))
+        origin += len(words.hashes)
+    key, *values, functions, first = map(np.concatenate, zip(*slices))
+    return Records([key], values, (functions, first))
+
+
+def _window_columns(rule: PassageRule, rows: pa.Table, words: Words, origin: int) -> list[np.ndarray]:
+    """The records of some of a block's rows, which have these ``words`` and follow ``origin`` others."""
     tokens, ranges = words.shingles(rule.shingle_words), (words.bounds[:-1], words.bounds[1:] - rule.shingle_words + 1)
     windows = []
     for function in range(rule.hashes):
         hashes = tokens * (hashed([np.array([function])]) | np.uint64(1))
-        left, centre, right = compact_windows(hashes, *ranges, rule.tokens)
+        left, centre, right = compact_windows(hashes, *ranges, rule.tokens, origin)
         first, last = np.maximum(left, centre - rule.tokens + 1), np.minimum(centre, right - rule.tokens)
         # Neighbours with one min-hash, as in a chanted phrase, become a single window.
         apart = np.cumsum(changes(hashes[centre]))
@@ -194,16 +217,18 @@ def _window_records(rule: PassageRule, rows: pa.Table) -> Records:
         centre, first, last = centre[heads], first[heads], stop - apart[heads] - 1
         windows.append([hashes[centre].view(np.int64), np.full(len(heads), 1 << function), centre, first, last])
     key, functions, centre, first, last = map(np.concatenate, zip(*windows, _signatures(tokens, windows)))
-    text = words.text_of(centre)
+    text = np.arange(len(rows)).repeat(np.diff(words.bounds))[centre]
     holder = [rows["id"].to_numpy()[text], rows["twin"].to_numpy()[text]]
-    return Records([key], [*holder, centre - words.bounds[text], centre - first, last - first], (functions, first))
+    return [key, *holder, centre - words.bounds[text], centre - first, last - first, functions, origin + first]
 
 
 def _signatures(tokens: np.ndarray, windows: list[list[np.ndarray]]) -> list[np.ndarray]:
     """Intersect the windows of all hash functions into runs of subsequences that agree on every min-hash."""
     keys, _, centres, firsts, lasts = zip(*windows)
     first, last = (edges[changes(edges)] for edges in (np.sort(np.concatenate(side)) for side in (firsts, lasts)))
-    covering = [np.searchsorted(starts, first, "right") - 1 for starts in firsts]
+    run_at = np.empty(len(tokens), np.int64)
+    run_at[first] = np.arange(len(first))
+    covering = [np.bincount(run_at[starts], minlength=len(first)).cumsum() - 1 for starts in firsts]
     signature = hashed(key[window] for key, window in zip(keys, covering)).view(np.int64)
     # Runs are aligned on the first function's token, at its first occurrence if a chant repeats it.
     window, step = ragged(centres[0] - firsts[0] + 1)
@@ -352,7 +377,7 @@ def _with_other_holders(
 
     tried, reach = 0, GROWTH
     while True:
-        probe = value_function(spans.sparkSession, partial(_probes, rule, tried), PROBES)
+        probe = batch_function(spans.sparkSession, partial(_prober, rule, tried), PROBES)
         standing = standing.join(spans, "key", "left")
         standing = standing.withColumn("probes", probe(F.struct("word", "tokens", "known", "spans"))["probes"])
         standing = stage(standing.where("size(probes) > 0").drop("spans"))
@@ -500,6 +525,17 @@ def _totals(entries: np.ndarray) -> np.ndarray:
     return totals
 
 
+def _prober(rule: PassageRule, tried: int) -> Callable[[pa.StructArray], list]:
+    """``_probes`` for a batch of runs. Their known tokens stay arrays, as there are hundreds of numbers to a run."""
+
+    def probe(runs: pa.StructArray) -> list:
+        fields = {name: runs.field(name).to_pylist() for name in ("word", "tokens", "spans")}
+        fields["known"] = [known.values.to_numpy() for known in runs.field("known")]
+        return [_probes(rule, tried, dict(zip(fields, run))) for run in zip(*fields.values())]
+
+    return probe
+
+
 def _probes(rule: PassageRule, tried: int, run: dict) -> tuple[list]:
     """The tokens of a run, one of which every source of a further cut holds, if they have over ``tried`` holders."""
     tokens, token_at = np.unique(np.frombuffer(run["tokens"], np.int64), return_inverse=True)
@@ -576,6 +612,8 @@ def _verdict(rule: PassageRule, document: dict) -> tuple[list, list, list, list]
     edges |= np.arange(len(edges)) << 32
 
     def left_standing(runs: list) -> np.ndarray:
+        if not runs:
+            return np.empty(0, np.int64)
         first, last = np.array(runs, np.int64).reshape(-1, 2).T
         run, number = ragged(last - first + 1)
         starts = np.sort(first[run] + number)
@@ -614,14 +652,12 @@ def _verified_words(
     own = (first + shift)[candidate] + number
     theirs = (words.bounds[1:-1] + first - origin)[candidate] + number
     starts = np.flatnonzero(number <= (last - first)[candidate])
-    union = _distinct_in_windows(np.column_stack([tokens[own], tokens[theirs]]).ravel(), 2 * rule.tokens)[2 * starts]
-    both = sum(_distinct_in_windows(tokens[side], rule.tokens)[starts] for side in (own, theirs)) - union
-    similar = starts[both >= rule.similarity * union - 1e-9]
+    similar = _similar(rule, tokens[own], tokens[theirs], starts)
     verified = own[similar]
     if not len(verified):
         return verified, verified
 
-    theirs = theirs[np.isin(candidate, candidate[similar])]
+    theirs = theirs[np.bincount(candidate[similar], minlength=len(first))[candidate] > 0]
     known, text = np.sort(tokens[theirs]), tokens[: sizes[0] - rule.shingle_words + 1]
     repeats = _with_equal_neighbours(verified, text, rule.tokens)
     shared = np.flatnonzero(known[np.searchsorted(known, text, "right") - 1] == text)
@@ -630,9 +666,20 @@ def _verified_words(
     return begins[heads], ends
 
 
+def _similar(rule: PassageRule, own: np.ndarray, theirs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The ``starts`` at which the subsequences of two aligned series of tokens reach the Jaccard similarity."""
+    if np.array_equal(own, theirs):
+        return starts
+    union = _distinct_in_windows(np.column_stack([own, theirs]).ravel(), 2 * rule.tokens)[2 * starts]
+    both = sum(_distinct_in_windows(side, rule.tokens)[starts] for side in (own, theirs)) - union
+    return starts[both >= rule.similarity * union - 1e-9]
+
+
 def _with_equal_neighbours(starts: np.ndarray, tokens: np.ndarray, width: int) -> np.ndarray:
     """These subsequences and the adjoining ones with the same set of tokens, as in a chant longer than its source."""
     count = len(tokens) - width + 1
+    if changes(np.sort(tokens)).all():
+        return np.flatnonzero(np.bincount(starts))
     alone, together = _distinct_in_windows(tokens, width)[:count], _distinct_in_windows(tokens, width + 1)[: count - 1]
     run = np.cumsum(np.append(False, (together != alone[:-1]) | (together != alone[1:])))
     return np.flatnonzero(np.bincount(run[starts], minlength=count)[run])
@@ -647,5 +694,7 @@ def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     if np.any((ordered := values[order])[1:] < ordered[:-1]):
         order = np.argsort(values, kind="stable")
     # A value counts in the windows that reach it and start after its previous occurrence.
-    since = np.maximum(np.where(changes(values[order]), 0, np.roll(order, 1) + 1), order - width + 1)
+    since = np.maximum(order - width + 1, 0)
+    again = np.flatnonzero(~changes(values[order]))
+    since[again] = np.maximum(since[again], order[again - 1] + 1)
     return np.cumsum(np.bincount(since, minlength=len(values))) - np.arange(len(values))
